@@ -1,0 +1,11 @@
+"""Plain DuckDB statements of what jobs compute, against which the jobs are tested."""
+
+import inspect
+from collections.abc import Callable
+from importlib import resources
+
+
+def equivalent_sql(job: Callable) -> str | None:
+    """Return the text of `duckdb/<job's name>.sql` beside a job's module, if there is such a file."""
+    source = resources.files(inspect.getmodule(job).__package__) / "duckdb" / f"{job.__name__}.sql"
+    return source.read_text("utf-8") if source.is_file() else None
