@@ -17,13 +17,17 @@ from tallymill.storage import SettingsFile, read_settings
 
 log = logging.getLogger(__name__)
 
-_STRING = r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*\""""
+_STRING = "|".join(rf"{quote}(?:\\.|{quote}{quote}|[^{quote}\\])*{quote}" for quote in "'\"")
 _VERBATIM = r"""\b[rR]'[^']*'|\b[rR]"[^"]*"|`[^`]*`"""
 _COMMENT = r"--[^\r\n]*|/\*(?>/\*.*?\*/|.)*?\*/"
 _STATEMENT = re.compile(rf"(?:{_VERBATIM}|{_STRING}|{_COMMENT}|[^;])*+", re.DOTALL)
 _BLANK = re.compile(rf"(?:\s|{_COMMENT})*+", re.DOTALL)
 _LABEL = re.compile(r"(\w[\w .&%()+-]*?)(?<![ -])-->")
-_PLACEHOLDER = re.compile(rf"{_VERBATIM}|{_COMMENT}|(?P<string>{_STRING})|\{{(?P<index>\d+)\}}", re.DOTALL)
+_PLACEHOLDER = re.compile(
+    rf"{_VERBATIM}|{_COMMENT}|(?:\b(?P<type>DATE|TIMESTAMP(?:_[LN]TZ)?)\s*)?(?P<string>{_STRING})|\{{(?P<index>\d+)\}}",
+    re.DOTALL | re.IGNORECASE,
+)
+_SETTING = re.compile(rf"{_BLANK.pattern}SET\b", re.DOTALL | re.IGNORECASE)
 _IN_STRING = re.compile(r"\{(\{\d+\})\}|\{(\d+)\}")
 
 
@@ -65,26 +69,34 @@ def run_sql(spark: SparkSession, sql: str, arguments: Sequence[object] = ()) ->
     """Run one statement with its placeholders bound. Spark runs commands at once, and queries when they are used."""
     values = {}
 
-    def marker(index: str, convert: Callable[[object], object]) -> str:
+    def argument(index: str) -> object:
         if int(index) >= len(arguments):
             raise ValueError(f"there is no argument for {{{index}}}; {len(arguments)} given")
+        return arguments[int(index)]
+
+    def marker(value: object) -> str:
         name = f"p{len(values)}"
-        values[name] = convert(arguments[int(index)])
+        values[name] = value
         return f" :{name} "
 
     def bind(token: re.Match) -> str:
         if token["index"]:
-            return marker(token["index"], typed)
-        if not token["string"]:
+            return marker(typed(argument(token["index"])))
+        if not _IN_STRING.search(token["string"] or ""):
             return token[0]
-        # Spark joins adjacent strings and markers into one string.
-        quote = token[0][0]
-        joined = _IN_STRING.sub(lambda found: found[1] or quote + marker(found[2], str) + quote, token[0])
-        return joined.removeprefix(f"{quote}{quote} ").removesuffix(f" {quote}{quote}")
+        template = _string_value(spark, token["string"])
+        text = marker(_IN_STRING.sub(lambda found: found[1] or str(argument(found[2])), template))
+        return f"CAST({text} AS {token['type']})" if token["type"] else text
 
     return spark.sql(_PLACEHOLDER.sub(bind, sql), values or None)
 
 
+def _string_value(spark: SparkSession, literal: str) -> str:
+    """Return the text between a literal's quotes, leaving any escapes in it to Spark."""
+    text = literal[1:-1]
+    return spark.sql(f"VALUES ({literal})").first()[0] if "\\" in text or literal[0] in text else text
+
+
 def discard_result(statement: Statement, result: DataFrame) -> None:
     """Run a query to its end, so that its errors show, without gathering its rows."""
     result.write.format("noop").mode("append").save()
@@ -97,14 +109,17 @@ def run_statements(
     on_result: Callable[[Statement, DataFrame], None] = discard_result,
     before_each: Callable[[Statement], None] | None = None,
 ) -> None:
-    """Run statements in order and stop at the first failure. `on_result` gets each result that has columns."""
+    """Run statements in order and stop at the first failure.
+
+    `on_result` gets each result that has columns, except the echo of a SET.
+    """
     for number, statement in enumerate(statements, start=1):
         log.info("running %s (%d/%d)", statement.label, number, len(statements))
         try:
             if before_each:
                 before_each(statement)
             result = run_sql(spark, statement.sql, arguments)
-            if result.columns:
+            if result.columns and not _SETTING.match(statement.sql):
                 on_result(statement, result)
         except Exception as error:
             raise StatementFailed(statement, error) from error

@@ -4,7 +4,7 @@ Lists of days are held in the application; their size is bounded by the calendar
 """
 
 import json
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -167,6 +167,9 @@ class Registry:
             raise KeyError(f"unknown dataset {name!r}; registered are {', '.join(sorted(self._datasets))}")
         return self._datasets[name]
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._datasets)
+
     def load(self, spark: SparkSession, name: str, days: Days | None = None) -> DataFrame:
         """Load the stored columns of a dataset, without the folder's date, skipping days that have no folder."""
         dataset = self[name]

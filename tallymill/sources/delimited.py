@@ -115,16 +115,18 @@ def write_csv(
 ) -> None:
     """Export a table to a new folder of UTF-8 files, each with a header. An existing path is an error.
 
-    Null is written as nothing and empty text as `""`. A sorted table stays sorted across the files, in name
-    order. `single_file` sends all rows through one task and is meant for small results.
+    Null is written as nothing and empty text as `""`. In a table of one column both are `""`, and read back as
+    null, because a blank line is no record. A sorted table stays sorted across the files, in name order.
+    `single_file` sends all rows through one task and is meant for small results.
     """
     writer = (table.coalesce(1) if single_file else table).write.options(**_EXPORT_OPTIONS)
-    writer.csv(path, mode="errorifexists", sep=sep, escape=escape)
+    writer.csv(path, mode="errorifexists", sep=sep, escape=escape, nullValue="" if len(table.columns) > 1 else '""')
 
 
 def read_export(
-    spark: SparkSession, path: str, schema: T.StructType | str, sep: str = ",", escape: str = DOUBLED_QUOTE
+    spark: SparkSession, path: str, schema: T.StructType, sep: str = ",", escape: str = DOUBLED_QUOTE
 ) -> DataFrame:
     """Read back what `write_csv` wrote. A null marker that no field can equal keeps empty text from being null."""
-    reader = spark.read.options(**_EXPORT_OPTIONS, multiLine=True, nullValue=uuid.uuid4().hex)
-    return reader.csv(path, schema, mode="FAILFAST", sep=sep, escape=escape)
+    null_marker = uuid.uuid4().hex if len(schema) > 1 else ""
+    reader = spark.read.options(**_EXPORT_OPTIONS, multiLine=True, nullValue=null_marker, mode="FAILFAST")
+    return reader.csv(path, schema, sep=sep, escape=escape, charToEscapeQuoteEscaping=escape)

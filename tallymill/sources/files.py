@@ -5,6 +5,7 @@ choose output names themselves. Jobs that must account for every file under its
 Paths are relative to a root folder that all executors can reach.
 """
 
+import errno
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
@@ -64,7 +65,7 @@ def _open_folders(batches: Batches, filesystem: fs.FileSystem, root: str, recurs
 
 def _read(batches: Batches, filesystem: fs.FileSystem, root: str) -> Batches:
     def content(path: str) -> bytes | None:
-        if not storage.stays_inside(path) or not filesystem.get_file_info(f"{root}/{path}").is_file:
+        if not storage.stays_inside(path) or not _is_file(filesystem, f"{root}/{path}"):
             return None
         with filesystem.open_input_file(f"{root}/{path}") as stream:
             return stream.read()
@@ -76,6 +77,15 @@ def _read(batches: Batches, filesystem: fs.FileSystem, root: str) -> Batches:
             done += len(contents)
 
 
+def _is_file(filesystem: fs.FileSystem, path: str) -> bool:
+    try:
+        return filesystem.get_file_info(path).is_file
+    except OSError as error:
+        if error.errno != errno.ENAMETOOLONG:
+            raise
+        return False
+
+
 def _in_chunks(contents: Iterable[bytes | None]) -> Iterator[list[bytes | None]]:
     chunk, size = [], 0
     for content in contents:

@@ -1,10 +1,12 @@
 """Named Parquet tables for intermediate results."""
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.storage import stays_inside
+from tallymill.workspace import materialize
 
 # Hadoop would read these as a wildcard, an escape or a URI scheme.
 _SPECIAL_CHARACTERS = frozenset("*?[]{}\\:")
@@ -28,8 +30,14 @@ class Scratch:
         return f"{self.root.rstrip('/')}/{name}"
 
     def write(self, table: DataFrame, name: str, fail_if_exists: bool = False) -> None:
-        """Store a table, replacing an older one of that name unless told to fail."""
-        table.write.parquet(self.path(name), "errorifexists" if fail_if_exists else "overwrite")
+        """Store a table, replacing an older one of that name unless told to fail.
+
+        Spark clears the old files before it writes, so a table that is derived from them is computed first.
+        """
+        path = self.path(name)
+        if not fail_if_exists and any(f"/{name}/" in unquote(file) for file in table.inputFiles()):
+            table = materialize(table, "scratch")
+        table.write.parquet(path, "errorifexists" if fail_if_exists else "overwrite")
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """Read a table back."""

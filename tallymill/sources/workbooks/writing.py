@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from tallymill import storage
 from tallymill.functions.columns import named
+from tallymill.functions.dates import SECONDS_PER_DAY
 from tallymill.operators.selection import union_all
 from tallymill.session import task_count
 from tallymill.sources.files import Batches, on_storage
@@ -166,8 +167,8 @@ def _cell(number: int, field: T.StructField) -> Column:
         case T.DateType():
             return _value_cell(_opening(number, DATE_STYLE), F.datediff(value, F.lit(_DAY_ZERO)))
         case T.TimestampType() | T.TimestampNTZType():
-            elapsed = F.timestamp_diff("MILLISECOND", F.lit(_DAY_ZERO).cast("timestamp_ntz"), value.cast("timestamp_ntz"))
-            return _value_cell(_opening(number, DATE_TIME_STYLE), elapsed / 86_400_000)
+            seconds = (value.cast("timestamp_ntz") - F.lit(_DAY_ZERO).cast("timestamp_ntz")).cast("decimal(20,6)")
+            return _value_cell(_opening(number, DATE_TIME_STYLE), seconds.cast("double") / SECONDS_PER_DAY)
         case _:
             return _text_cell(_opening(number), value)
 

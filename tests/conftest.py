@@ -1,12 +1,22 @@
+import os
+from pathlib import Path
+
 import pytest
-from hypothesis import HealthCheck, settings
+from hypothesis import HealthCheck, Phase, settings
 
+from tallymill.jobs.sandbox import sandbox
 from tallymill.session import build_session
 
 pytest.register_assert_rewrite("tests.support")
 
+# Every example is a Spark job, so each holds many values, there are few of them, and failures are not shrunk.
 settings.register_profile(
-    "spark", max_examples=8, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
+    "spark",
+    max_examples=8,
+    phases=[Phase.generate],
+    deadline=None,
+    derandomize=True,
+    suppress_health_check=list(HealthCheck),
 )
 settings.load_profile("spark")
 
@@ -28,3 +38,18 @@ def spark(tmp_path_factory):
     )
     session.sparkContext.setLogLevel("ERROR")
     return session
+
+
+@pytest.fixture
+def session(spark):
+    """A session with its own views and its own empty database."""
+    return sandbox(spark, data_dir="")
+
+
+@pytest.fixture(params=["sf0.01", "odd"])
+def data_dir(request):
+    """A folder of input tables. `odd` is optional and has extra nulls and repeats."""
+    folder = Path(os.environ["TEST_DATA_DIR"]) / request.param
+    if request.param == "odd" and not folder.exists():
+        pytest.skip("there are no odd tables")
+    return str(folder)
