@@ -76,11 +76,15 @@ def week_start(day: ColumnOrName, first_weekday: str) -> Column:
     return F.next_day(F.date_sub(day, 7), first_weekday)
 
 
+def is_clock_time(text: ColumnOrName) -> Column:
+    """Tell whether text is exactly HH:MM, from 00:00 to 24:00. Such texts sort like the times they name."""
+    return as_column(text).rlike(r"\A(?:(?:[01][0-9]|2[0-3]):[0-5][0-9]|24:00)\z")
+
+
 def minute_of_day(text: ColumnOrName) -> Column:
-    """Parse text that is exactly HH:MM, from 00:00 to 24:00, into minutes. Anything else gives null."""
+    """Parse a clock time into minutes since midnight. Anything else gives null."""
     text = as_column(text)
-    minutes = text.substr(1, 2).try_cast("int") * 60 + text.substr(4, 2).try_cast("int")
-    return F.when(text.rlike(r"\A(?:(?:[01][0-9]|2[0-3]):[0-5][0-9]|24:00)\z"), minutes)
+    return F.when(is_clock_time(text), text.substr(1, 2).cast("int") * 60 + text.substr(4, 2).cast("int"))
 
 
 def clock_time(minutes: ColumnOrName) -> Column:

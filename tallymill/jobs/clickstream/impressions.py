@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallymill.functions.text import split_camel_case
-from tallymill.jobs.tables import read_table
+from tallymill.jobs.tables import read_for_parsing, read_table
 from tallymill.operators.nested import (
     explode_outer,
     infer_json_schema,
@@ -12,6 +13,7 @@ from tallymill.operators.nested import (
     leaf_fields,
     optional_field,
 )
+from tallymill.session import small_table
 from tallymill.sources.datasets import Days, Registry
 from tallymill.sources.scratch import Scratch
 
@@ -37,13 +39,13 @@ def raw_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impression_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the path and type of every field that occurs in any impression, however rarely."""
-    schema = infer_json_schema(raw_impressions(spark, data_dir), "impression")
-    return spark.createDataFrame(list(leaf_fields(schema)), "field_path string, data_type string")
+    schema = _schema_of(read_for_parsing(spark, data_dir, "store_events"))
+    return small_table(spark, leaf_fields(schema), "field_path string, data_type string")
 
 
 def flat_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give one typed row per impression. A broken impression keeps its row, with null fields."""
-    parsed = json_array_to_struct(read_table(spark, data_dir, "store_events"), "impressions", ["event_id"])
+    parsed = json_array_to_struct(read_for_parsing(spark, data_dir, "store_events"), "impressions", ["event_id"])
     return parsed.select(
         "event_id",
         *(optional_field(parsed, PARSED, *field).alias(name) for name, field in FLAT_FIELDS.items()),
@@ -53,7 +55,7 @@ def flat_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def franchise_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map each franchise's camel-case code to its readable name, with its number of impressions."""
-    events = read_table(spark, data_dir, "store_events")
+    events = read_for_parsing(spark, data_dir, "store_events")
     franchises = json_array_to_struct(events, "impressions", [], schema="franchise string").select(f"{PARSED}.*")
     counts = franchises.groupBy("franchise").agg(F.count("franchise").alias("impressions")).where("impressions > 0")
     return counts.select("franchise", split_camel_case("franchise").alias("franchise_name"), "impressions")
@@ -68,7 +70,8 @@ def analyse_franchises(
     because Spark would parse each JSON text a second time for an earlier filter.
     """
     events = registry.load(spark, "store_events", days)
-    parsed = json_array_to_struct(events, "impressions", ["storefront_id", "account_id"])
+    needed = StructType([field for field in _schema_of(events) if field.name in ("franchise", "pos")])
+    parsed = json_array_to_struct(events, "impressions", ["storefront_id", "account_id"], schema=needed)
     shown = parsed.select(
         "storefront_id",
         "account_id",
@@ -86,3 +89,7 @@ def analyse_franchises(
     )
     scratch.write(exposure.where("impressions > 0"), name)
     return scratch.read(spark, name)
+
+
+def _schema_of(events: DataFrame) -> StructType:
+    return infer_json_schema(events.select(F.explode("impressions").alias("impression")), "impression")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymill import storage
 from tallymill.functions.text import split_lines
 from tallymill.jobs.findings import report_findings
-from tallymill.jobs.tables import read_table
+from tallymill.jobs.tables import read_for_parsing, read_table
 from tallymill.operators.replace import Rules, replace_many, rule_hits
 from tallymill.operators.search import grep_lines
 from tallymill.sources.files import write_files
@@ -64,14 +64,14 @@ def rewrite_files(spark: SparkSession, rule_file: storage.SettingsFile, manifest
 def rule_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often, and in how many of the listed files, each rule would fire. Nothing is rewritten."""
     listed = read_table(spark, data_dir, "file_manifest").select("path").distinct()
-    files = read_table(spark, data_dir, "script_files").join(listed, "path", "semi")
+    files = read_for_parsing(spark, data_dir, "script_files").join(listed, "path", "semi")
     return rule_hits(files, "text", Rules.parse(stored_rule_lines(spark, data_dir)))
 
 
 def rewritten_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the stored rules to the text of every stored file, listed or not."""
     new_text = replace_many("text", Rules.parse(stored_rule_lines(spark, data_dir)))
-    return read_table(spark, data_dir, "script_files").select("path", new_text.alias("new_text"))
+    return read_for_parsing(spark, data_dir, "script_files").select("path", new_text.alias("new_text"))
 
 
 def stored_rule_lines(spark: SparkSession, data_dir: str) -> list[str]:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.jobs.tables import read_table
+from tallymill.jobs.tables import read_for_parsing
 from tallymill.operators.graph import reachable_from
 
 
@@ -23,5 +23,5 @@ def table_feeds(files: DataFrame) -> DataFrame:
 
 def impacted_tables(spark: SparkSession, data_dir: str, table: str = "core.segment_dim") -> DataFrame:
     """Find every table that a change to `table` would reach, in how many `hops`, and `via` which table."""
-    feeds = table_feeds(read_table(spark, data_dir, "script_files"))
+    feeds = table_feeds(read_for_parsing(spark, data_dir, "script_files"))
     return reachable_from(feeds, table).withColumnRenamed("node", "table_name")

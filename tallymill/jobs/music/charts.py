@@ -1,8 +1,9 @@
 """Weekly charts."""
 
 from datetime import date, timedelta
+from itertools import dropwhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.jobs.music.plays import LISTEN_MS, report_week
@@ -15,6 +16,9 @@ from tallymill.workspace import checkpoint, work_folder
 WEEK = timedelta(weeks=1)
 CHART_SCHEMA = "run_date date, track_id bigint, place int, plays bigint, score bigint, streak int"
 POINTS_PER_PLAY = 10
+RUNS_PER_PASS = 52
+
+_ENTRIES = "array<struct<track_id: bigint, plays: bigint, score: bigint, streak: int>>"
 
 
 def top_tracks_by_week(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
@@ -45,38 +49,65 @@ def carried_chart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extend_chart(plays: DataFrame, chart: Dataset, start: date, end: date, size: int = 100) -> None:
-    """Add the weekly runs that follow the last stored one. A track carries half its score into the next week.
+    """Add the weekly runs that follow the stored ones. A charted track carries half its score into the next week.
 
-    Runs depend on each other and go in order, but the plays of all of them are counted in a single scan first.
+    Runs depend on each other, but up to a year of them shares one scan of the plays and one write.
     """
     spark = plays.sparkSession
-    last_stored = max(stored_days(spark, chart), default=date.min)
-    pending = [day for day in run_dates(start, end, "weekly") if day > last_stored]
-    if not pending:
-        return
-    counts = (
-        with_run_date(plays.where(F.col("track_id").isNotNull()), "play_date", pending, "weekly")
-        .groupBy("run_date", "track_id")
-        .agg(F.count("*").alias("plays"))
-    )
-    weekly = Dataset(work_folder(spark, "weekly-plays"), "run_date", counts.schema)
-    write_days(counts, weekly)
-    for run_date in pending:
-        ranked = _next_chart(read_days(spark, weekly, [run_date]), read_days(spark, chart, [run_date - WEEK]), size)
-        write_days(ranked.withColumn("run_date", F.lit(run_date)), chart, "overwrite")
-
-
-def _next_chart(week: DataFrame, previous: DataFrame, size: int) -> DataFrame:
-    earned = week.select("track_id", "plays", (F.col("plays") * POINTS_PER_PLAY).alias("score"), F.lit(0).alias("streak"))
-    carried = previous.select("track_id", F.lit(0), F.shiftright("score", 1), "streak")
-    leaders = (
-        earned.union(carried)
-        .groupBy("track_id")
-        .agg(F.sum("plays").alias("plays"), F.sum("score").alias("score"), (F.max("streak") + 1).alias("streak"))
-        .where(F.col("score") > 0)
-        .orderBy(F.desc("score"), "track_id")
-        .limit(size)
-    )
-    in_order = F.sort_array(F.collect_list(F.struct(-F.col("score"), "track_id", "plays", "score", "streak")))
-    entries = leaders.select(F.posexplode(in_order).alias("index", "entry"))
-    return entries.select("entry.track_id", (F.col("index") + 1).alias("place"), "entry.plays", "entry.score", "entry.streak")
+    stored = set(stored_days(spark, chart))
+    pending = list(dropwhile(lambda day: day in stored, run_dates(start, end, "weekly")))
+    for first in range(0, len(pending), RUNS_PER_PASS):
+        dates = pending[first : first + RUNS_PER_PASS]
+        previous = read_days(spark, chart, [dates[0] - WEEK])
+        write_days(_run_in_order(_contenders(plays, previous, dates, size), previous, dates, size), chart, "overwrite")
+
+
+def _contenders(plays: DataFrame, previous: DataFrame, dates: list[date], size: int) -> DataFrame:
+    """Count the plays per run of every track that can reach one of these charts.
+
+    A track without a carried score ranks behind all that have more plays. So it can only enter a chart as one
+    of that week's `size` most played, and the number of contenders does not depend on the number of tracks.
+    """
+    known = plays.where(F.col("track_id").isNotNull())
+    counts = checkpoint(with_run_date(known, "play_date", dates, "weekly").groupBy("run_date", "track_id").count())
+    most_played = top_per_group(counts, ["run_date"], [F.desc("count"), F.asc("track_id")], size)
+    tracks = most_played.select("track_id").union(previous.select("track_id"))
+    return counts.join(F.broadcast(tracks), "track_id", "semi").withColumnRenamed("count", "plays")
+
+
+def _run_in_order(contenders: DataFrame, previous: DataFrame, dates: list[date], size: int) -> DataFrame:
+    """Fold the runs into charts, starting from the `previous` one. Both inputs are bounded by `size` and `dates`."""
+    entry = F.struct("track_id", "plays", "score", "streak")
+    rows = contenders.unionByName(previous, allowMissingColumns=True)
+    weeks = rows.groupBy("run_date").agg(F.collect_list(entry).alias("entries"))
+    by_date = weeks.agg(F.map_from_entries(F.collect_list(F.struct("run_date", "entries"))).alias("weeks"))
+
+    def entries_of(run_date: Column) -> Column:
+        return F.coalesce(F.try_element_at("weeks", run_date), F.array()).cast(_ENTRIES)
+
+    def add_run(charts: Column, run_date: Column) -> Column:
+        return F.concat(charts, F.array(_next_chart(entries_of(run_date), F.element_at(charts, -1), size)))
+
+    before = F.lit(dates[0] - WEEK)
+    charts = F.aggregate(F.lit(dates), F.array(entries_of(before)).cast(f"array<{_ENTRIES}>"), add_run)
+    runs = by_date.select(F.posexplode(charts).alias("run", "chart")).where(F.col("run") > 0)
+    places = runs.select("run", F.posexplode("chart").alias("index", "entry"))
+    run_date = F.date_add(before, F.col("run") * WEEK.days)
+    return places.select(run_date.alias("run_date"), (F.col("index") + 1).alias("place"), "entry.*")
+
+
+def _next_chart(week: Column, previous: Column, size: int) -> Column:
+    """Rank the tracks that were played in a week or stood on the chart before it."""
+
+    def scored(track: Column) -> Column:
+        def figure(entries: Column, name: str) -> Column:
+            index = F.array_position(entries["track_id"], track).cast("int") - 1
+            return F.coalesce(F.get(entries, index)[name], F.lit(0))
+
+        plays = figure(week, "plays")
+        score = plays * POINTS_PER_PLAY + F.shiftright(figure(previous, "score"), 1)
+        entry = F.struct(track, plays, score, figure(previous, "streak") + 1)
+        return F.struct((-score).alias("rank"), entry.alias("entry"))
+
+    ranked = F.sort_array(F.transform(F.array_union(week["track_id"], previous["track_id"]), scored))
+    return F.slice(F.filter(ranked, lambda each: each["rank"] < 0), 1, size)["entry"].cast(_ENTRIES)

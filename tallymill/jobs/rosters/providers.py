@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.text import zero_pad
 from tallymill.jobs.findings import report_findings
-from tallymill.jobs.tables import read_table
+from tallymill.jobs.tables import read_for_parsing
 from tallymill.operators.counts import latest_per_key
 from tallymill.sources.delimited import read_export, write_csv
 from tallymill.sources.workbooks import SheetCells, read_workbooks, unpack
@@ -54,7 +54,7 @@ def consolidate(uploads: DataFrame, sheet: str = SHEET) -> DataFrame:
 
 def current_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consolidate all uploads into one roster, stored as a table."""
-    return materialize(consolidate(read_table(spark, data_dir, "workbooks")), "roster")
+    return materialize(consolidate(read_for_parsing(spark, data_dir, "workbooks")), "roster")
 
 
 def _padded(rows: DataFrame) -> DataFrame:

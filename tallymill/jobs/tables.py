@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.parallelism import spread_if_narrow
 from tallymill.sources.datasets import Dataset
 
 SCHEMAS = {
@@ -39,6 +40,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read an input table whose rows take long to parse, on all cores even if its files cannot be split."""
+    return spread_if_narrow(read_table(spark, data_dir, name))
+
+
 def dataset_at(path: str, name: str) -> Dataset:
     """Describe an input table as a dataset at `path`, with one folder per day if the table is dated."""
     return Dataset(path, DATE_COLUMNS.get(name), SCHEMAS[name])

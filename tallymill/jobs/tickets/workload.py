@@ -54,9 +54,8 @@ def suggested_groups(spark: SparkSession, data_dir: str, learn_before: date = da
         )
     )
     others = tickets.where(~F.col("is_example"))
-    suggestions = predict_labels(tickets.where("is_example"), others, "title", "known_group")
-    suggestions = suggestions.toDF("title", "predicted_group")
-    return join_using(others, suggestions, "title", "left", ["id", "known_group", "predicted_group"], spread_by="id")
+    suggestions = predict_labels(tickets.where("is_example"), others, "id", "title", "known_group")
+    return others.select("id", "known_group").join(suggestions.toDF("id", "predicted_group"), "id")
 
 
 def update_states(spark: SparkSession, inbox: Inbox, path: str) -> DataFrame:

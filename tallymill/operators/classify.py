@@ -10,48 +10,44 @@ from tallymill.workspace import checkpoint
 _LOG_SCALE = 1_000_000
 
 
-def predict_labels(examples: DataFrame, texts: DataFrame, text: str, label: str, smoothing: float = 0.5) -> DataFrame:
-    """Learn from labelled examples and return one `label` per distinct `text` of `texts`.
+def predict_labels(
+    examples: DataFrame, questions: DataFrame, key: str, text: str, label: str, smoothing: float = 0.5
+) -> DataFrame:
+    """Learn from examples with a `text` and a `label`, and return a `label` for each unique `key` of `questions`.
 
     The candidates for a text are the labels that were seen with any of its words. A text without known words
-    gets the commonest label, and null if there are no examples. Both inputs are read more than once.
+    gets the commonest label, and null if there are no examples. `questions` is read more than once.
     """
-    examples = examples.select(F.col(text).alias("text"), F.col(label).alias("label")).dropna()
-    word_counts = checkpoint(examples.select("label", _words()).groupBy("word", "label").count())
-    vocabulary = word_counts.agg(F.count_distinct("word")).first()[0]
-    labels = checkpoint(
-        examples.groupBy("label")
-        .agg(F.count("*").alias("examples"))
-        .join(word_counts.groupBy("label").agg(F.sum("count").alias("words")), "label", "left")
+    # Every example also counts once under the null word, which gives the number of examples per label.
+    words_and_null = F.explode(F.array_append(_distinct_words(text), F.lit(None).cast("string")))
+    occurrences = examples.dropna(subset=[text, label]).select(label, words_and_null).toDF("label", "word")
+    counts = checkpoint(occurrences.groupBy("word", "label").count())
+    is_total = F.col("word").isNull()
+    by_size = F.when(is_total, F.struct(-F.col("count"), "label"))
+    vocabulary, commonest = counts.agg(F.count_distinct("word"), F.min_by("label", by_size)).first()
+    labels = counts.groupBy("label").agg(
+        F.sum(F.when(is_total, F.col("count"))).alias("examples"),
+        F.sum(F.when(~is_total, F.col("count"))).alias("words"),
     )
-    commonest = labels.agg(F.min_by("label", F.struct(-F.col("examples"), "label"))).first()[0]
 
     # A label's score is its prior, plus the cost of an unseen word for every word, plus a gain per seen word.
-    model = join_using(word_counts, labels, "label").select(
+    model = join_using(counts.where(~is_total), labels, "label").select(
         "word",
         "label",
         _scaled_log(F.col("examples")).alias("prior"),
         _scaled_log(smoothing / (F.col("words") + smoothing * vocabulary)).alias("unseen"),
         _scaled_log(1 + F.col("count") / smoothing).alias("gain"),
     )
-    questions = checkpoint(texts.select(F.col(text).alias("text")).distinct())
-    words = questions.select("text", F.size(_word_list()).alias("length"), _words())
-    scores = (
-        join_using(words, model, "word", spread_by="text")
-        .groupBy("text", "label")
-        .agg((F.max(F.col("prior") + F.col("length") * F.col("unseen")) + F.sum("gain")).alias("score"))
-    )
-    fallback = questions.select("text", F.lit(commonest).alias("label"), F.lit(None).alias("score"))
-    best = scores.union(fallback).groupBy("text").agg(F.max(F.struct("score", "label")).alias("best"))
-    return best.select(F.col("text").alias(text), F.col("best.label").alias(label))
-
-
-def _word_list() -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
+    split = questions.select(F.col(key).alias("key"), _distinct_words(text).alias("words"))
+    words = split.select("key", F.size("words").alias("length"), F.explode_outer("words").alias("word"))
+    score = F.max(F.col("prior") + F.col("length") * F.col("unseen")) + F.sum("gain")
+    scores = join_using(words, model, "word", "left", spread_by="key").groupBy("key", "label").agg(score.alias("score"))
+    best = scores.groupBy("key").agg(F.max(F.struct("score", "label")).alias("best"))
+    return best.select(F.col("key").alias(key), F.coalesce("best.label", F.lit(commonest)).alias(label))
 
 
-def _words() -> Column:
-    return F.explode(_word_list()).alias("word")
+def _distinct_words(text: str) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
 
 
 def _scaled_log(value: Column) -> Column:

@@ -1,46 +1,35 @@
 """Reachability in a directed graph that is held as a table of `source` and `target` names."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import join_using
-from tallymill.operators.selection import union_all
-from tallymill.workspace import checkpoint
+from tallymill.session import small_table
+from tallymill.workspace import checkpoint, checkpoint_measuring
 
 BROADCAST_BYTES = 32 << 20
 
 _BYTES_PER_ROW = 48
-_LEVELS_PER_MERGE = 8
 
 
 def reachable_from(edges: DataFrame, start: str, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Find each `node` that `start` leads to, its least number of `hops`, and the least `via` one hop nearer.
 
-    This is a breadth-first search with one checkpoint per level and no limit on depth. Every level is measured:
-    the frontier and the visited nodes are broadcast while they fit `broadcast_bytes`, and shuffled beyond that,
-    with busy sources salted.
+    This is a breadth-first search with one checkpoint per level and no limit on depth. Every frontier is
+    measured: it is broadcast while it fits `broadcast_bytes`, and shuffled beyond that, with busy sources salted.
     """
     edges = checkpoint(edges.select("source", "target").dropna().distinct())
-    frontier = edges.sparkSession.range(1, numPartitions=1).select(
-        F.lit(start).alias("node"), F.lit(0).alias("hops"), F.lit(None).cast("string").alias("via")
-    )
-    levels = [frontier]
-    frontier_bytes = visited_bytes = 0
-    for hops in count(1):
-        sources = frontier.select(F.col("node").alias("source"))
+    reached = small_table(edges.sparkSession, [(start, 0, None)], "node string, hops int, via string")
+    hops, frontier_bytes = 0, len(start) + _BYTES_PER_ROW
+    while frontier_bytes:
+        frontier = reached.where(F.col("hops") == hops).select(F.col("node").alias("source"))
         if frontier_bytes <= broadcast_bytes:
-            leaving = edges.join(F.broadcast(sources), "source", "semi")
+            leaving = edges.join(F.broadcast(frontier), "source", "semi")
         else:
-            leaving = join_using(edges, sources, "source", spread_by="target")
-        visited = union_all(*levels)
-        reached = leaving.groupBy(F.col("target").alias("node")).agg(F.min("source").alias("via"))
-        fresh = reached.join(F.broadcast(visited) if visited_bytes <= broadcast_bytes else visited, "node", "anti")
-        frontier = checkpoint(fresh.select("node", F.lit(hops).alias("hops"), "via"))
-
-        frontier_bytes = frontier.agg(F.sum(F.octet_length("node") + _BYTES_PER_ROW)).first()[0]
-        if frontier_bytes is None:
-            return visited.where(F.col("hops") > 0)
-        visited_bytes += frontier_bytes
-        levels = [checkpoint(visited), frontier] if len(levels) >= _LEVELS_PER_MERGE else [*levels, frontier]
+            leaving = join_using(edges, frontier, "source", spread_by="target")
+        hops += 1
+        ways = reached.union(leaving.select("target", F.lit(hops), "source"))
+        shortest = ways.groupBy("node").agg(F.min(F.struct("hops", "via")).alias("way")).select("node", "way.*")
+        new_bytes = F.when(F.col("hops") == hops, F.octet_length("node") + _BYTES_PER_ROW)
+        reached, frontier_bytes = checkpoint_measuring(shortest, F.sum(new_bytes))
+    return reached.where(F.col("hops") > 0)

@@ -8,7 +8,7 @@ window runs, so a window's size is bounded by the length of a day and not by the
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.dates import clock_time, minute_of_day
+from tallymill.functions.dates import clock_time, is_clock_time, minute_of_day
 
 
 def pairwise_earliest(slots: DataFrame, key: str, first_owner: str, second_owner: str) -> DataFrame:
@@ -84,8 +84,10 @@ def first_free_slot(slots: DataFrame, key: str, minutes: int, opens: str, closes
 
 
 def _in_minutes(slots: DataFrame, key: str) -> DataFrame:
-    start, end = minute_of_day("start_time"), minute_of_day("end_time")
-    return slots.select(key, "owner", start.alias("start"), end.alias("end"), (start < end).alias("valid"))
+    start, end = F.col("start_time"), F.col("end_time")
+    valid = (start < end) & is_clock_time(start) & is_clock_time(end)
+    minutes = (minute_of_day(start).alias("start"), minute_of_day(end).alias("end"))
+    return slots.select(key, "owner", *minutes, valid.alias("valid"))
 
 
 def _valid_slots(slots: DataFrame, key: str) -> DataFrame:

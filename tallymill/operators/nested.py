@@ -1,19 +1,20 @@
 """Lists, and lists of JSON strings whose schema has to be discovered."""
 
-import json
+import re
+import uuid
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallymill.functions.columns import named
-from tallymill.session import ship_package
+from tallymill.session import child_session
 
 MAX_SCHEMA_FIELDS = 10_000
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_EXACT_NAMES = {"spark.sql.caseSensitive": "true", "spark.sql.variant.allowDuplicateKeys": "true"}
 
 
 def explode_outer(table: DataFrame, column: str, keep: Sequence[str], *names: str) -> DataFrame:
@@ -37,34 +38,36 @@ def json_array_to_struct(
     elements = table.select(*keep, F.explode(column).alias("_json"))
     if schema is None:
         schema = infer_json_schema(elements, "_json")
-    text = F.col("_json")
-    parsed = F.from_json(F.when(_is_one_object(text), text), schema, _STRICT_JSON)
-    return elements.withColumn(name or f"{column}_parsed", parsed).drop("_json")
+    value_type = T.DataType.fromDDL(schema) if isinstance(schema, str) else schema
+    envelope_type = T.StructType().add("values", T.ArrayType(value_type)).add("closed", T.BooleanType())
+    parsed = elements.withColumn("_json", F.from_json(_in_envelope("_json"), envelope_type, _STRICT_JSON))
+    value = F.when(F.col("_json.closed") & (F.size("_json.values") == 1), F.get("_json.values", 0))
+    return parsed.withColumn(name or f"{column}_parsed", value).drop("_json")
 
 
 def infer_json_schema(table: DataFrame, column: str) -> T.StructType:
     """Find the one schema that fits every JSON object in a text column. Other values are ignored.
 
-    Spark groups the objects by shape, so Python sees one example per shape and not one per row. Integers give
-    bigint, other numbers double, and text, mixed kinds or only nulls give string.
+    Every task merges the types of its own rows, so nothing but schemas is shuffled. Integers give bigint, other
+    numbers double, and text, mixed kinds or only nulls give string. The merge runs in a session of its own,
+    because by default Spark would take `item` and `Item` for one field.
     """
-    ship_package(table.sparkSession)
-    text = F.col(column)
-    shape = F.coalesce(F.schema_of_variant(F.try_parse_json(text)), text)
-    shaped = table.where(_is_one_object(text)).select(shape.alias("shape"), text.alias("example"))
-    describe = F.udf(_describe, "array<struct<path: array<string>, kind: string>>", useArrow=False)
-    found = shaped.dropDuplicates(["shape"]).select(F.inline(describe("example")))
-    fields = found.groupBy("path").agg(F.collect_set("kind")).take(MAX_SCHEMA_FIELDS + 1)
-    if len(fields) > MAX_SCHEMA_FIELDS:
+    spark, view = table.sparkSession, f"json_{uuid.uuid4().hex}"
+    table.select(_in_envelope(column).alias("text")).createGlobalTempView(view)
+    try:
+        texts = child_session(spark, _EXACT_NAMES).table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+        parsed = texts.select(F.try_parse_json("text").alias("envelope"))
+        closed = F.try_variant_get("envelope", "$.closed", "boolean")
+        alone = F.try_variant_get("envelope", "$.values[1]", "variant").isNull()
+        complete = F.when(closed & alone, F.col("envelope"))
+        merged = _from_variant_schema(parsed.agg(F.schema_of_variant_agg(complete)).first()[0])
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+    schema = merged["values"].dataType.elementType if isinstance(merged, T.StructType) else T.StructType()
+    if len(list(leaf_fields(schema))) > MAX_SCHEMA_FIELDS:
         raise ValueError(f"{column} has over {MAX_SCHEMA_FIELDS:,} JSON fields; give a schema that uses a map")
-
-    root = _Field()
-    for path, kinds in fields:
-        node = root
-        for step in path:
-            node = node.children.setdefault(step, _Field())
-        node.kinds = set(kinds) - {"NoneType"}
-    return root.data_type() if fields else T.StructType()
+    return schema
 
 
 def leaf_fields(schema: T.StructType, prefix: str = "") -> Iterator[tuple[str, str]]:
@@ -99,48 +102,31 @@ def optional_field(table: DataFrame, column: str, path: str, data_type: str) ->
     return value.try_cast(data_type)
 
 
-def _is_one_object(text: Column) -> Column:
-    """Spark's parsers accept cut-off objects and trailing text; as one of two list elements, both fail."""
-    return text.rlike(r"\A[ \t\r\n]*\{") & (F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2)
+def _in_envelope(column: str) -> Column:
+    """Wrap a text that starts like an object as `{"values": [<text>], "closed": true}`.
 
+    Spark's parsers accept cut-off objects and trailing text. In the envelope these either give a second value or
+    keep the parser from reaching `closed`, so a single pass both reads and validates the text.
+    """
+    text = F.col(column)
+    return F.when(text.rlike(r"\A[ \t\r\n]*\{"), F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')))
 
-@dataclass
-class _Field:
-    """The Python types seen at one path, and what lies below it. The child `None` is a list's elements."""
-
-    kinds: set[str] = field(default_factory=set)
-    children: dict[str | None, "_Field"] = field(default_factory=dict)
 
-    def data_type(self) -> T.DataType:
-        if self.kinds == {"dict"}:
-            return T.StructType([T.StructField(n, self.children[n].data_type()) for n in sorted(self.children)])
-        if self.kinds == {"list"}:
-            return T.ArrayType(self.children.get(None, _Field()).data_type())
-        if self.kinds == {"bool"}:
-            return T.BooleanType()
-        if self.kinds == {"int"}:
-            return T.LongType()
-        if self.kinds in ({"float"}, {"int", "float"}):
-            return T.DoubleType()
-        return T.StringType()
+def _from_variant_schema(text: str) -> T.DataType:
+    """Parse a variant's schema, which is DDL with OBJECT in place of STRUCT, and widen its types."""
+    ddl = re.sub(r"(`[^`]*`)|OBJECT<", lambda found: found[1] or "STRUCT<", text)
+    return _widened(T.DataType.fromDDL(ddl))
 
 
-def _describe(example: str) -> list[tuple[list[str | None], str]]:
-    """List the path and Python type of every value in a JSON text, or nothing if it is not strict JSON."""
-    try:
-        pending = [((), json.loads(example, parse_constant=_reject_constant))]
-    except (ValueError, RecursionError):
-        return []
-    found = set()
-    while pending:
-        path, value = pending.pop()
-        found.add((path, type(value).__name__))
-        if isinstance(value, dict):
-            pending.extend(((*path, name), member) for name, member in value.items())
-        elif isinstance(value, list):
-            pending.extend(((*path, None), member) for member in value)
-    return [(list(path), kind) for path, kind in found]
-
-
-def _reject_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
+def _widened(data_type: T.DataType) -> T.DataType:
+    match data_type:
+        case T.StructType():
+            return T.StructType([T.StructField(field.name, _widened(field.dataType)) for field in data_type])
+        case T.ArrayType():
+            return T.ArrayType(_widened(data_type.elementType))
+        case T.FractionalType():
+            return T.DoubleType()
+        case T.LongType() | T.BooleanType():
+            return data_type
+        case _:
+            return T.StringType()

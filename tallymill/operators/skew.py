@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import named
-from tallymill.session import task_count
+from tallymill.parallelism import task_count
 
 SALT = "_salt"
 SLICED = "_sliced"

@@ -1,11 +1,14 @@
 """Spark sessions for the library's jobs."""
 
 import zipfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from importlib import resources
 from importlib.resources.abc import Traversable
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallymill.storage import publishing, resolve
 from tallymill.workspace import work_folder
@@ -36,9 +39,14 @@ def child_session(spark: SparkSession, settings: Mapping[str, str] | None = None
     return child
 
 
-def task_count(spark: SparkSession) -> int:
-    """Return the number of tasks for work whose cost Spark cannot tell from the size of its rows."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """Make a table of a few rows that the application holds, such as rules or settings.
+
+    Handed over as Arrow, the rows become part of the plan: reading them starts no Python worker.
+    """
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
 def ship_package(spark: SparkSession) -> None:

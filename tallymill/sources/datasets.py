@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill import storage
+from tallymill.operators.joins import join_using
 from tallymill.operators.selection import union_all
-from tallymill.workspace import materialize
+from tallymill.session import small_table
+from tallymill.workspace import store, temporary_folder
 
 Days = Iterable[date | str]
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -40,6 +43,11 @@ class Dataset:
         """Return the location of one day's files."""
         return f"{self.path.rstrip('/')}/{self.date_column}={day}/{self.subfolder}".rstrip("/")
 
+    @property
+    def merge_note(self) -> str:
+        """The file that describes a merge while it is being published. Spark's readers skip it."""
+        return f"{self.path.rstrip('/')}/_merge.json"
+
 
 def day_range(first: date | str, last: date | str) -> list[date]:
     """List the days from `first` to `last`, both included. A reversed range is empty."""
@@ -131,24 +139,41 @@ def replace_days(table: DataFrame, dataset: Dataset, days: Days) -> None:
         rows.drop(day).limit(0).write.parquet(dataset.folder(each), "overwrite")
 
 
-def merge_rows(
-    arrivals: DataFrame, dataset: Dataset, keys: Sequence[str], combine: Callable[[DataFrame, DataFrame], DataFrame]
-) -> None:
+def merge_rows(arrivals: DataFrame, dataset: Dataset, keys: Sequence[str], combine: Combine) -> None:
     """Merge rows into a dataset that has one row per key, rewriting only the days they affect.
 
     `combine(stored, arrivals)` returns the new rows of those days. If the day is not part of the key, a row can
-    move between days, and the key columns of the whole dataset are scanned to find where it was.
+    move between days, and the key columns of the other days are scanned to find where it was.
+
+    Spark swaps daily folders one by one, so the new rows are first stored in the shared folder and noted in the
+    dataset. If the application dies during the swap, the next merge finishes it and no stored row is lost.
     """
     spark, day = arrivals.sparkSession, dataset.date_column
-    if not stored_days(spark, dataset):
+    _publish_noted_merge(spark, dataset)
+    stored = stored_days(spark, dataset)
+    if not stored:
         write_days(combine(arrivals.limit(0), arrivals), dataset, "overwrite")
         return
-    arrivals = materialize(arrivals, "arrivals")
-    affected = arrivals.select(day)
-    if day not in keys:
-        affected = affected.union(read_days(spark, dataset).join(arrivals, list(keys), "semi").select(day))
-    days = days_of(affected, day)
-    replace_days(materialize(combine(read_days(spark, dataset, days), arrivals), "merged"), dataset, days)
+    with temporary_folder(spark, "merge") as folder:
+        arrivals = store(arrivals, f"{folder}/arrivals")
+        days = days_of(arrivals, day)
+        if day not in keys and (other_days := set(stored).difference(days)):
+            former = join_using(read_days(spark, dataset, other_days), arrivals, keys, "semi")
+            days += days_of(former, day)
+        merged = store(combine(read_days(spark, dataset, days), arrivals), f"{folder}/merged")
+        note = {"rows": f"{folder}/merged", "schema": merged.schema.jsonValue(), "days": list(map(str, days))}
+        storage.write_text(spark, dataset.merge_note, json.dumps(note))
+        _publish_noted_merge(spark, dataset)
+
+
+def _publish_noted_merge(spark: SparkSession, dataset: Dataset) -> None:
+    """Replace the days that the dataset's note names, if there is one, and blank the note. Safe to repeat."""
+    location = storage.qualify(spark, dataset.merge_note)
+    if storage.exists(spark, location) and (text := storage.read_settings(location)):
+        note = json.loads(text)
+        rows = spark.read.schema(StructType.fromJson(note["schema"])).parquet(note["rows"])
+        replace_days(rows, dataset, note["days"])
+        storage.write_text(spark, location, "")
 
 
 class Registry:
@@ -179,7 +204,8 @@ class Registry:
     def describe(self, spark: SparkSession) -> DataFrame:
         """List the registered datasets."""
         rows = [(name, d.title, d.retention, d.description, d.path) for name, d in self._datasets.items()]
-        return spark.createDataFrame(rows, "dataset string, title string, retention string, description string, path string")
+        schema = "dataset string, title string, retention string, description string, path string"
+        return small_table(spark, rows, schema)
 
     def inventory(self, spark: SparkSession) -> DataFrame:
         """Count the rows and data files of every stored folder. No data column is read."""

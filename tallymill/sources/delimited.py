@@ -18,7 +18,19 @@ DOUBLED_QUOTE = '"'
 
 OK, FIELD_COUNT, BAD_VALUE = "ok", "field_count", "bad_value"
 
-_INFERRED_TYPES = (T.IntegerType(), T.LongType(), T.DoubleType(), T.DateType(), T.BooleanType())
+_WHOLE_NUMBER = r"\A[+-]?[0-9]++\z"
+_ANY_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_TRUTH_VALUE = r"\A(?i:true|false)\z"
+
+# The types that can be inferred, in order of preference, each with the bit that says a value fits it.
+_INT, _LONG, _DOUBLE, _DATE, _BOOLEAN = (1 << bit for bit in range(5))
+_INFERRED_TYPES = {
+    _INT: T.IntegerType(),
+    _LONG: T.LongType(),
+    _DOUBLE: T.DoubleType(),
+    _DATE: T.DateType(),
+    _BOOLEAN: T.BooleanType(),
+}
 _EXPORT_OPTIONS = {
     "header": True,
     "lineSep": "\n",
@@ -57,18 +69,32 @@ def infer_types(texts: DataFrame) -> T.StructType:
     """Give each text column the first type that fits all its values.
 
     Spark's own inference would also take ` 7`, `1d` or `2024-1` for numbers and dates, and so change the text.
+    Values are judged one per row, which keeps the generated code small however many columns there are.
     """
+    values = texts.select(F.posexplode(F.array(*map(named, texts.columns))).alias("index", "value"))
+    fitting = dict(values.dropna().groupBy("index").agg(F.bit_and(_fitting_types(F.col("value")))).collect())
+
+    def first_type(index: int) -> T.DataType:
+        return next((kind for bit, kind in _INFERRED_TYPES.items() if fitting.get(index, 0) & bit), T.StringType())
 
-    def fitting_types(name: str) -> Column:
-        value = named(name).cast("string")
-        bits = (parse_exactly(value, kind).isNotNull().cast("int") * 2**i for i, kind in enumerate(_INFERRED_TYPES))
-        return F.bit_and(F.when(value.isNotNull(), sum(bits)))
+    return T.StructType([T.StructField(name, first_type(index)) for index, name in enumerate(texts.columns)])
 
-    def first_type(mask: int | None) -> T.DataType:
-        return next((kind for i, kind in enumerate(_INFERRED_TYPES) if (mask or 0) & 2**i), T.StringType())
 
-    masks = texts.agg(*map(fitting_types, texts.columns)).first()
-    return T.StructType([T.StructField(name, first_type(mask)) for name, mask in zip(texts.columns, masks)])
+def _fitting_types(text: Column) -> Column:
+    """The bits of the types that a text fits. Patterns go first, because a failing `try_cast` is very slow."""
+    number = text.try_cast("bigint")
+    whole = (
+        F.when(number.between(-(2**31), 2**31 - 1), _INT | _LONG | _DOUBLE)
+        .when(number.isNotNull(), _LONG | _DOUBLE)
+        .otherwise(_DOUBLE)
+    )
+    return (
+        F.when(text.rlike(_WHOLE_NUMBER), whole)
+        .when(text.rlike(_ANY_NUMBER), _DOUBLE)
+        .when(parse_iso_date(text).isNotNull(), _DATE)
+        .when(text.rlike(_TRUTH_VALUE), _BOOLEAN)
+        .otherwise(0)
+    )
 
 
 def parse_exactly(text: Column, data_type: T.DataType) -> Column:
@@ -77,16 +103,16 @@ def parse_exactly(text: Column, data_type: T.DataType) -> Column:
         case T.DateType():
             return parse_iso_date(text)
         case T.BooleanType():
-            form = "(?i:true|false)"
+            form = _TRUTH_VALUE
         case T.IntegralType():
-            form = "[+-]?[0-9]++"
+            form = _WHOLE_NUMBER
         case T.DecimalType(scale=scale):
-            form = rf"[+-]?[0-9]*+(?:\.[0-9]{{0,{scale}}}0*+)?"
+            form = rf"\A[+-]?[0-9]*+(?:\.[0-9]{{0,{scale}}}0*+)?\z"
         case T.FractionalType():
-            form = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+            form = _ANY_NUMBER
         case _:
             return text.try_cast(data_type)
-    return F.when(text.rlike(rf"\A{form}\z"), text.try_cast(data_type))
+    return F.when(text.rlike(form), text.try_cast(data_type))
 
 
 def parse_records(lines: DataFrame, column: str, schema: T.StructType, sep: str = ",") -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill import storage
-from tallymill.session import ship_package, task_count
+from tallymill.parallelism import spread_by_hash
+from tallymill.session import ship_package
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -28,14 +29,14 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
         raise FileNotFoundError(f"there is no folder {root}")
     top = spark.range(1, numPartitions=1).select(F.lit("").alias("path"), F.lit(True).alias("is_folder"))
     entries = on_storage(top, root, partial(_open_folders, recursive=False), top.schema)
-    spread = entries.repartition(task_count(spark), "path")
+    spread = spread_by_hash(entries, "path")
     return on_storage(spread, root, partial(_open_folders, recursive=True), top.schema).select("path")
 
 
 def read_files(paths: DataFrame, root: str, tasks: int | None = None) -> DataFrame:
     """Add each `path`'s bytes as `content`. It is null if there is no such file below the root."""
-    spread = paths.repartition(tasks or task_count(paths.sparkSession), "path")
-    return on_storage(spread, root, _read, paths.withColumn("content", F.lit(None).cast("binary")).schema)
+    schema = paths.withColumn("content", F.lit(None).cast("binary")).schema
+    return on_storage(spread_by_hash(paths, "path", tasks), root, _read, schema)
 
 
 def write_files(files: DataFrame, root: str) -> int:

@@ -71,12 +71,16 @@ class SheetCells:
         kind. Absent cells and absent columns are null, and so is empty text unless it is to be kept.
         """
         schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        body = self.rows.where(F.col("row_no") > self.header_row)
-        if not keep_empty_text:
-            body = body.withColumn("cells", F.map_filter("cells", lambda _, cell: cell["value"] != ""))
         origin = list(origin)
-        values = (_as_type(F.col("cells")[field.name], field.dataType) for field in schema)
-        return body.where(F.size("cells") > 0).select(*origin, *values).toDF(*_unique([*origin, *schema.names], str.lower))
+
+        def is_filled(cell: Column) -> Column:
+            return cell.isNotNull() if keep_empty_text else cell["value"] != ""
+
+        body = self.rows.where((F.col("row_no") > self.header_row) & F.exists(F.map_values("cells"), is_filled))
+        picked = body.select(*origin, *(F.col("cells")[name].alias(f"_{i}") for i, name in enumerate(schema.names)))
+        cells = map(F.col, picked.columns[len(origin) :])
+        values = (F.when(is_filled(cell), _as_type(cell, field.dataType)) for cell, field in zip(cells, schema))
+        return picked.select(*origin, *values).toDF(*_unique([*origin, *schema.names], str.lower))
 
     def infer_schema(self, text_columns: Collection[str] = ()) -> T.StructType:
         """Find the columns of all sheets and the type that fits each. `text_columns` come first and are text."""

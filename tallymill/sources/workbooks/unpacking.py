@@ -6,6 +6,7 @@ import re
 import zipfile
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from functools import lru_cache
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -54,7 +55,7 @@ class Archive:
         column_no = 0
         for cell in row:
             address, stored_as, value = cell.get("r"), cell.get("t", "n"), cell.findtext(f"{namespace}v")
-            column_no = _column_number(address) if address else column_no + 1
+            column_no = _column_number(address.rstrip("0123456789")) if address else column_no + 1
             if stored_as == "inlineStr":
                 yield column_no, TEXT, "".join(map(_whole_text, cell.findall(f"{namespace}is")))
             elif value and stored_as != "e":
@@ -98,11 +99,12 @@ def _whole_text(item: Element) -> str:
 
 
 def _unescape(text: str) -> str:
-    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
+    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
 
 
-def _column_number(address: str) -> int:
+@lru_cache(maxsize=1024)
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
     return number

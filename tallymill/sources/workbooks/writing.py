@@ -20,7 +20,7 @@ from tallymill import storage
 from tallymill.functions.columns import named
 from tallymill.functions.dates import SECONDS_PER_DAY
 from tallymill.operators.selection import union_all
-from tallymill.session import task_count
+from tallymill.parallelism import task_count
 from tallymill.sources.files import Batches, on_storage
 from tallymill.sources.workbooks.packing import (
     COMMENT_STYLE,
@@ -33,7 +33,7 @@ from tallymill.sources.workbooks.packing import (
     pack,
 )
 from tallymill.sources.workbooks.reading import MAX_COLUMNS
-from tallymill.workspace import checkpoint
+from tallymill.workspace import checkpoint, checkpoint_measuring
 
 DEFAULT_SHEET = "Sheet"
 MAX_ROWS = 1_048_576
@@ -67,8 +67,9 @@ class Workbook:
             raise ValueError(f"there already is a sheet named {name!r}")
         sheet = F.lit(len(self._layouts))
         by_position = table.toDF(*map(str, range(len(table.columns))))
-        body = checkpoint(by_position.select(*_row(sheet, F.monotonically_increasing_id(), _cells(by_position.schema))))
-        _check_size(name, body.count() + (1 if comment is None else REPORT_HEADER_ROW), len(table.columns))
+        rendered = by_position.select(*_row(sheet, F.monotonically_increasing_id(), _cells(by_position.schema)))
+        body, rows = checkpoint_measuring(rendered, F.count("*"))
+        _check_size(name, rows + (1 if comment is None else REPORT_HEADER_ROW), len(table.columns))
 
         one_row = self._spark.range(1, numPartitions=1)
         self._parts += [body, one_row.select(*_row(sheet, _HEADER_ORDER, _header(table.columns)))]

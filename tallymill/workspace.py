@@ -5,10 +5,12 @@ Nothing is stored on an executor's own disk, so losing an executor loses no resu
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tallymill.storage import qualify
+from tallymill.storage import qualify, resolve
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -30,6 +32,16 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return qualify(spark, f"{shared_folder(spark).rstrip('/')}/tallymill/{purpose}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Yield a new work folder and remove it when the block succeeds. After a failure it stays, for recovery."""
+    folder = work_folder(spark, purpose)
+    yield folder
+    filesystem, path = resolve(folder)
+    with suppress(FileNotFoundError):
+        filesystem.delete_dir(path)
+
+
 def checkpoint(table: DataFrame) -> DataFrame:
     """Compute a table now and cut its lineage. Suits results that are read back whole."""
     context = table.sparkSession.sparkContext
@@ -39,9 +51,18 @@ def checkpoint(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def checkpoint_measuring(table: DataFrame, measure: Column) -> tuple[DataFrame, object]:
+    """Checkpoint a table and compute one aggregate of it, such as its size, in the same pass."""
+    observation = Observation()
+    return checkpoint(table.observe(observation, measure.alias("value"))), observation.get["value"]
+
+
 def materialize(table: DataFrame, purpose: str) -> DataFrame:
     """Compute a table now and store it as Parquet. Suits results whose readers need different columns."""
-    spark = table.sparkSession
-    folder = work_folder(spark, purpose)
+    return store(table, work_folder(table.sparkSession, purpose))
+
+
+def store(table: DataFrame, folder: str) -> DataFrame:
+    """Write a table to a new Parquet folder and return the stored rows."""
     table.write.parquet(folder)
-    return spark.read.schema(table.schema).parquet(folder)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)

@@ -22,6 +22,12 @@ def test_rewriting_copies_listed_files_and_reports_the_rest(spark, tmp_path, lis
     assert "gone.sql" in caplog.text and "not a rule" in caplog.text
 
 
+def test_bytes_that_are_not_utf8_stay_as_they_are(spark, tmp_path, listed):
+    write_tree(tmp_path, {"src/a.sql": "café old_t".encode("latin-1")})
+    editing.rewrite_files(spark, tmp_path / "rules", *listed, str(tmp_path / "out"))
+    assert read_tree(tmp_path / "out")["a.sql"] == "café new_t".encode("latin-1")
+
+
 def test_rewriting_in_place_is_refused(spark, tmp_path, listed):
     with pytest.raises(ValueError, match="originals"):
         editing.rewrite_files(spark, tmp_path / "rules", *listed, f"{listed[1]}/")

@@ -8,7 +8,7 @@ from tallymill.jobs.music import catalogue, charts, listening, reports, upkeep
 from tallymill.jobs.sandbox import sandbox
 from tallymill.sources.datasets import Dataset, read_days
 from tests.sheets import sheet_documents, sheet_values
-from tests.support import assert_rows, bag, duck, read_tree, table_of, write_tree
+from tests.support import assert_matches_sql, assert_rows, bag, duck, read_tree, table_of, write_tree
 
 
 def test_catalogues_hold_every_track_once(spark, data_dir):
@@ -61,6 +61,11 @@ def test_chart_carries_scores_and_continues_from_its_last_run(spark, tmp_path):
     assert_rows(read_days(spark, chart), [(*row, week) for week, rows in zip(weeks, by_week) for row in rows])
 
 
+def test_chart_is_the_same_in_several_passes(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(charts, "RUNS_PER_PASS", 8)
+    assert_matches_sql(charts.carried_chart(spark, data_dir), equivalent_sql(charts.carried_chart), data_dir)
+
+
 def test_a_correction_may_move_a_play_and_can_be_merged_twice(spark, tmp_path):
     first = {"play_id": 1, "play_date": date(2024, 1, 31), "royalty": Decimal(1), "loaded_at": datetime(2024, 2, 1)}
     corrected = {"play_id": 1, "play_date": date(2024, 2, 1), "loaded_at": datetime(2024, 3, 1)}

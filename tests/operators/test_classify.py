@@ -1,18 +1,23 @@
 from tallymill.operators.classify import predict_labels
 from tests.support import assert_rows
 
-EXAMPLES = [("Fix invoice totals", "finance")] * 3 + [("Fix licence terms", "legal"), ("Check LICENCE", "legal"), ("?", "x")]
+EXAMPLES = [
+    *[("Fix invoice totals", "finance")] * 3,
+    ("Fix licence terms", "legal"),
+    ("Check LICENCE", "legal"),
+    ("?", "x"),
+]
 
 
 def predict(spark, examples, texts):
-    questions = spark.createDataFrame([(text,) for text in texts], "title string")
-    return predict_labels(spark.createDataFrame(examples, "title string, team string"), questions, "title", "team")
+    questions = spark.createDataFrame(list(enumerate(texts)), "id int, title string")
+    labelled = spark.createDataFrame(examples, "title string, team string")
+    return questions.join(predict_labels(labelled, questions, "id", "title", "team"), "id").drop("id")
 
 
 def test_telling_words_outweigh_the_prior(spark):
-    texts = ["fix licence", "fix licence", "invoice", "unheard of", ""]
-    expected = [("fix licence", "legal"), ("invoice", "finance"), ("unheard of", "finance"), ("", "finance")]
-    assert_rows(predict(spark, EXAMPLES, texts), expected)
+    texts = ["fix licence", "fix licence", "invoice", "unheard of", "", None]
+    assert_rows(predict(spark, EXAMPLES, texts), zip(texts, ["legal"] * 2 + ["finance"] * 4))
 
 
 def test_without_examples_nothing_is_predicted(spark):

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.joins import join_using, left_join
 from tallymill.operators.skew import find_busy_keys
-from tests.support import NO_BROADCAST, assert_rows, settings
+from tests.support import NO_BROADCAST, assert_rows, rows_per_task, settings
 
 ROWS = 30_000
 FIXED_PLAN = {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"}
@@ -71,13 +71,9 @@ def test_salting_changes_no_result(spark, skewed, lookup, how):
 
 def test_salting_evens_out_the_tasks(spark, lookup):
     events = spark.range(ROWS).withColumn("k", F.when(F.col("id") % 10 < 7, 8).otherwise(F.col("id")))
-
-    def largest_task(joined):
-        return joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
-
     with settings(spark, FIXED_PLAN):
-        assert largest_task(join_using(events, lookup, "k", "left")) > 0.7 * ROWS
-        assert largest_task(join_using(events, lookup, "k", "left", spread_by="id")) < 0.25 * ROWS
+        assert max(rows_per_task(join_using(events, lookup, "k", "left"))) > 0.7 * ROWS
+        assert max(rows_per_task(join_using(events, lookup, "k", "left", spread_by="id"))) < 0.25 * ROWS
 
 
 @pytest.mark.parametrize("on", ["name", "list", "condition"])

@@ -79,16 +79,29 @@ def test_reload_clears_emptied_days_and_leaves_other_files_alone(spark, events,
     assert read_tree(tmp_path / "events/dt=2024-01-03") == untouched
 
 
-def test_merge_moves_a_row_between_days(spark, events, tmp_path):
-    def newest(stored, arrivals):
-        return stored.join(arrivals, "id", "anti").unionByName(arrivals)
+def newest(stored, arrivals):
+    return stored.join(arrivals, "id", "anti").unionByName(arrivals)
+
 
+def test_merge_moves_a_row_between_days(spark, events, tmp_path):
     untouched = read_tree(tmp_path / "events/dt=2024-01-01")
     datasets.merge_rows(spark.createDataFrame([(3, "moved", JAN_2)], SCHEMA), events, ["id"], newest)
     assert_rows(read_days(spark, events), [*ROWS[:2], (3, "moved", JAN_2)])
     assert read_tree(tmp_path / "events/dt=2024-01-01") == untouched
 
 
+def test_a_merge_that_dies_while_swapping_folders_is_finished_by_the_next(spark, events, monkeypatch):
+    def lose_a_day(rows, dataset, days):
+        rows.drop("dt").limit(0).write.parquet(dataset.folder(JAN_1), "overwrite")
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(datasets, "replace_days", lose_a_day)
+        datasets.merge_rows(spark.createDataFrame([(1, "first", JAN_1)], SCHEMA), events, ["id"], newest)
+    datasets.merge_rows(spark.createDataFrame([(3, "second", JAN_3)], SCHEMA), events, ["id"], newest)
+    assert_rows(read_days(spark, events), [(1, "first", JAN_1), (2, "b", JAN_1), (3, "second", JAN_3)])
+
+
 def test_scratch_replaces_unless_guarded(spark, tmp_path):
     scratch = Scratch.of_user(spark, str(tmp_path))
     scratch.write(spark.range(5), "t", fail_if_exists=True)

@@ -4,7 +4,7 @@ from pyspark.errors import PythonException
 from tallymill import storage
 from tallymill.sources.files import list_files, read_files, write_files
 from tallymill.sources.manifests import read_listed_files
-from tests.support import assert_rows, read_tree, write_tree
+from tests.support import assert_rows, read_tree, rows_per_task, write_tree
 
 AWKWARD = {"top.txt": b"1", "a/_hidden": b"2", "a/b c/d[1]*.gz": b"3", "é/%20:x": b"4", "k=v/.empty": b""}
 
@@ -36,6 +36,12 @@ def test_every_manifest_entry_is_accounted_for(spark, tmp_path):
     assert_rows(files, [("a/x.sql", 2, "é\r\n"), ("empty", 1, ""), *((path, 1, None) for path in absent)])
 
 
+def test_a_small_manifest_still_has_its_files_read_by_many_tasks(spark, tmp_path):
+    write_tree(tmp_path, {"list": "".join(f"{number}.sql\n" for number in range(400))})
+    files = read_listed_files(spark, str(tmp_path / "list"), str(tmp_path))
+    assert max(rows_per_task(files)) < 100
+
+
 def test_a_failed_write_keeps_the_old_file_and_leaves_nothing_behind(tmp_path):
     write_tree(tmp_path, {"report": "old"})
     with pytest.raises(ConnectionError), storage.publishing(*storage.resolve(tmp_path / "report")) as stream:

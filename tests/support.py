@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymill.jobs.tables import SCHEMAS
 
@@ -52,6 +53,10 @@ def plan_of(table: DataFrame) -> str:
     return output.getvalue()
 
 
+def rows_per_task(table: DataFrame) -> list[int]:
+    return [rows for _, rows in table.groupBy(F.spark_partition_id()).count().collect()]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key) for key in values}
