@@ -44,11 +44,10 @@ def consolidate(uploads: DataFrame, sheet: str = SHEET) -> DataFrame:
     Ties go to the greatest path and then to the last row of its sheet. `versions` counts the competing rows.
     """
     keys = ["prov_npi", "bdc_pgm"]
-    cells = _reported(unpack(uploads, sheet))
-    rows = _padded(cells.table("prov_npi string, bdc_pgm string, bdc_sub_pgm string, prov_name string"))
-    dated = rows.dropna(subset=keys).join(uploads.select("path", "uploaded_at"), "path")
-    order = ["uploaded_at", "path", "row_no", "bdc_sub_pgm", "prov_name"]
-    latest = latest_per_key(dated, keys, order, F.count("*").alias("versions"))
+    origin = ["uploaded_at", "path", "row_no"]
+    columns = "prov_npi string, bdc_pgm string, bdc_sub_pgm string, prov_name string"
+    rows = _padded(_reported(unpack(uploads, sheet)).table(columns, origin).dropna(subset=keys))
+    latest = latest_per_key(rows, keys, [*origin, "bdc_sub_pgm", "prov_name"], F.count("*").alias("versions"))
     return latest.select(*keys, "bdc_sub_pgm", "prov_name", "path", "versions")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import named
-from tallymill.operators.skew import SALT, SLICED, salt_busy_keys
+from tallymill.operators.skew import SALT, SLICED, is_broadcast, salt_busy_keys
 
 _JOIN_TYPES = {
     "inner": "inner",
@@ -45,16 +45,16 @@ def join_using(
     """Join on columns that have the same name on both sides. Null keys match nothing.
 
     `select` lists the columns to keep and may call the sides `t1` and `t2`; by default all are kept.
-    Naming a left column that varies within a key as `spread_by` has busy left keys salted.
+    Naming a left column that varies within a key as `spread_by` has busy left keys salted if the join shuffles.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if not keys:
         raise ValueError("a join needs at least one key")
     how = join_type(how)
     if how in ("semi", "anti"):
-        right = right.select(*map(named, keys)).distinct()
-    if spread_by is None:
-        joined = left.alias("t1").join(right.alias("t2"), keys, how)
+        right = _distinct_keys(right, keys)
+    joined = left.alias("t1").join(right.alias("t2"), keys, how)
+    if spread_by is None or is_broadcast(joined):
         return joined.select(*select) if select else joined
 
     left, right = salt_busy_keys(left, right, keys, spread_by)
@@ -77,11 +77,17 @@ def left_join(
     If the join requires a column to be equal on both sides, name it as `busy_key` to have its busy values
     salted, and as `spread_by` a left column that varies within them.
     """
-    if busy_key is None:
-        return left.alias("df1").join(right.alias("df2"), on, "left")
+    joined = left.alias("df1").join(right.alias("df2"), on, "left")
+    if busy_key is None or is_broadcast(joined):
+        return joined
     left, right = salt_busy_keys(left, right, [busy_key], spread_by or busy_key)
     if isinstance(on, Column):
         on = on & (F.col(f"df1.{SALT}") == F.col(f"df2.{SALT}"))
     else:
         on = [on, SALT] if isinstance(on, str) else [*on, SALT]
     return left_join(left, right, on).drop(SALT, SLICED)
+
+
+def _distinct_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep each key once. Grouped as one struct, the keys get the fresh shuffle that Spark's skew join needs."""
+    return table.select(F.struct(*map(named, keys)).alias("key")).distinct().select("key.*")

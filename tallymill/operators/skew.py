@@ -5,8 +5,10 @@ Other keys keep a single slice. A sample decides only which keys are sliced; the
 whatever it finds.
 """
 
+import io
 import math
 from collections.abc import Sequence
+from contextlib import redirect_stdout
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -35,6 +37,14 @@ class BusyKey:
     slices: int
 
 
+def is_broadcast(joined: DataFrame) -> bool:
+    """Tell whether Spark has found a side small enough to broadcast, so that busy keys do no harm."""
+    with redirect_stdout(io.StringIO()) as plan:
+        joined.explain()
+    above_first_join, _, _ = plan.getvalue().partition("Join ")
+    return above_first_join.endswith("BroadcastHash")
+
+
 def find_busy_keys(table: DataFrame, keys: Sequence[str]) -> list[BusyKey]:
     """Find the keys that would overload a task, busiest first. This reads the key columns once."""
     sample = table.select(*map(named, keys)).sample(_SAMPLE_FRACTION, seed=1)

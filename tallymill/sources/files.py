@@ -41,6 +41,7 @@ def read_files(paths: DataFrame, root: str, tasks: int | None = None) -> DataFra
 
 def write_files(files: DataFrame, root: str) -> int:
     """Write each row's `content` to its `path`, and return the number of files. Paths must stay below the root."""
+    storage.make_folder(files.sparkSession, root)
     contents = files.select("path", F.col("content").cast("binary"))
     return on_storage(contents, root, _write, "path string").count()
 

@@ -24,8 +24,7 @@ from tallymill.workspace import materialize
 MAX_COLUMNS = 16_384
 
 _UNPACKED = (
-    "path string, problem string, sheet string, row_no int, "
-    "cells map<string, struct<column_no: int, kind: string, value: string>>"
+    "problem string, sheet string, row_no int, cells map<string, struct<column_no: int, kind: string, value: string>>"
 )
 _BATCH_ROWS = 2_000
 _DAMAGE = (
@@ -65,8 +64,9 @@ class SheetCells:
     def table(
         self, schema: T.StructType | str, origin: Iterable[str] = ("path", "row_no"), keep_empty_text: bool = False
     ) -> DataFrame:
-        """Return the non-empty rows below the header: `origin` (of `path`, `sheet`, `row_no`), then the schema.
+        """Return the non-empty rows below the header: first the `origin` columns, then the schema.
 
+        `origin` may name `sheet`, `row_no` and the columns that came with the files, such as `path`.
         A string column takes a cell of any kind as text. Other columns are null where the cell is of another
         kind. Absent cells and absent columns are null, and so is empty text unless it is to be kept.
         """
@@ -116,21 +116,24 @@ def read_workbook(spark: SparkSession, path: str, sheet: str | None = None, head
 
 
 def unpack(files: DataFrame, sheet: str | None = None, header_row: int = 1) -> SheetCells:
-    """Unpack a table of `path` and `content`. A damaged file gives a problem and none of its rows."""
+    """Unpack a table of `path` and `content`, whose other columns stay with each file's rows.
+
+    A damaged file gives a problem and none of its rows.
+    """
     ship_package(files.sparkSession)
-    schema = T.StructType.fromDDL(_UNPACKED)
+    schema = T.StructType([*files.drop("content").schema, *T.StructType.fromDDL(_UNPACKED)])
     task = partial(_unpack_files, sheet=sheet, header_row=header_row, schema=to_arrow_schema(schema))
-    return SheetCells(materialize(files.select("path", "content").mapInArrow(task, schema), "cells"), header_row)
+    return SheetCells(materialize(files.mapInArrow(task, schema), "cells"), header_row)
 
 
 def _unpack_files(batches: Batches, sheet: str | None, header_row: int, schema: pa.Schema) -> Batches:
     rows = []
     for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+        for file, content in zip(batch.drop_columns("content").to_pylist(), batch["content"]):
             try:
-                rows += [{"path": path, **row} for row in _rows_of(content.as_py(), sheet, header_row)]
+                rows += [file | row for row in _rows_of(content.as_py(), sheet, header_row)]
             except _DAMAGE as error:
-                rows.append({"path": path, "problem": f"unreadable: {error!r}"})
+                rows.append(file | {"problem": f"unreadable: {error!r}"})
             if len(rows) >= _BATCH_ROWS:
                 yield from pa.Table.from_pylist(rows, schema).to_batches()
                 rows = []

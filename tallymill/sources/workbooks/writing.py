@@ -116,6 +116,7 @@ def write_workbooks_by_key(table: DataFrame, key: str, folder: str, sheet: str =
 
 
 def _save(rows: DataFrame, folder: str, layouts: Sequence[Layout], tasks: int) -> None:
+    storage.make_folder(rows.sparkSession, folder)
     arranged = rows.repartition(tasks, "file_name").sortWithinPartitions("file_name", "sheet", "order")
     written = on_storage(arranged, folder, partial(_pack_files, layouts=layouts), "file_name string")
     written.write.format("noop").mode("append").save()

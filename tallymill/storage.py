@@ -69,6 +69,12 @@ def child_names(spark: SparkSession, folder: Location) -> list[str]:
     return [entry.base_name for entry in filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))]
 
 
+def make_folder(spark: SparkSession, folder: Location) -> None:
+    """Create a folder, with its parents, unless it exists."""
+    filesystem, path = resolve(qualify(spark, folder))
+    filesystem.create_dir(path)
+
+
 def read_settings(source: SettingsFile) -> str:
     """Read a small UTF-8 file, such as a script or a rule list, from a local path, a URI or package data."""
     if not isinstance(source, str | os.PathLike):

@@ -53,3 +53,9 @@ def data_dir(request):
     if request.param == "odd" and not folder.exists():
         pytest.skip("there are no odd tables")
     return str(folder)
+
+
+@pytest.fixture
+def small_data_dir():
+    """The smallest folder of input tables."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

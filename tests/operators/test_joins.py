@@ -2,8 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import join_using, left_join
-from tallymill.operators.skew import find_busy_keys
-from tests.support import NO_BROADCAST, assert_rows, rows_per_task, settings
+from tallymill.operators.skew import SALT, find_busy_keys
+from tests.support import EAGER_SKEW_JOIN, NO_BROADCAST, assert_rows, plan_of, rows_per_task, settings
 
 ROWS = 30_000
 FIXED_PLAN = {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"}
@@ -51,6 +51,7 @@ def test_unknown_type_and_missing_keys_are_errors(people, depts):
 @pytest.mark.parametrize("spread_by", [None, "id"])
 def test_columns_are_chosen_by_side(people, depts, spread_by):
     joined = join_using(people, depts, ["dept"], select=["t1.id", "t2.site"], spread_by=spread_by)
+    assert (SALT in plan_of(joined)) == bool(spread_by)
     assert_rows(joined, [(1, "north"), (2, "north")])
 
 
@@ -76,6 +77,18 @@ def test_salting_evens_out_the_tasks(spark, lookup):
         assert max(rows_per_task(join_using(events, lookup, "k", "left", spread_by="id"))) < 0.25 * ROWS
 
 
+def test_a_broadcast_join_is_not_salted(spark, skewed):
+    assert SALT not in plan_of(join_using(skewed, spark.range(9).toDF("k"), "k", "left", spread_by="id"))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_spark_can_split_the_busy_keys_of_an_unsalted_join(spark, skewed, lookup, how):
+    with settings(spark, EAGER_SKEW_JOIN):
+        joined = join_using(skewed, lookup, "k", how)
+        joined.collect()
+        assert "skew=true" in plan_of(joined)
+
+
 @pytest.mark.parametrize("on", ["name", "list", "condition"])
 def test_salted_left_join_on_any_form_of_condition(skewed, lookup, on):
     on = {"name": "k", "list": ["k"], "condition": (F.col("df1.k") == F.col("df2.k")) & (F.col("df2.v") != "a")}[on]

@@ -15,6 +15,14 @@ from tallymill.jobs.tables import SCHEMAS
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+# Makes Spark treat a few kilobytes as it would treat a busy key's gigabytes.
+EAGER_SKEW_JOIN = {
+    **NO_BROADCAST,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:

@@ -1,5 +1,4 @@
 import json
-import os
 
 import pytest
 
@@ -10,11 +9,6 @@ from tests.support import read_tree, write_tree
 pytestmark = pytest.mark.usefixtures("spark")
 
 
-@pytest.fixture
-def tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-
-
 def run(*arguments):
     main(list(map(str, arguments)))
 
@@ -26,8 +20,8 @@ def test_etl(tmp_path):
     assert sheet_values((tmp_path / "t.xlsx").read_bytes(), "Sheet") == {1: {"A": "n"}, 2: {"A": 5}}
 
 
-def test_sql_report_over_a_registry(tmp_path, tables, capsys):
-    registry = json.dumps({"shops": {"path": f"{tables}/storefronts.parquet", "title": "All shops"}})
+def test_sql_report_over_a_registry(tmp_path, small_data_dir, capsys):
+    registry = json.dumps({"shops": {"path": f"{small_data_dir}/storefronts.parquet", "title": "All shops"}})
     write_tree(tmp_path, {"r.json": registry, "job.sql": "shops-->SELECT count(*) > 0 AS any FROM shops"})
     run("sql", tmp_path / "job.sql", "--type", "select", "--registry", tmp_path / "r.json", "--output", tmp_path / "r.xlsx")
     assert sheet_values((tmp_path / "r.xlsx").read_bytes(), "shops") == {8: {"A": "ANY"}, 9: {"A": True}}
@@ -35,9 +29,9 @@ def test_sql_report_over_a_registry(tmp_path, tables, capsys):
     assert "All shops" in capsys.readouterr().out
 
 
-def test_reports(tmp_path, tables):
-    run("ticket-reports", tables, tmp_path, "--as-of", "2024-01-24")
-    run("label-report", tmp_path / "labels.xlsx", "--data-dir", tables)
+def test_reports(tmp_path, small_data_dir):
+    run("ticket-reports", small_data_dir, tmp_path, "--as-of", "2024-01-24")
+    run("label-report", tmp_path / "labels.xlsx", "--data-dir", small_data_dir)
     sheets = {name: list(sheet_documents(content)) for name, content in read_tree(tmp_path).items()}
     assert sheets == {"open_tickets.xlsx": ["Sheet"], "verified_tickets.xlsx": ["Sheet"], "labels.xlsx": ["US", "WW"]}
 
@@ -52,7 +46,7 @@ def test_text_and_workbook_commands(tmp_path, capsys):
     assert any(b",0007," in content for content in read_tree(tmp_path / "csv").values())
 
 
-def test_job_and_query_results_can_be_saved(spark, tmp_path, tables):
-    run("job", "tickets.weekly.plain_names", tables, "--save", tmp_path / "names")
-    run("query", "SELECT id FROM tickets", "--data-dir", tables, "--save", tmp_path / "ids")
+def test_job_and_query_results_can_be_saved(spark, tmp_path, small_data_dir):
+    run("job", "tickets.weekly.plain_names", small_data_dir, "--save", tmp_path / "names")
+    run("query", "SELECT id FROM tickets", "--data-dir", small_data_dir, "--save", tmp_path / "ids")
     assert spark.read.parquet(str(tmp_path / "names")).count() == spark.read.parquet(str(tmp_path / "ids")).count() > 0
