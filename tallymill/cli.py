@@ -115,7 +115,9 @@ def _ticket_reports(spark: SparkSession, options: argparse.Namespace) -> None:
 def _datasets(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """List the registered datasets, or their stored folders."""
     registry = Registry.from_file(options.registry)
-    return registry.inventory(spark).orderBy("dataset", "partition_date") if options.inventory else registry.describe(spark)
+    if options.inventory:
+        return registry.inventory(spark).orderBy("dataset", "partition_date")
+    return registry.describe(spark)
 
 
 def _grep(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -148,7 +150,8 @@ def _job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _register_tables(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.data_dir:
         present = storage.child_names(spark, options.data_dir)
-        register_views({name: read_table(spark, options.data_dir, name) for name in SCHEMAS if f"{name}.parquet" in present})
+        names = [name for name in SCHEMAS if f"{name}.parquet" in present]
+        register_views({name: read_table(spark, options.data_dir, name) for name in names})
     if options.registry:
         registry = Registry.from_file(options.registry)
         register_views({f"`{name}`": read_days(spark, registry[name]) for name in registry})

@@ -1,7 +1,8 @@
 WITH figures AS (
     SELECT CASE WHEN device_count BETWEEN 1 AND 10 THEN device_count::VARCHAR ELSE '11+' END AS histogram,
            [sum(device_count), sum(device_count) / count(device_count), max(device_count)] AS own,
-           (SELECT [sum(device_count), sum(device_count) / count(device_count), max(device_count)] FROM accounts) AS whole
+           (SELECT [sum(device_count), sum(device_count) / count(device_count), max(device_count)]
+            FROM accounts) AS whole
     FROM accounts
     GROUP BY histogram
 )

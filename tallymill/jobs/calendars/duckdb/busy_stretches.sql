@@ -1,6 +1,7 @@
 WITH slots AS (
     FROM calendar_slots
-    WHERE regexp_full_match(start_time, '[0-2][0-9]:[0-5][0-9]') AND regexp_full_match(end_time, '[0-2][0-9]:[0-5][0-9]')
+    WHERE regexp_full_match(start_time, '[0-2][0-9]:[0-5][0-9]')
+      AND regexp_full_match(end_time, '[0-2][0-9]:[0-5][0-9]')
       AND start_time < end_time AND end_time <= '24:00'
 ),
 openings AS (

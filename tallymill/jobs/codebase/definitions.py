@@ -45,4 +45,5 @@ def column_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def _named(blocks: DataFrame) -> DataFrame:
     """Add `table_name`, the text between a block's first two backticks, and drop blocks that have none."""
     quoted_name = r"\A[^`]*+`([^`]*+)`"
-    return blocks.where(F.col("block").rlike(quoted_name)).withColumn("table_name", F.regexp_extract("block", quoted_name, 1))
+    with_name = blocks.where(F.col("block").rlike(quoted_name))
+    return with_name.withColumn("table_name", F.regexp_extract("block", quoted_name, 1))

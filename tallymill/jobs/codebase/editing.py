@@ -43,7 +43,9 @@ def search_files(spark: SparkSession, manifest: str, root: str, wanted: str, exc
     return grep_lines(relevant, wanted, excluded)
 
 
-def rewrite_files(spark: SparkSession, rule_file: storage.SettingsFile, manifest: str, root: str, output: str) -> DataFrame:
+def rewrite_files(
+    spark: SparkSession, rule_file: storage.SettingsFile, manifest: str, root: str, output: str
+) -> DataFrame:
     """Apply a rule file to a manifest's files, and write them under their own paths to the folder `output`.
 
     The originals are left alone. Returns each file's `path`, `new_text`, and whether it `changed`.
@@ -54,7 +56,8 @@ def rewrite_files(spark: SparkSession, rule_file: storage.SettingsFile, manifest
     for number, line in rules.rejected:
         log.warning("line %d of the rule file is no rule: %r", number, line)
     files = read_listed_files(spark, manifest, root).withColumn("new_text", replace_many("text", rules))
-    results = materialize(files.select("path", "new_text", (F.col("new_text") != F.col("text")).alias("changed")), "rewritten")
+    changed = (F.col("new_text") != F.col("text")).alias("changed")
+    results = materialize(files.select("path", "new_text", changed), "rewritten")
     _report_missing(results, "changed")
     rewritten = results.where(F.col("changed").isNotNull())
     write_files(rewritten.withColumnRenamed("new_text", "content"), output)

@@ -58,7 +58,8 @@ def load_purchases(lines: DataFrame, folder: str) -> DataFrame:
     """
     records = parse_records(lines.select("path", "line_no", "line"), "line", StructType.fromDDL(PURCHASE_SCHEMA))
     fits = F.col("status") == OK
-    records = records.withColumns({"line": F.when(~fits, F.col("line")), "outcome": F.when(fits, "loaded").otherwise("set_aside")})
+    outcome = F.when(fits, "loaded").otherwise("set_aside")
+    records = records.withColumns({"line": F.when(~fits, F.col("line")), "outcome": outcome})
     records.write.parquet(folder, partitionBy="outcome")
     return lines.sparkSession.read.schema(records.schema).parquet(folder)
 

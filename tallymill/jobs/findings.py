@@ -21,5 +21,6 @@ def report_findings(findings: DataFrame, what: str) -> None:
     if total > _NAMED_IN_LOG:
         folder = work_folder(findings.sparkSession, "findings")
         write_csv(findings, folder)
-        total, rest = read_export(findings.sparkSession, folder, findings.schema).count(), f"; all are listed in {folder}"
+        total = read_export(findings.sparkSession, folder, findings.schema).count()
+        rest = f"; all are listed in {folder}"
     log.warning("%d %s: %s%s", total, what, "; ".join(": ".join(map(str, row)) for row in first[:_NAMED_IN_LOG]), rest)

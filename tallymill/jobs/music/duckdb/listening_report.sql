@@ -1,5 +1,7 @@
 WITH plays AS (
-    SELECT account_id, coalesce(nullif(genre, ''), 'unknown') AS genre, coalesce(nullif(market, ''), 'unknown') AS market
+    SELECT account_id,
+           coalesce(nullif(genre, ''), 'unknown') AS genre,
+           coalesce(nullif(market, ''), 'unknown') AS market
     FROM music_plays LEFT JOIN tracks USING (track_id) LEFT JOIN storefronts USING (storefront_id)
     WHERE play_date <= DATE '2024-05-23'
 ),

@@ -44,7 +44,9 @@ def heavy_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
 def summarize_listeners(plays: DataFrame) -> DataFrame:
     """Give each account its number of plays, its number of tracks and its last day."""
     return plays.groupBy("account_id").agg(
-        F.count("*").alias("plays"), F.count_distinct("track_id").alias("tracks"), F.max("play_date").alias("last_played")
+        F.count("*").alias("plays"),
+        F.count_distinct("track_id").alias("tracks"),
+        F.max("play_date").alias("last_played"),
     )
 
 

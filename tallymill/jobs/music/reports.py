@@ -49,5 +49,6 @@ def listening_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write plays per genre and per market as a workbook, and return its cells."""
     output = f"{work_folder(spark, 'report')}/listening_report.xlsx"
     arguments, comments = SCRIPTS / "listening_report_date.txt", SCRIPTS / "listening_report_comments.txt"
-    run_sql_job(sandbox(spark, data_dir, *TABLES), "select", SCRIPTS / "listening_report.sql", arguments, comments, output)
+    session = sandbox(spark, data_dir, *TABLES)
+    run_sql_job(session, "select", SCRIPTS / "listening_report.sql", arguments, comments, output)
     return read_workbook(spark, output, header_row=REPORT_HEADER_ROW).grid().drop("path")

@@ -11,7 +11,6 @@ from tallymill.jobs.tickets.fields import CLOSED, VERIFY, business_group, day_of
 from tallymill.jobs.tickets.weekly import REPORT_DAY
 from tallymill.operators.classify import predict_labels
 from tallymill.operators.counts import latest_per_key
-from tallymill.operators.joins import join_using
 from tallymill.operators.timeline import open_per_day
 from tallymill.session import child_session
 from tallymill.sources.datasets import Dataset, read_days
@@ -68,7 +67,8 @@ def update_states(spark: SparkSession, inbox: Inbox, path: str) -> DataFrame:
     states = Dataset(path, "created_month", f"{schema}, created_month date")
     results = inbox.read(child_session(spark, STATE_ON_DISK), SCHEMAS["tickets"])
     created_month = F.trunc(F.min(day_of("created_at")), "month").alias("created_month")
-    inbox.drain(upsert(latest_per_key(results, ["id"], version, F.count("*").alias("fetches"), created_month), states, "id"))
+    current = latest_per_key(results, ["id"], version, F.count("*").alias("fetches"), created_month)
+    inbox.drain(upsert(current, states, "id"))
     return read_days(spark, states).select("id", *version, "fetches")
 
 

@@ -18,7 +18,11 @@ def read_comments(source: SettingsFile | None) -> dict[str, str]:
 
 
 def run_report(
-    spark: SparkSession, script: SettingsFile, comment_file: SettingsFile | None, arguments: Sequence[object], output: str
+    spark: SparkSession,
+    script: SettingsFile,
+    comment_file: SettingsFile | None,
+    arguments: Sequence[object],
+    output: str,
 ) -> None:
     """Run a script and give each query a sheet named by its label, with upper-cased column names.
 
@@ -28,7 +32,8 @@ def run_report(
     workbook = Workbook(spark)
 
     def add_sheet(statement: Statement, result: DataFrame) -> None:
-        workbook.add_sheet(statement.label, normalize_column_case(result, upper=True), comments.get(statement.label, ""))
+        comment = comments.get(statement.label, "")
+        workbook.add_sheet(statement.label, normalize_column_case(result, upper=True), comment)
 
     run_statements(spark, read_script(script), arguments, add_sheet)
     workbook.save(output)

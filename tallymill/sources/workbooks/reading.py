@@ -188,7 +188,8 @@ def _is_whole(cell: Column) -> Column:
 def _as_text(cell: Column) -> Column:
     """Whole numbers become plain digits and dates yyyy-MM-dd HH:mm:ss. All else stays as stored."""
     value = cell["value"]
-    digits = F.coalesce(value.try_cast("decimal(38,0)").cast("string"), F.format_string("%.0f", value.try_cast("double")))
+    exact_digits = value.try_cast("decimal(38,0)").cast("string")
+    digits = F.coalesce(exact_digits, F.format_string("%.0f", value.try_cast("double")))
     nearest_second = F.timestamp_add("MILLISECOND", F.lit(500), value.try_cast("timestamp_ntz"))
     moment = F.substring_index(nearest_second.cast("string"), ".", 1)
     return F.when(_is_whole(cell), digits).when(cell["kind"] == DATE, moment).otherwise(value)

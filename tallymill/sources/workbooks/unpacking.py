@@ -94,7 +94,8 @@ def _date_styles(styles: Element) -> set[str]:
 
 def _whole_text(item: Element) -> str:
     """Join a string's formatted runs, leaving out phonetic hints."""
-    pieces = (child.findtext("{*}t") if child.tag.endswith("}r") else child.text for child in item if child.tag[-2] == "}")
+    runs = (child for child in item if child.tag.endswith(("}t", "}r")))
+    pieces = (run.text if run.tag.endswith("}t") else run.findtext("{*}t") for run in runs)
     return _unescape("".join(filter(None, pieces)))
 
 

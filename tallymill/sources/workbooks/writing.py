@@ -102,7 +102,8 @@ def write_workbooks_by_key(table: DataFrame, key: str, folder: str, sheet: str =
     _check_sheet_name(sheet)
     text = named(key).cast("string")
     readable = F.btrim(F.left(F.regexp_replace(text, "[^A-Za-z0-9]+", "-"), F.lit(48)), F.lit("-"))
-    stem = F.concat_ws("-", F.nullif(readable, F.lit("")), F.coalesce(F.left(F.sha2(text, 256), F.lit(32)), F.lit("null")))
+    digest = F.coalesce(F.left(F.sha2(text, 256), F.lit(32)), F.lit("null"))
+    stem = F.concat_ws("-", F.nullif(readable, F.lit("")), digest)
     file_name = F.concat(stem, F.lit(".xlsx")).alias("file_name")
 
     files = checkpoint(table.groupBy(named(key)).agg(F.count("*").alias("rows")).select(named(key), file_name, "rows"))
@@ -163,7 +164,8 @@ def _cell(number: int, field: T.StructField) -> Column:
             return _value_cell(_opening(number) + ' t="b"', value.cast("int"))
         case T.DoubleType() | T.FloatType():
             is_finite = F.abs(value) < float("inf")
-            return F.when(is_finite, _value_cell(_opening(number), value)).otherwise(_text_cell(_opening(number), value))
+            opening = _opening(number)
+            return F.when(is_finite, _value_cell(opening, value)).otherwise(_text_cell(opening, value))
         case T.NumericType():
             return _value_cell(_opening(number), value)
         case T.DateType():
@@ -189,7 +191,8 @@ def _text_cell(opening: str, value: Column) -> Column:
     too_long = (F.octet_length(text) > MAX_CELL_CHARACTERS) & (
         F.octet_length(F.encode(text, "UTF-16LE")) > 2 * MAX_CELL_CHARACTERS
     )
-    escaped = F.when(too_long, F.raise_error(f"a cell holds at most {MAX_CELL_CHARACTERS:,} characters")).otherwise(text)
+    refusal = F.raise_error(f"a cell holds at most {MAX_CELL_CHARACTERS:,} characters")
+    escaped = F.when(too_long, refusal).otherwise(text)
     for character, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ("\r", "&#13;")):
         escaped = F.replace(escaped, F.lit(character), F.lit(entity))
     escaped = F.regexp_replace(escaped, "_(?=x[0-9A-Fa-f]{4})", "_x005F_")

@@ -44,7 +44,8 @@ def test_unwrap_text_counts_code_points(spark):
 
 
 def test_concat_nonempty_keeps_equal_names(spark):
-    assert evaluate(spark, text.concat_nonempty("v", F.lit("Bo")), ["Ann", "Bo", "", None]) == ["Ann,Bo", "Bo,Bo", "Bo", "Bo"]
+    joined = evaluate(spark, text.concat_nonempty("v", F.lit("Bo")), ["Ann", "Bo", "", None])
+    assert joined == ["Ann,Bo", "Bo,Bo", "Bo", "Bo"]
 
 
 @given(texts("a🎧\r\n\u2028"))

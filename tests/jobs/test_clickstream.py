@@ -14,9 +14,23 @@ from tallymill.sources.scratch import Scratch
 from tests.support import assert_rows, duck, table_of
 
 FEB_28, FEB_29, MAR_1 = day_range("2024-02-28", "2024-03-01")
-SHOWN = ['{"franchise":"MossKnightII","pos":1}', '{"franchise":"moss"}', '{"franchise":null}', '{"franchise":"Cut', None]
+# The cut-off impression is made up for the test.
+SHOWN = [
+    '{"franchise":"MossKnightII","pos":1}',
+    '{"franchise":"moss"}',
+    '{"franchise":null}',
+    '{"franchise":"Cut',
+    None,
+]
 EVENTS = [
-    {"event_id": 1, "report_date": FEB_28, "event_type": "buy", "account_id": 1, "storefront_id": 5, "impressions": SHOWN},
+    {
+        "event_id": 1,
+        "report_date": FEB_28,
+        "event_type": "buy",
+        "account_id": 1,
+        "storefront_id": 5,
+        "impressions": SHOWN,
+    },
     {"event_id": 2, "report_date": MAR_1, "event_type": "download", "impressions": SHOWN[:1]},
     {"event_id": 3, "report_date": MAR_1, "event_type": "search", "tz_offset_min": 60, "search_term": "moss"},
 ]
@@ -72,4 +86,5 @@ def test_impression_schema_agrees_with_parsing_every_element(spark, data_dir):
     for (element,) in duck(data_dir).sql("SELECT unnest(impressions) FROM store_events").fetchall():
         with suppress(TypeError, ValueError):
             parsed.append(json.loads(element))
-    assert_rows(impressions.impression_schema(spark, data_dir), leaves(each for each in parsed if isinstance(each, dict)))
+    objects = [each for each in parsed if isinstance(each, dict)]
+    assert_rows(impressions.impression_schema(spark, data_dir), leaves(objects))

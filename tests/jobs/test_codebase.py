@@ -3,7 +3,12 @@ import pytest
 from tallymill.jobs.codebase import definitions, editing, impact
 from tests.support import assert_rows, read_tree, store_tables, table_of, write_tree
 
-TREE = {"src/a.sql": "FROM Old_T\r\nold_t_2500\n", "src/sub dir/_b.md": "🎧\n\n", "src/empty": "", "src/unlisted": "old_t"}
+TREE = {
+    "src/a.sql": "FROM Old_T\r\nold_t_2500\n",
+    "src/sub dir/_b.md": "🎧\n\n",
+    "src/empty": "",
+    "src/unlisted": "old_t",
+}
 MANIFEST = "a.sql\nsub dir/_b.md\nempty\na.sql\ngone.sql\n"
 
 
@@ -16,7 +21,11 @@ def listed(tmp_path):
 def test_rewriting_copies_listed_files_and_reports_the_rest(spark, tmp_path, listed, caplog):
     originals = read_tree(tmp_path / "src")
     result = editing.rewrite_files(spark, tmp_path / "rules", *listed, str(tmp_path / "out"))
-    assert read_tree(tmp_path / "out") == {"a.sql": b"FROM new_t\r\nnew_t_2500\n", "sub dir/_b.md": "🎧\n\n".encode(), "empty": b""}
+    assert read_tree(tmp_path / "out") == {
+        "a.sql": b"FROM new_t\r\nnew_t_2500\n",
+        "sub dir/_b.md": "🎧\n\n".encode(),
+        "empty": b"",
+    }
     assert read_tree(tmp_path / "src") == originals
     assert_rows(result.select("path", "changed"), [("a.sql", True), ("sub dir/_b.md", False), ("empty", False)])
     assert "gone.sql" in caplog.text and "not a rule" in caplog.text
@@ -58,7 +67,8 @@ def test_every_entry_is_measured(spark, listed):
 
 
 def test_catalogue_takes_only_column_lines(spark, tmp_path):
-    lines = ["| CREATE EXTERNAL TABLE `db.t`(", "|  `a b` decimal(18,2),", "|`tight` int", "| `odd` 3d", "| `k` int)", "| ROW FORMAT SERDE"]
+    columns = ["|  `a b` decimal(18,2),", "|`tight` int", "| `odd` 3d", "| `k` int)"]
+    lines = ["| CREATE EXTERNAL TABLE `db.t`(", *columns, "| ROW FORMAT SERDE"]
     folder = store_tables(spark, tmp_path, script_files=[{"path": "d.txt", "text": "\r".join(lines)}])
     assert_rows(definitions.column_catalog(spark, folder), [("db.t", "a b", "decimal", 1), ("db.t", "k", "int", 1)])
 

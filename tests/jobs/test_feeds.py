@@ -31,12 +31,15 @@ def test_configured_jobs(spark, base, name, expected):
 
 def test_profile_counts_filled_values(spark, base):
     profile = purchases.profile_feeds(spark, {"p": f"{base}/in/purchases"}).where("position IN (1, 5, 8)")
-    assert_rows(profile.drop("feed", "position"), [("purchase_id", "int", 3, 3), ("quantity", "string", 3, 2), ("purchased_on", "date", 3, 1)])
+    expected = [("purchase_id", "int", 3, 3), ("quantity", "string", 3, 2), ("purchased_on", "date", 3, 1)]
+    assert_rows(profile.drop("feed", "position"), expected)
 
 
 def test_lines_that_do_not_fit_are_kept_apart_with_their_reason(spark, tmp_path):
-    lines = spark.createDataFrame([("a.csv", n, PURCHASES[n - 1]) for n in (2, 3, 4)], "path string, line_no int, line string")
+    records = [("a.csv", number, PURCHASES[number - 1]) for number in (2, 3, 4)]
+    lines = spark.createDataFrame(records, "path string, line_no int, line string")
     purchases.load_purchases(lines, str(tmp_path / "t"))
-    assert_rows(spark.read.parquet(str(tmp_path / "t/outcome=loaded")).select("line_no", "product"), [(2, "card, gift")])
+    loaded = spark.read.parquet(str(tmp_path / "t/outcome=loaded"))
+    assert_rows(loaded.select("line_no", "product"), [(2, "card, gift")])
     set_aside = spark.read.parquet(str(tmp_path / "t/outcome=set_aside")).select("path", "line_no", "line", "status")
     assert_rows(set_aside, [("a.csv", 3, PURCHASES[2], "bad_value"), ("a.csv", 4, "3,7", "field_count")])

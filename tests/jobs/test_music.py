@@ -14,7 +14,8 @@ from tests.support import assert_matches_sql, assert_rows, bag, duck, read_tree,
 def test_catalogues_hold_every_track_once(spark, data_dir):
     written = catalogue.label_catalogues(spark, data_dir)
     expected = duck(data_dir).sql(
-        "SELECT track_id, title, duration_ms, released_on, label_name, count(*) OVER (PARTITION BY label_name) FROM tracks"
+        "SELECT track_id, title, duration_ms, released_on, label_name, count(*) OVER (PARTITION BY label_name) "
+        "FROM tracks"
     )
     assert_rows(written.drop("file_name"), expected.fetchall())
     pairs = set(bag(written.select("label_name", "file_name")))

@@ -25,8 +25,10 @@ def test_csv_has_padded_codes_and_all_other_columns(spark, tmp_path, caplog):
     }
     write_tree(tmp_path, files)
     providers.convert_to_csv(spark, str(tmp_path / "in"), "Providers", str(tmp_path / "out"))
-    records = [row for part in (tmp_path / "out").glob("*.csv") for row in csv.DictReader(part.read_text().splitlines(True))]
-    assert {row["path"]: {name: value for name, value in row.items() if value and name != "path"} for row in records} == {
+    parts = [part.read_text().splitlines(True) for part in (tmp_path / "out").glob("*.csv")]
+    records = [row for lines in parts for row in csv.DictReader(lines)]
+    filled = {row["path"]: {name: value for name, value in row.items() if value and name != "path"} for row in records}
+    assert filled == {
         "a.xlsx": {"bdc_pgm": "0007", "ward": ' "East"\n', "beds_2": "12"},
         "b.xlsx": {"bdc_pgm": "12345", "bdc_sub_pgm": "00-5", "Beds": "3"},
     }

@@ -8,7 +8,9 @@ CURRENT_TICKETS = """
 SELECT id, title, nullif(event[39:-2], '') AS known_group,
        known_group IS NOT NULL AND created_at < TIMESTAMP '2023-11-01' AS is_example
 FROM tickets
-QUALIFY row_number() OVER (PARTITION BY id ORDER BY modified_at DESC, created_at DESC, title DESC, event DESC NULLS LAST) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY id ORDER BY modified_at DESC, created_at DESC, title DESC, event DESC NULLS LAST
+) = 1
 """
 
 
@@ -22,7 +24,12 @@ def group(name):
 
 
 def test_open_report_sorts_labels_as_text_and_takes_the_teams_settings(spark, tmp_path):
-    rows = [ticket(9, owner=f"{'<' * 19}None Such>"), ticket(10, "ANALYZE"), ticket(11, "Analyze "), ticket(12, component="maps")]
+    rows = [
+        ticket(9, owner=f"{'<' * 19}None Such>"),
+        ticket(10, "ANALYZE"),
+        ticket(11, "Analyze "),
+        ticket(12, component="maps"),
+    ]
     team = weekly.Team("Maps", "maps/", platform="Web")
     weekly.write_open_report(table_of(spark, "tickets", rows), str(tmp_path / "r.xlsx"), team)
     cells = sheet_values((tmp_path / "r.xlsx").read_bytes(), "Sheet")
@@ -55,5 +62,6 @@ def test_suggestions_beat_the_commonest_group_on_held_out_tickets(spark, data_di
 def test_the_groups_of_new_tickets_do_not_leak_into_suggestions(spark, tmp_path):
     old = ticket(1, title="invoice", event=group("finance"))
     new = [ticket(n, title="invoice", event=group("legal"), created_at=datetime(2023, 11, 1)) for n in (2, 3)]
-    suggested = workload.suggested_groups(spark, store_tables(spark, tmp_path, tickets=[old, *new, ticket(4, event="<>")]))
+    folder = store_tables(spark, tmp_path, tickets=[old, *new, ticket(4, event="<>")])
+    suggested = workload.suggested_groups(spark, folder)
     assert_rows(suggested, [(2, "legal", "finance"), (3, "legal", "finance"), (4, None, "finance")])

@@ -35,7 +35,13 @@ def test_share_of_a_mean_uses_the_mean_of_all_rows(spark):
 
 @pytest.mark.parametrize(
     ("values", "shares"),
-    [([1, -1], [None, None]), ([None], [None]), ([], []), ([1, 15], ["0.062", "0.938"]), ([5] * 400 + [-1999], ["2,000.000", "-1,999.000"])],
+    [
+        ([1, -1], [None, None]),
+        ([None], [None]),
+        ([], []),
+        ([1, 15], ["0.062", "0.938"]),
+        ([5] * 400 + [-1999], ["2,000.000", "-1,999.000"]),
+    ],
 )
 def test_share_edge_cases(spark, values, shares):
     assert [row["%"] for row in histogram(numbers(spark, values), "n", "sum").collect()] == shares

@@ -21,7 +21,8 @@ def slots():
     starts = [(key, generator.randrange(0, 1440, 15)) for key in GROUPS for _ in range(key % 40)]
     lengths = [-15, 0, 15, 29, 30, 31, 60, 240]
     return [
-        (key, generator.choice("abc"), start, max(0, min(1440, start + generator.choice(lengths)))) for key, start in starts
+        (key, generator.choice("abc"), start, max(0, min(1440, start + generator.choice(lengths))))
+        for key, start in starts
     ]
 
 

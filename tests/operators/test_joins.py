@@ -35,7 +35,8 @@ def lookup(spark):
 
 
 @pytest.mark.parametrize(
-    ("how", "rows"), [("inner", 2), ("cross", 2), ("LEFT", 4), ("right_outer", 4), ("outer", 6), ("semi", 2), ("LeftAnti", 2)]
+    ("how", "rows"),
+    [("inner", 2), ("cross", 2), ("LEFT", 4), ("right_outer", 4), ("outer", 6), ("semi", 2), ("LeftAnti", 2)],
 )
 def test_join_types_and_null_keys(people, depts, how, rows):
     assert join_using(people, depts, "dept", how).count() == rows

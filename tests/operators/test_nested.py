@@ -62,7 +62,8 @@ def test_broken_texts_add_no_fields(spark):
 
 
 def test_one_field_in_many_thousand_objects_is_found(spark):
-    assert leaves(spark, *(f'{{"n":{n}}}' for n in range(5000)), '{"rare":{"x":1}}') == {"n": "bigint", "rare.x": "bigint"}
+    common = [f'{{"n":{n}}}' for n in range(5000)]
+    assert leaves(spark, *common, '{"rare":{"x":1}}') == {"n": "bigint", "rare.x": "bigint"}
 
 
 def test_keys_used_as_data_are_refused(spark, monkeypatch):

@@ -6,7 +6,10 @@ from tallymill.plans.etl import InvalidSteps, run_etl, run_steps
 from tests.sheets import sheet_values
 from tests.support import assert_rows, read_tree, settings, write_tree
 
-FILES = {"people.csv": "id,name,dept\n1,Ann,eng\n2, Bo|b ,eng\n3,Cy,ops\n4,Di,\n", "depts.csv": "dept,site\neng,north\n,east\n"}
+FILES = {
+    "people.csv": "id,name,dept\n1,Ann,eng\n2, Bo|b ,eng\n3,Cy,ops\n4,Di,\n",
+    "depts.csv": "dept,site\neng,north\n,east\n",
+}
 LOAD = {"op": "load", "inputs": {"people": "people.csv", "depts": ["depts.csv"]}}
 SAVE = {"op": "save", "format": "csv", "path": "out"}
 
@@ -43,7 +46,8 @@ def test_sql_sees_the_current_table_and_the_inputs(spark, tmp_path, base):
 
 
 def test_declared_schema_and_repeated_counts(spark, base):
-    load = {"op": "load", "inputs": {"people": "people.csv"}, "schemas": {"people": "id string, name string, dept string"}}
+    schemas = {"people": "id string, name string, dept string"}
+    load = {"op": "load", "inputs": {"people": "people.csv"}, "schemas": schemas}
     sizes = {"op": "sql", "query": "SELECT count AS size FROM df"}
     run = run_steps(spark, [load, {"op": "count", "by": ["dept"]}, sizes, {"op": "count", "by": ["size"]}], base)
     assert run.inputs["people"].dtypes[0] == ("id", "string")

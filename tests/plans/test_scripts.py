@@ -69,7 +69,12 @@ def test_without_arguments_it_is_today_on_the_pacific_coast(tmp_path, source):
 
 @pytest.mark.parametrize("failure", ["SELECT * FROM absent", "SELECT raise_error('late') FROM t"])
 def test_a_script_stops_at_its_first_failure(session, tmp_path, failure):
-    script = f"CREATE TABLE t (n INT) USING parquet; INSERT INTO t VALUES ({{0}}); check-->{failure}; INSERT INTO t VALUES (2)"
+    script = f"""
+        CREATE TABLE t (n INT) USING parquet;
+        INSERT INTO t VALUES ({{0}});
+        check-->{failure};
+        INSERT INTO t VALUES (2)
+    """
     write_tree(tmp_path, {"job.sql": script})
     with pytest.raises(StatementFailed, match="check failed"):
         run_script(session, tmp_path / "job.sql", ["1"])
@@ -94,8 +99,9 @@ def test_a_report_has_one_sheet_per_query_as_it_was_at_that_point(session, tmp_p
         wipe-->TRUNCATE TABLE t;
         aster-->SELECT id FROM t;
     """
-    write_tree(tmp_path, {"job.sql": script, "args": "1\r\n", "notes": "zebra=Big; x=y\nstray line\n", "out.xlsx": "old"})
-    run_sql_job(session, "select", tmp_path / "job.sql", tmp_path / "args", tmp_path / "notes", str(tmp_path / "out.xlsx"))
+    notes = "zebra=Big; x=y\nstray line\n"
+    write_tree(tmp_path, {"job.sql": script, "args": "1\r\n", "notes": notes, "out.xlsx": "old"})
+    run_sql_job(session, "select", *(str(tmp_path / name) for name in ("job.sql", "args", "notes", "out.xlsx")))
     content = (tmp_path / "out.xlsx").read_bytes()
     assert list(sheet_documents(content)) == ["zebra", "aster"]
     assert sheet_values(content, "zebra") == {1: {"A": "Big; x=y"}, 8: {"A": "N"}, 9: {"A": 3}, 10: {"A": 2}}

@@ -20,8 +20,11 @@ STYLES = (
 def build_workbook(sheets: dict[str, str], strings: str = "", properties: str = "") -> bytes:
     """Zip hand-written rows. Sheets are stored in reverse order, so only their links lead to the right parts."""
     parts = {name: f"worksheets/part{len(sheets) - i}.xml" for i, name in enumerate(sheets)}
-    targets = [*(("worksheet", f"/xl/{part}") for part in parts.values()), ("styles", "s.xml"), ("sharedStrings", "t.xml")]
-    links = "".join(f'<Relationship Id="r{i}" Type="{LINKS}/{kind}" Target="{to}"/>' for i, (kind, to) in enumerate(targets))
+    targets = [("worksheet", f"/xl/{part}") for part in parts.values()]
+    targets += [("styles", "s.xml"), ("sharedStrings", "t.xml")]
+    links = "".join(
+        f'<Relationship Id="r{i}" Type="{LINKS}/{kind}" Target="{to}"/>' for i, (kind, to) in enumerate(targets)
+    )
     names = "".join(f'<sheet name="{name}" r:id="r{i}"/>' for i, name in enumerate(sheets))
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w") as archive:
@@ -31,17 +34,20 @@ def build_workbook(sheets: dict[str, str], strings: str = "", properties: str =
         archive.writestr("xl/s.xml", f'<styleSheet xmlns="{MAIN}">{STYLES}</styleSheet>')
         archive.writestr("xl/t.xml", f'<sst xmlns="{MAIN}">{strings}</sst>')
         for name, rows in sheets.items():
-            archive.writestr(f"xl/{parts[name]}", f'<worksheet xmlns="{MAIN}"><sheetData>{rows}</sheetData></worksheet>')
+            document = f'<worksheet xmlns="{MAIN}"><sheetData>{rows}</sheetData></worksheet>'
+            archive.writestr(f"xl/{parts[name]}", document)
     return buffer.getvalue()
 
 
 def row_xml(*values: str | float | None) -> str:
     """A row without addresses: text inline, numbers as such, None as an empty cell."""
-    cells = (
-        "<c/>" if v is None else f'<c t="inlineStr"><is><t>{v}</t></is></c>' if isinstance(v, str) else f"<c><v>{v}</v></c>"
-        for v in values
-    )
-    return f"<row>{''.join(cells)}</row>"
+
+    def cell(value: str | float | None) -> str:
+        if isinstance(value, str):
+            return f'<c t="inlineStr"><is><t>{value}</t></is></c>'
+        return "<c/>" if value is None else f"<c><v>{value}</v></c>"
+
+    return f"<row>{''.join(map(cell, values))}</row>"
 
 
 def sheet_documents(content: bytes) -> dict[str, minidom.Document]:

@@ -1,6 +1,5 @@
 import json
 from dataclasses import replace
-from datetime import date
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -63,7 +62,10 @@ def test_subfolder_narrows_each_day(spark, tmp_path):
 
 def test_registry_file_and_inventory(spark, events, tmp_path):
     spark.range(6, numPartitions=2).write.parquet(str(tmp_path / "static"))
-    entries = {"events": {"path": events.path, "date_column": "dt", "title": "Events"}, "static": {"path": str(tmp_path / "static")}}
+    entries = {
+        "events": {"path": events.path, "date_column": "dt", "title": "Events"},
+        "static": {"path": str(tmp_path / "static")},
+    }
     (tmp_path / "registry.json").write_text(json.dumps(entries))
     registry = Registry.from_file(tmp_path / "registry.json")
     assert_rows(registry.describe(spark).select("dataset", "title"), [("events", "Events"), ("static", "")])

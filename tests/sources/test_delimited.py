@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 from tallymill.sources import delimited
 from tests.support import assert_rows, read_tree, write_tree
 
-awkward_text = st.none() | st.text('a ,|\t"\\\r\n#é🎧\x00\ufeff', max_size=6) | st.sampled_from(["NULL", "\\N", '""', "007"])
+null_markers = st.sampled_from(["NULL", "\\N", '""', "007"])
+awkward_text = st.none() | st.text('a ,|\t"\\\r\n#é🎧\x00\ufeff', max_size=6) | null_markers
 
 
 def test_each_column_gets_the_first_type_that_fits_all_files(spark, tmp_path):
@@ -26,10 +27,12 @@ def test_each_column_gets_the_first_type_that_fits_all_files(spark, tmp_path):
         "string_day": ("2024-02-29", "2023-02-29"),
         "string_empty": ("", ""),
     }
-    files = {f"{i}.csv": ",".join(columns) + "\n" + ",".join(row) + "\n" for i, row in enumerate(zip(*columns.values()))}
+    header = ",".join(columns)
+    files = {f"{i}.csv": f"{header}\n{','.join(row)}\n" for i, row in enumerate(zip(*columns.values()))}
     table = delimited.load_csv(spark, write_tree(tmp_path, files))
     assert table.dtypes == [(name, name.split("_")[0]) for name in columns]
-    assert_rows(table.select(table.columns[:5]), [(7, 1, 1, date(2024, 2, 29), True), (-5, 5000000000, 2500, None, False)])
+    expected = [(7, 1, 1, date(2024, 2, 29), True), (-5, 5000000000, 2500, None, False)]
+    assert_rows(table.select(table.columns[:5]), expected)
 
 
 def test_ragged_lines_are_padded_or_cut(spark, tmp_path):
@@ -40,7 +43,8 @@ def test_ragged_lines_are_padded_or_cut(spark, tmp_path):
 def test_inputs_stay_separate_tables(spark, tmp_path):
     write_tree(tmp_path, {"a.csv": "x\n1\n", "b.csv": "y,z\n"})
     tables = delimited.load_csv_inputs(spark, {name: str(tmp_path / f"{name}.csv") for name in "ab"})
-    assert {name: table.dtypes for name, table in tables.items()} == {"a": [("x", "int")], "b": [("y", "string"), ("z", "string")]}
+    types = {name: table.dtypes for name, table in tables.items()}
+    assert types == {"a": [("x", "int")], "b": [("y", "string"), ("z", "string")]}
 
 
 def test_records_are_loaded_or_set_aside(spark):

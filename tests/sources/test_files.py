@@ -31,7 +31,8 @@ def test_nothing_is_written_outside_the_root(spark, tmp_path):
 def test_every_manifest_entry_is_accounted_for(spark, tmp_path):
     absent = ["gone.sql", "a", "./a/x.sql", "../secret", "a/x.sql/below", "n" * 300]
     manifest = "\r\n".join(["a/x.sql", "", "a/x.sql", "empty", *absent])
-    write_tree(tmp_path, {"tree/a/x.sql": "é\r\n", "tree/empty": "", "tree/unlisted": "u", "secret": "s", "list": manifest})
+    tree = {"tree/a/x.sql": "é\r\n", "tree/empty": "", "tree/unlisted": "u"}
+    write_tree(tmp_path, {**tree, "secret": "s", "list": manifest})
     files = read_listed_files(spark, str(tmp_path / "list"), str(tmp_path / "tree"))
     assert_rows(files, [("a/x.sql", 2, "é\r\n"), ("empty", 1, ""), *((path, 1, None) for path in absent)])
 

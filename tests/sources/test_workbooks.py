@@ -44,7 +44,8 @@ def test_every_way_to_store_a_cell(spark, tmp_path):
     rows = row_xml("text", "whole", "number", "flag") + "".join(f"<row>{cell * 4}</row>" for cell in CELLS)
     rows += '<row><c t="s"><v>2</v></c><c s="1"/><c t="e"><v>#N/A</v></c></row>'
     folder = write_tree(tmp_path, {"a.xlsx": build_workbook({"Other": row_xml("x"), "Data": rows}, STRINGS)})
-    table = read_workbooks(spark, folder, "Data").table("text string, whole bigint, number double, flag boolean", origin=())
+    schema = "text string, whole bigint, number double, flag boolean"
+    table = read_workbooks(spark, folder, "Data").table(schema, origin=())
     assert_rows(table, CELLS.values())
 
 
@@ -55,12 +56,14 @@ def test_columns_are_found_by_name_and_rows_keep_their_numbers(spark, tmp_path):
         "sub dir/two.xlsx": build_workbook({"Data": row_xml("b", "c", "b") + row_xml(1.5, "x", 3)}),
     }
     cells = read_workbooks(spark, write_tree(tmp_path, files), "Data")
-    assert_rows(cells.table("a string, b double"), [("one.xlsx", 7, None, 5), ("one.xlsx", 9, None, None), ("sub dir/two.xlsx", 2, None, 1.5)])
+    expected = [("one.xlsx", 7, None, 5), ("one.xlsx", 9, None, None), ("sub dir/two.xlsx", 2, None, 1.5)]
+    assert_rows(cells.table("a string, b double"), expected)
     assert cells.infer_schema(["c"]).simpleString() == "struct<c:string,a:string,b:double,b_2:bigint,column_AA:bigint>"
 
 
 def test_dates_may_count_from_1904(spark, tmp_path):
-    book = build_workbook({"Data": row_xml("d") + '<row><c s="1"><v>1</v></c></row>'}, properties='<workbookPr date1904="1"/>')
+    rows = row_xml("d") + '<row><c s="1"><v>1</v></c></row>'
+    book = build_workbook({"Data": rows}, properties='<workbookPr date1904="1"/>')
     cells = read_workbooks(spark, write_tree(tmp_path, {"a.xlsx": book}))
     assert_rows(cells.table(cells.infer_schema(), origin=()), [(date(1904, 1, 2),)])
 
@@ -78,7 +81,8 @@ def test_damaged_files_are_reported_and_give_no_rows(spark, tmp_path):
     cells = read_workbooks(spark, write_tree(tmp_path, files), "Data")
     assert_rows(cells.table("a int"), [("good.xlsx", 2, 1)])
     problems = {path: problem.split(":")[0] for path, problem in cells.problems().collect()}
-    assert problems == dict.fromkeys(["cut.xlsx", "empty.xlsx", "torn.xlsx"], "unreadable") | {"other.xlsx": "no sheet named Data"}
+    unreadable = dict.fromkeys(["cut.xlsx", "empty.xlsx", "torn.xlsx"], "unreadable")
+    assert problems == unreadable | {"other.xlsx": "no sheet named Data"}
     with pytest.raises(ValueError, match="unreadable"):
         read_workbook(spark, str(tmp_path / "cut.xlsx"))
 
@@ -86,7 +90,8 @@ def test_damaged_files_are_reported_and_give_no_rows(spark, tmp_path):
 def test_values_are_stored_as_their_own_kind(spark, tmp_path):
     moment = datetime(2024, 3, 10, 2, 30, 5)
     rows = [(2**53 - 1, Decimal("0.000001"), True, date(2024, 2, 29), moment, "=1+1", None)]
-    table = spark.createDataFrame(rows, "n bigint, m decimal(9,6), b boolean, d date, t timestamp_ntz, `a.b` string, x int")
+    schema = "n bigint, m decimal(9,6), b boolean, d date, t timestamp_ntz, `a.b` string, x int"
+    table = spark.createDataFrame(rows, schema)
     path = tmp_path / "book.xlsx"
     write_workbook(table, str(path))
     assert sheet_values(path.read_bytes(), "Sheet") == {
@@ -105,7 +110,9 @@ def test_infinity_and_nan_become_text(spark, tmp_path):
     assert sheet_values((tmp_path / "b.xlsx").read_bytes(), "Sheet")[2] == {"A": "-Infinity", "B": "NaN", "C": 1e300}
 
 
-pieces = st.sampled_from(["_x000D_", "_x005F", "_", "<>", "&amp;", "]]>", "\r", "\n", "\t", " ", "\x00", "\x1f", "\uffff", "🎧", "0"])
+pieces = st.sampled_from(
+    ["_x000D_", "_x005F", "_", "<>", "&amp;", "]]>", "\r", "\n", "\t", " ", "\x00", "\x1f", "\uffff", "🎧", "0"]
+)
 
 
 @given(st.lists(st.none() | st.lists(pieces, max_size=5).map("".join), min_size=80, max_size=100))
@@ -135,7 +142,8 @@ def test_report_layout(spark, tmp_path):
     assert sheet_values(content, "none") == {8: {"A": "id"}}
     for sheet in sheet_documents(content).values():
         assert [merged.getAttribute("ref") for merged in sheet.getElementsByTagName("mergeCell")] == ["A1:F6"]
-        assert [sheet.getElementsByTagName("col")[0].getAttribute(name) for name in ("min", "max", "width")] == ["1", "10", "20"]
+        widths = sheet.getElementsByTagName("col")[0]
+        assert [widths.getAttribute(name) for name in ("min", "max", "width")] == ["1", "10", "20"]
 
 
 @pytest.mark.parametrize("name", ["", "a/b", "x" * 32, "'quoted'", "FIRST"])
@@ -164,4 +172,5 @@ def test_every_key_gets_its_own_file_inside_the_folder(spark, tmp_path):
     assert len({name.lower() for name in written}) == len(files) == len(keys)
     for key, name, rows in files:
         assert rows == 2
-        assert sheet_values(written[f"out/{name}"], "Sheet") == {1: {"A": "n"}, 2: {"A": keys.index(key)}, 3: {"A": keys.index(key)}}
+        row = {"A": keys.index(key)}
+        assert sheet_values(written[f"out/{name}"], "Sheet") == {1: {"A": "n"}, 2: row, 3: row}

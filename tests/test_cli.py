@@ -23,7 +23,8 @@ def test_etl(tmp_path):
 def test_sql_report_over_a_registry(tmp_path, small_data_dir, capsys):
     registry = json.dumps({"shops": {"path": f"{small_data_dir}/storefronts.parquet", "title": "All shops"}})
     write_tree(tmp_path, {"r.json": registry, "job.sql": "shops-->SELECT count(*) > 0 AS any FROM shops"})
-    run("sql", tmp_path / "job.sql", "--type", "select", "--registry", tmp_path / "r.json", "--output", tmp_path / "r.xlsx")
+    options = ["--type", "select", "--registry", tmp_path / "r.json", "--output", tmp_path / "r.xlsx"]
+    run("sql", tmp_path / "job.sql", *options)
     assert sheet_values((tmp_path / "r.xlsx").read_bytes(), "shops") == {8: {"A": "ANY"}, 9: {"A": True}}
     run("datasets", tmp_path / "r.json")
     assert "All shops" in capsys.readouterr().out
