@@ -3,29 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.dates import local_day, local_hour, local_weekday
+from tallymill.functions.dates import local_hour, local_weekday
 from tallymill.jobs.tables import DATE_COLUMNS, read_table
 from tallymill.operators.counts import group_count
 from tallymill.operators.histogram import bucket_label, bucket_sort_key
 from tallymill.operators.joins import join_using
 from tallymill.operators.selection import union_all
-from tallymill.operators.timeline import sessions
-
-VISIT_GAP_MS = 30 * 60 * 1000
-
-
-def account_visits(spark: SparkSession, data_dir: str, gap_ms: int = VISIT_GAP_MS) -> DataFrame:
-    """Group each account's events into visits, and mark the visits that spill over midnight UTC."""
-    events = read_table(spark, data_dir, "store_events")
-    once = events.select("event_id", "account_id", "event_ms", (F.col("event_type") == "buy").alias("buy")).distinct()
-    return sessions(once, "account_id", "event_ms", gap_ms, {"events": F.lit(True), "buys": F.col("buy")}).select(
-        "account_id",
-        F.col("start").alias("start_ms"),
-        F.col("end").alias("end_ms"),
-        "events",
-        "buys",
-        (local_day("start") != local_day("end")).alias("spills"),
-    )
 
 
 def local_hour_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +33,20 @@ def events_per_type_and_tab(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_count(read_table(spark, data_dir, "store_events"), ["event_type", "tab"])
 
 
+def tab_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise what each tab showed and earned per day, taking each event once. Conversions are downloads and buys."""
+    shown = F.coalesce(F.array_size("impressions"), F.lit(0)).alias("shown")
+    events = read_table(spark, data_dir, "store_events")
+    once = events.select("event_id", "report_date", "tab", "account_id", "event_type", shown).distinct()
+    return once.groupBy("report_date", "tab").agg(
+        F.count("*").alias("events"),
+        F.count_distinct("account_id").alias("accounts"),
+        F.sum("shown").alias("impressions"),
+        F.count_if(F.col("event_type") == "click").alias("clicks"),
+        F.count_if(F.col("event_type").isin("download", "buy")).alias("conversions"),
+    )
+
+
 def daily_account_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line up each account's daily events and plays. Counting first leaves the join one row per key and side."""
 

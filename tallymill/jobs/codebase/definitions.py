@@ -10,6 +10,7 @@ from tallymill.operators.search import Markers, extract_blocks, marker_counts
 DEFINITION = Markers("| CREATE EXTERNAL TABLE", "| ROW FORMAT SERDE")
 SEGMENT_KEY = "`segment_key"
 
+_TABLE_NAME = r"\A[^`]*+`([^`]*+)`"
 _COLUMN_LINE = r"[\r\n]\| ++`([^`\r\n]++` [A-Za-z]++)"
 
 
@@ -25,7 +26,8 @@ def dump_marker_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tables_mentioning(spark: SparkSession, data_dir: str, wanted: str = SEGMENT_KEY) -> DataFrame:
     """List the tables whose definition mentions a column, with how often and where they are defined."""
-    per_file = _named(definitions_mentioning(spark, data_dir, wanted)).groupBy("table_name", "path").count()
+    blocks = named_definitions(read_table(spark, data_dir, "script_files"), wanted)
+    per_file = blocks.groupBy("table_name", "path").count()
     return per_file.groupBy("table_name").agg(
         F.sum("count").alias("definitions"), F.count("*").alias("files"), F.min("path").alias("first_path")
     )
@@ -33,17 +35,28 @@ def tables_mentioning(spark: SparkSession, data_dir: str, wanted: str = SEGMENT_
 
 def column_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every table's columns and their base types, with the number of definitions that say so."""
-    blocks = _named(extract_blocks(read_table(spark, data_dir, "script_files"), DEFINITION))
-    columns = blocks.select("table_name", F.explode(F.regexp_extract_all("block", F.lit(_COLUMN_LINE))).alias("line"))
-    return columns.groupBy(
-        "table_name",
-        F.substring_index("line", "`", 1).alias("column_name"),
-        F.substring_index("line", "` ", -1).alias("column_type"),
-    ).agg(F.count("*").alias("definitions"))
-
-
-def _named(blocks: DataFrame) -> DataFrame:
-    """Add `table_name`, the text between a block's first two backticks, and drop blocks that have none."""
-    quoted_name = r"\A[^`]*+`([^`]*+)`"
-    with_name = blocks.where(F.col("block").rlike(quoted_name))
-    return with_name.withColumn("table_name", F.regexp_extract("block", quoted_name, 1))
+    columns = _columns(named_definitions(read_table(spark, data_dir, "script_files")))
+    return columns.groupBy("table_name", "column_name", "column_type").agg(F.count("*").alias("definitions"))
+
+
+def drifting_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the columns on which a table's definitions disagree: some lack them, or they give several `types`."""
+    blocks = named_definitions(read_table(spark, data_dir, "script_files"))
+    columns = _columns(blocks).groupBy("table_name", "column_name").agg(
+        F.count_distinct("column_type").alias("types"), F.count_distinct("path", "block_no").alias("defined_in")
+    )
+    tables = blocks.groupBy("table_name").agg(F.count("*").alias("definitions"))
+    return columns.join(tables, "table_name").where("types > 1 OR defined_in < definitions")
+
+
+def named_definitions(files: DataFrame, wanted: str = "") -> DataFrame:
+    """Cut out the definitions that have a `table_name`, which is the text between their first two backticks."""
+    blocks = extract_blocks(files, DEFINITION, wanted).where(F.col("block").rlike(_TABLE_NAME))
+    return blocks.withColumn("table_name", F.regexp_extract("block", _TABLE_NAME, 1))
+
+
+def _columns(blocks: DataFrame) -> DataFrame:
+    lines = blocks.withColumn("line", F.explode(F.regexp_extract_all("block", F.lit(_COLUMN_LINE))))
+    return lines.withColumns(
+        {"column_name": F.substring_index("line", "`", 1), "column_type": F.substring_index("line", "` ", -1)}
+    )

@@ -1,0 +1,26 @@
+WITH pieces AS (
+    SELECT path, unnest(string_split(text, ';')) AS piece FROM script_files WHERE path LIKE '%.sql'
+),
+tokenised AS (
+    SELECT path, [lower(token) FOR token IN regexp_extract_all(piece, '[A-Za-z0-9_.]+')] AS t FROM pieces
+),
+blocks AS (
+    SELECT path, split_part(piece, '| ROW FORMAT SERDE', 1) AS block
+    FROM (SELECT path, unnest(string_split(text, '| CREATE EXTERNAL TABLE')[2:]) AS piece FROM script_files)
+    WHERE contains(piece, '| ROW FORMAT SERDE')
+),
+mentions AS (
+    SELECT path, lower(split_part(block, '`', 2)) AS table_name, 'defined' AS how FROM blocks WHERE block LIKE '%`%`%'
+    UNION ALL
+    SELECT path, [t[i + 2] FOR i IN range(1, len(t)) IF t[i] = 'insert' AND t[i + 1] = 'into'][1], 'loaded'
+    FROM tokenised
+    UNION ALL
+    SELECT path, unnest([t[i + 1] FOR i IN range(1, len(t)) IF t[i] IN ('from', 'join')]), 'read' FROM tokenised
+)
+SELECT table_name,
+       count(DISTINCT path) FILTER (how = 'defined') AS defined_in,
+       count(DISTINCT path) FILTER (how = 'loaded') AS loaded_in,
+       count(DISTINCT path) FILTER (how = 'read') AS read_in
+FROM mentions
+WHERE table_name IS NOT NULL
+GROUP BY table_name

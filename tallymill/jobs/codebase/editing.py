@@ -10,7 +10,7 @@ from tallymill.functions.text import split_lines
 from tallymill.jobs.findings import report_findings
 from tallymill.jobs.tables import read_for_parsing, read_table
 from tallymill.operators.replace import Rules, replace_many, rule_hits
-from tallymill.operators.search import grep_lines
+from tallymill.operators.search import grep_lines, numbered_lines
 from tallymill.sources.files import write_files
 from tallymill.sources.manifests import read_listed_files
 from tallymill.workspace import materialize
@@ -66,9 +66,14 @@ def rewrite_files(
 
 def rule_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often, and in how many of the listed files, each rule would fire. Nothing is rewritten."""
-    listed = read_table(spark, data_dir, "file_manifest").select("path").distinct()
-    files = read_for_parsing(spark, data_dir, "script_files").join(listed, "path", "semi")
-    return rule_hits(files, "text", Rules.parse(stored_rule_lines(spark, data_dir)))
+    return rule_hits(_listed_scripts(spark, data_dir), "text", Rules.parse(stored_rule_lines(spark, data_dir)))
+
+
+def changed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every line of the listed files that the rules would change, before and after, for checking by eye."""
+    new_line = replace_many("line", Rules.parse(stored_rule_lines(spark, data_dir)))
+    lines = numbered_lines(_listed_scripts(spark, data_dir)).withColumn("new_line", new_line)
+    return lines.where(F.col("new_line") != F.col("line"))
 
 
 def rewritten_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,5 +90,10 @@ def stored_rule_lines(spark: SparkSession, data_dir: str) -> list[str]:
     return [row.line for row in rows]
 
 
+def _listed_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    listed = read_table(spark, data_dir, "file_manifest").select("path").distinct()
+    return read_for_parsing(spark, data_dir, "script_files").join(listed, "path", "semi")
+
+
 def _report_missing(files: DataFrame, null_if_missing: str) -> None:
     report_findings(files.where(F.col(null_if_missing).isNull()).select("path"), "listed paths have no file")

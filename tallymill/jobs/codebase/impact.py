@@ -1,27 +1,49 @@
 """Which tables feed which, going by the words of load scripts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.jobs.codebase.definitions import named_definitions
 from tallymill.jobs.tables import read_for_parsing
 from tallymill.operators.graph import reachable_from
 
 
-def table_feeds(files: DataFrame) -> DataFrame:
-    """Pair each statement's `target`, after INSERT INTO, with every `source`, after FROM or JOIN.
+def statement_tables(files: DataFrame) -> DataFrame:
+    """Give each statement of the .sql files its `target`, after INSERT INTO, and its `sources`, after FROM or JOIN.
 
     Quotes and comments are read like code, so that the analysis errs on the side of naming too many tables.
     """
     words = F.lower(F.regexp_replace("text", "[^A-Za-z0-9_.;]++", " "))
-    pieces = files.where(F.col("path").endswith(".sql")).select(F.explode(F.split(words, ";")).alias("piece"))
-    feeds = pieces.select(
-        F.regexp_extract("piece", "(?<![^ ])insert into ([^ ]++)", 1).alias("target"),
+    pieces = files.where(F.col("path").endswith(".sql")).select("path", F.explode(F.split(words, ";")).alias("piece"))
+    return pieces.select(
+        "path",
+        F.get(F.regexp_extract_all("piece", F.lit("(?<![^ ])insert into ([^ ]++)")), 0).alias("target"),
         F.regexp_extract_all("piece", F.lit("(?<![^ ])(?:from|join) (?=([^ ]++))")).alias("sources"),
     )
-    return feeds.where(F.col("target") != "").select(F.explode("sources").alias("source"), "target")
+
+
+def table_feeds(files: DataFrame) -> DataFrame:
+    """Pair each load statement's `target` with every `source` that it reads."""
+    return statement_tables(files).select(F.explode("sources").alias("source"), "target").dropna()
 
 
 def impacted_tables(spark: SparkSession, data_dir: str, table: str = "core.segment_dim") -> DataFrame:
     """Find every table that a change to `table` would reach, in how many `hops`, and `via` which table."""
     feeds = table_feeds(read_for_parsing(spark, data_dir, "script_files"))
     return reachable_from(feeds, table).withColumnRenamed("node", "table_name")
+
+
+def table_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the files that define, load and read each table, to find unused tables and undefined ones."""
+    files = read_for_parsing(spark, data_dir, "script_files")
+    uses = ("defined_in", "loaded_in", "read_in")
+
+    def mention(table: Column, use: str) -> Column:
+        return F.struct(table.alias("table_name"), F.lit(use).alias("use"))
+
+    reads = F.transform("sources", lambda source: mention(source, "read_in"))
+    reads_and_load = F.array_append(reads, mention(F.col("target"), "loaded_in"))
+    in_scripts = statement_tables(files).select("path", F.inline(reads_and_load))
+    in_dumps = named_definitions(files).select("path", F.lower("table_name"), F.lit("defined_in"))
+    mentions = in_scripts.dropna().union(in_dumps).distinct()
+    return mentions.groupBy("table_name").agg(*(F.count_if(F.col("use") == use).alias(use) for use in uses))

@@ -20,20 +20,18 @@ class Markers:
             raise ValueError("markers must not be empty, and the end marker must not contain the start marker")
 
 
-def grep_lines(files: DataFrame, wanted: str, excluded: str | None = None) -> DataFrame:
-    """Find the lines that contain one text and not another, in a table of `path` and `text`.
-
-    Only files that contain the wanted text are split into lines.
-    """
-    lines = files.where(F.col("text").contains(wanted)).select(
-        "path", F.posexplode(split_lines("text")).alias("index", "line")
-    )
-    lines = lines.where(F.col("line").contains(wanted))
-    if excluded:
-        lines = lines.where(~F.col("line").contains(excluded))
+def numbered_lines(files: DataFrame) -> DataFrame:
+    """Split a table of `path` and `text` into `path`, `line_no` from 1, and `line`."""
+    lines = files.select("path", F.posexplode(split_lines("text")).alias("index", "line"))
     return lines.select("path", (F.col("index").cast("bigint") + 1).alias("line_no"), "line")
 
 
+def grep_lines(files: DataFrame, wanted: str, excluded: str | None = None) -> DataFrame:
+    """Find the lines that contain one text and not another. Only files that contain the wanted text are split."""
+    lines = numbered_lines(files.where(F.col("text").contains(wanted))).where(F.col("line").contains(wanted))
+    return lines.where(~F.col("line").contains(excluded)) if excluded else lines
+
+
 def extract_blocks(files: DataFrame, markers: Markers, wanted: str = "") -> DataFrame:
     """Cut out the blocks that contain `wanted`, each from its start marker up to, but excluding, its end marker.
 

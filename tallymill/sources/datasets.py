@@ -113,18 +113,20 @@ def days_of(table: DataFrame, column: str) -> list[date]:
     return sorted(days)
 
 
-def write_days(table: DataFrame, dataset: Dataset, mode: str = "errorifexists") -> None:
-    """Write rows to the folders of their days. In mode `overwrite`, only days that have rows are replaced.
+def write_days(table: DataFrame, dataset: Dataset, mode: str = "errorifexists", then_by: str | None = None) -> None:
+    """Write rows to the folders of their days, and within them to a subfolder per value of a column `then_by`.
 
-    Rebalancing gives a quiet day one file and lets Spark split a very busy day over many tasks.
+    In mode `overwrite`, only folders that get rows are replaced. Rebalancing gives a quiet day one file and lets
+    Spark split a very busy day over many tasks.
     """
     if dataset.subfolder:
         raise ValueError("a dataset that is narrowed to a subfolder can only be read")
     if dataset.date_column is None:
         table.write.parquet(dataset.path, mode)
         return
-    writer = table.hint("rebalance", dataset.date_column).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(dataset.path, mode, partitionBy=dataset.date_column)
+    levels = [dataset.date_column, then_by] if then_by else [dataset.date_column]
+    writer = table.hint("rebalance", *levels).write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(dataset.path, mode, partitionBy=levels)
 
 
 def replace_days(table: DataFrame, dataset: Dataset, days: Days) -> None:

@@ -23,9 +23,8 @@ from tallymill.workspace import materialize
 
 MAX_COLUMNS = 16_384
 
-_UNPACKED = (
-    "problem string, sheet string, row_no int, cells map<string, struct<column_no: int, kind: string, value: string>>"
-)
+_CELL = "struct<column_no: int, kind: string, value: string>"
+_UNPACKED = f"problem string, sheet string, row_no int, cells map<string, {_CELL}>"
 _BATCH_ROWS = 2_000
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -82,22 +81,38 @@ class SheetCells:
         values = (F.when(is_filled(cell), _as_type(cell, field.dataType)) for cell, field in zip(cells, schema))
         return picked.select(*origin, *values).toDF(*_unique([*origin, *schema.names], str.lower))
 
-    def infer_schema(self, text_columns: Collection[str] = ()) -> T.StructType:
-        """Find the columns of all sheets and the type that fits each. `text_columns` come first and are text."""
+    def summary(self) -> DataFrame:
+        """Return per `path` and `sheet` any `problem`, the names in its `header` and its number of `data_rows`."""
+        is_data = F.exists(F.map_values("cells"), lambda cell: cell["value"] != "")
+        return self.rows.groupBy("path", "sheet", "problem").agg(
+            F.max(F.when(F.col("row_no") == self.header_row, F.map_keys("cells"))).alias("header"),
+            F.count_if((F.col("row_no") > self.header_row) & is_data).alias("data_rows"),
+        )
+
+    def columns(self) -> DataFrame:
+        """Return each `column_name` of any sheet, with the `data_type` that fits all its cells.
+
+        `sheets` counts the headers that name it, `filled` its non-empty cells, and `position` is its mean place.
+        """
         cells = self.rows.where(F.col("row_no") >= self.header_row).select("row_no", F.explode("cells"))
-        cell = F.col("value")
-        finest_kind = (
-            F.when((F.col("row_no") == self.header_row) | (cell["value"] == ""), None)
-            .when(_is_whole(cell), "whole")
-            .when((cell["kind"] == DATE) & cell["value"].endswith(" 00:00:00"), "day")
-            .otherwise(cell["kind"])
+        cell, in_header = F.col("value"), F.col("row_no") == self.header_row
+        is_filled = ~in_header & (cell["value"] != "")
+        return cells.groupBy(F.col("key").alias("column_name")).agg(
+            _common_type(F.collect_set(F.when(is_filled, _narrowest_type(cell)))).alias("data_type"),
+            F.count_if(in_header).alias("sheets"),
+            F.count_if(is_filled).alias("filled"),
+            F.avg(cell["column_no"]).alias("position"),
         )
-        seen = cells.groupBy("key").agg(F.collect_set(finest_kind).alias("kinds"), F.avg(cell["column_no"]).alias("at"))
-        columns = seen.orderBy("at", "key").take(MAX_COLUMNS + 1)
+
+    def infer_schema(self, text_columns: Collection[str] = ()) -> T.StructType:
+        """Return a schema for the columns of all sheets. `text_columns` come first and are text."""
+        columns = self.columns().orderBy("position", "column_name").take(MAX_COLUMNS + 1)
         if len(columns) > MAX_COLUMNS:
             raise ValueError(f"the sheets have over {MAX_COLUMNS:,} different column names; give a schema")
-        inferred = [T.StructField(c.key, _fitting_type(set(c.kinds))) for c in columns if c.key not in text_columns]
-        return T.StructType([T.StructField(name, T.StringType()) for name in text_columns] + inferred)
+        types = dict.fromkeys(text_columns, "string")
+        for column in columns:
+            types.setdefault(column.column_name, column.data_type)
+        return T.StructType([T.StructField(name, T.DataType.fromDDL(kind)) for name, kind in types.items()])
 
 
 def read_workbooks(spark: SparkSession, folder: str, sheet: str | None = None, header_row: int = 1) -> SheetCells:
@@ -170,15 +185,27 @@ def _unique(names: Iterable[str], compared_as=str) -> list[str]:
     return list(taken.values())
 
 
-def _fitting_type(kinds: set[str]) -> T.DataType:
-    choices = [
-        ({"whole"}, T.LongType()),
-        ({"whole", NUMBER}, T.DoubleType()),
-        ({"day"}, T.DateType()),
-        ({"day", DATE}, T.TimestampNTZType()),
-        ({BOOLEAN}, T.BooleanType()),
-    ]
-    return next((data_type for fitting, data_type in choices if kinds and kinds <= fitting), T.StringType())
+def _narrowest_type(cell: Column) -> Column:
+    kind = cell["kind"]
+    return (
+        F.when(_is_whole(cell), "bigint")
+        .when(kind == NUMBER, "double")
+        .when((kind == DATE) & cell["value"].endswith(" 00:00:00"), "date")
+        .when(kind == DATE, "timestamp_ntz")
+        .when(kind == BOOLEAN, "boolean")
+        .otherwise("string")
+    )
+
+
+def _common_type(types: Column) -> Column:
+    """Whole numbers widen to other numbers and days to moments. Any other mix of types, or none, is text."""
+    types = F.sort_array(types)
+    return (
+        F.when(F.size(types) == 1, types[0])
+        .when(types == F.lit(["bigint", "double"]), "double")
+        .when(types == F.lit(["date", "timestamp_ntz"]), "timestamp_ntz")
+        .otherwise("string")
+    )
 
 
 def _is_whole(cell: Column) -> Column:

@@ -1,9 +1,10 @@
 import csv
 from collections import defaultdict
+from datetime import datetime
 
-from tallymill.jobs.rosters import providers
+from tallymill.jobs.rosters import providers, uploads
 from tests.sheets import as_text, build_workbook, provider_records, row_xml
-from tests.support import assert_rows, duck, write_tree
+from tests.support import assert_rows, duck, store_tables, write_tree
 
 
 def test_roster_agrees_with_reading_every_workbook(spark, data_dir):
@@ -33,3 +34,48 @@ def test_csv_has_padded_codes_and_all_other_columns(spark, tmp_path, caplog):
         "b.xlsx": {"bdc_pgm": "12345", "bdc_sub_pgm": "00-5", "Beds": "3"},
     }
     assert "c.xlsx: no sheet named Providers" in caplog.text
+
+
+def test_checks_agree_with_reading_every_workbook(spark, data_dir):
+    first_paths, audit, values = {}, [], defaultdict(list)
+    for path, _, content in duck(data_dir).sql("FROM workbooks ORDER BY uploaded_at, path").fetchall():
+        records = provider_records(content).values()
+        audit.append((path, len(records), first_paths.get(content)))
+        first_paths.setdefault(content, path)
+        for name, value in (cell for record in records for cell in record.items()):
+            values[name].append(value)
+    assert_rows(uploads.upload_audit(spark, data_dir).select("path", "data_rows", "copy_of"), audit)
+    profile = uploads.column_profile(spark, data_dir).where("filled > 0")
+    assert_rows(profile.select("column_name", "filled"), [(name, len(found)) for name, found in values.items()])
+
+
+def test_checks_on_odd_uploads(spark, tmp_path):
+    day, noon, flag = '<c s="1"><v>1</v></c>', '<c s="1"><v>1.5</v></c>', '<c t="b"><v>1</v></c>'
+    codes = providers.TEXT_COLUMNS
+    mixed = build_workbook({"Providers": row_xml(*codes) + row_xml(1, 1, 1) + row_xml("") + row_xml(2, 2.5, "x")})
+    dated = row_xml("eff_dt", "end_dt", "ok") + f"<row>{day}{day}{flag}</row><row>{day}{noon}</row>"
+    # The cut-off file is made up for the test.
+    contents = {
+        "z.xlsx": mixed,
+        "again.xlsx": mixed,
+        "dated.xlsx": build_workbook({"Providers": dated}),
+        "blank.xlsx": build_workbook({"Providers": ""}),
+        "notes.xlsx": build_workbook({"Notes": ""}),
+        "cut.xlsx": mixed[:99],
+    }
+    rows = [(path, datetime(2024, 1, 1 + i), content) for i, (path, content) in enumerate(contents.items())]
+    folder = store_tables(spark, tmp_path, workbooks=rows)
+    assert_rows(
+        uploads.upload_audit(spark, folder),
+        [
+            ("z.xlsx", "ok", 2, "", None),
+            ("again.xlsx", "ok", 2, "", "z.xlsx"),
+            ("dated.xlsx", "ok", 2, ",".join(codes[:5]), None),
+            ("blank.xlsx", "ok", 0, ",".join(codes), None),
+            ("notes.xlsx", "no sheet named Providers", 0, None, None),
+            ("cut.xlsx", "unreadable", 0, None, None),
+        ],
+    )
+    types = ["bigint", "double", "string", "string", "string", "date", "timestamp_ntz", "boolean"]
+    sheets, filled = [2, 2, 2, 2, 2, 3, 3, 1], [4, 4, 4, 0, 0, 2, 2, 1]
+    assert_rows(uploads.column_profile(spark, folder), zip([*codes, "ok"], types, sheets, filled))
