@@ -1,7 +1,7 @@
 """Run ETL, SQL, spreadsheet and text jobs on Spark."""
 
 import argparse
-import importlib
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -10,14 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill import storage
 from tallymill.jobs.codebase.editing import rewrite_files, search_files
+from tallymill.jobs.index import all_jobs
 from tallymill.jobs.music.reports import run_label_report
 from tallymill.jobs.rosters.providers import convert_to_csv
+from tallymill.jobs.sandbox import empty_sandbox
 from tallymill.jobs.tables import SCHEMAS, read_table
 from tallymill.jobs.tickets.weekly import Team, write_open_report, write_verify_report
+from tallymill.plans.backfill import BackfillFailed
 from tallymill.plans.etl import run_etl
+from tallymill.plans.scripts import StatementFailed
 from tallymill.plans.sql_jobs import JOB_TYPES, run_sql_job
 from tallymill.plans.views import ALL_ROWS, PREVIEW_ROWS, register_views
-from tallymill.session import build_session
+from tallymill.session import HIVE_METASTORE, build_session
 from tallymill.sources.datasets import Registry, read_days
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
@@ -25,10 +29,14 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A resulting table is stored as Parquet if `--save` is given, and previewed otherwise."""
-    options = build_parser().parse_args(argv)
+    parser = build_parser()
+    options = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    result = options.command(build_session(options.master), options)
+    try:
+        result = options.command(build_session(options.master, HIVE_METASTORE if options.hive else None), options)
+    except (ValueError, OSError, StatementFailed, BackfillFailed) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
     if result is None:
         return
     if options.save:
@@ -41,6 +49,7 @@ def build_parser() -> argparse.ArgumentParser:
     """Describe the commands and their arguments."""
     parser = argparse.ArgumentParser(prog="tallymill", description=__doc__)
     parser.add_argument("--master", help="Spark master URL; by default that of spark-submit")
+    parser.add_argument("--hive", action="store_true", help="keep SQL tables in the Hive metastore, between runs")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     tables = argparse.ArgumentParser(add_help=False)
@@ -70,6 +79,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     label_report = add("label-report", _label_report, "output", shared=[tables])
     label_report.add_argument("--arguments", help="file with the run date; by default today")
+    label_report.add_argument("--database", help="database for the intermediate tables; by default a new one")
 
     tickets = add("ticket-reports", _ticket_reports, "data_dir", "output_folder")
     tickets.add_argument("--as-of", type=date.fromisoformat, default=date.today())
@@ -83,7 +93,10 @@ def build_parser() -> argparse.ArgumentParser:
     add("replace", _replace, "rules", "manifest", "root", "output")
     add("xlsx-to-csv", _xlsx_to_csv, "folder", "sheet", "output")
     add("query", _query, "sql", shared=[tables, result])
-    add("job", _job, "name", "data_dir", shared=[result])
+
+    job = add("job", _job, "name", "data_dir", shared=[result])
+    job.formatter_class = argparse.RawDescriptionHelpFormatter
+    job.epilog = "\n".join(f"{name}\n    {inspect.getdoc(each).splitlines()[0]}" for name, each in all_jobs().items())
     return parser
 
 
@@ -101,6 +114,10 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _label_report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the weekly music label workbook."""
+    if options.database:
+        spark.catalog.setCurrentDatabase(options.database)
+    else:
+        spark = empty_sandbox(spark)
     _register_tables(spark, options)
     run_label_report(spark, options.arguments, options.output)
 
@@ -142,9 +159,11 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Run a function of tallymill.jobs, such as music.charts.top_tracks_by_week, on a folder of tables."""
-    module, _, function = options.name.rpartition(".")
-    return getattr(importlib.import_module(f"{__package__}.jobs.{module}"), function)(spark, options.data_dir)
+    """Run one of the team's jobs on a folder of tables."""
+    job = all_jobs().get(options.name)
+    if job is None:
+        raise ValueError(f"there is no job {options.name!r}; `job --help` lists them")
+    return job(spark, options.data_dir)
 
 
 def _register_tables(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -13,12 +13,18 @@ from tallymill.sources.datasets import Dataset, read_days, write_days
 from tallymill.workspace import work_folder
 
 
-def sandbox(spark: SparkSession, data_dir: str, *tables: str) -> SparkSession:
-    """Open a session that sees the named tables as views and creates its own tables in a new database."""
+def empty_sandbox(spark: SparkSession) -> SparkSession:
+    """Open a session that has no views and creates its tables in a new database in the shared folder."""
     session = child_session(spark, SKEW_JOIN_SETTINGS)
     database = f"tallymill_{uuid.uuid4().hex}"
     session.sql(f"CREATE DATABASE {database} LOCATION :folder", {"folder": work_folder(spark, "database")})
     session.catalog.setCurrentDatabase(database)
+    return session
+
+
+def sandbox(spark: SparkSession, data_dir: str, *tables: str) -> SparkSession:
+    """Open an empty sandbox that sees the named input tables as views."""
+    session = empty_sandbox(spark)
     register_views({name: read_table(session, data_dir, name) for name in tables})
     return session
 

@@ -19,6 +19,7 @@ SKEW_JOIN_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+HIVE_METASTORE = {"spark.sql.catalogImplementation": "hive"}
 
 _ARCHIVE = "tallymill-modules.zip"
 

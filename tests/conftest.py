@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from hypothesis import HealthCheck, Phase, settings
 
-from tallymill.jobs.sandbox import sandbox
+from tallymill.jobs.sandbox import empty_sandbox
 from tallymill.session import build_session
 
 pytest.register_assert_rewrite("tests.support")
@@ -43,7 +43,7 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def session(spark):
     """A session with its own views and its own empty database."""
-    return sandbox(spark, data_dir="")
+    return empty_sandbox(spark)
 
 
 @pytest.fixture(params=["sf0.01", "odd"])

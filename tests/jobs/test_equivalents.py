@@ -1,23 +1,14 @@
 """Every job that has a DuckDB statement beside it must return exactly what that statement does."""
 
-import importlib
-import inspect
-import pkgutil
 from pathlib import Path
 
 import pytest
 
 from tallymill import jobs
-from tallymill.jobs.equivalents import equivalent_sql
+from tallymill.jobs.index import all_jobs, equivalent_sql
 from tests.support import assert_matches_sql
 
-MODULES = [importlib.import_module(found.name) for found in pkgutil.walk_packages(jobs.__path__, f"{jobs.__name__}.")]
-JOBS = [
-    function
-    for module in MODULES
-    for _, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and equivalent_sql(function)
-]
+JOBS = [job for job in all_jobs().values() if equivalent_sql(job)]
 
 
 def test_every_statement_has_its_job():

@@ -3,7 +3,7 @@ from decimal import Decimal
 
 import pytest
 
-from tallymill.jobs.equivalents import equivalent_sql
+from tallymill.jobs.index import equivalent_sql
 from tallymill.jobs.music import catalogue, charts, listening, reports, upkeep
 from tallymill.jobs.sandbox import sandbox
 from tallymill.sources.datasets import Dataset, read_days

@@ -51,3 +51,27 @@ def test_job_and_query_results_can_be_saved(spark, tmp_path, small_data_dir):
     run("job", "tickets.weekly.plain_names", small_data_dir, "--save", tmp_path / "names")
     run("query", "SELECT id FROM tickets", "--data-dir", small_data_dir, "--save", tmp_path / "ids")
     assert spark.read.parquet(str(tmp_path / "names")).count() == spark.read.parquet(str(tmp_path / "ids")).count() > 0
+
+
+def test_the_label_report_leaves_no_table_in_the_way_of_its_next_run(spark, tmp_path, small_data_dir):
+    run("label-report", tmp_path / "labels.xlsx", "--data-dir", small_data_dir)
+    assert not spark.catalog.tableExists("label_week_us")
+
+
+def test_mistakes_end_with_a_message(tmp_path, capsys):
+    write_tree(tmp_path, {"job.json": '[{"op": "lod"}]', "job.sql": "broken-->SELECT nothing"})
+    mistakes = {
+        "step 1: unknown kind": ["etl", tmp_path / "job.json"],
+        "broken failed": ["sql", tmp_path / "job.sql"],
+        "there is no job": ["job", "absent", tmp_path],
+    }
+    for message, arguments in mistakes.items():
+        with pytest.raises(SystemExit) as stop:
+            run(*arguments)
+        assert stop.value.code == 1 and message in capsys.readouterr().err
+
+
+def test_help_lists_the_jobs(capsys):
+    with pytest.raises(SystemExit):
+        run("job", "--help")
+    assert "music.charts.top_tracks_by_week\n    Rank each label" in capsys.readouterr().out
