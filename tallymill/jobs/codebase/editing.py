@@ -50,8 +50,8 @@ def rewrite_files(
 
     The originals are left alone. Returns each file's `path`, `new_text`, and whether it `changed`.
     """
-    if storage.resolve(storage.qualify(spark, output)) == storage.resolve(storage.qualify(spark, root)):
-        raise ValueError("the output folder must not be the folder of the originals")
+    if storage.overlap(spark, output, root) and storage.child_names(spark, output):
+        raise ValueError(f"writing to {output} could overwrite originals; choose a new or separate folder")
     rules = Rules.parse(storage.read_settings_lines(rule_file))
     for number, line in rules.rejected:
         log.warning("line %d of the rule file is no rule: %r", number, line)

@@ -12,9 +12,8 @@ from tallymill.jobs.tickets.weekly import REPORT_DAY
 from tallymill.operators.classify import predict_labels
 from tallymill.operators.counts import latest_per_key
 from tallymill.operators.timeline import open_per_day
-from tallymill.session import child_session
 from tallymill.sources.datasets import Dataset, read_days
-from tallymill.streaming.inbox import STATE_ON_DISK, Inbox
+from tallymill.streaming.inbox import Inbox, stateful_session
 from tallymill.streaming.sinks import upsert
 from tallymill.workspace import checkpoint
 
@@ -65,7 +64,7 @@ def update_states(spark: SparkSession, inbox: Inbox, path: str) -> DataFrame:
     version = ("modified_at", "state", "component", "priority")
     schema = "id bigint, modified_at timestamp_ntz, state string, component string, priority int, fetches bigint"
     states = Dataset(path, "created_month", f"{schema}, created_month date")
-    results = inbox.read(child_session(spark, STATE_ON_DISK), SCHEMAS["tickets"])
+    results = inbox.read(stateful_session(spark), SCHEMAS["tickets"])
     created_month = F.trunc(F.min(day_of("created_at")), "month").alias("created_month")
     current = latest_per_key(results, ["id"], version, F.count("*").alias("fetches"), created_month)
     inbox.drain(upsert(current, states, "id"))

@@ -5,10 +5,9 @@ Other keys keep a single slice. A sample decides only which keys are sliced; the
 whatever it finds.
 """
 
-import io
 import math
+import re
 from collections.abc import Sequence
-from contextlib import redirect_stdout
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -17,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import named
-from tallymill.parallelism import task_count
+from tallymill.parallelism import shuffle_tasks
 
 SALT = "_salt"
 SLICED = "_sliced"
@@ -39,10 +38,8 @@ class BusyKey:
 
 def is_broadcast(joined: DataFrame) -> bool:
     """Tell whether Spark has found a side small enough to broadcast, so that busy keys do no harm."""
-    with redirect_stdout(io.StringIO()) as plan:
-        joined.explain()
-    above_first_join, _, _ = plan.getvalue().partition("Join ")
-    return above_first_join.endswith("BroadcastHash")
+    plan = joined.sparkSession.sql("EXPLAIN SELECT * FROM {joined}", joined=joined).first().plan
+    return re.findall(r"\b(\w+)Join \[", plan)[:1] == ["BroadcastHash"]
 
 
 def find_busy_keys(table: DataFrame, keys: Sequence[str]) -> list[BusyKey]:
@@ -53,7 +50,7 @@ def find_busy_keys(table: DataFrame, keys: Sequence[str]) -> list[BusyKey]:
     busiest = counts.orderBy(F.desc("count")).take(_BUSIEST_KEYS + 1)
     if not busiest:
         return []
-    rows_per_slice = busiest[0]["count"] / (task_count(table.sparkSession) * _SLICES_PER_TASK)
+    rows_per_slice = busiest[0]["count"] / (shuffle_tasks(table.sparkSession) * _SLICES_PER_TASK)
     return [
         BusyKey(tuple(key), math.ceil(rows / rows_per_slice))
         for key, rows in busiest

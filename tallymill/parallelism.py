@@ -7,9 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Tell whether all tasks run inside the application's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Return the number of partitions that a join or a grouping starts with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(spark: SparkSession) -> int:
-    """Return the number of tasks to use for such work."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """Return the number of tasks for such work: one per core, and more on a cluster, which may still grow."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_single_machine(spark) else max(cores, shuffle_tasks(spark))
 
 
 def spread_by_hash(table: DataFrame, column: str, tasks: int | None = None) -> DataFrame:

@@ -143,9 +143,12 @@ def write_csv(
 
     Null is written as nothing and empty text as `""`. In a table of one column both are `""`, and read back as
     null, because a blank line is no record. A sorted table stays sorted across the files, in name order.
-    `single_file` sends all rows through one task and is meant for small results.
+    `single_file` computes the rows in parallel but has one task write them all, and is meant for small results.
     """
-    writer = (table.coalesce(1) if single_file else table).write.options(**_EXPORT_OPTIONS)
+    if single_file:
+        numbered = table.withColumn("_place", F.monotonically_increasing_id())
+        table = numbered.repartition(1).sortWithinPartitions("_place").drop("_place")
+    writer = table.write.options(**_EXPORT_OPTIONS)
     writer.csv(path, mode="errorifexists", sep=sep, escape=escape, nullValue="" if len(table.columns) > 1 else '""')
 
 

@@ -63,6 +63,12 @@ def exists(spark: SparkSession, location: Location) -> bool:
     return filesystem.get_file_info(path).type != fs.FileType.NotFound
 
 
+def overlap(spark: SparkSession, first: Location, second: Location) -> bool:
+    """Tell whether two folders are the same, or one lies inside the other."""
+    (filesystem, path), (other_filesystem, other) = (resolve(qualify(spark, each)) for each in (first, second))
+    return filesystem == other_filesystem and posixpath.commonpath([path, other]) in (path, other)
+
+
 def child_names(spark: SparkSession, folder: Location) -> list[str]:
     """List the names directly inside a folder. A missing folder has none."""
     filesystem, path = resolve(qualify(spark, folder))

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-# For streams with state per key: the state is not limited by executor memory, and a batch saves only its changes.
-STATE_ON_DISK = {
+from tallymill.parallelism import task_count
+from tallymill.session import child_session
+
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -15,6 +17,15 @@ STATE_ON_DISK = {
 }
 
 
+def stateful_session(spark: SparkSession) -> SparkSession:
+    """Open a session for a stream with state per key.
+
+    The state is not limited by executor memory, and a batch saves only its changes. Spark never merges state
+    partitions, so their number is fitted to the cores; it is fixed at the stream's first start.
+    """
+    return child_session(spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(task_count(spark))})
+
+
 @dataclass(frozen=True)
 class Inbox:
     """`progress_folder` keeps the stream's checkpoint. `batch_bytes` bounds how much one micro-batch takes in."""

@@ -10,6 +10,7 @@ from contextlib import contextmanager, suppress
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tallymill.parallelism import is_single_machine
 from tallymill.storage import qualify, resolve
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -21,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not is_single_machine(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(f"file://{tempfile.mkdtemp(prefix='tallymill-')}")
     return context.getCheckpointDir()

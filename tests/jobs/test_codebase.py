@@ -37,9 +37,10 @@ def test_bytes_that_are_not_utf8_stay_as_they_are(spark, tmp_path, listed):
     assert read_tree(tmp_path / "out")["a.sql"] == "café new_t".encode("latin-1")
 
 
-def test_rewriting_in_place_is_refused(spark, tmp_path, listed):
+@pytest.mark.parametrize("output", ["", "sub dir", ".."])
+def test_rewriting_over_originals_is_refused(spark, tmp_path, listed, output):
     with pytest.raises(ValueError, match="originals"):
-        editing.rewrite_files(spark, tmp_path / "rules", *listed, f"{listed[1]}/")
+        editing.rewrite_files(spark, tmp_path / "rules", *listed, f"{listed[1]}/{output}")
 
 
 def test_search_reports_missing_files(spark, listed, caplog):

@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
 from tallymill.sources import delimited
-from tests.support import assert_rows, read_tree, write_tree
+from tests.support import assert_rows, read_tree, settings, write_tree
 
 null_markers = st.sampled_from(["NULL", "\\N", '""', "007"])
 awkward_text = st.none() | st.text('a ,|\t"\\\r\n#é🎧\x00\ufeff', max_size=6) | null_markers
@@ -95,3 +95,10 @@ def test_every_file_has_the_header_and_is_never_overwritten(spark, tmp_path, sin
     with pytest.raises(AnalysisException, match="already exists"):
         delimited.write_csv(spark.range(1), str(out))
     assert read_tree(out) == before
+
+
+def test_a_single_file_keeps_the_order_of_a_sorted_table(spark, tmp_path):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        delimited.write_csv(spark.range(500).orderBy("id", ascending=False), str(tmp_path / "out"), single_file=True)
+    (written,) = (tmp_path / "out").glob("*.csv")
+    assert written.read_text().split() == ["id", *map(str, range(499, -1, -1))]
