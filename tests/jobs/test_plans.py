@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.jobs.accounts import profiles
 from tallymill.jobs.calendars import meetings
-from tallymill.jobs.clickstream import activity, delivery, extracts, impressions, searches
+from tallymill.jobs.clickstream import activity, delivery, extracts, impressions, searches, visits
 from tallymill.jobs.codebase import definitions
 from tallymill.jobs.music import catalogue, listening, reports
 from tallymill.jobs.tickets import weekly, workload
@@ -34,7 +34,8 @@ SHUFFLES = {
     extracts.events_with_accounts: 2,
     catalogue.tracks_with_plays: 2,
     listening.play_minutes_histogram: 2,
-    activity.account_visits: 3,
+    activity.tab_summary: 3,
+    visits.account_visits: 3,
     workload.backlog_by_day: 3,
     workload.turnaround_by_owner: 3,
 }
