@@ -33,6 +33,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def child_session(spark: SparkSession, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Open a session with the caller's settings but with views and a current database of its own."""
     child = spark.newSession()
+    # A builder can put core settings, such as the checkpoint folder, on a running session. `set` would refuse them.
+    child.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     inherited = child.conf.getAll
     for key, value in {**spark.conf.getAll, **(settings or {})}.items():
         if inherited.get(key) != value:
