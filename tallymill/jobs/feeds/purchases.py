@@ -20,6 +20,15 @@ from tallymill.workspace import work_folder
 
 CONFIGS = resources.files(__package__) / "configs"
 
+# The columns as which receivers read each job's output, whatever types were inferred from one day's input.
+OUTPUT_COLUMNS = {
+    "sales_per_tier": "tier string, product string, count bigint",
+    "monthly_revenue": "country string, month string, purchases bigint, buyers bigint, revenue double",
+    "purchase_extract": (
+        "member_id bigint, purchase_id bigint, amount double, memo string, member_name string, tier string"
+    ),
+}
+
 PURCHASE_SCHEMA = (
     "purchase_id bigint, member_id bigint, country string, product string, quantity int, amount decimal(12,2), "
     "gift boolean, purchased_on date, memo string"
@@ -28,7 +37,7 @@ PURCHASE_SCHEMA = (
 
 def run_configured(spark: SparkSession, name: str, base: str) -> DataFrame:
     """Run one of the configured jobs and return the rows it saved."""
-    return run_etl(spark, CONFIGS / f"{name}.json", base).saved_rows()
+    return run_etl(spark, CONFIGS / f"{name}.json", base).saved_rows(OUTPUT_COLUMNS[name])
 
 
 def profile_feeds(spark: SparkSession, feeds: Mapping[str, Paths]) -> DataFrame:

@@ -33,7 +33,7 @@ def convert_to_csv(spark: SparkSession, folder: str, sheet: str, output: str) ->
     It has each row's `path` and every column that any of the sheets has. Programme codes are padded with zeros.
     """
     cells = _reported(read_workbooks(spark, folder, sheet))
-    rows = _padded(cells.table(cells.infer_schema(TEXT_COLUMNS), origin=["path"]))
+    rows = _padded(cells.table(cells.infer_schema([*TEXT_COLUMNS, "prov_name"]), origin=["path"]))
     write_csv(rows, output)
     return read_export(spark, output, rows.schema)
 

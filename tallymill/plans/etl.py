@@ -19,6 +19,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, fields
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallymill import storage
 from tallymill.operators.counts import group_count
@@ -53,12 +54,13 @@ class EtlRun:
         """Resolve a configured path against the job's base folder."""
         return path if storage.is_absolute(path) else posixpath.join(self.base, path)
 
-    def saved_rows(self) -> DataFrame:
-        """Read the last saved output back, with the types it had."""
+    def saved_rows(self, columns: str | None = None) -> DataFrame:
+        """Read the last saved output back, with the types it had or as the `columns` of a DDL text."""
         step, table = self.saves[-1]
+        schema = StructType.fromDDL(columns) if columns else table.schema
         if step.is_workbook:
-            return read_workbook(self.spark, self.locate(step.path)).table(table.schema, origin=())
-        return read_export(self.spark, self.locate(step.path), table.schema, step.sep, step.escape)
+            return read_workbook(self.spark, self.locate(step.path)).table(schema, origin=())
+        return read_export(self.spark, self.locate(step.path), schema, step.sep, step.escape)
 
 
 @dataclass(frozen=True)

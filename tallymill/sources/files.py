@@ -6,8 +6,8 @@ Paths are relative to a root folder that all executors can reach.
 """
 
 import errno
+import posixpath
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs
@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill import storage
-from tallymill.parallelism import spread_by_hash
-from tallymill.session import ship_package
+from tallymill.operators.selection import union_all
+from tallymill.parallelism import spread_by_hash, task_count
+from tallymill.session import ship_package, small_table
+from tallymill.workspace import checkpoint_measuring
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -24,13 +26,17 @@ _BATCH_BYTES = 32 << 20
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """List the `path` of every file below a folder. Its subfolders are listed in parallel."""
+    """List the `path` of every finished file below a folder. The folders of each level are listed in parallel."""
     if not storage.exists(spark, root):
         raise FileNotFoundError(f"there is no folder {root}")
-    top = spark.range(1, numPartitions=1).select(F.lit("").alias("path"), F.lit(True).alias("is_folder"))
-    entries = on_storage(top, root, partial(_open_folders, recursive=False), top.schema)
-    spread = spread_by_hash(entries, "path")
-    return on_storage(spread, root, partial(_open_folders, recursive=True), top.schema).select("path")
+    folders, waiting, levels = small_table(spark, [("",)], "path string"), 1, []
+    while waiting:
+        spread = spread_by_hash(folders, "path", min(waiting, task_count(spark)))
+        listed = on_storage(spread, root, _open_folders, "path string, is_folder boolean")
+        entries, waiting = checkpoint_measuring(listed, F.count_if("is_folder"))
+        folders = entries.where("is_folder")
+        levels.append(entries)
+    return union_all(*levels).where(~F.col("is_folder")).select("path")
 
 
 def read_files(paths: DataFrame, root: str, tasks: int | None = None) -> DataFrame:
@@ -53,16 +59,17 @@ def on_storage(rows: DataFrame, root: str, task: Callable[[Batches, fs.FileSyste
     return rows.mapInArrow(lambda batches: task(batches, *storage.resolve(uri)), schema)
 
 
-def _open_folders(batches: Batches, filesystem: fs.FileSystem, root: str, recursive: bool) -> Batches:
-    """Replace each folder with its entries. A recursive listing keeps only files."""
+def _open_folders(batches: Batches, filesystem: fs.FileSystem, root: str) -> Batches:
     for batch in batches:
-        is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
-        yield batch.filter(~is_folder)
-        for folder in batch.filter(is_folder)["path"].to_pylist():
-            entries = filesystem.get_file_info(fs.FileSelector(f"{root}/{folder}".rstrip("/"), recursive=recursive))
-            kept = [e for e in entries if e.is_file or (e.type == fs.FileType.Directory and not recursive)]
-            paths = [entry.path.removeprefix(f"{root}/") for entry in kept]
-            yield pa.record_batch([paths, [not entry.is_file for entry in kept]], schema=batch.schema)
+        for folder in batch["path"].to_pylist():
+            entries = filesystem.get_file_info(fs.FileSelector(f"{root}/{folder}".rstrip("/")))
+            rows = [
+                {"path": posixpath.join(folder, entry.base_name), "is_folder": entry.type == fs.FileType.Directory}
+                for entry in entries
+                if not entry.base_name.endswith(storage.UNFINISHED_SUFFIX)
+            ]
+            if rows:
+                yield pa.RecordBatch.from_pylist(rows)
 
 
 def _read(batches: Batches, filesystem: fs.FileSystem, root: str) -> Batches:

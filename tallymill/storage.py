@@ -20,6 +20,7 @@ Location = str | os.PathLike
 SettingsFile = Location | Traversable
 
 MAX_SETTINGS_BYTES = 16 << 20
+UNFINISHED_SUFFIX = ".tallymill-partial"
 
 _URI = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*):(?=/)(?://([^/]*))?(.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -105,7 +106,7 @@ def publishing(filesystem: fs.FileSystem, path: str) -> Iterator[NativeFile]:
     A failed or repeated task therefore never leaves half a file at `path`.
     """
     folder = posixpath.dirname(path)
-    partial = f"{folder}/.{uuid.uuid4().hex}.partial"
+    partial = f"{folder}/.{uuid.uuid4().hex}{UNFINISHED_SUFFIX}"
     filesystem.create_dir(folder)
     try:
         with filesystem.open_output_stream(partial) as stream:

@@ -22,6 +22,13 @@ def test_listing_needs_a_folder(spark, tmp_path):
         list_files(spark, str(tmp_path / "absent"))
 
 
+def test_listing_skips_what_a_lost_task_left_unfinished(spark, tmp_path):
+    with storage.publishing(*storage.resolve(tmp_path / "sub" / "report")) as stream:
+        stream.write(b"half")
+        assert_rows(list_files(spark, str(tmp_path)), [])
+    assert_rows(list_files(spark, str(tmp_path)), [("sub/report",)])
+
+
 def test_nothing_is_written_outside_the_root(spark, tmp_path):
     with pytest.raises(PythonException, match="inside the output folder"):
         write_files(spark.createDataFrame([("../escaped", "x")], "path string, content string"), str(tmp_path / "out"))
