@@ -9,8 +9,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill import storage
+from tallymill.jobs.codebase.definitions import search_dumps
 from tallymill.jobs.codebase.editing import rewrite_files, search_files
-from tallymill.jobs.index import all_jobs
+from tallymill.jobs.index import Job, all_jobs, settable_parameters
 from tallymill.jobs.music.reports import run_label_report
 from tallymill.jobs.rosters.providers import convert_to_csv
 from tallymill.jobs.sandbox import empty_sandbox
@@ -90,13 +91,15 @@ def build_parser() -> argparse.ArgumentParser:
     datasets.add_argument("--inventory", action="store_true", help="count the rows and files of every folder")
 
     add("grep", _grep, "manifest", "root", "wanted", shared=[result]).add_argument("--exclude")
+    add("definitions", _definitions, "folder", "wanted", shared=[result])
     add("replace", _replace, "rules", "manifest", "root", "output")
     add("xlsx-to-csv", _xlsx_to_csv, "folder", "sheet", "output")
     add("query", _query, "sql", shared=[tables, result])
 
     job = add("job", _job, "name", "data_dir", shared=[result])
+    job.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
     job.formatter_class = argparse.RawDescriptionHelpFormatter
-    job.epilog = "\n".join(f"{name}\n    {inspect.getdoc(each).splitlines()[0]}" for name, each in all_jobs().items())
+    job.epilog = "\n".join(_describe(name, each) for name, each in all_jobs().items())
     return parser
 
 
@@ -142,6 +145,11 @@ def _grep(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return search_files(spark, options.manifest, options.root, options.wanted, options.exclude)
 
 
+def _definitions(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Cut the table definitions that contain a text out of a folder of dumps."""
+    return search_dumps(spark, options.folder, options.wanted)
+
+
 def _replace(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rewrite a manifest's files by old=new rules, into another folder."""
     rewrite_files(spark, options.rules, options.manifest, options.root, options.output)
@@ -163,7 +171,18 @@ def _job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job = all_jobs().get(options.name)
     if job is None:
         raise ValueError(f"there is no job {options.name!r}; `job --help` lists them")
-    return job(spark, options.data_dir)
+    defaults, chosen = settable_parameters(job), {}
+    for name, _, text in (setting.partition("=") for setting in options.set):
+        if name not in defaults:
+            raise ValueError(f"{options.name} has no parameter {name!r}; `job --help` lists them")
+        kind = type(defaults[name])
+        chosen[name] = kind.fromisoformat(text) if issubclass(kind, date) else kind(text)
+    return job(spark, options.data_dir, **chosen)
+
+
+def _describe(name: str, job: Job) -> str:
+    parameters = "".join(f" [{parameter}={default}]" for parameter, default in settable_parameters(job).items())
+    return f"{name}{parameters}\n    {inspect.getdoc(job).splitlines()[0]}"
 
 
 def _register_tables(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.jobs.tables import read_table
 from tallymill.operators.search import Markers, extract_blocks, marker_counts
+from tallymill.sources.files import list_files, read_files
 
 # How a console dump opens an external table's definition, and the clause that follows its columns.
 DEFINITION = Markers("| CREATE EXTERNAL TABLE", "| ROW FORMAT SERDE")
@@ -19,6 +20,12 @@ def definitions_mentioning(spark: SparkSession, data_dir: str, wanted: str = SEG
     return extract_blocks(read_table(spark, data_dir, "script_files"), DEFINITION, wanted)
 
 
+def search_dumps(spark: SparkSession, folder: str, wanted: str, markers: Markers = DEFINITION) -> DataFrame:
+    """Cut the definitions that contain a text out of all files below a folder."""
+    files = read_files(list_files(spark, folder), folder)
+    return extract_blocks(files.withColumn("text", F.col("content").cast("string")), markers, wanted)
+
+
 def dump_marker_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each dump's markers, to reveal dumps with cut-off or foreign definitions."""
     return marker_counts(read_table(spark, data_dir, "script_files"), DEFINITION)

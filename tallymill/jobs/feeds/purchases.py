@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.functions.columns import named
-from tallymill.jobs.tables import read_table
+from tallymill.jobs.tables import read_for_parsing
 from tallymill.operators.selection import union_all
 from tallymill.plans.etl import run_etl
 from tallymill.sources.delimited import OK, Paths, load_csv_inputs, parse_records
@@ -76,5 +76,6 @@ def load_purchases(lines: DataFrame, folder: str) -> DataFrame:
 def typed_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the purchase lines under their declared schema, and return what became of each."""
     is_record = (F.col("feed") == "purchases") & (F.col("line_no") > 1) & (F.col("line") != "")
-    stored = load_purchases(read_table(spark, data_dir, "csv_lines").where(is_record), work_folder(spark, "purchases"))
+    lines = read_for_parsing(spark, data_dir, "csv_lines").where(is_record)
+    stored = load_purchases(lines, work_folder(spark, "purchases"))
     return stored.drop("line", "country", "product", "outcome")

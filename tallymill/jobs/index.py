@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from datetime import date
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,12 @@ def all_jobs() -> dict[str, Job]:
     return found
 
 
+def settable_parameters(job: Job) -> dict[str, str | int | date]:
+    """Return the defaults of those parameters that can be given as text."""
+    defaults = {name: parameter.default for name, parameter in inspect.signature(job).parameters.items()}
+    return {name: default for name, default in defaults.items() if isinstance(default, str | int | date)}
+
+
 def equivalent_sql(job: Job) -> str | None:
     """Return the text of `duckdb/<job's name>.sql` beside a job's module, if there is such a file."""
     source = resources.files(inspect.getmodule(job).__package__) / "duckdb" / f"{job.__name__}.sql"

@@ -77,9 +77,10 @@ def _contenders(plays: DataFrame, previous: DataFrame, dates: list[date], size:
 
 def _run_in_order(contenders: DataFrame, previous: DataFrame, dates: list[date], size: int) -> DataFrame:
     """Fold the runs into charts, starting from the `previous` one. Both inputs are bounded by `size` and `dates`."""
-    entry = F.struct("track_id", "plays", "score", "streak")
+    entry = F.struct("track_id", "plays", "score", "streak").alias("entry")
+    most_played_first = F.sort_array(F.collect_list(F.struct(-F.col("plays"), entry)))["entry"]
     rows = contenders.unionByName(previous, allowMissingColumns=True)
-    weeks = rows.groupBy("run_date").agg(F.collect_list(entry).alias("entries"))
+    weeks = rows.groupBy("run_date").agg(most_played_first.alias("entries"))
     by_date = weeks.agg(F.map_from_entries(F.collect_list(F.struct("run_date", "entries"))).alias("weeks"))
 
     def entries_of(run_date: Column) -> Column:
@@ -97,7 +98,7 @@ def _run_in_order(contenders: DataFrame, previous: DataFrame, dates: list[date],
 
 
 def _next_chart(week: Column, previous: Column, size: int) -> Column:
-    """Rank the tracks that were played in a week or stood on the chart before it."""
+    """Rank a week's most played tracks together with those of the chart before it."""
 
     def scored(track: Column) -> Column:
         def figure(entries: Column, name: str) -> Column:
@@ -109,5 +110,6 @@ def _next_chart(week: Column, previous: Column, size: int) -> Column:
         entry = F.struct(track, plays, score, figure(previous, "streak") + 1)
         return F.struct((-score).alias("rank"), entry.alias("entry"))
 
-    ranked = F.sort_array(F.transform(F.array_union(week["track_id"], previous["track_id"]), scored))
+    tracks = F.array_union(F.slice(week, 1, size)["track_id"], previous["track_id"])
+    ranked = F.sort_array(F.transform(tracks, scored))
     return F.slice(F.filter(ranked, lambda each: each["rank"] < 0), 1, size)["entry"].cast(_ENTRIES)

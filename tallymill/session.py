@@ -26,7 +26,8 @@ _ARCHIVE = "tallymill-modules.zip"
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Open a session. Without `master`, the choice is left to `spark-submit` and the cluster's defaults."""
-    builder = SparkSession.builder.appName("tallymill").config(map={**SKEW_JOIN_SETTINGS, **(settings or {})})
+    defaults = {**SKEW_JOIN_SETTINGS, "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+    builder = SparkSession.builder.appName("tallymill").config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -72,7 +72,8 @@ def infer_types(texts: DataFrame) -> T.StructType:
     Values are judged one per row, which keeps the generated code small however many columns there are.
     """
     values = texts.select(F.posexplode(F.array(*map(named, texts.columns))).alias("index", "value"))
-    fitting = dict(values.dropna().groupBy("index").agg(F.bit_and(_fitting_types(F.col("value")))).collect())
+    judged = values.dropna().select("index", _fitting_types(F.col("value")).alias("types"))
+    fitting = dict(judged.groupBy("index").agg(F.bit_and("types")).collect())
 
     def first_type(index: int) -> T.DataType:
         return next((kind for bit, kind in _INFERRED_TYPES.items() if fitting.get(index, 0) & bit), T.StringType())
@@ -88,11 +89,12 @@ def _fitting_types(text: Column) -> Column:
         .when(number.isNotNull(), _LONG | _DOUBLE)
         .otherwise(_DOUBLE)
     )
+    sorts_after_digits = text >= ":"
     return (
-        F.when(text.rlike(_WHOLE_NUMBER), whole)
+        F.when(sorts_after_digits, F.when(text.rlike(_TRUTH_VALUE), _BOOLEAN).otherwise(0))
+        .when(text.rlike(_WHOLE_NUMBER), whole)
         .when(text.rlike(_ANY_NUMBER), _DOUBLE)
         .when(parse_iso_date(text).isNotNull(), _DATE)
-        .when(text.rlike(_TRUTH_VALUE), _BOOLEAN)
         .otherwise(0)
     )
 

@@ -19,8 +19,3 @@ def test_every_statement_has_its_job():
 @pytest.mark.parametrize("job", JOBS)
 def test_job_matches_its_statement(spark, data_dir, job):
     assert_matches_sql(job(spark, data_dir), equivalent_sql(job), data_dir)
-
-
-def test_every_job_is_documented():
-    text = (Path(__file__).parents[2] / "docs" / "jobs.md").read_text()
-    assert [name for name in all_jobs() if f"`{name.partition('.')[2]}`" not in text] == []

@@ -1,10 +1,11 @@
 import json
+from datetime import datetime
 
 import pytest
 
 from tallymill.cli import main
 from tests.sheets import build_workbook, row_xml, sheet_documents, sheet_values
-from tests.support import read_tree, write_tree
+from tests.support import read_tree, store_tables, write_tree
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -63,6 +64,7 @@ def test_mistakes_end_with_a_message(tmp_path, capsys):
     mistakes = {
         "step 1: unknown kind": ["etl", tmp_path / "job.json"],
         "broken failed": ["sql", tmp_path / "job.sql"],
+        "has no parameter": ["job", "tickets.weekly.plain_names", tmp_path, "--set", "a=1"],
         "there is no job": ["job", "absent", tmp_path],
     }
     for message, arguments in mistakes.items():
@@ -71,7 +73,21 @@ def test_mistakes_end_with_a_message(tmp_path, capsys):
         assert stop.value.code == 1 and message in capsys.readouterr().err
 
 
+def test_a_job_takes_typed_parameters(spark, tmp_path, capsys):
+    folder = store_tables(spark, tmp_path, tickets=[{"id": 4711, "created_at": datetime(2020, 5, 2)}])
+    for months, is_listed in (("1", False), ("2", True)):
+        run("job", "tickets.weekly.recently_created", folder, "--set", "as_of=2020-07-01", "--set", f"months={months}")
+        assert ("4711" in capsys.readouterr().out) == is_listed
+
+
+def test_definitions_are_cut_out_of_files(tmp_path, capsys):
+    dump = "".join(f"| CREATE EXTERNAL TABLE `{name}` (`{name}_key` int) | ROW FORMAT SERDE" for name in "ab")
+    run("definitions", write_tree(tmp_path, {"2024/dump.txt": dump}), "`b_key")
+    shown = capsys.readouterr().out
+    assert "TABLE `b`" in shown and "TABLE `a`" not in shown
+
+
 def test_help_lists_the_jobs(capsys):
     with pytest.raises(SystemExit):
         run("job", "--help")
-    assert "music.charts.top_tracks_by_week\n    Rank each label" in capsys.readouterr().out
+    assert "music.charts.top_tracks_by_week [size=5]\n    Rank each label" in capsys.readouterr().out
