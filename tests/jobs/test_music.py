@@ -8,7 +8,7 @@ from tallymill.jobs.music import catalogue, charts, listening, reports, upkeep
 from tallymill.jobs.sandbox import sandbox
 from tallymill.sources.datasets import Dataset, read_days
 from tests.sheets import sheet_documents, sheet_values
-from tests.support import assert_matches_sql, assert_rows, bag, duck, read_tree, table_of, write_tree
+from tests.support import assert_matches_sql, assert_rows, bag, duck, read_tree, store_tables, table_of, write_tree
 
 
 def test_catalogues_hold_every_track_once(spark, data_dir):
@@ -44,6 +44,45 @@ def test_quantile_estimates_are_close(spark, data_dir):
             assert estimate in {value for k, value in enumerate(lengths[genre], 1) if abs(k - q * n) <= 0.01 * n + 1}
 
 
+@pytest.fixture
+def odd_music(spark, tmp_path):
+    """Labels that differ only slightly, a copied play, an unknown track, a negative length and nulls."""
+    tracks = [
+        {"track_id": 1, "title": "=1+1", "label_name": "A/b", "genre": "folk", "released_on": date(1999, 12, 31)},
+        {"track_id": 2, "title": " 007\r\n", "label_name": "a/b", "genre": "", "duration_ms": 0},
+        {"track_id": 3, "title": ""},
+    ]
+    plays = [(1, 7, 1, 100), (1, 7, 1, 100), (1, 7, 2, 300), (1, None, 2, 900), (2, 7, 1, -5), (99, 8, 1, 0)]
+    rows = [
+        {"track_id": track, "account_id": account, "play_date": date(2024, month, 1), "play_ms": length}
+        for track, account, month, length in [*plays, (None, 9, 1, None)]
+    ]
+    return store_tables(spark, tmp_path, tracks=tracks, music_plays=rows)
+
+
+def test_catalogues_of_odd_tracks(spark, odd_music):
+    assert_rows(
+        catalogue.label_catalogues(spark, odd_music).drop("file_name"),
+        [
+            (1, "=1+1", None, date(1999, 12, 31), "A/b", 1),
+            (2, " 007\r\n", 0, None, "a/b", 1),
+            (3, "", None, None, None, 1),
+        ],
+    )
+
+
+def test_no_tracks_give_no_catalogues(spark, tmp_path):
+    assert_rows(catalogue.label_catalogues(spark, store_tables(spark, tmp_path, tracks=[])), [])
+
+
+def test_estimates_of_a_few_odd_plays_are_exact(spark, odd_music):
+    monthly = [("A/b", "2024-01", 2, 1), ("A/b", "2024-02", 1, 1), ("a/b", "2024-01", 1, 1), (None, "2024-01", 2, 2)]
+    overall = [("A/b", "all", 3, 1), ("a/b", "all", 1, 1), (None, "all", 2, 2)]
+    assert_rows(listening.approx_distinct_listeners(spark, odd_music), monthly + overall)
+    quantiles = listening.approx_play_length_quantiles(spark, odd_music)
+    assert_rows(quantiles, [("folk", 4, 100, 100, 900), (None, 1, 0, 0, 0)])
+
+
 def test_chart_carries_scores_and_continues_from_its_last_run(spark, tmp_path):
     weeks = [date(2024, 1, day) for day in (5, 12, 19, 26)]
     played = [(0, 1), (0, 1), (0, 2), (0, 3), (0, None), (2, 3), (3, 2)]

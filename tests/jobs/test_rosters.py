@@ -18,6 +18,25 @@ def test_roster_agrees_with_reading_every_workbook(spark, data_dir):
     assert_rows(providers.current_roster(spark, data_dir), expected)
 
 
+def test_the_latest_row_wins_even_with_empty_cells(spark, tmp_path):
+    header = row_xml("prov_npi", "bdc_pgm", "prov_name")
+    sheets = [
+        ("z.xlsx", 1, row_xml(1, 7, "oldest") + row_xml(2, 7, "only") + row_xml(None, 7, "no number")),
+        ("a.xlsx", 2, row_xml("1", "0007", "lesser path")),
+        ("b.xlsx", 2, row_xml(1, "7", "earlier row") + row_xml(1, 7, "") + row_xml(3, "", "no programme")),
+    ]
+    files = [(path, datetime(2024, 1, day), build_workbook({"Providers": header + rows})) for path, day, rows in sheets]
+    roster = providers.current_roster(spark, store_tables(spark, tmp_path, workbooks=files))
+    assert_rows(roster, [("1", "0007", None, None, "b.xlsx", 4), ("2", "0007", None, "only", "z.xlsx", 1)])
+
+
+def test_typed_providers_skip_empty_rows_and_cells_of_another_kind(spark, tmp_path):
+    rows = row_xml("beds", "prov_npi", "score") + row_xml(2.5, 12, 3) + row_xml("", None) + row_xml(4, " 012", "n/a")
+    typed = providers.read_providers(spark, write_tree(tmp_path, {"a b.xlsx": build_workbook({"Providers": rows})}))
+    expected = [("a b.xlsx", 2, "12", None, 3.0, None), ("a b.xlsx", 4, " 012", 4, None, None)]
+    assert_rows(typed.select("path", "row_no", "prov_npi", "beds", "score", "active"), expected)
+
+
 def test_csv_has_padded_codes_and_all_other_columns(spark, tmp_path, caplog):
     files = {
         "in/a.xlsx": build_workbook({"Providers": row_xml("bdc_pgm", "ward", "beds") + row_xml(7, ' "East"\n', 12)}),
