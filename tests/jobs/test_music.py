@@ -1,3 +1,5 @@
+import random
+from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -101,6 +103,23 @@ def test_chart_carries_scores_and_continues_from_its_last_run(spark, tmp_path):
     assert_rows(read_days(spark, chart), [(*row, week) for week, rows in zip(weeks, by_week) for row in rows])
 
 
+def test_chart_agrees_with_scoring_every_track(spark, tmp_path):
+    generator, size = random.Random(3), 4
+    weeks = [date(2024, 1, 5) + number * charts.WEEK for number in range(20)]
+    played = {week: generator.choices(range(60), k=generator.choice([0, 3, 40, 200])) for week in weeks}
+    expected, scores, streaks = [], {}, {}
+    for week, tracks in played.items():
+        counts = Counter(tracks)
+        scored = {track: 10 * counts[track] + scores.get(track, 0) // 2 for track in range(60)}
+        scores = dict(sorted((item for item in scored.items() if item[1]), key=lambda item: -item[1])[:size])
+        streaks = {track: streaks.get(track, 0) + 1 for track in scores}
+        expected += [(t, place, counts[t], scores[t], streaks[t], week) for place, t in enumerate(scores, start=1)]
+    rows = [{"play_date": week, "track_id": track} for week, tracks in played.items() for track in tracks]
+    chart = Dataset(str(tmp_path), "run_date", charts.CHART_SCHEMA)
+    charts.extend_chart(table_of(spark, "music_plays", rows), chart, weeks[0], weeks[-1], size)
+    assert_rows(read_days(spark, chart), expected)
+
+
 def test_chart_is_the_same_in_several_passes(spark, data_dir, monkeypatch):
     monkeypatch.setattr(charts, "RUNS_PER_PASS", 8)
     assert_matches_sql(charts.carried_chart(spark, data_dir), equivalent_sql(charts.carried_chart), data_dir)

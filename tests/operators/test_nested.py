@@ -1,4 +1,8 @@
+import json
+
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import Row
 
 from tallymill.operators import nested
@@ -56,6 +60,35 @@ def test_names_are_taken_exactly(spark):
     assert leaves(spark, *texts) == {**names, "from": "bigint"}
 
 
+names = st.sampled_from(["a", "A", "b", "c", "d", "é"])
+numbers = st.integers(-(2**63), 2**63 - 1) | st.floats(allow_nan=False, allow_infinity=False)
+json_values = st.recursive(
+    st.none() | st.booleans() | numbers | st.text(max_size=3),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(names, inner, max_size=3),
+    max_leaves=6,
+)
+
+
+def merged_type(values):
+    values = [value for value in values if value is not None]
+    kinds = frozenset(map(type, values))
+    if kinds == {dict}:
+        keys = sorted({key for value in values for key in value})
+        return "struct<" + ",".join(f"{key}:{merged_type(value.get(key) for value in values)}" for key in keys) + ">"
+    if kinds == {list}:
+        return f"array<{merged_type(member for value in values for member in value)}>"
+    if kinds and kinds <= {int, float}:
+        return "bigint" if kinds == {int} else "double"
+    return "boolean" if kinds == {bool} else "string"
+
+
+@given(st.lists(st.tuples(json_values, json_values) | st.tuples(numbers, numbers), min_size=40, max_size=60))
+def test_any_two_values_merge_as_in_python(spark, pairs):
+    objects = [{f"field{i}": value} for i, pair in enumerate(pairs) for value in pair]
+    table = spark.createDataFrame([(json.dumps(each),) for each in objects], "j string")
+    assert nested.infer_json_schema(table, "j").simpleString() == merged_type(objects)
+
+
 def test_broken_texts_add_no_fields(spark):
     assert leaves(spark, *BROKEN, '{"ok":1}') == {"ok": "bigint"}
     assert leaves(spark, *BROKEN) == {}
