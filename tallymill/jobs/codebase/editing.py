@@ -83,7 +83,7 @@ def rewritten_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_rule_lines(spark: SparkSession, data_dir: str) -> list[str]:
-    """Fetch the lines of the stored rule list, in order. They become part of a plan, so their number is checked."""
+    """Fetch the lines of the stored rule list, in order. They are sent to every task, so their number is checked."""
     rows = read_table(spark, data_dir, "replace_rules").orderBy("line_no").take(MAX_RULE_LINES + 1)
     if len(rows) > MAX_RULE_LINES:
         raise ValueError(f"a rule list has at most {MAX_RULE_LINES:,} lines")

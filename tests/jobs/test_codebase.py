@@ -32,6 +32,7 @@ def test_rewriting_copies_listed_files_and_reports_the_rest(spark, tmp_path, lis
 
 
 def test_bytes_that_are_not_utf8_stay_as_they_are(spark, tmp_path, listed):
+    # The file in another encoding is made up for the test.
     write_tree(tmp_path, {"src/a.sql": "café old_t".encode("latin-1")})
     editing.rewrite_files(spark, tmp_path / "rules", *listed, str(tmp_path / "out"))
     assert read_tree(tmp_path / "out")["a.sql"] == "café new_t".encode("latin-1")
