@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import named
-from tallymill.operators.skew import SALT, SLICED, is_broadcast, salt_busy_keys
+from tallymill.operators.skew import MATCHED, SALT, SLICED, is_broadcast, salt_busy_keys
 
 _JOIN_TYPES = {
     "inner": "inner",
@@ -23,7 +23,6 @@ _JOIN_TYPES = {
     "anti": "anti",
     "leftanti": "anti",
 }
-_MATCHED = "_matched"
 
 
 def join_type(name: str) -> str:
@@ -58,11 +57,11 @@ def join_using(
         return joined.select(*select) if select else joined
 
     left, right = salt_busy_keys(left, right, keys, spread_by)
-    joined = left.withColumn(_MATCHED, F.lit(True)).alias("t1").join(right.alias("t2"), [*keys, SALT], how)
+    joined = left.withColumn(MATCHED, F.lit(True)).alias("t1").join(right.alias("t2"), [*keys, SALT], how)
     if how in ("right", "full"):
         # A sliced key occurs on the left, so a slice without partners is not an unmatched row.
-        joined = joined.where(F.col(_MATCHED) | ~F.col(SLICED))
-    return (joined.select(*select) if select else joined).drop(SALT, SLICED, _MATCHED)
+        joined = joined.where(F.col(MATCHED) | ~F.col(SLICED))
+    return (joined.select(*select) if select else joined).drop(SALT, SLICED, MATCHED)
 
 
 def left_join(

@@ -5,35 +5,25 @@ Other keys keep a single slice. A sample decides only which keys are sliced; the
 whatever it finds.
 """
 
-import math
 import re
+import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import named
 from tallymill.parallelism import shuffle_tasks
+from tallymill.workspace import checkpoint_measuring
 
-SALT = "_salt"
-SLICED = "_sliced"
+# Working columns, under names that no table of the caller's has.
+SALT, SLICED, MATCHED, _KEY, _SLICES = (
+    f"_{name}_{uuid.uuid4().hex[:8]}" for name in ("salt", "sliced", "matched", "key", "slices")
+)
 
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 10
 _SLICES_PER_TASK = 4
-# Each key after these holds under 1/64 of the rows and is left to Spark's adaptive skew handling.
-_BUSIEST_KEYS = 64
-
-
-@dataclass(frozen=True)
-class BusyKey:
-    """A key's values as text, and the number of slices that brings it down to a fair share of a task."""
-
-    values: tuple[str | None, ...]
-    slices: int
 
 
 def is_broadcast(joined: DataFrame) -> bool:
@@ -42,20 +32,16 @@ def is_broadcast(joined: DataFrame) -> bool:
     return re.findall(r"\b(\w+)Join \[", plan)[:1] == ["BroadcastHash"]
 
 
-def find_busy_keys(table: DataFrame, keys: Sequence[str]) -> list[BusyKey]:
-    """Find the keys that would overload a task, busiest first. This reads the key columns once."""
-    sample = table.select(*map(named, keys)).sample(_SAMPLE_FRACTION, seed=1)
-    key_text = F.array(*(named(key).cast("string") for key in keys))
-    counts = sample.select(key_text.alias("key")).rollup("key").count()
-    busiest = counts.orderBy(F.desc("count")).take(_BUSIEST_KEYS + 1)
-    if not busiest:
-        return []
-    rows_per_slice = busiest[0]["count"] / (shuffle_tasks(table.sparkSession) * _SLICES_PER_TASK)
-    return [
-        BusyKey(tuple(key), math.ceil(rows / rows_per_slice))
-        for key, rows in busiest
-        if key is not None and rows >= _MIN_SAMPLED_ROWS and rows > rows_per_slice
-    ]
+def find_busy_keys(table: DataFrame, key: Column) -> DataFrame:
+    """Return each `key` that would overload a task, and the `slices` that bring it down to a fair share.
+
+    Such a key holds more than one slice's part of the rows. So there are fewer of them than four per task, however
+    large the table is. Only the key's columns are read.
+    """
+    counts = table.select(key.alias("key")).sample(_SAMPLE_FRACTION, seed=1).groupBy("key").count()
+    rows_per_slice = counts.agg(F.sum("count")).scalar() / (shuffle_tasks(table.sparkSession) * _SLICES_PER_TASK)
+    busy = counts.where((F.col("count") >= _MIN_SAMPLED_ROWS) & (F.col("count") > rows_per_slice))
+    return busy.select("key", F.ceil(F.col("count") / rows_per_slice).cast("int").alias("slices"))
 
 
 def salt_busy_keys(
@@ -66,17 +52,29 @@ def salt_busy_keys(
     `spread_by` is a left column that varies within a key. The input partition is mixed in to spread exact
     copies too. Neither depends on row order, so a task that is run again deals its rows the same way.
     """
-    busy = find_busy_keys(left, keys)
-    types = [field.dataType for field in left.select(*map(named, keys)).schema]
-
-    def slices(of: Sequence[BusyKey]) -> Column:
-        cases = []
-        for key in of:
-            tests = (named(k).eqNullSafe(F.lit(v).cast(t)) for k, v, t in zip(keys, key.values, types))
-            cases.append(F.when(reduce(and_, tests), key.slices))
-        return F.coalesce(*cases, F.lit(1))
-
-    dealt = F.pmod(F.hash(named(spread_by), F.spark_partition_id()), slices(busy)) if busy else F.lit(0)
-    copies = slices([key for key in busy if None not in key.values])
-    repeated = right.select("*", (copies > 1).alias(SLICED), F.explode(F.sequence(F.lit(0), copies - 1)).alias(SALT))
-    return left.withColumn(SALT, dealt), repeated
+    left_key = F.struct(*(_in_type_of(right, left, key).alias(f"key_{n}") for n, key in enumerate(keys)))
+    right_key = F.struct(*(named(key).alias(f"key_{n}") for n, key in enumerate(keys)))
+    can_match = ~F.array_contains(F.array(*(named(key).isNull() for key in keys)), True)
+    busy, found = checkpoint_measuring(find_busy_keys(left, left_key).toDF(_KEY, _SLICES), F.count("*"))
+
+    def with_slices(table: DataFrame, key: Column) -> DataFrame:
+        if not found:
+            return table.withColumn(_SLICES, F.lit(1))
+        marked = table.join(F.broadcast(busy), key == F.col(_KEY), "left")
+        return marked.withColumn(_SLICES, F.coalesce(_SLICES, F.lit(1))).drop(_KEY)
+
+    slices = F.col(_SLICES)
+    dealt = F.pmod(F.hash(named(spread_by), F.spark_partition_id()), slices) if found else F.lit(0)
+    copies = {SLICED: slices > 1, SALT: F.explode(F.sequence(F.lit(0), slices - 1))}
+    return (
+        with_slices(left, left_key).withColumn(SALT, dealt).drop(_SLICES),
+        with_slices(right, F.when(can_match, right_key)).withColumns(copies).drop(_SLICES),
+    )
+
+
+def _in_type_of(right: DataFrame, left: DataFrame, key: str) -> Column:
+    """Convert a left key to the type that it has on the right, and to null if no value of that type equals it."""
+    wanted, given = (table.select(named(key)).schema[0].dataType for table in (right, left))
+    if wanted.simpleString() == given.simpleString():
+        return named(key)
+    return F.when(named(key).try_cast(wanted) == named(key), named(key).try_cast(wanted))

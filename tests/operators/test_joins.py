@@ -56,11 +56,28 @@ def test_columns_are_chosen_by_side(people, depts, spread_by):
     assert_rows(joined, [(1, "north"), (2, "north")])
 
 
-def test_busy_keys_are_found_busiest_first(skewed):
-    busy = find_busy_keys(skewed, ["k"])
-    assert {key.values for key in busy} == {("7",), ("8",), ("900",), (None,)}
-    assert [key.slices for key in busy] == sorted((key.slices for key in busy), reverse=True)
-    assert find_busy_keys(skewed.limit(0), ["k"]) == []
+def test_busy_keys_get_slices_by_their_share(skewed):
+    slices = dict(find_busy_keys(skewed, F.col("k")).collect())
+    assert set(slices) == {7, 8, 900, None} and slices[7] > slices[900] > 1
+    assert find_busy_keys(skewed.limit(0), F.col("k")).collect() == []
+
+
+def test_a_right_join_splits_every_one_of_a_hundred_busy_keys(spark):
+    events, keys = spark.range(1_000_000).withColumn("k", F.col("id") % 100), spark.range(101).toDF("k")
+    with settings(spark, {**FIXED_PLAN, "spark.sql.shuffle.partitions": "200"}):
+        joined = join_using(events, keys, "k", "right", spread_by="id")
+        shares = joined.groupBy("k", F.spark_partition_id().alias("task")).count().toPandas()
+    assert shares["count"].sum() == 1_000_001
+    assert (shares.groupby("k").size()[:100] >= 4).all()
+    assert shares.groupby("task")["count"].sum().max() < 3.5 * 1_000_000 / 200
+
+
+@pytest.mark.parametrize(("kind", "values"), [("string", ["7", "07", "8"]), ("double", [7.0, 8.5, 9.0])])
+def test_salting_follows_the_conversion_of_unlike_keys(spark, lookup, kind, values):
+    events = spark.range(9000).withColumn("k", F.get(F.lit(values), (F.col("id") % 3).cast("int")).cast(kind))
+    with settings(spark, NO_BROADCAST):
+        salted = join_using(events, lookup, "k", "full", ["id", "v"], spread_by="id")
+        assert_rows(salted, events.join(lookup, "k", "full").select("id", "v"))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "right", "full", "semi", "anti"])

@@ -39,10 +39,8 @@ def assert_rows(actual: DataFrame, expected: DataFrame | Iterable[tuple]) -> Non
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection that sees a folder's tables as views."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir) / f"{name}.parquet"
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 
