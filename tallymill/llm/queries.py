@@ -1,15 +1,22 @@
 """Each corpus operator applied to its whole table, as a function of a session and a folder of tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.llm.bpe import Codec, round_trip
 from tallymill.llm.decontamination import find_contamination
+from tallymill.llm.language import fit_languages, identify_languages
+from tallymill.llm.pii import default_detector, find_personal_data
+from tallymill.llm.pii.patterns import BASE_KINDS
+from tallymill.llm.quality import QualityModel, fit_quality, score_quality
 from tallymill.llm.sharding import assign_shards
 from tallymill.llm.simhash import near_duplicate_groups
 from tallymill.llm.tables import read_documents, read_table
+from tallymill.llm.training import in_fold
 from tallymill.llm.urls import ALLOW, BLOCK, RULE_SCHEMA, judge_urls
+from tallymill.llm.warc import read_archives, resolve_revisits, write_archives
 from tallymill.session import small_table
-from tallymill.workspace import materialize
+from tallymill.workspace import materialize, work_folder
 
 # The crawl's policy, as (host, path, verdict).
 URL_RULES = (
@@ -19,9 +26,20 @@ URL_RULES = (
     ("org", "/fr/", ALLOW),
 )
 
+# The number of folds, and the one that is held out.
+_LANGUAGE_FOLD = (4, 2)
+_QUALITY_FOLD = (3, 1)
 _ID_BYTES = 8
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language. A quarter of them is `held_out` of training, for measuring accuracy."""
+    held_out = in_fold(*_LANGUAGE_FOLD)
+    model = fit_languages(read_table(spark, data_dir, "documents").where(~held_out))
+    predicted = identify_languages(read_documents(spark, data_dir), model, keep=["doc_id"])
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "family")
+
+
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 24, seed: int = 0) -> DataFrame:
     """Place every document in a shard that mirrors the mixture of sources, with its size and its text's CRC-32.
 
@@ -39,18 +57,76 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 24, seed:
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "source")
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each document's spans of personal data as `kind:start:end`, with counts and a digest of the base spans."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+    return find_personal_data(read_documents(spark, data_dir), default_detector(), keep=["doc_id"]).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every document that holds a benchmark item, with the item, the similarity and the place."""
     return find_contamination(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
 
 
+def token_digests(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Encode and decode every document, and report its number of tokens and a digest of each result."""
+    return tokenized(read_documents(spark, data_dir), Codec(vocabulary)).drop("token_ids")
+
+
+def tokenized(docs: DataFrame, codec: Codec) -> DataFrame:
+    """Return each document's `token_ids`, with their number, their digest and the digest of their decoded text."""
+    return round_trip(docs, codec, keep=["doc_id"]).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        "ids_sha256",
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "token_ids",
+    )
+
+
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its URL. A page that no rule fits is allowed."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     return judge_urls(pages, small_table(spark, URL_RULES, RULE_SCHEMA)).drop("url")
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, read the archives back and list what they hold. A revisit shows its response's payload."""
+    folder = work_folder(spark, "archives")
+    write_archives(read_table(spark, data_dir, "pages"), folder)
+    measured = read_archives(spark, folder).withColumns(
+        {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
+    )
+    index = materialize(measured.drop("path", "url", "fields", "payload"), "archive-index")
+    resolved = resolve_revisits(index, ["payload_bytes", "payload_digest"])
+    refers_to = F.col("original_page_id").alias("refers_to")
+    return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", refers_to, "error")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its SimHash fingerprint, in hex, and the least id of its group of near duplicates."""
     groups = near_duplicate_groups(read_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality. A third of them is `held_out` of training, for measuring accuracy."""
+    scored = score_quality(read_documents(spark, data_dir), quality_model(spark, data_dir), keep=["doc_id"])
+    return scored.select("doc_id", in_fold(*_QUALITY_FOLD).alias("held_out"), "score", "predicted")
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """Fit the quality classifier on the labelled documents that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~in_fold(*_QUALITY_FOLD))
+    return fit_quality(read_table(spark, data_dir, "documents"), labels)

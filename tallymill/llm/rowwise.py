@@ -25,19 +25,20 @@ def map_values(
     added = StructType.fromDDL(fields)
     kept = names_except(table.columns if keep is None else keep, added.names)
     read = list(dict.fromkeys([*kept, column]))
-    inputs = table.select(*map(named, read))
+    # Columns go by number on the way, because Spark would read a dot in a name as a field access.
+    inputs = table.select(*(named(name).alias(f"_{number}") for number, name in enumerate(read)))
     schema = StructType([*inputs.schema.fields[: len(kept)], *added.fields])
     types = to_arrow_schema(added).types
     ship_package(table.sparkSession)
     shared = table.sparkSession.sparkContext.broadcast(function)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _sliced(batches):
+        for batch in sliced(batches):
             results = zip(*map(shared.value, batch.column(read.index(column)).to_pylist()))
             arrays = [pa.array(values, kind) for values, kind in zip(results, types, strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *arrays], schema.names)
 
-    return inputs.mapInArrow(apply, schema)
+    return inputs.mapInArrow(apply, schema).toDF(*kept, *added.names)
 
 
 def names_except(names: Iterable[str], replaced: Iterable[str]) -> list[str]:
@@ -53,7 +54,8 @@ def unused_name(table: DataFrame, stem: str) -> str:
     return stem
 
 
-def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices of about a megabyte, which are cheap to hold as Python objects."""
     for batch in batches:
         rows = max(1, batch.num_rows * _SLICE_BYTES // max(1, batch.nbytes))
         for first in range(0, batch.num_rows, rows):
