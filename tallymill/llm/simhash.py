@@ -1,12 +1,13 @@
 """Groups of near-duplicate documents, by the Hamming distance of their SimHash fingerprints.
 
 Fingerprints that differ in at most `d` bits agree in at least `8 - d` of their eight bytes. An inverted index from
-(position, byte) to fingerprints brings such pairs together. Their shared bytes are tallied, pairs below that
-minimum are dropped, and the rest are verified bit by bit.
+bytes at given positions to fingerprints brings such pairs together. Their shared positional bytes are tallied,
+pairs below that minimum are dropped, and the rest are verified bit by bit.
 
-A byte has only 256 values, so plain posting lists grow with the corpus and their pairs with its square. A long list
-is therefore split by further byte positions, in every way that a qualifying pair could agree. No pair is lost,
-and even the longest final list has at most `256 ** d` entries. Copies enter the index as one fingerprint.
+A byte has only 256 values, so lists on single positions would pair a fixed share of the corpus with itself. Lists
+are therefore keyed by three positions, in every way that a qualifying pair could agree, and a list that is still
+long is split by further ones. No pair is lost, and even the longest final list has at most `256 ** d` entries.
+Copies enter the index as one fingerprint.
 """
 
 from collections.abc import Iterator
@@ -29,6 +30,7 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 
 _BYTES = 8
+_KEY_BYTES = 3
 _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
 
@@ -122,8 +124,8 @@ def _fingerprint_row(shingle_words: int, text: str | None) -> tuple[int]:
 def _postings(fingerprints: DataFrame, max_distance: int, list_size: int) -> DataFrame:
     """File each fingerprint under `positions`, a mask of whole bytes, and the `bytes` that it has there."""
     deepest = _BYTES - max_distance
-    pending = _split(fingerprints.select("fingerprint", F.lit(0).cast("long").alias("positions")), 0, 1, max_distance)
-    depth, finished = 1, []
+    unfiled = fingerprints.select("fingerprint", _mask(()).alias("positions"))
+    pending, depth, finished = _split(unfiled, 0, _KEY_BYTES, max_distance), _KEY_BYTES, []
     while depth < deepest:
         lengths = pending.groupBy("positions", "bytes").count()
         long_lists = Lookup.of(lengths.where(F.col("count") > list_size).drop("count"))
