@@ -2,18 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallymill.functions.text import split_camel_case
 from tallymill.jobs.tables import read_for_parsing, read_table
-from tallymill.operators.nested import (
-    explode_outer,
-    infer_json_schema,
-    json_array_to_struct,
-    leaf_fields,
-    optional_field,
-)
-from tallymill.session import small_table
+from tallymill.operators.json_fields import infer_json_schema, json_leaf_types
+from tallymill.operators.nested import explode_outer, json_array_to_struct, optional_field
 from tallymill.sources.datasets import Days, Registry
 from tallymill.sources.scratch import Scratch
 
@@ -39,13 +32,13 @@ def raw_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impression_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the path and type of every field that occurs in any impression, however rarely."""
-    schema = _schema_of(read_for_parsing(spark, data_dir, "store_events"))
-    return small_table(spark, leaf_fields(schema), "field_path string, data_type string")
+    return json_leaf_types(_elements(read_for_parsing(spark, data_dir, "store_events")), "impression")
 
 
 def flat_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give one typed row per impression. A broken impression keeps its row, with null fields."""
-    parsed = json_array_to_struct(read_for_parsing(spark, data_dir, "store_events"), "impressions", ["event_id"])
+    paths = [*(path for path, _ in FLAT_FIELDS.values()), "tags"]
+    parsed = _parsed(read_for_parsing(spark, data_dir, "store_events"), ["event_id"], paths)
     return parsed.select(
         "event_id",
         *(optional_field(parsed, PARSED, *field).alias(name) for name, field in FLAT_FIELDS.items()),
@@ -66,30 +59,34 @@ def analyse_franchises(
 ) -> DataFrame:
     """Measure how often, how prominently and to how many accounts each franchise was shown in each market.
 
-    The result replaces the scratch table `name`. Impressions without a franchise are dropped after counting,
-    because Spark would parse each JSON text a second time for an earlier filter.
+    The result replaces the scratch table `name`. Impressions are counted per storefront, account and franchise
+    code before they are named and joined. Those without a franchise are dropped after counting, because Spark
+    would parse each JSON text a second time for an earlier filter.
     """
-    events = registry.load(spark, "store_events", days)
-    needed = StructType([field for field in _schema_of(events) if field.name in ("franchise", "pos")])
-    parsed = json_array_to_struct(events, "impressions", ["storefront_id", "account_id"], schema=needed)
-    shown = parsed.select(
-        "storefront_id",
-        "account_id",
-        split_camel_case(optional_field(parsed, PARSED, "franchise", "string")).alias("franchise_name"),
-        optional_field(parsed, PARSED, "pos", "bigint").alias("pos"),
+    viewer = ["storefront_id", "account_id"]
+    parsed = _parsed(registry.load(spark, "store_events", days), viewer, ["franchise", "pos"])
+    fields = (optional_field(parsed, PARSED, *FLAT_FIELDS[field]).alias(field) for field in ("franchise", "pos"))
+    seen = (
+        parsed.select(*viewer, *fields)
+        .groupBy(*viewer, "franchise")
+        .agg(F.count("franchise").alias("impressions"), F.count_if(F.col("pos") == 1).alias("first_place"))
+        .where("impressions > 0")
     )
+    totals = (F.sum(count).alias(count) for count in ("impressions", "first_place"))
     exposure = (
-        shown.join(registry.load(spark, "storefronts"), "storefront_id", "left")
-        .groupBy("market", "franchise_name")
-        .agg(
-            F.count("franchise_name").alias("impressions"),
-            F.count_if(F.col("pos") == 1).alias("first_place"),
-            F.count_distinct("account_id").alias("accounts"),
-        )
+        seen.join(registry.load(spark, "storefronts"), "storefront_id", "left")
+        .groupBy("market", split_camel_case("franchise").alias("franchise_name"))
+        .agg(*totals, F.count_distinct("account_id").alias("accounts"))
     )
-    scratch.write(exposure.where("impressions > 0"), name)
+    scratch.write(exposure, name)
     return scratch.read(spark, name)
 
 
-def _schema_of(events: DataFrame) -> StructType:
-    return infer_json_schema(events.select(F.explode("impressions").alias("impression")), "impression")
+def _parsed(events: DataFrame, keep: list[str], paths: list[str]) -> DataFrame:
+    """Parse some paths of every impression, under the types that are inferred from all of them."""
+    schema = infer_json_schema(_elements(events), "impression", only=paths)
+    return json_array_to_struct(events, "impressions", keep, schema=schema)
+
+
+def _elements(events: DataFrame) -> DataFrame:
+    return events.select(F.explode("impressions").alias("impression"))

@@ -1,20 +1,15 @@
 """Lists, and lists of JSON strings whose schema has to be discovered."""
 
-import re
-import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallymill.functions.columns import named
-from tallymill.session import child_session
-
-MAX_SCHEMA_FIELDS = 10_000
+from tallymill.operators.json_fields import infer_json_schema, sealed
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_EXACT_NAMES = {"spark.sql.caseSensitive": "true", "spark.sql.variant.allowDuplicateKeys": "true"}
 
 
 def explode_outer(table: DataFrame, column: str, keep: Sequence[str], *names: str) -> DataFrame:
@@ -39,44 +34,12 @@ def json_array_to_struct(
     if schema is None:
         schema = infer_json_schema(elements, "_json")
     value_type = T.DataType.fromDDL(schema) if isinstance(schema, str) else schema
-    envelope_type = T.StructType().add("values", T.ArrayType(value_type)).add("closed", T.BooleanType())
-    parsed = elements.withColumn("_json", F.from_json(_in_envelope("_json"), envelope_type, _STRICT_JSON))
-    value = F.when(F.col("_json.closed") & (F.size("_json.values") == 1), F.get("_json.values", 0))
-    return parsed.withColumn(name or f"{column}_parsed", value).drop("_json")
-
-
-def infer_json_schema(table: DataFrame, column: str) -> T.StructType:
-    """Find the one schema that fits every JSON object in a text column. Other values are ignored.
-
-    Every task merges the types of its own rows, so nothing but schemas is shuffled. Integers give bigint, other
-    numbers double, and text, mixed kinds or only nulls give string. The merge runs in a session of its own,
-    because by default Spark would take `item` and `Item` for one field.
-    """
-    spark, view = table.sparkSession, f"json_{uuid.uuid4().hex}"
-    table.select(_in_envelope(column).alias("text")).createGlobalTempView(view)
-    try:
-        texts = child_session(spark, _EXACT_NAMES).table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
-        parsed = texts.select(F.try_parse_json("text").alias("envelope"))
-        closed = F.try_variant_get("envelope", "$.closed", "boolean")
-        alone = F.try_variant_get("envelope", "$.values[1]", "variant").isNull()
-        complete = F.when(closed & alone, F.col("envelope"))
-        merged = _from_variant_schema(parsed.agg(F.schema_of_variant_agg(complete)).first()[0])
-    finally:
-        spark.catalog.dropGlobalTempView(view)
-
-    schema = merged["values"].dataType.elementType if isinstance(merged, T.StructType) else T.StructType()
-    if len(list(leaf_fields(schema))) > MAX_SCHEMA_FIELDS:
-        raise ValueError(f"{column} has over {MAX_SCHEMA_FIELDS:,} JSON fields; give a schema that uses a map")
-    return schema
-
-
-def leaf_fields(schema: T.StructType, prefix: str = "") -> Iterator[tuple[str, str]]:
-    """Yield the dotted path and the type of each field that is not itself a struct."""
-    for member in schema:
-        if isinstance(member.dataType, T.StructType):
-            yield from leaf_fields(member.dataType, f"{prefix}{member.name}.")
-        else:
-            yield prefix + member.name, member.dataType.simpleString()
+    envelope, seal = sealed(F.col("_json"))
+    element_type = T.StructType([*value_type, T.StructField(seal, T.BooleanType())])
+    envelope_type = T.StructType().add(seal, T.ArrayType(element_type))
+    parsed = elements.withColumn("_json", F.from_json(envelope, envelope_type, _STRICT_JSON)[seal])
+    value = F.get("_json", 0).dropFields(seal) if value_type.fields else F.struct()
+    return parsed.withColumn(name or f"{column}_parsed", F.when(F.get("_json", 1)[seal], value)).drop("_json")
 
 
 def optional_field(table: DataFrame, column: str, path: str, data_type: str) -> Column:
@@ -100,33 +63,3 @@ def optional_field(table: DataFrame, column: str, path: str, data_type: str) ->
     if isinstance(found, T.StringType) and data_type.startswith(("array", "struct", "map")):
         return F.from_json(value, data_type)
     return value.try_cast(data_type)
-
-
-def _in_envelope(column: str) -> Column:
-    """Wrap a text that starts like an object as `{"values": [<text>], "closed": true}`.
-
-    Spark's parsers accept cut-off objects and trailing text. In the envelope these either give a second value or
-    keep the parser from reaching `closed`, so a single pass both reads and validates the text.
-    """
-    text = F.col(column)
-    return F.when(text.rlike(r"\A[ \t\r\n]*\{"), F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')))
-
-
-def _from_variant_schema(text: str) -> T.DataType:
-    """Parse a variant's schema, which is DDL with OBJECT in place of STRUCT, and widen its types."""
-    ddl = re.sub(r"(`[^`]*`)|OBJECT<", lambda found: found[1] or "STRUCT<", text)
-    return _widened(T.DataType.fromDDL(ddl))
-
-
-def _widened(data_type: T.DataType) -> T.DataType:
-    match data_type:
-        case T.StructType():
-            return T.StructType([T.StructField(field.name, _widened(field.dataType)) for field in data_type])
-        case T.ArrayType():
-            return T.ArrayType(_widened(data_type.elementType))
-        case T.FractionalType():
-            return T.DoubleType()
-        case T.LongType() | T.BooleanType():
-            return data_type
-        case _:
-            return T.StringType()

@@ -8,10 +8,10 @@ import pytest
 
 from tallymill.jobs.clickstream import folders, impressions
 from tallymill.jobs.tables import dataset_at
-from tallymill.sources.datasets import Registry, day_range, write_days
+from tallymill.sources.datasets import Dataset, Registry, day_range, write_days
 from tallymill.sources.jdbc import Database
 from tallymill.sources.scratch import Scratch
-from tests.support import assert_rows, duck, table_of
+from tests.support import assert_rows, duck, store_tables, table_of
 
 FEB_28, FEB_29, MAR_1 = day_range("2024-02-28", "2024-03-01")
 # The cut-off impression is made up for the test.
@@ -88,3 +88,18 @@ def test_impression_schema_agrees_with_parsing_every_element(spark, data_dir):
             parsed.append(json.loads(element))
     objects = [each for each in parsed if isinstance(each, dict)]
     assert_rows(impressions.impression_schema(spark, data_dir), leaves(objects))
+
+
+def test_keys_used_as_data_and_forged_endings_stop_no_job(spark, tmp_path):
+    # The last two impressions are made up for the test: they try to close the text that is put around them.
+    shown = [json.dumps({"franchise": "Moss", "pos": 2, "legacy": {f"user{n}": n}}) for n in range(10_001)]
+    shown += ['{"franchise":"GhostShip","pos":1}],"x":[0', '{"a":1}],"values":[7']
+    folder = store_tables(spark, tmp_path, store_events=[{"event_id": 1, "impressions": shown}], storefronts=[])
+    fields = [("franchise", "string"), ("pos", "bigint"), *((f"legacy.user{n}", "bigint") for n in range(10_001))]
+    assert_rows(impressions.impression_schema(spark, folder), fields)
+    flat = impressions.flat_impressions(spark, folder).groupBy("franchise", "pos").count()
+    assert_rows(flat, [("Moss", 2, 10_001), (None, None, 2)])
+    assert_rows(impressions.franchise_names(spark, folder), [("Moss", "Moss", 10_001)])
+    registry = Registry({name: Dataset(f"{folder}/{name}.parquet") for name in ("store_events", "storefronts")})
+    exposure = impressions.analyse_franchises(spark, registry, [], Scratch(f"{folder}/scratch"))
+    assert_rows(exposure, [(None, "Moss", 10_001, 0, 0)])

@@ -6,12 +6,14 @@ from hypothesis import strategies as st
 from pyspark.sql import Row
 
 from tallymill.operators import nested
+from tallymill.operators.json_fields import infer_json_schema, json_leaf_types
 from tests.support import assert_rows, plan_of
 
 # Made up for the test: texts that only look like JSON objects.
 BROKEN = [
     *('{"a":1,"z":{"c":', '{"a":1,"z":{"c":1}', '{"a":1', '{"a":"'),
     *('{"a":1} x', '{"a":1}}', '{"a":1},{"z":1}', '{"a":1},"z":1', '{"a":1}]'),
+    *('{"a":1}],"x":[0', '{"a":1}],"values":[7', '{"a":1}],"closed":true}', '{"a":1},{"seal":true}]}'),
     *("{'a':1}", '[{"a":1}]', '{"a":1,"z":NaN}', "", "7", None),
 ]
 
@@ -22,7 +24,7 @@ def lists(spark, *rows):
 
 def leaves(spark, *texts):
     table = spark.createDataFrame([(text,) for text in texts], "j string")
-    return dict(nested.leaf_fields(nested.infer_json_schema(table, "j")))
+    return dict(json_leaf_types(table, "j").collect())
 
 
 def test_outer_explosion_keeps_empty_lists_and_maps(spark):
@@ -86,7 +88,7 @@ def merged_type(values):
 def test_any_two_values_merge_as_in_python(spark, pairs):
     objects = [{f"field{i}": value} for i, pair in enumerate(pairs) for value in pair]
     table = spark.createDataFrame([(json.dumps(each),) for each in objects], "j string")
-    assert nested.infer_json_schema(table, "j").simpleString() == merged_type(objects)
+    assert infer_json_schema(table, "j").simpleString() == merged_type(objects)
 
 
 def test_broken_texts_add_no_fields(spark):
@@ -99,10 +101,10 @@ def test_one_field_in_many_thousand_objects_is_found(spark):
     assert leaves(spark, *common, '{"rare":{"x":1}}') == {"n": "bigint", "rare.x": "bigint"}
 
 
-def test_keys_used_as_data_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(nested, "MAX_SCHEMA_FIELDS", 5)
-    with pytest.raises(ValueError, match="give a schema"):
-        leaves(spark, *(f'{{"user{n}":1}}' for n in range(9)))
+def test_only_the_wanted_paths_are_fetched(spark):
+    table = spark.createDataFrame([('{"a":{"b":[{"c":1}],"z":1},"m":{"x":1},"other":1}',), ('{"m":2}',)], "j string")
+    schema = infer_json_schema(table, "j", only=["a.b", "m.x", "absent"])
+    assert schema.simpleString() == "struct<a:struct<b:array<struct<c:bigint>>>,m:string>"
 
 
 def test_broken_elements_keep_their_row_but_no_values(spark):
