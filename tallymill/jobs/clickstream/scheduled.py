@@ -11,6 +11,7 @@ from tallymill.jobs.tables import read_table
 from tallymill.operators.selection import union_all
 from tallymill.plans.arguments import read_arguments
 from tallymill.plans.backfill import BackfillFailed, run_backfill
+from tallymill.plans.results import SavedResult, save_results
 from tallymill.plans.scripts import Statement, run_sql
 from tallymill.plans.views import register_views
 from tallymill.sources.datasets import days_of
@@ -40,6 +41,19 @@ def event_counts_as_of(
     )
 
 
+def event_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run a script that breaks the events down in four ways, keep each result as a table, and return them all."""
+
+    def read_back(saved: SavedResult) -> DataFrame:
+        statement, rows = saved.statement, spark.read.schema(saved.rows.schema).parquet(saved.folder)
+        label = F.lit(statement.label if statement.is_labelled else None).cast("string")
+        return rows.select(F.lit(statement.number).alias("statement_no"), label.alias("label"), "*")
+
+    session = sandbox(spark, data_dir, "store_events", "storefronts")
+    results = save_results(session, SCRIPTS / "event_breakdowns.sql", work_folder(spark, "results"))
+    return union_all(*map(read_back, results))
+
+
 def backfill_restart_drill(spark: SparkSession, data_dir: str, stop_on: date = date(2024, 3, 7)) -> DataFrame:
     """Rehearse a recovery: stop the weekly backfill between one run's detail and summary loads, then restart it.
 

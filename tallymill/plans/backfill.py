@@ -64,7 +64,7 @@ def run_backfill(
     each other, `parallel` lets several be under way at once; the first still runs alone, to create the tables.
     Returns the dates that were run.
     """
-    statements = read_script(script)
+    statements = list(read_script(script))
     finished = set(storage.child_names(spark, progress_folder)) if progress_folder else set()
     pending = [day for day in read_run_dates(argument_file, step) if f"{day}.done" not in finished]
     stopped = threading.Event()

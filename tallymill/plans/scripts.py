@@ -1,28 +1,40 @@
 """Files of Spark SQL statements, run in order.
 
-A statement ends at a semicolon and may start with a label, as in `totals-->SELECT ...`. Arguments are bound as
-values and never pasted into the text: `{0}` is the first argument as the date, number or text it spells, and
-`'{0}'` is the same argument as text, also within a longer string. `{{0}}` in a string is a literal `{0}`.
+A statement ends at a semicolon and may start with a label. That is any text on one line that touches the arrow, as
+in `US, weekly-->SELECT ...`, or a single word before it, as in `q1 -->SELECT ...`.
+
+Arguments are bound as values and never pasted into the text: `{0}` is the first argument as the date, number or
+text it spells, and `'{0}'` is the same argument as text, also within a longer string. `{{0}}` in a string is a
+literal `{0}`.
 """
 
 import logging
 import re
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, field
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.plans.arguments import typed
-from tallymill.storage import SettingsFile, read_settings
+from tallymill.storage import SettingsFile, read_in_pieces
 
 log = logging.getLogger(__name__)
 
-_STRING = "|".join(rf"{quote}(?:\\.|{quote}{quote}|[^{quote}\\])*{quote}" for quote in "'\"")
+# A label with its arrow. An arrow inside a string or a comment ends no label, but an apostrophe in a word is harmless.
+LABEL = (
+    r"""((?:[^\r\n;'"`/-]|-(?!-)|/(?!\*)|(?<=\w)(?<!\b[rRxX])'|'[^'\r\n;]*'|"[^"\r\n;]*")++(?<!\s)"""
+    r"""|(?:[^\s;'"`-]|-(?!-))++[ \t]++)-->"""
+)
+
+_STRING = "|".join(rf"{quote}(?:[^{quote}\\]++|\\.|{quote}{quote})*{quote}" for quote in "'\"")
 _VERBATIM = r"""\b[rR]'[^']*'|\b[rR]"[^"]*"|`[^`]*`"""
 _COMMENT = r"--[^\r\n]*|/\*(?>/\*.*?\*/|.)*?\*/"
 _STATEMENT = re.compile(rf"(?:{_VERBATIM}|{_STRING}|{_COMMENT}|[^;])*+", re.DOTALL)
+# The same, but stopping at a quote or comment that is still open because more of the file is to come.
+_CLOSED_PART = re.compile(rf"""(?:[^;'"`/rR-]++|{_VERBATIM}|{_STRING}|{_COMMENT}|/(?!\*)|[rR-])*+""", re.DOTALL)
 _BLANK = re.compile(rf"(?:\s|{_COMMENT})*+", re.DOTALL)
-_LABEL = re.compile(r"(\w[\w .&%()+-]*?)(?<![ -])-->")
+_LABEL = re.compile(LABEL)
 _PLACEHOLDER = re.compile(
     rf"{_VERBATIM}|{_COMMENT}|(?:\b(?P<type>DATE|TIMESTAMP(?:_[LN]TZ)?)\s*)?(?P<string>{_STRING})|\{{(?P<index>\d+)\}}",
     re.DOTALL | re.IGNORECASE,
@@ -33,10 +45,12 @@ _IN_STRING = re.compile(r"\{(\{\d+\})\}|\{(\d+)\}")
 
 @dataclass(frozen=True)
 class Statement:
-    """One statement. An unlabelled one is called by its place in the script, as in `statement 4`."""
+    """One statement with its place in the script, from 1. An unlabelled one is called so, as in `statement 4`."""
 
     label: str
     sql: str
+    number: int = field(default=0, compare=False)
+    is_labelled: bool = field(default=True, compare=False)
 
 
 class StatementFailed(RuntimeError):
@@ -47,22 +61,35 @@ class StatementFailed(RuntimeError):
         self.statement = statement
 
 
+def statements_in(pieces: Iterable[str]) -> Iterator[Statement]:
+    """Cut a script at the semicolons outside quotes and comments, skipping empty statements.
+
+    The script may come in pieces that end anywhere. Only the current piece and statement are held in memory.
+    """
+    text, position, number = "", 0, 0
+    for piece in chain(pieces, [None]):
+        text, position, is_last = text[position:] + (piece or ""), 0, piece is None
+        while position < len(text):
+            start = _BLANK.match(text, position).end()
+            label = _LABEL.match(text, start)
+            body = (_STATEMENT if is_last else _CLOSED_PART).match(text, label.end() if label else start)
+            if not is_last and not text.startswith(";", body.end()):
+                break
+            if not _BLANK.fullmatch(body[0]):
+                number += 1
+                name = label[1].strip() if label else f"statement {number}"
+                yield Statement(name, body[0].strip(), number, bool(label))
+            position = body.end() + 1
+
+
 def split_script(text: str) -> list[Statement]:
-    """Cut a script at the semicolons outside quotes and comments, skipping empty statements."""
-    statements, position = [], 0
-    while position < len(text):
-        position = _BLANK.match(text, position).end()
-        label = _LABEL.match(text, position)
-        body = _STATEMENT.match(text, label.end() if label else position)
-        if not _BLANK.fullmatch(body[0]):
-            statements.append(Statement(label[1] if label else f"statement {len(statements) + 1}", body[0].strip()))
-        position = body.end() + 1
-    return statements
+    """List the statements of a script's text."""
+    return list(statements_in([text]))
 
 
-def read_script(source: SettingsFile) -> list[Statement]:
-    """Read a script file."""
-    return split_script(read_settings(source))
+def read_script(source: SettingsFile) -> Iterator[Statement]:
+    """Read a script file of any length, statement by statement."""
+    return statements_in(read_in_pieces(source))
 
 
 def run_sql(spark: SparkSession, sql: str, arguments: Sequence[object] = ()) -> DataFrame:
@@ -104,7 +131,7 @@ def discard_result(statement: Statement, result: DataFrame) -> None:
 
 def run_statements(
     spark: SparkSession,
-    statements: Sequence[Statement],
+    statements: Iterable[Statement],
     arguments: Sequence[object] = (),
     on_result: Callable[[Statement, DataFrame], None] = discard_result,
     before_each: Callable[[Statement], None] | None = None,
@@ -113,14 +140,16 @@ def run_statements(
 
     `on_result` gets each result that has columns, except the echo of a SET.
     """
-    for number, statement in enumerate(statements, start=1):
-        log.info("running %s (%d/%d)", statement.label, number, len(statements))
+    for statement in statements:
+        log.info("running %s", statement.label)
         try:
             if before_each:
                 before_each(statement)
             result = run_sql(spark, statement.sql, arguments)
             if result.columns and not _SETTING.match(statement.sql):
                 on_result(statement, result)
+            else:
+                log.info("%s has no result columns", statement.label)
         except Exception as error:
             raise StatementFailed(statement, error) from error
 

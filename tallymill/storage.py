@@ -4,6 +4,7 @@ Everything goes through Arrow's file systems, so the same code runs in the appli
 on mounted folders, HDFS and object stores.
 """
 
+import io
 import os
 import posixpath
 import re
@@ -19,10 +20,10 @@ from pyspark.sql import SparkSession
 Location = str | os.PathLike
 SettingsFile = Location | Traversable
 
-MAX_SETTINGS_BYTES = 16 << 20
 UNFINISHED_SUFFIX = ".tallymill-partial"
 
 _URI = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*):(?=/)(?://([^/]*))?(.*)", re.DOTALL)
+_PIECE_CHARS = 4 << 20
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
@@ -82,15 +83,21 @@ def make_folder(spark: SparkSession, folder: Location) -> None:
     filesystem.create_dir(path)
 
 
+def read_in_pieces(source: SettingsFile) -> Iterator[str]:
+    """Read a UTF-8 file piece by piece, with its line ends unchanged, from a local path, a URI or package data."""
+    if isinstance(source, str | os.PathLike):
+        filesystem, path = resolve(source)
+        stream = filesystem.open_input_file(path)
+    else:
+        stream = source.open("rb")
+    with io.TextIOWrapper(stream, "utf-8-sig", newline="") as text:
+        while piece := text.read(_PIECE_CHARS):
+            yield piece
+
+
 def read_settings(source: SettingsFile) -> str:
-    """Read a small UTF-8 file, such as a script or a rule list, from a local path, a URI or package data."""
-    if not isinstance(source, str | os.PathLike):
-        return source.read_bytes().decode("utf-8-sig")
-    filesystem, path = resolve(source)
-    with filesystem.open_input_file(path) as stream:
-        if stream.size() > MAX_SETTINGS_BYTES:
-            raise ValueError(f"{source} is too large for a settings file: {stream.size():,} bytes")
-        return stream.read().decode("utf-8-sig")
+    """Read a whole UTF-8 file, such as a configuration or a rule list."""
+    return "".join(read_in_pieces(source))
 
 
 def read_settings_lines(source: SettingsFile) -> list[str]:

@@ -4,7 +4,17 @@ from decimal import Decimal
 import pytest
 
 from tallymill.plans.arguments import read_arguments
-from tallymill.plans.scripts import Statement, StatementFailed, run_in_batches, run_script, run_sql, split_script
+from tallymill.plans.results import preview_results, save_results
+from tallymill.plans.scripts import (
+    Statement,
+    StatementFailed,
+    read_script,
+    run_in_batches,
+    run_script,
+    run_sql,
+    split_script,
+    statements_in,
+)
 from tallymill.plans.sql_jobs import run_sql_job
 from tallymill.plans.views import preview, query, show
 from tests.sheets import sheet_documents, sheet_values
@@ -25,6 +35,40 @@ def test_only_bare_semicolons_and_leading_labels_count():
         Statement("statement 3", "SELECT 1 -- trailing; comment\n        , r'\\'"),
         Statement("statement 4", "SELECT 2 --> a remark"),
     ]
+    assert list(statements_in(iter(script))) == split_script(script)
+
+
+def test_labels_are_free_text(session, tmp_path):
+    labels = ["US, weekly", "what's new", "#1 (5% \"up\") a-b", "q1 "]
+    script = "".join(f"{label}-->SELECT 'it''s; fine' AS note;\n" for label in labels)
+    assert [each.label for each in statements_in(iter(script))] == [label.strip() for label in labels]
+    run_sql_job(session, "select", f"{write_tree(tmp_path, {'job': script})}/job", output=f"{tmp_path}/out.xlsx")
+    assert list(sheet_documents((tmp_path / "out.xlsx").read_bytes())) == [label.strip() for label in labels]
+
+
+@pytest.mark.parametrize("sql", ["SELECT 'a-->b'", 'SELECT "a-->b"', "SELECT r'a-->b'", "SELECT 1 -- a-->b"])
+def test_an_arrow_in_a_string_or_comment_is_no_label(sql):
+    assert split_script(sql) == [Statement("statement 1", sql)]
+
+
+def test_a_script_may_have_any_length(tmp_path):
+    insert = f"INSERT INTO t VALUES ('{'é;' * 5000}')"
+    write_tree(tmp_path, {"job.sql": "\ufeff" + f"{insert};\r\n" * 2000})
+    assert [each.sql == insert for each in read_script(tmp_path / "job.sql")] == [True] * 2000
+
+
+def test_results_are_saved_or_previewed_up_to_a_failure(session, tmp_path, capsys, caplog):
+    script = "CREATE OR REPLACE TEMP VIEW v AS FROM range(50); all, of it-->SELECT id AS ID FROM v; bad-->FROM absent"
+    write_tree(tmp_path, {"job.sql": script})
+    with caplog.at_level("INFO", "tallymill"), pytest.raises(StatementFailed, match="bad failed"):
+        save_results(session, tmp_path / "job.sql", f"{tmp_path}/out")
+    (folder,) = (tmp_path / "out").iterdir()
+    saved = session.read.parquet(str(folder))
+    assert (folder.name, saved.columns, saved.count()) == ("statement_2", ["id"], 50)
+    assert "statement 1 has no result columns" in caplog.text
+    with pytest.raises(StatementFailed):
+        preview_results(session, tmp_path / "job.sql", rows=3)
+    assert "only showing top 3 rows" in capsys.readouterr().out.partition("all, of it\n")[2]
 
 
 @pytest.mark.parametrize(
