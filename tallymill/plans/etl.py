@@ -75,12 +75,14 @@ class Load:
     sep: str = ","
     escape: str = BACKSLASH
     multiline: bool = False
+    doubled_backslashes: bool = False
 
     def apply(self, run: EtlRun) -> DataFrame:
         for name, paths in self.inputs.items():
             located = [run.locate(path) for path in _as_list(paths)]
             schema = (self.schemas or {}).get(name)
-            run.inputs[name] = load_csv(run.spark, located, schema, self.sep, self.escape, self.multiline)
+            dialect = (self.sep, self.escape, self.multiline, self.doubled_backslashes)
+            run.inputs[name] = load_csv(run.spark, located, schema, *dialect)
         return run.inputs[next(iter(self.inputs))]
 
 

@@ -31,6 +31,7 @@ _INFERRED_TYPES = {
     _DATE: T.DateType(),
     _BOOLEAN: T.BooleanType(),
 }
+_ONLY_QUOTES_ARE_ESCAPED = {"charToEscapeQuoteEscaping": "\0"}
 _EXPORT_OPTIONS = {
     "header": True,
     "lineSep": "\n",
@@ -48,14 +49,18 @@ def load_csv(
     sep: str = ",",
     escape: str = BACKSLASH,
     multiline: bool = False,
+    doubled_backslashes: bool = False,
 ) -> DataFrame:
     """Load CSV files as one table. Empty or missing fields are null, and surplus fields are dropped.
 
     Without a `schema`, one extra scan gives each column the first of int, bigint, double, date and boolean that
     fits all its values, or else string. `multiline` allows line breaks in fields but stops files being split.
+    A backslash escapes only a quote, unless the files have `doubled_backslashes` in quotes, as Spark writes them.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     options = {"header": True, "sep": sep, "escape": escape, "multiLine": multiline}
+    if not doubled_backslashes:
+        options |= _ONLY_QUOTES_ARE_ESCAPED
     schema = schema or infer_types(spark.read.csv(paths, **options))
     return spark.read.csv(paths, schema, **options)
 
@@ -124,7 +129,7 @@ def parse_records(lines: DataFrame, column: str, schema: T.StructType, sep: str
     and otherwise `ok`. Only `ok` records get values.
     """
     as_text = ", ".join([*(f"f{i} string" for i in range(len(schema))), "misfit string"])
-    split = F.from_csv(column, as_text, {"sep": sep, "columnNameOfCorruptRecord": "misfit"})
+    split = F.from_csv(column, as_text, {"sep": sep, "columnNameOfCorruptRecord": "misfit", **_ONLY_QUOTES_ARE_ESCAPED})
     texts = [F.col("_texts")[f"f{i}"] for i in range(len(schema))]
     values = F.struct(*(parse_exactly(text, field.dataType).alias(field.name) for text, field in zip(texts, schema)))
     lost = [text.isNotNull() & F.col("_values")[name].isNull() for text, name in zip(texts, schema.names)]
@@ -160,4 +165,4 @@ def read_export(
     """Read back what `write_csv` wrote. A null marker that no field can equal keeps empty text from being null."""
     null_marker = uuid.uuid4().hex if len(schema) > 1 else ""
     reader = spark.read.options(**_EXPORT_OPTIONS, multiLine=True, nullValue=null_marker, mode="FAILFAST")
-    return reader.csv(path, schema, sep=sep, escape=escape, charToEscapeQuoteEscaping=escape)
+    return reader.csv(path, schema, sep, escape=escape, charToEscapeQuoteEscaping=escape, maxColumns=len(schema) + 1)

@@ -102,3 +102,14 @@ def test_a_single_file_keeps_the_order_of_a_sorted_table(spark, tmp_path):
         delimited.write_csv(spark.range(500).orderBy("id", ascending=False), str(tmp_path / "out"), single_file=True)
     (written,) = (tmp_path / "out").glob("*.csv")
     assert written.read_text().split() == ["id", *map(str, range(499, -1, -1))]
+
+
+def test_a_backslash_escapes_only_a_quote(spark, tmp_path):
+    texts = {r'"\\srv\share, x"': r"\\srv\share, x", r"\\srv\share": r"\\srv\share", r'"a\\"b, \"c\""': r'a\"b, "c"'}
+    folder = write_tree(tmp_path, {"a.csv": "".join(f"{field},1\n" for field in ["memo", *texts])})
+    expected = [(text, 1) for text in texts.values()]
+    assert_rows(delimited.load_csv(spark, folder), expected)
+    lines = spark.createDataFrame([(f"{field},1",) for field in texts], "line string")
+    parsed = delimited.parse_records(lines, "line", StructType.fromDDL("memo string, n int"))
+    assert_rows(parsed.select("memo", "n"), expected)
+    assert delimited.load_csv(spark, folder, doubled_backslashes=True).first().memo == r"\srv\share, x"
