@@ -40,6 +40,19 @@ def concat_nonempty(*texts: ColumnOrName, separator: str = ",") -> Column:
     return F.concat_ws(separator, *(F.nullif(text, F.lit("")) for text in texts))
 
 
+def lower_ascii(text: ColumnOrName) -> Column:
+    """Lower-case A to Z and nothing else."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def safe_name(value: ColumnOrName) -> Column:
+    """Name a file after any value: a readable form of it, plus a hash that tells values apart even ignoring case."""
+    text = as_column(value).cast("string")
+    readable = F.btrim(F.left(F.regexp_replace(text, "[^A-Za-z0-9]+", "-"), F.lit(48)), F.lit("-"))
+    digest = F.coalesce(F.left(F.sha2(text, 256), F.lit(32)), F.lit("null"))
+    return concat_nonempty(readable, digest, separator="-")
+
+
 def split_literal(text: ColumnOrName, separator: str) -> Column:
     """Split at a separator that is taken literally."""
     return F.split(text, re.escape(separator))

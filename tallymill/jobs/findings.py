@@ -2,7 +2,8 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from tallymill.sources.delimited import read_export, write_csv
 from tallymill.workspace import work_folder
@@ -13,14 +14,10 @@ _NAMED_IN_LOG = 20
 
 
 def report_findings(findings: DataFrame, what: str) -> None:
-    """Warn about skipped inputs. The log names the first few; if there are more, all are written to a CSV folder."""
-    first = findings.take(_NAMED_IN_LOG + 1)
-    if not first:
-        return
-    total, rest = len(first), ""
-    if total > _NAMED_IN_LOG:
-        folder = work_folder(findings.sparkSession, "findings")
-        write_csv(findings, folder)
-        total = read_export(findings.sparkSession, folder, findings.schema).count()
-        rest = f"; all are listed in {folder}"
-    log.warning("%d %s: %s%s", total, what, "; ".join(": ".join(map(str, row)) for row in first[:_NAMED_IN_LOG]), rest)
+    """Write all skipped inputs to a CSV folder. If there are any, a warning names the folder and a few of them."""
+    folder, observation = work_folder(findings.sparkSession, "findings"), Observation()
+    write_csv(findings.observe(observation, F.count("*").alias("total")), folder)
+    if total := observation.get["total"]:
+        first = read_export(findings.sparkSession, folder, findings.schema).take(_NAMED_IN_LOG)
+        examples = "; ".join(": ".join(map(str, row)) for row in first)
+        log.warning("%d %s: %s; all are listed in %s", total, what, examples, folder)

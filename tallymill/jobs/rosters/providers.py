@@ -1,14 +1,18 @@
 """From uploaded roster workbooks to CSV, to a typed table and to one current roster."""
 
+from collections.abc import Collection, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import named
 from tallymill.functions.text import zero_pad
 from tallymill.jobs.findings import report_findings
 from tallymill.jobs.tables import read_for_parsing
 from tallymill.operators.counts import latest_per_key
 from tallymill.sources.delimited import read_export, write_csv
 from tallymill.sources.workbooks import SheetCells, read_workbooks, unpack
+from tallymill.sources.workbooks.exporting import export_sheets, read_exported_cells
 from tallymill.workspace import materialize
 
 SHEET = "Providers"
@@ -16,6 +20,7 @@ SHEET = "Providers"
 # The roster's codes and dates, which must stay text, and the programme codes that have four characters.
 TEXT_COLUMNS = ("prov_plan_cd", "prov_npi", "bcbs_provi_id", "bdc_pgm", "bdc_sub_pgm", "eff_dt", "end_dt")
 PADDED_COLUMNS = ("bdc_pgm", "bdc_sub_pgm")
+CODE_WIDTH = 4
 
 PROVIDER_SCHEMA = (
     "prov_npi string, bdc_pgm string, eff_dt string, prov_name string, beds bigint, score double, active boolean"
@@ -27,17 +32,39 @@ def read_providers(spark: SparkSession, folder: str, sheet: str = SHEET) -> Data
     return _reported(read_workbooks(spark, folder, sheet)).table(PROVIDER_SCHEMA)
 
 
-def convert_to_csv(spark: SparkSession, folder: str, sheet: str, output: str) -> DataFrame:
+def convert_to_csv(
+    spark: SparkSession,
+    folder: str,
+    sheet: str,
+    output: str,
+    text_columns: Sequence[str] = (),
+    padded: Collection[str] = PADDED_COLUMNS,
+    width: int = CODE_WIDTH,
+    schema: str | None = None,
+) -> DataFrame:
     """Write one sheet of all workbooks in a folder as CSV, and return what the CSV holds.
 
-    It has each row's `path` and every column that any of the sheets has. Programme codes are padded with zeros.
+    It has each row's `path`, then the `text_columns` even if no sheet has them, then all other columns of the
+    sheets. Every cell is written as its text, so no value is lost to a type. A `schema` chooses and types the
+    columns instead. Those of the `padded` columns that exist are padded with zeros to `width`.
     """
     cells = _reported(read_workbooks(spark, folder, sheet))
-    rows = _padded(cells.table(cells.infer_schema([*TEXT_COLUMNS, "prov_name"]), origin=["path"]))
+    if schema:
+        rows = cells.table(schema, origin=["path"])
+    else:
+        rows = cells.text_table(list(dict.fromkeys([*text_columns, *cells.column_names()])), origin=["path"])
+    rows = _padded(rows, padded, width)
     write_csv(rows, output)
     return read_export(spark, output, rows.schema)
 
 
+def export_all_sheets(
+    spark: SparkSession, folder: str, output: str, padded: Collection[str] = (), width: int = CODE_WIDTH
+) -> DataFrame:
+    """Write every sheet of a folder of workbooks as one CSV table per sheet name, and return their filled cells."""
+    return read_exported_cells(export_sheets(_reported(read_workbooks(spark, folder)), output, padded, width), output)
+
+
 def consolidate(uploads: DataFrame, sheet: str = SHEET) -> DataFrame:
     """Keep the latest row per provider and programme, from a table of `path`, `uploaded_at` and `content`.
 
@@ -56,8 +83,8 @@ def current_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(consolidate(read_for_parsing(spark, data_dir, "workbooks")), "roster")
 
 
-def _padded(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: zero_pad(name) for name in PADDED_COLUMNS})
+def _padded(rows: DataFrame, columns: Collection[str] = PADDED_COLUMNS, width: int = CODE_WIDTH) -> DataFrame:
+    return rows.withColumns({name: zero_pad(named(name), width) for name in rows.columns if name in columns})
 
 
 def _reported(cells: SheetCells) -> SheetCells:

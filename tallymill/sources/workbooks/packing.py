@@ -55,7 +55,8 @@ def pack(stream: BinaryIO, layouts: Sequence[Layout], rows: Iterable[tuple[int,
         for name, xml in _fixed_parts(layouts):
             archive.writestr(name, _PROLOG + xml)
         for index, own_rows in groupby(rows, key=lambda row: row[0]):
-            with io.TextIOWrapper(archive.open(_sheet_part(index), "w"), "utf-8", newline="") as part:
+            member = archive.open(_sheet_part(index), "w", force_zip64=True)
+            with io.TextIOWrapper(member, "utf-8", newline="") as part:
                 part.writelines(_sheet(layouts[index], (cells for _, cells in own_rows)))
 
 

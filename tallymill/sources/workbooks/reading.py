@@ -1,15 +1,17 @@
 """From workbook files to typed tables."""
 
+import json
 import posixpath
 import zipfile
 import zlib
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 from xml.etree.ElementTree import ParseError
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -21,10 +23,8 @@ from tallymill.sources.workbooks.unpacking import BOOLEAN, DATE, NUMBER, Archive
 from tallymill.storage import qualify
 from tallymill.workspace import materialize
 
-MAX_COLUMNS = 16_384
-
 _CELL = "struct<column_no: int, kind: string, value: string>"
-_UNPACKED = f"problem string, sheet string, row_no int, cells map<string, {_CELL}>"
+_UNPACKED = f"problem string, torn boolean, sheet string, row_no int, cells map<string, {_CELL}>"
 _BATCH_ROWS = 2_000
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -81,12 +81,26 @@ class SheetCells:
         values = (F.when(is_filled(cell), _as_type(cell, field.dataType)) for cell, field in zip(cells, schema))
         return picked.select(*origin, *values).toDF(*_unique([*origin, *schema.names], str.lower))
 
+    def text_table(self, names: Sequence[str], origin: Sequence[str] = ("path", "row_no")) -> DataFrame:
+        """Return what `table` does for columns that are all text, with a plan that stays small for thousands."""
+        body = self.rows.where((F.col("row_no") > self.header_row) & _has_data())
+        wanted = F.from_json(F.lit(json.dumps(list(names))), "array<string>")
+        texts = F.transform(F.transform(wanted, lambda name: F.col("cells")[name]), _filled_text)
+        columns = (f"texts[{number}]" for number in range(len(names)))
+        picked = body.withColumn("texts", texts).selectExpr(*origin, *columns)
+        return picked.toDF(*_unique([*origin, *names], str.lower))
+
+    def text_rows(self) -> DataFrame:
+        """Return every row, header included, with its `texts` by column number. Each sheet opens with a row 0."""
+        cells = F.map_values("cells")
+        texts = F.map_from_arrays(cells["column_no"], F.transform(cells, _filled_text))
+        return self.rows.where(F.col("problem").isNull()).select("path", "sheet", "row_no", texts.alias("texts"))
+
     def summary(self) -> DataFrame:
         """Return per `path` and `sheet` any `problem`, the names in its `header` and its number of `data_rows`."""
-        is_data = F.exists(F.map_values("cells"), lambda cell: cell["value"] != "")
         return self.rows.groupBy("path", "sheet", "problem").agg(
             F.max(F.when(F.col("row_no") == self.header_row, F.map_keys("cells"))).alias("header"),
-            F.count_if((F.col("row_no") > self.header_row) & is_data).alias("data_rows"),
+            F.count_if((F.col("row_no") > self.header_row) & _has_data()).alias("data_rows"),
         )
 
     def columns(self) -> DataFrame:
@@ -104,15 +118,19 @@ class SheetCells:
             F.avg(cell["column_no"]).alias("position"),
         )
 
+    def column_names(self) -> list[str]:
+        """List the columns of all sheets, by their mean place. No cell's value is looked at."""
+        cells = self.rows.where(F.col("row_no") >= self.header_row).select(F.explode("cells"))
+        places = cells.groupBy("key").agg(F.avg("value.column_no")).collect()
+        return [name for _, name in sorted((place, name) for name, place in places)]
+
     def infer_schema(self, text_columns: Collection[str] = ()) -> T.StructType:
         """Return a schema for the columns of all sheets. `text_columns` come first and are text."""
-        columns = self.columns().orderBy("position", "column_name").take(MAX_COLUMNS + 1)
-        if len(columns) > MAX_COLUMNS:
-            raise ValueError(f"the sheets have over {MAX_COLUMNS:,} different column names; give a schema")
         types = dict.fromkeys(text_columns, "string")
-        for column in columns:
+        for column in sorted(self.columns().collect(), key=lambda each: (each.position, each.column_name)):
             types.setdefault(column.column_name, column.data_type)
-        return T.StructType([T.StructField(name, T.DataType.fromDDL(kind)) for name, kind in types.items()])
+        parsed = {kind: T.DataType.fromDDL(kind) for kind in set(types.values())}
+        return T.StructType([T.StructField(name, parsed[kind]) for name, kind in types.items()])
 
 
 def read_workbooks(spark: SparkSession, folder: str, sheet: str | None = None, header_row: int = 1) -> SheetCells:
@@ -133,26 +151,34 @@ def read_workbook(spark: SparkSession, path: str, sheet: str | None = None, head
 def unpack(files: DataFrame, sheet: str | None = None, header_row: int = 1) -> SheetCells:
     """Unpack a table of `path` and `content`, whose other columns stay with each file's rows.
 
-    A damaged file gives a problem and none of its rows.
+    A damaged file gives a problem and none of its rows. Rows leave the task in small batches as they are read, so
+    those of a file that turns out to be torn further on are taken out afterwards.
     """
     ship_package(files.sparkSession)
     schema = T.StructType([*files.drop("content").schema, *T.StructType.fromDDL(_UNPACKED)])
     task = partial(_unpack_files, sheet=sheet, header_row=header_row, schema=to_arrow_schema(schema))
-    return SheetCells(materialize(files.mapInArrow(task, schema), "cells"), header_row)
+    observation = Observation()
+    rows = materialize(files.mapInArrow(task, schema).observe(observation, F.count_if("torn").alias("torn")), "cells")
+    if observation.get["torn"]:
+        torn = rows.where("torn")
+        rows = rows.join(torn.select("path"), "path", "anti").unionByName(torn)
+    return SheetCells(rows.drop("torn"), header_row)
 
 
 def _unpack_files(batches: Batches, sheet: str | None, header_row: int, schema: pa.Schema) -> Batches:
-    rows = []
-    for batch in batches:
-        for file, content in zip(batch.drop_columns("content").to_pylist(), batch["content"]):
-            try:
-                rows += [file | row for row in _rows_of(content.as_py(), sheet, header_row)]
-            except _DAMAGE as error:
-                rows.append(file | {"problem": f"unreadable: {error!r}"})
-            if len(rows) >= _BATCH_ROWS:
-                yield from pa.Table.from_pylist(rows, schema).to_batches()
-                rows = []
-    yield from pa.Table.from_pylist(rows, schema).to_batches()
+    def rows() -> Iterator[dict]:
+        for batch in batches:
+            for file, content in zip(batch.drop_columns("content").to_pylist(), batch["content"]):
+                has_rows = False
+                try:
+                    for row in _rows_of(content.as_py(), sheet, header_row):
+                        has_rows = True
+                        yield file | row
+                except _DAMAGE as error:
+                    yield file | {"problem": f"unreadable: {error!r}", "torn": has_rows}
+
+    for chunk in batched(rows(), _BATCH_ROWS):
+        yield from pa.Table.from_pylist(chunk, schema).to_batches()
 
 
 def _rows_of(content: bytes | None, sheet: str | None, header_row: int) -> Iterator[dict]:
@@ -164,13 +190,15 @@ def _rows_of(content: bytes | None, sheet: str | None, header_row: int) -> Itera
         yield {"problem": f"no sheet named {sheet}"}
         return
     for name in archive.sheets if sheet is None else [sheet]:
+        yield {"sheet": name, "row_no": 0, "cells": []}
         header = {}
         for row_no, cells in archive.rows(name):
             if row_no == header_row:
                 titles = {column_no: value for column_no, _, value in cells if value}
                 header = dict(zip(titles, _unique(titles.values())))
-            keyed = {header.get(cell[0]) or f"column_{column_letters(cell[0])}": cell for cell in cells}
-            yield {"sheet": name, "row_no": row_no, "cells": list(keyed.items())}
+            if untitled := {cell[0]: f"column_{column_letters(cell[0])}" for cell in cells if cell[0] not in header}:
+                header = dict(zip(header | untitled, _unique((header | untitled).values())))
+            yield {"sheet": name, "row_no": row_no, "cells": {header[cell[0]]: cell for cell in cells}}
 
 
 def _unique(names: Iterable[str], compared_as=str) -> list[str]:
@@ -188,7 +216,7 @@ def _unique(names: Iterable[str], compared_as=str) -> list[str]:
 def _narrowest_type(cell: Column) -> Column:
     kind = cell["kind"]
     return (
-        F.when(_is_whole(cell), "bigint")
+        F.when(_as_type(cell, T.LongType()).isNotNull(), "bigint")
         .when(kind == NUMBER, "double")
         .when((kind == DATE) & cell["value"].endswith(" 00:00:00"), "date")
         .when(kind == DATE, "timestamp_ntz")
@@ -208,6 +236,14 @@ def _common_type(types: Column) -> Column:
     )
 
 
+def _has_data() -> Column:
+    return F.exists(F.map_values("cells"), lambda cell: cell["value"] != "")
+
+
+def _filled_text(cell: Column) -> Column:
+    return F.when(cell["value"] != "", _as_text(cell))
+
+
 def _is_whole(cell: Column) -> Column:
     return (cell["kind"] == NUMBER) & (cell["value"].try_cast("double") % 1 == 0)
 

@@ -35,7 +35,7 @@ class Archive:
             sheet.get("name"): next(parts[value] for name, value in sheet.items() if name.endswith("}id"))
             for sheet in book.iterfind("{*}sheets/{*}sheet")
         }
-        shared = self._part(by_type["sharedStrings"]) if "sharedStrings" in by_type else []
+        shared = self._stream(by_type["sharedStrings"], "}si") if "sharedStrings" in by_type else []
         self._strings = [_whole_text(item) for item in shared]
         self._date_styles = _date_styles(self._part(by_type["styles"])) if "styles" in by_type else set()
         from_1904 = any(options.get("date1904") in ("1", "true") for options in book.iterfind("{*}workbookPr"))
@@ -44,12 +44,17 @@ class Archive:
     def rows(self, sheet: str) -> Iterator[tuple[int, list[Cell]]]:
         """Yield each row's number and those of its cells that hold a value."""
         row_no = 0
-        with self._zip.open(self.sheets[sheet]) as stream:
-            for _, row in ElementTree.iterparse(stream):
-                if row.tag.endswith("}row"):
-                    row_no = int(row.get("r", row_no + 1))
-                    yield row_no, list(self._cells(row, row.tag.removesuffix("row")))
-                    row.clear()
+        for row in self._stream(self.sheets[sheet], "}row"):
+            row_no = int(row.get("r", row_no + 1))
+            yield row_no, list(self._cells(row, row.tag.removesuffix("row")))
+
+    def _stream(self, part: str, tag_end: str) -> Iterator[Element]:
+        """Yield one kind of element of a large part, and free each one's content afterwards."""
+        with self._zip.open(part) as stream:
+            for _, element in ElementTree.iterparse(stream):
+                if element.tag.endswith(tag_end):
+                    yield element
+                    element.clear()
 
     def _cells(self, row: Element, namespace: str) -> Iterator[Cell]:
         column_no = 0

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from tallymill import storage
 from tallymill.functions.columns import named
+from tallymill.functions.text import safe_name
 from tallymill.functions.dates import SECONDS_PER_DAY
 from tallymill.operators.selection import union_all
 from tallymill.parallelism import task_count
@@ -32,10 +33,10 @@ from tallymill.sources.workbooks.packing import (
     column_letters,
     pack,
 )
-from tallymill.sources.workbooks.reading import MAX_COLUMNS
 from tallymill.workspace import checkpoint, checkpoint_measuring
 
 DEFAULT_SHEET = "Sheet"
+MAX_COLUMNS = 16_384
 MAX_ROWS = 1_048_576
 MAX_CELL_CHARACTERS = 32_767
 
@@ -94,17 +95,9 @@ def write_workbook(table: DataFrame, path: str, sheet: str = DEFAULT_SHEET) -> N
 
 
 def write_workbooks_by_key(table: DataFrame, key: str, folder: str, sheet: str = DEFAULT_SHEET) -> DataFrame:
-    """Write the other columns as one workbook per value of `key`, and return each key's `file_name` and `rows`.
-
-    A file name is a readable form of the key plus a hash of its exact value, so it is safe for any key and
-    differs between keys even on a file system that ignores case.
-    """
+    """Write the other columns as one workbook per value of `key`, and return each key's `file_name` and `rows`."""
     _check_sheet_name(sheet)
-    text = named(key).cast("string")
-    readable = F.btrim(F.left(F.regexp_replace(text, "[^A-Za-z0-9]+", "-"), F.lit(48)), F.lit("-"))
-    digest = F.coalesce(F.left(F.sha2(text, 256), F.lit(32)), F.lit("null"))
-    stem = F.concat_ws("-", F.nullif(readable, F.lit("")), digest)
-    file_name = F.concat(stem, F.lit(".xlsx")).alias("file_name")
+    file_name = F.concat(safe_name(named(key)), F.lit(".xlsx")).alias("file_name")
 
     files = checkpoint(table.groupBy(named(key)).agg(F.count("*").alias("rows")).select(named(key), file_name, "rows"))
     columns = table.drop(key).schema

@@ -98,3 +98,42 @@ def test_checks_on_odd_uploads(spark, tmp_path):
     types = ["bigint", "double", "string", "string", "string", "date", "timestamp_ntz", "boolean"]
     sheets, filled = [2, 2, 2, 2, 2, 3, 3, 1], [4, 4, 4, 0, 0, 2, 2, 1]
     assert_rows(uploads.column_profile(spark, folder), zip([*codes, "ok"], types, sheets, filled))
+
+
+def test_csv_takes_the_callers_codes_and_loses_no_long_number(spark, tmp_path):
+    rows = row_xml("claim_no", "code", "bdc_pgm") + row_xml(1e19, 7, 7) + row_xml(12345678901234567891, None, 1.5)
+    book = build_workbook({"Providers": rows})
+    folder = write_tree(tmp_path / "in", {"a.xlsx": book})
+    written = providers.convert_to_csv(spark, folder, "Providers", f"{tmp_path}/out", padded=["code", "x"], width=6)
+    assert written.columns == ["path", "claim_no", "code", "bdc_pgm"]
+    assert_rows(written.drop("path"), [("1" + "0" * 19, "000007", "7"), ("12345678901234567891", None, "1.5")])
+    typed = providers.convert_to_csv(spark, folder, "Providers", f"{tmp_path}/typed", schema="code int")
+    assert_rows(typed, [("a.xlsx", 7), ("a.xlsx", None)])
+    profile = uploads.column_profile(spark, store_tables(spark, tmp_path, workbooks=[("a.xlsx", None, book)]))
+    assert {row.column_name: row.data_type for row in profile.collect()}["claim_no"] == "double"
+
+
+def test_csv_may_have_more_columns_than_a_sheet(spark, tmp_path):
+    sheets = {name: row_xml(*(f"{name}{n}" for n in range(8200))) + row_xml(*range(8200)) for name in "ab"}
+    folder = write_tree(tmp_path / "in", {name: build_workbook({"S": rows}) for name, rows in sheets.items()})
+    written = providers.convert_to_csv(spark, folder, "S", f"{tmp_path}/out")
+    assert len(written.columns) == 16_401
+    assert_rows(written.select("path", "a8199", "b0"), [("a", "8199", None), ("b", None, "0")])
+
+
+def test_every_sheet_name_gets_a_table_of_exactly_its_named_columns(spark, tmp_path):
+    first = row_xml("id", "id", "id_2", None, "column_D", 3.0) + row_xml(7, "second", ' "x",\n', "unnamed", "é", 1e20)
+    other = row_xml("path", "id") + '<row r="5"><c t="b"><v>1</v></c><c><v>12345678</v></c></row>' + row_xml("")
+    books = {
+        "a.xlsx": build_workbook({"Data": first, "a/b": other, "Blank": ""}),
+        "b, c.xlsx": build_workbook({"Data": other, "data": row_xml("only")}),
+        "broken.xlsx": b"made up for the test",
+    }
+    cells = providers.export_all_sheets(spark, write_tree(tmp_path / "in", books), f"{tmp_path}/out", ["id"], 7)
+    values = {"id": "0000007", "id_2": ' "x",\n', "column_D": "é", "3": "1" + "0" * 20}
+    expected = [("a.xlsx", "Data", 2, *cell) for cell in values.items()]
+    for place in [("a.xlsx", "a/b", 5), ("b, c.xlsx", "Data", 5)]:
+        expected += [(*place, "path", "True"), (*place, "id", "12345678")]
+    assert_rows(cells, expected)
+    headers = {file.read_text().partition("\n")[0] for file in (tmp_path / "out").glob("*/part-*")}
+    assert headers == {f"path,row_no{names}" for names in ("", ",only", ",path,id", ",path,id,id_2,column_D,3")}

@@ -1,8 +1,10 @@
+import io
 import zipfile
 from datetime import date, datetime
 from decimal import Decimal
 from xml.dom import minidom
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -14,9 +16,11 @@ from tallymill.sources.workbooks import (
     Workbook,
     read_workbook,
     read_workbooks,
+    reading,
     write_workbook,
     write_workbooks_by_key,
 )
+from tallymill.sources.workbooks.packing import Layout, pack
 from tallymill.sources.workbooks.writing import MAX_ROWS
 from tests.sheets import build_workbook, row_xml, sheet_documents, sheet_values
 from tests.support import assert_rows, read_tree, settings, write_tree
@@ -174,3 +178,17 @@ def test_every_key_gets_its_own_file_inside_the_folder(spark, tmp_path):
         assert rows == 2
         row = {"A": keys.index(key)}
         assert sheet_values(written[f"out/{name}"], "Sheet") == {1: {"A": "n"}, 2: row, 3: row}
+
+
+def test_a_sheet_may_pass_the_size_limit_of_a_plain_zip_member(monkeypatch):
+    stream, cell = io.BytesIO(), '<c r="A<>"><v>7</v></c>'
+    with monkeypatch.context() as patch:
+        patch.setattr(zipfile, "ZIP64_LIMIT", 5000)
+        pack(stream, [Layout("Big")], [(0, cell)] * 1000)
+    assert len(sheet_values(stream.getvalue(), "Big")) == 1000
+
+
+def test_a_large_sheet_leaves_its_task_in_batches():
+    files = pa.record_batch({"path": ["a"], "content": [build_workbook({"Data": row_xml(1) * 9000})]})
+    batches = list(reading._unpack_files(iter([files]), None, 1, pa.schema({"row_no": pa.int32()})))
+    assert len(batches) == 5 and batches[-1]["row_no"][-1].as_py() == 9000
