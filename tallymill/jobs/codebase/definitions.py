@@ -1,6 +1,6 @@
 """Table definitions in console dumps."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.jobs.tables import read_table
@@ -12,7 +12,9 @@ DEFINITION = Markers("| CREATE EXTERNAL TABLE", "| ROW FORMAT SERDE")
 SEGMENT_KEY = "`segment_key"
 
 _TABLE_NAME = r"\A[^`]*+`([^`]*+)`"
-_COLUMN_LINE = r"[\r\n]\| ++`([^`\r\n]++` [A-Za-z]++)"
+_COLUMN_LINE = r"[\r\n]\| ++`([^`\r\n]++` {type})"
+_BASE_TYPE = "[A-Za-z]++"
+_WHOLE_TYPE = r"[A-Za-z]\w*+(?: ?\([^()\r\n]*+\)| ?<[^'|\r\n]*>)?"
 
 
 def definitions_mentioning(spark: SparkSession, data_dir: str, wanted: str = SEGMENT_KEY) -> DataFrame:
@@ -42,18 +44,25 @@ def tables_mentioning(spark: SparkSession, data_dir: str, wanted: str = SEGMENT_
 
 def column_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every table's columns and their base types, with the number of definitions that say so."""
-    columns = _columns(named_definitions(read_table(spark, data_dir, "script_files")))
+    columns = _columns(named_definitions(read_table(spark, data_dir, "script_files")), _column_lines(_BASE_TYPE))
     return columns.groupBy("table_name", "column_name", "column_type").agg(F.count("*").alias("definitions"))
 
 
 def drifting_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the columns on which a table's definitions disagree: some lack them, or they give several `types`."""
+    """Find the columns on which a table's definitions disagree: some lack them, or they give several `types`.
+
+    Types are compared whole, with their lengths and element types, but without regard to case and spaces. Each
+    definition also counts under a null column, so that a single scan tells how many definitions its table has.
+    """
     blocks = named_definitions(read_table(spark, data_dir, "script_files"))
-    columns = _columns(blocks).groupBy("table_name", "column_name").agg(
-        F.count_distinct("column_type").alias("types"), F.count_distinct("path", "block_no").alias("defined_in")
+    spelling = F.lower(F.replace("column_type", F.lit(" ")))
+    columns = (
+        _columns(blocks, F.array_append(_column_lines(_WHOLE_TYPE), F.lit(None).cast("string")))
+        .groupBy("table_name", "column_name")
+        .agg(F.count_distinct(spelling).alias("types"), F.count_distinct("path", "block_no").alias("defined_in"))
+        .withColumn("definitions", F.max("defined_in").over(Window.partitionBy("table_name")))
     )
-    tables = blocks.groupBy("table_name").agg(F.count("*").alias("definitions"))
-    return columns.join(tables, "table_name").where("types > 1 OR defined_in < definitions")
+    return columns.where("types > 1 OR defined_in < definitions")
 
 
 def named_definitions(files: DataFrame, wanted: str = "") -> DataFrame:
@@ -62,8 +71,10 @@ def named_definitions(files: DataFrame, wanted: str = "") -> DataFrame:
     return blocks.withColumn("table_name", F.regexp_extract("block", _TABLE_NAME, 1))
 
 
-def _columns(blocks: DataFrame) -> DataFrame:
-    lines = blocks.withColumn("line", F.explode(F.regexp_extract_all("block", F.lit(_COLUMN_LINE))))
-    return lines.withColumns(
-        {"column_name": F.substring_index("line", "`", 1), "column_type": F.substring_index("line", "` ", -1)}
-    )
+def _column_lines(type_pattern: str) -> Column:
+    return F.regexp_extract_all("block", F.lit(_COLUMN_LINE.format(type=type_pattern)))
+
+
+def _columns(blocks: DataFrame, lines: Column) -> DataFrame:
+    parts = F.split("line", "` ", 2)
+    return blocks.withColumn("line", F.explode(lines)).withColumns({"column_name": parts[0], "column_type": parts[1]})

@@ -1,6 +1,11 @@
-"""Searching and rewriting the files that a manifest names."""
+"""Searching and rewriting the files that a manifest names.
+
+A manifest may spell a path with `./`, with doubled slashes or from the root, unless `exact` paths are asked for.
+"""
 
 import logging
+import re
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,20 +14,19 @@ from tallymill import storage
 from tallymill.functions.text import split_lines
 from tallymill.jobs.findings import report_findings
 from tallymill.jobs.tables import read_for_parsing, read_table
-from tallymill.operators.replace import Rules, replace_many, rule_hits
+from tallymill.operators.replace import Rules, changed_rows, rule_chunks, rule_hits, with_replaced
 from tallymill.operators.search import grep_lines, numbered_lines
-from tallymill.sources.files import write_files
-from tallymill.sources.manifests import read_listed_files
+from tallymill.sources.files import list_files, read_files, write_files
+from tallymill.sources.manifests import read_listed_files, read_manifest
 from tallymill.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-MAX_RULE_LINES = 10_000
-
 
-def account_for_files(spark: SparkSession, manifest: str, root: str) -> DataFrame:
+def account_for_files(spark: SparkSession, manifest: str, root: str, exact: bool = False) -> DataFrame:
     """Say for each path of a manifest how often it is listed, whether it exists, and how large the file is."""
-    files = read_listed_files(spark, manifest, root).withColumn("widths", F.transform(split_lines("text"), F.length))
+    widths = F.transform(split_lines("text"), F.length)
+    files = read_listed_files(spark, manifest, root, exact).withColumn("widths", widths)
     found = F.col("text").isNotNull()
     return files.select(
         "path",
@@ -34,17 +38,36 @@ def account_for_files(spark: SparkSession, manifest: str, root: str) -> DataFram
     )
 
 
-def search_files(spark: SparkSession, manifest: str, root: str, wanted: str, excluded: str | None = None) -> DataFrame:
+def reconcile(spark: SparkSession, manifest: str, root: str, wanted: str) -> DataFrame:
+    """Set a manifest against the tree before a bulk rename: files `listed` and `unlisted`, and `missing` ones.
+
+    `mentions` counts a file's occurrences of the wanted text, ignoring the case of A to Z.
+    """
+    text = F.col("content").cast("string")
+    mentions = F.regexp_count(text, F.lit(f"(?i){re.escape(wanted)}")).cast("bigint").alias("mentions")
+    files = read_files(list_files(spark, root), root).select("path", mentions)
+    status = (
+        F.when(F.col("mentions").isNull(), "missing")
+        .when(F.col("times_listed").isNull(), "unlisted")
+        .otherwise("listed")
+    )
+    paths = read_manifest(spark, manifest, root).join(files, "path", "full")
+    return paths.select("path", status.alias("status"), F.zeroifnull("times_listed").alias("times_listed"), "mentions")
+
+
+def search_files(
+    spark: SparkSession, manifest: str, root: str, wanted: str, excluded: str | None = None, exact: bool = False
+) -> DataFrame:
     """Find the lines of a manifest's files that contain one text and not another."""
     has_wanted = F.col("text").contains(wanted)
-    files = read_listed_files(spark, manifest, root)
+    files = read_listed_files(spark, manifest, root, exact)
     relevant = materialize(files.where(has_wanted | F.col("text").isNull()), "matches")
     _report_missing(relevant, "text")
     return grep_lines(relevant, wanted, excluded)
 
 
 def rewrite_files(
-    spark: SparkSession, rule_file: storage.SettingsFile, manifest: str, root: str, output: str
+    spark: SparkSession, rule_file: storage.SettingsFile, manifest: str, root: str, output: str, exact: bool = False
 ) -> DataFrame:
     """Apply a rule file to a manifest's files, and write them under their own paths to the folder `output`.
 
@@ -55,7 +78,7 @@ def rewrite_files(
     rules = Rules.parse(storage.read_settings_lines(rule_file))
     for number, line in rules.rejected:
         log.warning("line %d of the rule file is no rule: %r", number, line)
-    files = read_listed_files(spark, manifest, root).withColumn("new_text", replace_many("text", rules))
+    files = with_replaced(read_listed_files(spark, manifest, root, exact), "text", "new_text", rules.chunks())
     changed = (F.col("new_text") != F.col("text")).alias("changed")
     results = materialize(files.select("path", "new_text", changed), "rewritten")
     _report_missing(results, "changed")
@@ -66,28 +89,23 @@ def rewrite_files(
 
 def rule_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often, and in how many of the listed files, each rule would fire. Nothing is rewritten."""
-    return rule_hits(_listed_scripts(spark, data_dir), "text", Rules.parse(stored_rule_lines(spark, data_dir)))
+    return rule_hits(_listed_scripts(spark, data_dir), "text", _stored_rules(spark, data_dir))
 
 
 def changed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every line of the listed files that the rules would change, before and after, for checking by eye."""
-    new_line = replace_many("line", Rules.parse(stored_rule_lines(spark, data_dir)))
-    lines = numbered_lines(_listed_scripts(spark, data_dir)).withColumn("new_line", new_line)
-    return lines.where(F.col("new_line") != F.col("line"))
+    lines = numbered_lines(_listed_scripts(spark, data_dir))
+    return changed_rows(lines, "line", "new_line", _stored_rules(spark, data_dir))
 
 
 def rewritten_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the stored rules to the text of every stored file, listed or not."""
-    new_text = replace_many("text", Rules.parse(stored_rule_lines(spark, data_dir)))
-    return read_for_parsing(spark, data_dir, "script_files").select("path", new_text.alias("new_text"))
+    files = read_for_parsing(spark, data_dir, "script_files")
+    return with_replaced(files, "text", "new_text", _stored_rules(spark, data_dir)).drop("text")
 
 
-def stored_rule_lines(spark: SparkSession, data_dir: str) -> list[str]:
-    """Fetch the lines of the stored rule list, in order. They are sent to every task, so their number is checked."""
-    rows = read_table(spark, data_dir, "replace_rules").orderBy("line_no").take(MAX_RULE_LINES + 1)
-    if len(rows) > MAX_RULE_LINES:
-        raise ValueError(f"a rule list has at most {MAX_RULE_LINES:,} lines")
-    return [row.line for row in rows]
+def _stored_rules(spark: SparkSession, data_dir: str) -> Iterator[Rules]:
+    return rule_chunks(read_table(spark, data_dir, "replace_rules"))
 
 
 def _listed_scripts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,32 +4,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import join_using
+from tallymill.operators.selection import union_all
 from tallymill.session import small_table
 from tallymill.workspace import checkpoint, checkpoint_measuring
 
 BROADCAST_BYTES = 32 << 20
 
 _BYTES_PER_ROW = 48
+# More levels than this are merged into one table, which keeps the plans of a deep search small.
+_LEVELS_PER_PLAN = 10
 
 
 def reachable_from(edges: DataFrame, start: str, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Find each `node` that `start` leads to, its least number of `hops`, and the least `via` one hop nearer.
 
-    This is a breadth-first search with one checkpoint per level and no limit on depth. Every frontier is
-    measured: it is broadcast while it fits `broadcast_bytes`, and shuffled beyond that, with busy sources salted.
+    This is a breadth-first search with no limit on depth, which checkpoints only each level's new nodes. They are
+    measured: they are broadcast while they fit `broadcast_bytes`, and shuffled beyond that, with busy sources salted.
     """
     edges = checkpoint(edges.select("source", "target").dropna().distinct())
-    reached = small_table(edges.sparkSession, [(start, 0, None)], "node string, hops int, via string")
-    hops, frontier_bytes = 0, len(start) + _BYTES_PER_ROW
+    frontier = small_table(edges.sparkSession, [(start, 0, None)], "node string, hops int, via string")
+    levels, hops, frontier_bytes = [], 0, len(start) + _BYTES_PER_ROW
     while frontier_bytes:
-        frontier = reached.where(F.col("hops") == hops).select(F.col("node").alias("source"))
+        levels.append(frontier)
+        if len(levels) > _LEVELS_PER_PLAN:
+            levels = [checkpoint(union_all(*levels).hint("rebalance"))]
+        sources = frontier.select(F.col("node").alias("source"))
         if frontier_bytes <= broadcast_bytes:
-            leaving = edges.join(F.broadcast(frontier), "source", "semi")
+            leaving = edges.join(F.broadcast(sources), "source", "semi")
         else:
-            leaving = join_using(edges, frontier, "source", spread_by="target")
+            leaving = join_using(edges, sources, "source", spread_by="target")
         hops += 1
-        ways = reached.union(leaving.select("target", F.lit(hops), "source"))
-        shortest = ways.groupBy("node").agg(F.min(F.struct("hops", "via")).alias("way")).select("node", "way.*")
-        new_bytes = F.when(F.col("hops") == hops, F.octet_length("node") + _BYTES_PER_ROW)
-        reached, frontier_bytes = checkpoint_measuring(shortest, F.sum(new_bytes))
-    return reached.where(F.col("hops") > 0)
+        ways = leaving.groupBy("target").agg(F.lit(hops), F.min("source")).toDF("node", "hops", "via")
+        fresh = ways.join(union_all(*levels), "node", "anti")
+        frontier, frontier_bytes = checkpoint_measuring(fresh, F.sum(F.octet_length("node") + _BYTES_PER_ROW))
+    return union_all(*levels).where(F.col("hops") > 0)

@@ -1,12 +1,15 @@
 """Ordered, literal replacements that ignore case, each applied to the output of the one before.
 
 The rules run as Arrow kernels over whole batches. A chain of `regexp_replace` gives the same texts, but it decodes
-and encodes every text once per rule and takes about seven times as long.
+and encodes every text once per rule and takes about seven times as long. A long list of rules is applied in
+chunks, with a checkpoint between them, so a task never holds more than one chunk.
 """
 
 import re
-from collections.abc import Iterable, Iterator
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,7 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import ColumnOrName
+from tallymill.operators.selection import union_all
 from tallymill.session import small_table
+from tallymill.workspace import checkpoint
+
+CHUNK_RULES = 5_000
 
 
 @dataclass(frozen=True)
@@ -36,13 +43,71 @@ class Rules:
                 rejected.append((number, line))
         return cls(tuple(pairs.items()), tuple(rejected))
 
+    def chunks(self, size: int = CHUNK_RULES) -> Iterator["Rules"]:
+        """Cut the rules into consecutive chunks."""
+        return map(Rules, batched(self.pairs, size))
+
     def as_regexes(self) -> list[tuple[str, str]]:
         """Return each rule as a pattern and a replacement in which no character is special."""
         return [("(?i)" + re.escape(old), new.replace("\\", "\\\\")) for old, new in self.pairs]
 
 
+def rule_chunks(lines: DataFrame, size: int = CHUNK_RULES) -> Iterator[Rules]:
+    """Read a table of `line_no` and `line` as `Rules.parse` would, and fetch its rules one chunk at a time."""
+    sides = F.split("line", "=", 2)
+    rules = lines.where(F.instr("line", "=") > 1).groupBy(sides[0].alias("old"))
+    ordered = rules.agg(F.max_by(sides[1], "line_no").alias("new"), F.min("line_no").alias("place")).orderBy("place")
+    return map(Rules, batched(((rule.old, rule.new) for rule in ordered.toLocalIterator()), size))
+
+
 def replace_many(text: ColumnOrName, rules: Rules) -> Column:
-    """Apply all rules to a text. Null stays null."""
+    """Apply rules to a text. Null stays null."""
+    return F.arrow_udf(_replacer(rules), "string")(text)
+
+
+def with_replaced(table: DataFrame, column: str, name: str, chunks: Iterable[Rules]) -> DataFrame:
+    """Add, as `name`, what any number of chunks of rules make of a text column."""
+    table, last = _before_last_chunk(table, column, name, chunks)
+    return table.withColumn(name, replace_many(name, last))
+
+
+def changed_rows(table: DataFrame, column: str, name: str, chunks: Iterable[Rules]) -> DataFrame:
+    """Do the same, but keep only the rows whose text changes. A separate filter would run the rules a second time."""
+    table, last = _before_last_chunk(table, column, name, chunks)
+    replace = _replacer(last)
+
+    def keep_changed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            replaced = batch.set_column(batch.schema.get_field_index(name), name, replace(batch[name]))
+            yield replaced.filter(pc.not_equal(replaced[name], replaced[column]))
+
+    return table.mapInArrow(keep_changed, table.schema)
+
+
+def rule_hits(table: DataFrame, column: str, chunks: Iterable[Rules]) -> DataFrame:
+    """Count per rule the `replacements` it would make, and the `files`, that is rows, in which it makes any."""
+    hits, first = [], 1
+    for texts, rules in _passes(table.select(column), column, chunks):
+        hits.append(_chunk_hits(texts, rules, first))
+        first += len(rules.pairs)
+    return union_all(*hits)
+
+
+def _passes(table: DataFrame, column: str, chunks: Iterable[Rules]) -> Iterator[tuple[DataFrame, Rules]]:
+    """Yield each chunk with the table as the chunks before it leave it. Without chunks there is one empty one."""
+    chunks = iter(chunks)
+    rules = next(chunks, Rules(()))
+    yield table, rules
+    for following in chunks:
+        table, rules = checkpoint(table.withColumn(column, replace_many(column, rules))), following
+        yield table, rules
+
+
+def _before_last_chunk(table: DataFrame, column: str, name: str, chunks: Iterable[Rules]) -> tuple[DataFrame, Rules]:
+    return deque(_passes(table.withColumn(name, F.col(column)), name, chunks), maxlen=1).pop()
+
+
+def _replacer(rules: Rules) -> Callable[[pa.Array], pa.Array]:
     regexes = rules.as_regexes()
 
     def apply_rules(texts: pa.Array) -> pa.Array:
@@ -50,24 +115,23 @@ def replace_many(text: ColumnOrName, rules: Rules) -> Column:
             texts = pc.replace_substring_regex(texts, pattern, replacement)
         return texts
 
-    return F.arrow_udf(apply_rules, "string")(text)
+    return apply_rules
 
 
-def rule_hits(table: DataFrame, column: str, rules: Rules) -> DataFrame:
-    """Count per rule the `replacements` it would make, and the `files`, that is rows, in which it makes any."""
+def _chunk_hits(table: DataFrame, rules: Rules, first: int) -> DataFrame:
     regexes = rules.as_regexes()
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch[0]
-            for number, (pattern, replacement) in enumerate(regexes, start=1):
+            for number, (pattern, replacement) in enumerate(regexes, start=first):
                 hits = pc.count_substring_regex(texts, pattern).drop_null().to_numpy()
                 if hits.any():
                     yield pa.record_batch({"number": [number], "hits": [hits.sum()], "files": [(hits > 0).sum()]})
                     texts = pc.replace_substring_regex(texts, pattern, replacement)
 
-    counts = table.select(column).mapInArrow(count_batches, "number bigint, hits bigint, files bigint")
+    counts = table.mapInArrow(count_batches, "number bigint, hits bigint, files bigint")
     totals = counts.groupBy("number").agg(F.sum("hits").alias("replacements"), F.sum("files").alias("files"))
-    numbered = [(number, *pair) for number, pair in enumerate(rules.pairs, start=1)]
+    numbered = [(number, *pair) for number, pair in enumerate(rules.pairs, start=first)]
     listed = small_table(table.sparkSession, numbered, "rule_no int, old_text string, new_text string")
     return listed.join(totals, F.col("rule_no") == F.col("number"), "left").drop("number").fillna(0)

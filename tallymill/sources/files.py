@@ -8,6 +8,7 @@ Paths are relative to a root folder that all executors can reach.
 import errno
 import posixpath
 from collections.abc import Callable, Iterable, Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
@@ -23,6 +24,7 @@ from tallymill.workspace import checkpoint_measuring
 Batches = Iterator[pa.RecordBatch]
 
 _BATCH_BYTES = 32 << 20
+_BATCH_NAMES = 10_000
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
@@ -63,13 +65,11 @@ def _open_folders(batches: Batches, filesystem: fs.FileSystem, root: str) -> Bat
     for batch in batches:
         for folder in batch["path"].to_pylist():
             entries = filesystem.get_file_info(fs.FileSelector(f"{root}/{folder}".rstrip("/")))
-            rows = [
-                {"path": posixpath.join(folder, entry.base_name), "is_folder": entry.type == fs.FileType.Directory}
-                for entry in entries
-                if not entry.base_name.endswith(storage.UNFINISHED_SUFFIX)
-            ]
-            if rows:
-                yield pa.RecordBatch.from_pylist(rows)
+            finished = (entry for entry in entries if not entry.base_name.endswith(storage.UNFINISHED_SUFFIX))
+            for chunk in batched(finished, _BATCH_NAMES):
+                paths = [posixpath.join(folder, entry.base_name) for entry in chunk]
+                kinds = [entry.type == fs.FileType.Directory for entry in chunk]
+                yield pa.record_batch({"path": paths, "is_folder": kinds})
 
 
 def _read(batches: Batches, filesystem: fs.FileSystem, root: str) -> Batches:

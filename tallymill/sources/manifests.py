@@ -1,21 +1,38 @@
-"""Text files named by a manifest, which is itself a UTF-8 text file with one relative path per line."""
+"""Text files named by a manifest, which is itself a UTF-8 text file with one path per line."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill import storage
 from tallymill.sources.files import read_files
 
 
-def read_manifest(spark: SparkSession, manifest: str) -> DataFrame:
-    """Return each distinct `path` of a manifest, with `times_listed`. Empty lines are no entries."""
-    entries = spark.read.text(manifest).select(F.col("value").alias("path")).where(F.col("path") != "")
+def read_manifest(spark: SparkSession, manifest: str, root: str, exact: bool = False) -> DataFrame:
+    """Return each distinct `path` of a manifest, relative to `root`, with `times_listed`.
+
+    `a/b`, `./a//b` and `<root>/a/b` are one path, and an empty line is no entry. With `exact`, every line is taken
+    as it stands, and only the first of those spellings finds its file.
+    """
+    entries = spark.read.text(manifest).select(F.col("value").alias("path"))
+    if not exact:
+        entries = entries.where(F.col("path") != "").withColumn("path", _relative(spark, F.col("path"), root))
     return entries.groupBy("path").agg(F.count("*").alias("times_listed"))
 
 
-def read_listed_files(spark: SparkSession, manifest: str, root: str) -> DataFrame:
+def read_listed_files(spark: SparkSession, manifest: str, root: str, exact: bool = False) -> DataFrame:
     """Return the manifest's entries with each file's whole `text`, which is null where there is no file.
 
-    Only the listed files are opened; the tree below `root` is not searched.
+    Only the listed files are opened; the tree below `root` is not searched, and nothing outside it is read.
     """
-    files = read_files(read_manifest(spark, manifest), root)
+    files = read_files(read_manifest(spark, manifest, root, exact), root)
     return files.select("path", "times_listed", F.col("content").cast("string").alias("text"))
+
+
+def _relative(spark: SparkSession, path: Column, root: str) -> Column:
+    """Drop empty and `.` steps, and then the root, whether it is written as a path or as a URI."""
+    uri = storage.qualify(spark, root)
+    idle_steps = r"/(?:\.?/)++"
+    spellings = (re.escape(re.sub(idle_steps, "/", f"{each}/")) for each in (uri, storage.resolve(uri)[1], "."))
+    return F.regexp_replace(F.regexp_replace(path, idle_steps, "/"), rf"\A(?:{'|'.join(spellings)})", "")

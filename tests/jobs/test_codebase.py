@@ -1,6 +1,6 @@
 import pytest
 
-from tallymill.jobs.codebase import definitions, editing, impact
+from tallymill.jobs.codebase import definitions, editing, impact, usage
 from tests.support import assert_rows, read_tree, store_tables, table_of, write_tree
 
 TREE = {
@@ -49,11 +49,12 @@ def test_search_reports_missing_files(spark, listed, caplog):
     assert "gone.sql" in caplog.text
 
 
-def test_many_missing_files_are_all_written_down(spark, tmp_path, caplog):
-    write_tree(tmp_path, {"manifest": "".join(f"gone{n}\n" for n in range(50))})
+@pytest.mark.parametrize("missing", [1, 50])
+def test_missing_files_are_all_written_down(spark, tmp_path, caplog, missing):
+    write_tree(tmp_path, {"manifest": "".join(f"gone{n}\n" for n in range(missing))})
     editing.search_files(spark, str(tmp_path / "manifest"), str(tmp_path), "x")
-    assert caplog.messages[-1].startswith("50 listed paths")
-    assert spark.read.csv(caplog.messages[-1].split("listed in ")[1], header=True).count() == 50
+    assert caplog.messages[-1].startswith(f"{missing} listed paths")
+    assert spark.read.csv(caplog.messages[-1].split("listed in ")[1], header=True).count() == missing
 
 
 def test_every_entry_is_measured(spark, listed):
@@ -79,3 +80,78 @@ def test_feeds_follow_whole_words(spark):
     text = "x-->INSERT\nINTO `A.b` SELECT valid_from c FROM from d JOIN(e); select 1 from f; reinsert into g from h"
     files = table_of(spark, "script_files", [{"path": "a.sql", "text": text}, {"path": "a.md", "text": text}])
     assert_rows(impact.table_feeds(files), [("from", "a.b"), ("d", "a.b"), ("e", "a.b")])
+
+
+def test_a_manifest_made_by_find_is_rewritten_and_reconciled(spark, tmp_path, listed):
+    manifest, root = listed
+    write_tree(tmp_path, {"manifest": f"./a.sql\n{root}/a.sql\n./sub dir//_b.md\n./gone.sql\n"})
+    editing.rewrite_files(spark, tmp_path / "rules", manifest, root, str(tmp_path / "out"))
+    assert set(read_tree(tmp_path / "out")) == {"a.sql", "sub dir/_b.md"}
+    assert_rows(
+        editing.reconcile(spark, manifest, root, "old_t"),
+        [
+            ("a.sql", "listed", 2, 2),
+            ("sub dir/_b.md", "listed", 1, 0),
+            ("gone.sql", "missing", 1, None),
+            ("empty", "unlisted", 0, 0),
+            ("unlisted", "unlisted", 0, 1),
+        ],
+    )
+
+
+def definition(table, *columns):
+    lines = ",   |\n".join(f"|   {column}" for column in columns)
+    return f"| CREATE EXTERNAL TABLE `{table}`( |\n{lines})   |\n| ROW FORMAT SERDE |\n"
+
+
+def test_usage_takes_tables_and_not_the_words_around_them(spark, tmp_path):
+    scripts = {
+        "a.sql": "-- copied from yesterday\n"
+        "INSERT OVERWRITE TABLE db.t SELECT extract(year from d) FROM (SELECT * FROM db.a, db.b) x",
+        "b.sql": "what's new from us-->INSERT INTO `DB`.`t` WITH w AS (SELECT 'from; x' FROM db.a), v AS (FROM w)\n"
+        "SELECT a, b FROM (SELECT f(1, 2), c FROM v) q JOIN db.a ON a IS DISTINCT FROM b, db.c z, range(3) /* join y */\n"
+        "LATERAL VIEW explode(m) e AS k, l GROUP BY a, b; DELETE FROM db.d; SELECT * FROM VALUES (1), (2)",
+        "c.sql": "CREATE TABLE IF NOT EXISTS db.e AS SELECT 1; MERGE INTO db.d AS d USING db.e ON 1 = 1 WHEN MATCHED "
+        "THEN UPDATE SET a = 1, b = 2",
+        "notes.md": "SELECT * FROM prose",
+        "dump.txt": definition("DB.A", "`k` int") + definition("db.unused", "`k` int"),
+    }
+    assert_rows(
+        usage.table_usage(spark, store_tables(spark, tmp_path, script_files=scripts.items())),
+        [
+            ("db.t", 0, 2, 0),
+            ("db.a", 1, 0, 2),
+            ("db.b", 0, 0, 1),
+            ("db.c", 0, 0, 1),
+            ("db.d", 0, 2, 0),
+            ("db.e", 1, 1, 1),
+            ("db.unused", 1, 0, 0),
+        ],
+    )
+
+
+def test_drift_compares_whole_types(spark, tmp_path):
+    first = ("`m` decimal(18,2)", "`a` array<int>", "`same` map<string,int>", "`gone` int", "`k` int COMMENT 'a > b'")
+    second = ("`k` INT", "`same` MAP<string, int>", "`a` array<string>", "`m` decimal(10,0)")
+    dumps = {"1.txt": definition("t", *first) + definition("once", *first), "2.txt": definition("t", *second)}
+    drift = definitions.drifting_columns(spark, store_tables(spark, tmp_path, script_files=dumps.items()))
+    assert_rows(drift, [("t", "m", 2, 2, 2), ("t", "a", 2, 2, 2), ("t", "gone", 1, 1, 2)])
+
+
+def test_tables_are_listed_by_their_closed_definitions(spark, tmp_path):
+    keyed, other = definition("t", "`segment_key_2` int"), definition("u", "`SEGMENT_KEY` int")
+    cut_off = definition("v", "`segment_key` int").partition("| ROW")[0]
+    dumps = {"b.txt": keyed * 2 + other, "a.txt": cut_off + keyed + definition("t", "`k` int"), "empty.txt": ""}
+    folder = store_tables(spark, tmp_path, script_files=dumps.items())
+    assert_rows(definitions.tables_mentioning(spark, folder), [("t", 3, 2, "a.txt")])
+
+
+def test_the_line_preview_shows_each_changed_line_once(spark, tmp_path):
+    folder = store_tables(
+        spark,
+        tmp_path,
+        script_files=[("a", "keep\r\nOLD old\r\rback\nx=y"), ("unlisted", "old"), ("empty", "")],
+        file_manifest=enumerate(["a", "a", "empty", "gone"]),
+        replace_rules=enumerate(["old=mid", "back=forth", "mid=new", "forth=back", "no rule", "x=a=b"]),
+    )
+    assert_rows(editing.changed_lines(spark, folder), [("a", 2, "OLD old", "new new"), ("a", 5, "x=y", "a=b=y")])

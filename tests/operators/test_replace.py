@@ -3,8 +3,8 @@ import re
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tallymill.operators.replace import Rules, replace_many, rule_hits
-from tests.support import assert_rows, evaluate
+from tallymill.operators.replace import Rules, changed_rows, replace_many, rule_chunks, rule_hits, with_replaced
+from tests.support import assert_rows, evaluate, plan_of
 
 ALPHABET = "aAbéÉ.$\\(\n🎧"
 
@@ -39,8 +39,26 @@ def test_texts_and_hits_agree_with_python(spark, pairs, texts):
         hits.append((number, old, new, sum(len(each) - 1 for each in pieces), sum(len(each) > 1 for each in pieces)))
         current = [new.join(each) for each in pieces]
     assert evaluate(spark, replace_many("v", rules), texts) == current
-    assert_rows(rule_hits(spark.createDataFrame([(text,) for text in texts], "t string"), "t", rules), hits)
+    assert_rows(rule_hits(spark.createDataFrame([(text,) for text in texts], "t string"), "t", [rules]), hits)
 
 
 def test_every_rule_has_a_row_even_without_texts(spark):
-    assert_rows(rule_hits(spark.createDataFrame([], "t string"), "t", Rules.parse(["a=b"])), [(1, "a", "b", 0, 0)])
+    assert_rows(rule_hits(spark.createDataFrame([], "t string"), "t", [Rules.parse(["a=b"])]), [(1, "a", "b", 0, 0)])
+
+
+def test_a_table_of_any_number_of_rules_is_applied_in_order(spark):
+    lines = ["<0>=wrong", "no rule", "=", *(f"<{n}>=<{n + 1}>" for n in range(1, 10_002)), "<0>=<1>="]
+    stored = spark.createDataFrame(list(enumerate(lines))[::-1], "line_no long, line string")
+    chunks = list(rule_chunks(stored))
+    assert chunks == list(Rules.parse(lines).chunks()) and len(chunks) == 3
+    texts = spark.createDataFrame([("<0>",), ("same",), (None,)], "t string").coalesce(1)
+    assert_rows(with_replaced(texts, "t", "new", chunks), [("<0>", "<10002>="), ("same", "same"), (None, None)])
+    assert_rows(rule_hits(texts, "t", chunks).select("rule_no", "replacements"), [(n, 1) for n in range(1, 10_003)])
+
+
+def test_changed_rows_compare_with_the_original_and_run_the_rules_once(spark):
+    texts = spark.createDataFrame([("a",), ("b",), (None,)], "t string")
+    changed = changed_rows(texts, "t", "new", Rules.parse(["a=x", "x=a", "b=c"]).chunks(1))
+    assert len(re.findall(r"^\(\d+\) \w*Arrow", plan_of(changed), re.MULTILINE)) == 1
+    assert_rows(changed, [("b", "c")])
+    assert_rows(changed_rows(texts, "t", "new", []), [])

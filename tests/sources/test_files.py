@@ -36,14 +36,23 @@ def test_nothing_is_written_outside_the_root(spark, tmp_path):
 
 
 def test_every_manifest_entry_is_accounted_for(spark, tmp_path):
-    absent = ["gone.sql", "a", "./a/x.sql", "../secret", "a/x.sql/below", "n" * 300]
-    manifest = "\r\n".join(["a/x.sql", "", "a/x.sql", "empty", *absent])
+    absent = ["", "gone.sql", "a", "./a/x.sql", "../secret", "a/x.sql/below", "n" * 300]
+    manifest = "\r\n".join(["a/x.sql", "a/x.sql", "empty", *absent])
     tree = {"tree/a/x.sql": "é\r\n", "tree/empty": "", "tree/unlisted": "u"}
     write_tree(tmp_path, {**tree, "secret": "s", "list": manifest})
-    files = read_listed_files(spark, str(tmp_path / "list"), str(tmp_path / "tree"))
+    files = read_listed_files(spark, str(tmp_path / "list"), str(tmp_path / "tree"), exact=True)
     assert_rows(files, [("a/x.sql", 2, "é\r\n"), ("empty", 1, ""), *((path, 1, None) for path in absent)])
 
 
+def test_all_spellings_of_a_path_name_one_file_below_the_root(spark, tmp_path):
+    root = f"{tmp_path}/my (tree)"
+    spellings = ["a/x", "./a/x", ".//a/./x", f"{root}/a//x", f"file://{root}/a/x"]
+    outside = ["../secret", f"{tmp_path}/secret", f"{root}2/a/x", "A/x"]
+    write_tree(tmp_path, {"my (tree)/a/x": "text", "secret": "s", "list": "\n".join([*spellings, "", *outside])})
+    files = read_listed_files(spark, str(tmp_path / "list"), f"{root}/")
+    assert_rows(files, [("a/x", 5, "text"), *((path, 1, None) for path in outside)])
+
+
 def test_a_small_manifest_still_has_its_files_read_by_many_tasks(spark, tmp_path):
     write_tree(tmp_path, {"list": "".join(f"{number}.sql\n" for number in range(400))})
     files = read_listed_files(spark, str(tmp_path / "list"), str(tmp_path))
