@@ -56,13 +56,13 @@ def day_range(first: date | str, last: date | str) -> list[date]:
 
 
 def stored_days(spark: SparkSession, dataset: Dataset, among: Days | None = None) -> list[date]:
-    """List in order the days that have a folder, optionally only those `among` some days."""
+    """List in order the days that have a folder with data, optionally only those `among` some days."""
     prefix = f"{dataset.date_column}="
     names = (name.removeprefix(prefix) for name in storage.child_names(spark, dataset.path) if name.startswith(prefix))
     days = {date.fromisoformat(name) for name in names if name[:1].isdigit()}
     if among is not None:
         days &= set(map(_as_date, among))
-    return sorted(day for day in days if not dataset.subfolder or storage.exists(spark, dataset.folder(day)))
+    return sorted(day for day in days if _data_names(spark, dataset, day))
 
 
 def read_days(spark: SparkSession, dataset: Dataset, days: Days | None = None) -> DataFrame:
@@ -130,15 +130,32 @@ def write_days(table: DataFrame, dataset: Dataset, mode: str = "errorifexists",
 
 
 def replace_days(table: DataFrame, dataset: Dataset, days: Days) -> None:
-    """Make each of `days` hold exactly its rows of `table`, even if there are none. Other days are not touched."""
+    """Make each of `days` hold exactly its rows of `table`, even if there are none. Other days are not touched.
+
+    The table is computed once. A day whose files keep their names through the write got no rows. It is overwritten
+    with no files at all, and from then on counts as a day without a folder.
+    """
     spark, day = table.sparkSession, dataset.date_column
     days = sorted(set(map(_as_date, days)))
     rows = table.where(F.col(day).isin(days))
-    stored = set(stored_days(spark, dataset, days))
-    emptied = stored.difference(days_of(rows, day)) if stored else ()
+    before = {each: _data_names(spark, dataset, each) for each in days}
     write_days(rows, dataset, "overwrite")
-    for each in emptied:
-        rows.drop(day).limit(0).write.parquet(dataset.folder(each), "overwrite")
+    for each, names in before.items():
+        if names and names == _data_names(spark, dataset, each):
+            nothing = rows.limit(0).write.option("partitionOverwriteMode", "static")
+            nothing.parquet(dataset.folder(each), "overwrite", partitionBy=day)
+
+
+def append_new(table: DataFrame, dataset: Dataset, key: str) -> None:
+    """Append the rows whose key their day does not hold yet, so that doing it again changes nothing.
+
+    Rows with the same key must be copies, and are stored once. Only the keys of the table's own days are read.
+    """
+    spark, fresh = table.sparkSession, table.dropDuplicates([key])
+    if storage.exists(spark, dataset.path):
+        if days := stored_days(spark, dataset, days_of(table, dataset.date_column)):
+            fresh = fresh.join(read_days(spark, dataset, days), key, "anti")
+    write_days(fresh, dataset, "append")
 
 
 def merge_rows(arrivals: DataFrame, dataset: Dataset, keys: Sequence[str], combine: Combine) -> None:
@@ -220,5 +237,10 @@ class Registry:
         return folders.agg(F.sum("count").alias("row_count"), F.count("*").alias("file_count"))
 
 
+def _data_names(spark: SparkSession, dataset: Dataset, day: date) -> set[str]:
+    """Name what Spark would read in a day's folder."""
+    return {name for name in storage.child_names(spark, dataset.folder(day)) if not name.startswith(("_", "."))}
+
+
 def _as_date(day: date | str) -> date:
     return date.fromisoformat(day) if isinstance(day, str) else date(day.year, day.month, day.day)

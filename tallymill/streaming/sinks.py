@@ -6,11 +6,12 @@ uses a watermark: a row counts however late it comes.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallymill.sources.datasets import Dataset, days_of, merge_rows, read_days, stored_days, write_days
+from tallymill import storage
+from tallymill.sources.datasets import Dataset, append_new, merge_rows
 
 LAST_BATCH = "last_batch"
 
@@ -23,11 +24,7 @@ def append_once(stream: DataFrame, dataset: Dataset, key: str) -> DataStreamWrit
     """
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        spark, day = batch.sparkSession, dataset.date_column
-        fresh = batch.dropDuplicates([key])
-        if stored_days(spark, dataset):
-            fresh = fresh.join(read_days(spark, dataset, days_of(batch, day)), key, "anti")
-        write_days(fresh, dataset, "append")
+        append_new(batch, dataset, key)
 
     return stream.writeStream.foreachBatch(land)
 
@@ -43,6 +40,9 @@ def accumulate(
 
     `summarize` reduces a batch to one row per key, and the aggregates `totals` combine such rows. A stored row
     notes the last batch it includes, and does not take that batch again.
+
+    Batch numbers mean something only within one progress folder. So the totals belong to the stream that first
+    wrote them, and any other stream is refused: it would skip new rows or count old ones twice.
     """
 
     def add(batch: DataFrame, batch_id: int) -> None:
@@ -51,6 +51,7 @@ def accumulate(
             unseen = summary.join(current, F.struct(*keys) == F.col("_key"), "anti")
             return stored.unionByName(unseen).groupBy(*keys).agg(*totals, F.max(LAST_BATCH).alias(LAST_BATCH))
 
+        _claim(batch.sparkSession, dataset)
         merge_rows(summarize(batch).withColumn(LAST_BATCH, F.lit(batch_id).cast("bigint")), dataset, keys, combine)
 
     return stream.writeStream.foreachBatch(add)
@@ -66,3 +67,13 @@ def upsert(aggregated: DataFrame, dataset: Dataset, key: str) -> DataStreamWrite
         merge_rows(batch, dataset, [key], replace)
 
     return aggregated.writeStream.outputMode("update").foreachBatch(store)
+
+
+def _claim(spark: SparkSession, dataset: Dataset) -> None:
+    """Note the running stream's id in a dataset, or fail if another one is noted there. Spark's readers skip it."""
+    stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    note = storage.qualify(spark, f"{dataset.path.rstrip('/')}/_stream.txt")
+    if not storage.exists(spark, note):
+        storage.write_text(spark, note, stream)
+    elif (owner := storage.read_settings(note)) != stream:
+        raise ValueError(f"{dataset.path} belongs to the stream {owner}; use its progress folder, or a new dataset")

@@ -79,6 +79,21 @@ def test_reload_clears_emptied_days_and_leaves_other_files_alone(spark, events,
         datasets.replace_days(fresh, events, [JAN_1, JAN_2])
         assert_rows(read_days(spark, events), [(8, "x", JAN_2), (3, "c", JAN_3)])
     assert read_tree(tmp_path / "events/dt=2024-01-03") == untouched
+    assert datasets.stored_days(spark, events) == [JAN_2, JAN_3]
+    assert_rows(Registry({"events": events}).inventory(spark).select("partition_date"), [(JAN_2,), (JAN_3,)])
+
+
+def test_a_reload_computes_its_rows_once(spark, events):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    datasets.replace_days(spark.createDataFrame(ROWS[:2], SCHEMA).mapInArrow(counting, SCHEMA), events, [JAN_1, JAN_3])
+    assert computed.value == 2
+    assert_rows(read_days(spark, events), ROWS[:2])
 
 
 def newest(stored, arrivals):

@@ -45,7 +45,7 @@ def test_each_event_lands_once_across_batches_and_a_crash(spark, inbox, tmp_path
     deliver(spark, inbox, "store_events", [first, first])
     land_events(spark, inbox, landed)
     deliver(spark, inbox, "store_events", [first, late, {**first, "event_id": 3}])
-    crash_after(monkeypatch, "write_days", lambda: land_events(spark, inbox, landed))
+    crash_after(monkeypatch, "append_new", lambda: land_events(spark, inbox, landed))
     land_events(spark, inbox, landed)
     assert_rows(daily_volumes(spark, landed), [(FRIDAY, 1, 0, 0), (NEXT_FRIDAY, 2, 1, 4)])
 
@@ -67,6 +67,17 @@ def test_a_repeated_batch_is_not_added_twice(spark, inbox, tmp_path, monkeypatch
     assert_rows(update(), [(NEXT_FRIDAY, "A", 2, Decimal(1), EARLY), (FRIDAY, None, 2, None, LATE)])
 
 
+def test_totals_refuse_a_stream_with_another_progress_folder(spark, inbox, tmp_path):
+    tracks, path = table_of(spark, "tracks", []), str(tmp_path / "totals")
+    play = {"play_id": 1, "play_date": FRIDAY, "loaded_at": LATE}
+    deliver(spark, inbox, "music_plays", [play])
+    update_label_weeks(spark, inbox, tracks, path)
+    deliver(spark, inbox, "music_plays", [play])
+    with pytest.raises(StreamingQueryException, match="belongs to the stream"):
+        update_label_weeks(spark, Inbox(inbox.folder, str(tmp_path / "other")), tracks, path)
+    assert_rows(update_label_weeks(spark, inbox, tracks, path), [(FRIDAY, None, 2, None, LATE)])
+
+
 def test_an_older_version_never_replaces_a_newer_one(spark, inbox, tmp_path, monkeypatch):
     new = {"id": 1, "state": "Closed", "component": "A", "created_at": EARLY, "modified_at": LATE}
     old = {**new, "state": "Verify", "priority": 5, "created_at": datetime(2023, 1, 1), "modified_at": EARLY}
