@@ -1,17 +1,18 @@
 """Backfills and batched loads of play totals. Their scripts and argument files lie in `scripts`."""
 
-from datetime import timedelta
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.jobs.music.plays import royalty_total
-from tallymill.jobs.sandbox import lay_out_by_day, sandbox, sandbox_table
+from tallymill.jobs.sandbox import empty_sandbox, sandbox, sandbox_table
 from tallymill.jobs.tables import read_table
-from tallymill.plans.backfill import STEPS, backfill_in_one_pass, read_run_dates, run_backfill
+from tallymill.plans.backfill import backfill_in_one_pass, read_run_dates, run_backfill
 from tallymill.plans.scripts import read_script, run_in_batches
-from tallymill.sources.datasets import Dataset, read_days
+from tallymill.plans.views import register_views
+from tallymill.sources.datasets import Dataset, Registry, read_days
+from tallymill.storage import SettingsFile
 from tallymill.workspace import work_folder
 
 SCRIPTS = resources.files(__package__) / "scripts"
@@ -19,23 +20,25 @@ PERIOD = SCRIPTS / "backfill_period.txt"
 TOTALS = ("plays", "listeners", "royalty")
 PARALLEL_RUNS = 8
 
-# From this many runs on, copying the source into daily folders is cheaper than scanning it once per run.
-_RUNS_WORTH_A_COPY = 8
+# Each step's target table, which its script is named after, and the column by which that table is grouped.
+BACKFILLS = {
+    "daily": ("daily_storefront_totals", "storefront_id"),
+    "weekly": ("weekly_label_totals", "label_name"),
+    "monthly": ("monthly_genre_totals", "genre"),
+}
 
 
-def daily_storefront_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill each storefront's totals day by day."""
-    return _backfill(spark, data_dir, "daily_storefront_totals", "daily", "storefront_id", reads="storefront_id")
+def rebuild_totals(spark: SparkSession, registry: Registry, step: str, period: SettingsFile = PERIOD) -> DataFrame:
+    """Backfill the `daily` storefront, `weekly` label or `monthly` genre totals from registered datasets.
 
-
-def weekly_label_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill each label's totals in steps of seven days."""
-    return _backfill(spark, data_dir, "weekly_label_totals", "weekly", "label_name", reads="track_id")
-
-
-def monthly_genre_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill each genre's totals in steps of one calendar month."""
-    return _backfill(spark, data_dir, "monthly_genre_totals", "monthly", "genre", reads="track_id")
+    The script sees every dataset whole, however many runs there are. Of one that is stored by day, a run reads
+    only the folders that its conditions select.
+    """
+    table, group = BACKFILLS[step]
+    session = empty_sandbox(spark)
+    register_views({name: read_days(session, registry[name]) for name in registry})
+    run_backfill(session, SCRIPTS / f"{table}.sql", period, step, PARALLEL_RUNS)
+    return sandbox_table(spark, session, table).select("run_date", group, *TOTALS)
 
 
 def weekly_storefront_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,13 +63,3 @@ def monthly_track_totals(spark: SparkSession, data_dir: str, batch_size: int = 2
     session.sql(create.sql)
     run_in_batches(session, loads, batch_size)
     return sandbox_table(spark, session, "monthly_track_totals")
-
-
-def _backfill(spark: SparkSession, data_dir: str, table: str, step: str, group: str, reads: str) -> DataFrame:
-    session = sandbox(spark, data_dir, "music_plays", "tracks")
-    dates = read_run_dates(PERIOD, step)
-    if len(dates) >= _RUNS_WORTH_A_COPY:
-        last_day = dates[-1] + STEPS[step] - timedelta(days=1)
-        lay_out_by_day(session, "music_plays", [reads, "account_id", "royalty"], dates[0], last_day)
-    run_backfill(session, SCRIPTS / f"{table}.sql", PERIOD, step, PARALLEL_RUNS)
-    return sandbox_table(spark, session, table).select("run_date", group, *TOTALS)

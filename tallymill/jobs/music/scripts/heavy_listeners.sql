@@ -1,5 +1,6 @@
 -- Accounts with more listens than the average listener of their market.
 -- The averages are joined back, because a window would gather each market's listeners in one task.
+-- Both uses of `listeners` read the same columns from behind the hint's shuffle, so Spark computes it only once.
 WITH listens AS (
     SELECT account_id, count(DISTINCT play_id) AS plays
     FROM music_plays
@@ -7,7 +8,7 @@ WITH listens AS (
     GROUP BY account_id
 ),
 listeners AS (
-    SELECT account_id, market, plays
+    SELECT /*+ REBALANCE */ account_id, market, plays
     FROM listens
     JOIN accounts USING (account_id)
     JOIN storefronts USING (storefront_id)
@@ -15,5 +16,5 @@ listeners AS (
 )
 SELECT account_id, market, plays, market_average
 FROM listeners
-JOIN (SELECT market, sum(plays) / count(*) AS market_average FROM listeners GROUP BY market) USING (market)
+JOIN (SELECT market, sum(plays) / count(account_id) AS market_average FROM listeners GROUP BY market) USING (market)
 WHERE plays > market_average

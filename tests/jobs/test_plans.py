@@ -73,12 +73,13 @@ def with_a_hit(session):
         "storefront_id": number % 40,
         "play_date": F.lit("2024-03-01").cast("date"),
         "royalty": F.lit(1),
+        **dict.fromkeys(["play_id", "device_id", "play_ms", "loaded_at"], number),
     }
     register_views(
         {
             "music_plays": session.range(40_000, numPartitions=8).withColumns(plays),
             "tracks": session.range(997).selectExpr("id AS track_id", "hex(id) AS genre", "bin(id) AS label_name"),
-            "storefronts": session.range(40).selectExpr("id AS storefront_id", "hex(id) AS market"),
+            "storefronts": session.range(40).selectExpr("id storefront_id", "hex(id) market", "bin(id) country_code"),
         }
     )
     with settings(session, EAGER_SKEW_JOIN):
@@ -92,10 +93,22 @@ def final_plan(result):
 
 @pytest.mark.parametrize("script", ["weekly_label_totals.sql", "monthly_genre_totals.sql"])
 def test_a_backfill_splits_the_plays_of_a_hit(with_a_hit, script):
-    _, query = read_script(reports.SCRIPTS / script)[-1].sql.split("\n", 1)
+    _, query = list(read_script(reports.SCRIPTS / script))[-1].sql.split("\n", 1)
     assert "skew=true" in final_plan(run_sql(with_a_hit, query, ["2024-03-01"]))
 
 
+def test_the_labelled_plays_split_the_plays_of_a_hit(with_a_hit):
+    load = next(each for each in read_script(reports.SCRIPTS / "label_days.sql") if each.label == "plays")
+    assert "skew=true" in final_plan(run_sql(with_a_hit, load.sql.split("\n", 1)[1], ["2024-03-01"] * 2))
+
+
+@pytest.mark.parametrize(("job", "scans"), [(listening.heavy_listeners, 3), (definitions.drifting_columns, 1)])
+def test_each_table_is_scanned_once(spark, small_data_dir, job, scans):
+    with settings(spark, NO_BROADCAST):
+        executed = final_plan(job(spark, small_data_dir)).partition("== Initial Plan ==")[0]
+    assert executed.count("Scan parquet") == scans
+
+
 def test_a_report_sheet_splits_the_plays_of_a_hit_and_skips_the_join_it_does_not_need(with_a_hit):
     statements = read_script(reports.SCRIPTS / "listening_report.sql")
     _, by_genre, by_market = (run_sql(with_a_hit, each.sql, ["2024-03-01"]) for each in statements)
