@@ -10,15 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill import storage
 from tallymill.jobs.codebase.definitions import search_dumps
-from tallymill.jobs.codebase.editing import rewrite_files, search_files
+from tallymill.jobs.codebase.editing import reconcile, rewrite_files, search_files
 from tallymill.jobs.index import Job, all_jobs, settable_parameters
 from tallymill.jobs.music.reports import run_label_report
-from tallymill.jobs.rosters.providers import convert_to_csv
+from tallymill.jobs.rosters.providers import CODE_WIDTH, PADDED_COLUMNS, convert_to_csv, export_all_sheets
 from tallymill.jobs.sandbox import empty_sandbox
 from tallymill.jobs.tables import SCHEMAS, read_table
 from tallymill.jobs.tickets.weekly import Team, write_open_report, write_verify_report
+from tallymill.operators.profile import profile_datasets
+from tallymill.plans.arguments import read_arguments
 from tallymill.plans.backfill import BackfillFailed
 from tallymill.plans.etl import run_etl
+from tallymill.plans.results import preview_results, save_results
 from tallymill.plans.scripts import StatementFailed
 from tallymill.plans.sql_jobs import JOB_TYPES, run_sql_job
 from tallymill.plans.views import ALL_ROWS, PREVIEW_ROWS, register_views
@@ -77,6 +80,9 @@ def build_parser() -> argparse.ArgumentParser:
     sql.add_argument("--output", help="workbook of a select job")
     sql.add_argument("--parallel", type=int, default=1, help="backfill runs that may be under way at once")
     sql.add_argument("--progress", help="folder in which a backfill records its finished dates")
+    shown = sql.add_mutually_exclusive_group()
+    shown.add_argument("--save-results", metavar="FOLDER", help="store each result of an insert job as Parquet")
+    shown.add_argument("--preview", metavar="ROWS", type=_row_count, help="print the first rows of each such result")
 
     label_report = add("label-report", _label_report, "output", shared=[tables])
     label_report.add_argument("--arguments", help="file with the run date; by default today")
@@ -86,14 +92,24 @@ def build_parser() -> argparse.ArgumentParser:
     tickets.add_argument("--as-of", type=date.fromisoformat, default=date.today())
     tickets.add_argument("--component", default=Team.component)
     tickets.add_argument("--link-prefix", default=Team.link_prefix)
+    tickets.add_argument("--plain-names", action="store_true", help="groups and people are not in wrappers")
 
     datasets = add("datasets", _datasets, "registry", shared=[result])
     datasets.add_argument("--inventory", action="store_true", help="count the rows and files of every folder")
+    datasets.add_argument("--profile", action="store_true", help="show the nulls, range and top value of every column")
+
+    codes = argparse.ArgumentParser(add_help=False)
+    codes.add_argument("--pad", nargs="*", default=PADDED_COLUMNS, metavar="COLUMN", help="codes to pad with zeros")
+    codes.add_argument("--width", type=int, default=CODE_WIDTH, help="width of the padded codes")
+    to_csv = add("xlsx-to-csv", _xlsx_to_csv, "folder", "sheet", "output", shared=[codes])
+    to_csv.add_argument("--text-columns", nargs="*", default=(), metavar="COLUMN", help="columns that always come first")
+    to_csv.add_argument("--schema", help="the only columns to write, with their types, as DDL")
+    add("xlsx-export", _xlsx_export, "folder", "output", shared=[codes])
 
     add("grep", _grep, "manifest", "root", "wanted", shared=[result]).add_argument("--exclude")
     add("definitions", _definitions, "folder", "wanted", shared=[result])
     add("replace", _replace, "rules", "manifest", "root", "output")
-    add("xlsx-to-csv", _xlsx_to_csv, "folder", "sheet", "output")
+    add("reconcile", _reconcile, "manifest", "root", "wanted", shared=[result])
     add("query", _query, "sql", shared=[tables, result])
 
     job = add("job", _job, "name", "data_dir", shared=[result])
@@ -111,8 +127,15 @@ def _etl(spark: SparkSession, options: argparse.Namespace) -> None:
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a SQL script as a load, a workbook report or a backfill."""
     _register_tables(spark, options)
-    files = (options.script, options.arguments, options.comments, options.output)
-    run_sql_job(spark, options.type, *files, parallel=options.parallel, progress_folder=options.progress)
+    if not options.save_results and not options.preview:
+        files = (options.script, options.arguments, options.comments, options.output)
+        run_sql_job(spark, options.type, *files, parallel=options.parallel, progress_folder=options.progress)
+    elif options.type != "insert":
+        raise ValueError("only an insert job can save or preview its results")
+    elif options.save_results:
+        save_results(spark, options.script, options.save_results, read_arguments(options.arguments))
+    else:
+        preview_results(spark, options.script, read_arguments(options.arguments), options.preview)
 
 
 def _label_report(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -127,16 +150,19 @@ def _label_report(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _ticket_reports(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write a team's workbooks of open and of newly finished tickets."""
-    tickets, team = read_table(spark, options.data_dir, "tickets"), Team(options.component, options.link_prefix)
+    tickets = read_table(spark, options.data_dir, "tickets")
+    team = Team(options.component, options.link_prefix, wrapped_names=not options.plain_names)
     write_open_report(tickets, f"{options.output_folder}/open_tickets.xlsx", team)
     write_verify_report(tickets, f"{options.output_folder}/verified_tickets.xlsx", options.as_of, team)
 
 
 def _datasets(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """List the registered datasets, or their stored folders."""
+    """List the registered datasets, their stored folders or a profile of their columns."""
     registry = Registry.from_file(options.registry)
     if options.inventory:
         return registry.inventory(spark).orderBy("dataset", "partition_date")
+    if options.profile:
+        return profile_datasets(spark, registry)
     return registry.describe(spark)
 
 
@@ -145,6 +171,11 @@ def _grep(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return search_files(spark, options.manifest, options.root, options.wanted, options.exclude)
 
 
+def _reconcile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Set a manifest against its tree, and count each file's mentions of a text."""
+    return reconcile(spark, options.manifest, options.root, options.wanted)
+
+
 def _definitions(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Cut the table definitions that contain a text out of a folder of dumps."""
     return search_dumps(spark, options.folder, options.wanted)
@@ -156,8 +187,14 @@ def _replace(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _xlsx_to_csv(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Convert one sheet of a folder of roster workbooks to CSV."""
-    convert_to_csv(spark, options.folder, options.sheet, options.output)
+    """Convert one sheet of a folder of workbooks to CSV."""
+    columns = (options.text_columns, options.pad, options.width, options.schema)
+    convert_to_csv(spark, options.folder, options.sheet, options.output, *columns)
+
+
+def _xlsx_export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Convert every sheet of a folder of workbooks to one CSV table per sheet name."""
+    export_all_sheets(spark, options.folder, options.output, options.pad, options.width)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -32,18 +32,19 @@ def account_visits(spark: SparkSession, data_dir: str, gap_ms: int = VISIT_GAP_M
     )
 
 
-def store_visits(visits: DataFrame, path: str, first: date, last: date) -> Dataset:
-    """Store the visits that start within a period, in the folders `visit_date=<UTC day>/spills=<true or false>`."""
+def store_visits(visits: DataFrame, path: str) -> Dataset:
+    """Store all visits, in the folders `visit_date=<UTC day>/spills=<true or false>`.
+
+    A visit whose clock lies outside the years 1 to 9999 is filed under the nearest day within them.
+    """
     dataset = Dataset(path, "visit_date", VISIT_SCHEMA)
-    day = local_day("start_ms")
-    in_period = visits.where(day.between(F.unix_date(F.lit(first)), F.unix_date(F.lit(last))))
-    write_days(in_period.withColumn("visit_date", F.date_from_unix_date(day)), dataset, then_by="spills")
+    earliest, latest = (F.lit((limit - date(1970, 1, 1)).days) for limit in (date.min, date.max))
+    day = F.least(F.greatest(local_day("start_ms"), earliest), latest)
+    write_days(visits.withColumn("visit_date", F.date_from_unix_date(day)), dataset, then_by="spills")
     return dataset
 
 
-def same_day_visits(
-    spark: SparkSession, data_dir: str, first: date = date(2024, 2, 15), last: date = date(2024, 3, 31)
-) -> DataFrame:
-    """Store a period's visits, and load those that end on their first day by reading one subfolder of each day."""
-    stored = store_visits(account_visits(spark, data_dir), work_folder(spark, "visits"), first, last)
+def same_day_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all visits, and load those that end on their first day by reading one subfolder of every day."""
+    stored = store_visits(account_visits(spark, data_dir), work_folder(spark, "visits"))
     return read_days(spark, replace(stored, subfolder="spills=false")).drop("spills")

@@ -12,19 +12,19 @@ PERSON_PREFIX_LENGTH = 19
 ANALYZE, VERIFY, CLOSED = "analyze", "verify", "closed"
 
 
-def business_group() -> Column:
+def business_group(wrapped: bool = True) -> Column:
     """The group that asked for a ticket, or empty text."""
-    return unwrap_text("event", GROUP_PREFIX_LENGTH)
+    return _plain("event", GROUP_PREFIX_LENGTH, wrapped)
 
 
-def person(column: str) -> Column:
+def person(column: str, wrapped: bool = True) -> Column:
     """The name in `owner` or `resolved_by`, or empty text."""
-    return unwrap_text(column, PERSON_PREFIX_LENGTH)
+    return _plain(column, PERSON_PREFIX_LENGTH, wrapped)
 
 
-def assignees() -> Column:
+def assignees(wrapped: bool = True) -> Column:
     """The owner and the resolver, separated by a comma."""
-    return concat_nonempty(person("owner"), person("resolved_by"))
+    return concat_nonempty(person("owner", wrapped), person("resolved_by", wrapped))
 
 
 def in_state(*states: str) -> Column:
@@ -35,3 +35,7 @@ def in_state(*states: str) -> Column:
 def day_of(column: str) -> Column:
     """The date of `created_at` or `modified_at`."""
     return F.col(column).cast("date")
+
+
+def _plain(column: str, prefix_length: int, wrapped: bool) -> Column:
+    return unwrap_text(column, prefix_length) if wrapped else F.coalesce(column, F.lit(""))

@@ -17,7 +17,10 @@ from tallymill.workspace import checkpoint, work_folder
 
 @dataclass(frozen=True)
 class Team:
-    """A team's component in the tracker, how its tickets are linked, and the constant columns of its report."""
+    """A team's component in the tracker, how its tickets are linked, and the constant columns of its report.
+
+    Turn `wrapped_names` off for tickets whose group and people are already plain names.
+    """
 
     component: str = "Data Desk"
     link_prefix: str = "ticket://problem/"
@@ -26,6 +29,7 @@ class Team:
     request_type: str = "Ad-hoc"
     complexity: str = "Medium"
     remarks: str = ""
+    wrapped_names: bool = True
 
     def tickets(self, tickets: DataFrame) -> DataFrame:
         """Keep the team's own tickets."""
@@ -45,8 +49,8 @@ def report_rows(tickets: DataFrame, team: Team = DATA_DESK) -> DataFrame:
         day_of("created_at").alias("Createdate"),
         F.when(~in_state(ANALYZE), day_of("modified_at")).alias("Enddate"),
         F.col("priority").alias("Priority"),
-        assignees().alias("Assignee"),
-        business_group().alias("Event"),
+        assignees(team.wrapped_names).alias("Assignee"),
+        business_group(team.wrapped_names).alias("Event"),
         F.lit(team.platform).alias("Platform"),
         F.lit(team.request_type).alias("TypeOfRequest"),
         F.lit(team.complexity).alias("Complexity"),

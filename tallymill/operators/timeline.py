@@ -1,4 +1,4 @@
-"""Rows along time: days of a range, missing days, daily stocks and sessions.
+"""Rows along time: days of a range, missing days, daily stocks, sessions and neighbours.
 
 Rows are reduced to one per key and day, or per key and time slice, before a window runs. A window is then as
 large as the span of time, however many rows its key has.
@@ -97,3 +97,18 @@ def sessions(events: DataFrame, key: str, time: str, gap: int, counters: Mapping
         F.min("start").alias("start"), F.max("end").alias("end"), *(F.sum(name).alias(name) for name in counters)
     )
     return totals.drop("session")
+
+
+def with_neighbour(table: DataFrame, key: str, time: str, value: str, name: str, following: bool = False) -> DataFrame:
+    """Add, as `name`, the `value` of the key's previous row in `time`, or of its following one.
+
+    The three columns must not be null, and a key has one row per timestamp. Rows are ordered within their day, and
+    only each day's last value is ordered across days. The table is read twice.
+    """
+    direction, last_of = (F.desc, F.min_by) if following else (F.asc, F.max_by)
+    dated = table.withColumn("_day", F.col(time).cast("date"))
+    days = dated.groupBy(key, "_day").agg(last_of(value, time).alias("_carried"))
+    carried = days.withColumn("_carried", F.lag("_carried").over(Window.partitionBy(key).orderBy(direction("_day"))))
+    within_day = F.lag(value).over(Window.partitionBy(key, "_day").orderBy(direction(time)))
+    joined = dated.join(carried, [key, "_day"])
+    return joined.select(*table.columns, F.coalesce(within_day, "_carried").alias(name))

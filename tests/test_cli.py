@@ -29,6 +29,8 @@ def test_sql_report_over_a_registry(tmp_path, small_data_dir, capsys):
     assert sheet_values((tmp_path / "r.xlsx").read_bytes(), "shops") == {8: {"A": "ANY"}, 9: {"A": True}}
     run("datasets", tmp_path / "r.json")
     assert "All shops" in capsys.readouterr().out
+    run("datasets", tmp_path / "r.json", "--profile")
+    assert "country_code" in capsys.readouterr().out
 
 
 def test_reports(tmp_path, small_data_dir):
@@ -45,7 +47,19 @@ def test_text_and_workbook_commands(tmp_path, capsys):
     run("grep", tmp_path / "list", tmp_path / "out", "new")
     assert "new line" in capsys.readouterr().out
     run("xlsx-to-csv", tmp_path / "books", "S", tmp_path / "csv")
-    assert any(b",0007," in content for content in read_tree(tmp_path / "csv").values())
+    assert b"path,bdc_pgm\nb.xlsx,0007\n" in read_tree(tmp_path / "csv").values()
+    run("xlsx-export", tmp_path / "books", tmp_path / "all", "--pad", "bdc_pgm", "--width", 2)
+    assert b"path,row_no,bdc_pgm\nb.xlsx,2,07\n" in read_tree(tmp_path / "all").values()
+    run("reconcile", tmp_path / "list", tmp_path / "books", "old")
+    assert "missing" in capsys.readouterr().out
+
+
+def test_a_plain_script_shows_or_saves_its_results(spark, tmp_path, capsys):
+    write_tree(tmp_path, {"job.sql": "SELECT 'a result' AS Note"})
+    run("sql", tmp_path / "job.sql", "--preview", "all")
+    assert "a result" in capsys.readouterr().out
+    run("sql", tmp_path / "job.sql", "--save-results", tmp_path / "out")
+    assert spark.read.parquet(f"{tmp_path}/out/statement_1").first().note == "a result"
 
 
 def test_job_and_query_results_can_be_saved(spark, tmp_path, small_data_dir):
