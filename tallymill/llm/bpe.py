@@ -73,7 +73,7 @@ class Codec:
         return np.frombuffer(b"".join(map(self._packed_ids.__getitem__, (text or "").encode().split())), np.int32)
 
     def decode(self, ids: Sequence[int] | np.ndarray) -> str:
-        """Join the tokens' names with spaces, by copying each from its offset in one buffer. Unknown ids are skipped."""
+        """Join the tokens' names with spaces, copying each from its offset in one buffer. Unknown ids are skipped."""
         ids = np.asarray(ids, np.int64)
         _, offsets, data = (names := self._name_table.take(ids[(ids >= 0) & (ids < len(self._names))])).buffers()
         return str(data[: np.frombuffer(offsets, np.int64)[len(names)] - 1], "utf-8") if len(names) else ""

@@ -19,7 +19,7 @@ _BYTES_PER_FIELD = 24
 
 @dataclass(frozen=True)
 class Lookup:
-    """A checkpointed table with its measured size. Each of its keys occurs once."""
+    """A checkpointed table with its measured size in bytes, which is 0 only if it is empty."""
 
     table: DataFrame
     size: int

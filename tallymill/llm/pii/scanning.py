@@ -60,7 +60,7 @@ class Detector:
 
 @cache
 def default_detector() -> Detector:
-    """Return a detector trained on generated sentences. Fit one on annotated texts of the corpus where there are any."""
+    """Return a detector trained on generated sentences. Where the corpus has annotated texts, fit one on those."""
     return Detector.fit(made_up_examples(_DEFAULT_EXAMPLES))
 
 

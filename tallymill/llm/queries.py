@@ -44,12 +44,13 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 24, seed:
     """Place every document in a shard that mirrors the mixture of sources, with its size and its text's CRC-32.
 
     Shards are even by `rows`, which is their `law`. Adding a shard moves the cuts, so there is no `grown_shard`.
-    Equal texts are placed independently of each other, and can be told by their checksum.
+    Equal texts are placed independently of each other, and can be told by their checksum. A null text has no bytes.
     """
+    text = F.coalesce("text", F.lit(""))
     measured = read_table(spark, data_dir, "documents").select(
         "doc_id",
-        (F.zeroifnull(F.octet_length("text")).cast("long") + _ID_BYTES).alias("size"),
-        F.crc32("text").alias("text_crc32"),
+        (F.octet_length(text).cast("long") + _ID_BYTES).alias("size"),
+        F.crc32(text).alias("text_crc32"),
         "source",
     )
     placed = assign_shards(materialize(measured, "sizes"), shards, identity=["doc_id", "text_crc32"], seed=seed)

@@ -34,7 +34,7 @@ def map_values(
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
-            results = zip(*map(shared.value, batch.column(read.index(column)).to_pylist()))
+            results = zip(*map(shared.value, _values(batch.column(read.index(column)))))
             arrays = [pa.array(values, kind) for values, kind in zip(results, types, strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *arrays], schema.names)
 
@@ -60,3 +60,11 @@ def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = max(1, batch.num_rows * _SLICE_BYTES // max(1, batch.nbytes))
         for first in range(0, batch.num_rows, rows):
             yield batch.slice(first, rows)
+
+
+def _values(column: pa.Array) -> list:
+    """Spark lets a text hold bytes that are no UTF-8. They are read as replacement characters."""
+    try:
+        return column.to_pylist()
+    except UnicodeDecodeError:
+        return [None if raw is None else raw.decode(errors="replace") for raw in column.cast("binary").to_pylist()]

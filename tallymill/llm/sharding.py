@@ -27,9 +27,9 @@ def assign_shards(
     """Give every row a `shard` and a `slot` in it, both counted from 0 without gaps.
 
     Shard sizes differ by at most one row. The result depends on the seed, the sources and the `identity` columns,
-    not on partitioning. Null is a source and an identity like any other. Rows of equal identity get neighbouring
-    ranks and different slots. Columns called `shard` or `slot` are replaced. An empty table stays empty. The
-    `source` and `identity` columns are read several times, so store them first if they are costly.
+    not on partitioning. Null is a source and an identity like any other. Rows of equal identity are numbered in
+    one task, and get neighbouring ranks and different slots. Columns called `shard` or `slot` are replaced, and an
+    empty table stays empty. The `source` and `identity` columns are read several times, so store them if costly.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

@@ -5,12 +5,11 @@ expressions, which meet the rules in an equi-join on a 32-bit prefix of their SH
 digest agrees as well. The work per URL therefore follows the depth of the rules and not their number.
 """
 
-import string
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import named
+from tallymill.functions.text import lower_ascii
 from tallymill.llm.arrays import let
 from tallymill.llm.lookups import Lookup
 from tallymill.llm.rowwise import names_except
@@ -41,7 +40,7 @@ def judge_urls(
     address = F.coalesce(named(url), F.lit(""))
     located = pages.select(
         F.struct(*map(named, names_except(pages.columns, ["host", "path", "rule", "verdict"]))).alias("row"),
-        _lower_ascii(F.regexp_extract(address, _HOST_AND_PATH, 1)).alias("host"),
+        lower_ascii(F.regexp_extract(address, _HOST_AND_PATH, 1)).alias("host"),
         F.regexp_extract(address, _HOST_AND_PATH, 2).alias("path"),
     )
     decided = Lookup.of(_deciding_rules(located.select("host", "path"), rules, prefix_digits))
@@ -68,7 +67,7 @@ def _deciding_rules(places: DataFrame, rules: DataFrame, prefix_digits: int) ->
 
 def _rule_index(rules: DataFrame, prefix_digits: int) -> DataFrame:
     """File each rule under its host and the whole folders of its path, which is how URLs are expanded."""
-    host, path = _lower_ascii(F.col("host")), F.coalesce("path", F.lit(""))
+    host, path = lower_ascii(F.col("host")), F.coalesce("path", F.lit(""))
     rule = F.concat(host, path)
     return (
         rules.where((host != "") & F.col("verdict").isNotNull())
@@ -111,7 +110,3 @@ def _count(text: Column, character: str) -> Column:
 
 def _hash_prefix(expression: Column, digits: int) -> Column:
     return F.conv(F.substring(F.sha2(expression, 256), 1, digits), 16, 10).cast("long")
-
-
-def _lower_ascii(text: Column) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

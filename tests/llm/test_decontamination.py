@@ -43,7 +43,7 @@ def test_window_fingerprints_equal_counting_every_bit(spark, stride, sizes):
 def test_whole_copies_of_any_length_are_found_at_every_alignment(spark, index_rows):
     items = {length: prose(length, length) for length in (2, 5, 10, 11, 14, 15, 27, 50, 51, 700)}
     places = [(length, lead) for length in items for lead in (0, 1, 2, 3, 254, 509)]
-    texts = [f"{prose(f'a{n}', lead)} {items[length]} {prose(f'b{n}', n % 3)}" for n, (length, lead) in enumerate(places)]
+    texts = [f"{prose('a', lead)} {items[length]} {prose('b', n % 3)}" for n, (length, lead) in enumerate(places)]
     docs = documents(spark, enumerate([*texts, prose("clean", 2000)]))
     found = find_contamination(docs, benchmark(spark, items.items()), Matching(index_rows=index_rows))
     assert_rows(found, [(n, length, 1.0, lead) for n, (length, lead) in enumerate(places)])
@@ -74,7 +74,7 @@ def test_candidates_are_verified_by_weighted_shingles(spark):
 def test_odd_rows_without_broadcasts(spark):
     item, clean = prose("item", 20), prose("clean", 30)
     kept = [*enumerate(ODD_TEXTS), (None, clean), (20, clean), (20, clean)]
-    dropped = [(None, item), (20, item), (21, f"{item} {item}"), (21, f"{item} {item}"), (22, f"{prose(1, 99_999)} {item}")]
+    dropped = [(None, item), (20, item), *[(21, f"{item} {item}")] * 2, (22, f"{prose(1, 99_999)} {item}")]
     docs = with_clashing_columns(documents(spark, kept + dropped), "item", "item_id")
     items = with_clashing_columns(benchmark(spark, [(None, item), (None, item), (2, None), (3, ""), (4, "?!")]))
     with without_broadcasts(spark):

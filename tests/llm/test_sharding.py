@@ -66,5 +66,5 @@ def test_documents_are_measured_and_placed_without_python(spark, data_dir):
     rows = placed.collect()
     assert_even_and_gapless(rows, 24)
     texts = read_table(spark, data_dir, "documents").select("doc_id", F.col("text").cast("binary")).collect()
-    expected = {n: (len(text or b"") + 8, None if text is None else zlib.crc32(text)) for n, text in texts}
+    expected = {n: (len(text or b"") + 8, zlib.crc32(text or b"")) for n, text in texts}
     assert {row.doc_id: (row.size, row.text_crc32) for row in rows} == expected
