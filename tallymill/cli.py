@@ -102,7 +102,7 @@ def build_parser() -> argparse.ArgumentParser:
     codes.add_argument("--pad", nargs="*", default=PADDED_COLUMNS, metavar="COLUMN", help="codes to pad with zeros")
     codes.add_argument("--width", type=int, default=CODE_WIDTH, help="width of the padded codes")
     to_csv = add("xlsx-to-csv", _xlsx_to_csv, "folder", "sheet", "output", shared=[codes])
-    to_csv.add_argument("--text-columns", nargs="*", default=(), metavar="COLUMN", help="columns that always come first")
+    to_csv.add_argument("--text-columns", nargs="*", default=(), metavar="COLUMN", help="columns that come first")
     to_csv.add_argument("--schema", help="the only columns to write, with their types, as DDL")
     add("xlsx-export", _xlsx_export, "folder", "output", shared=[codes])
 

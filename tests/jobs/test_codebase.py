@@ -109,8 +109,9 @@ def test_usage_takes_tables_and_not_the_words_around_them(spark, tmp_path):
         "a.sql": "-- copied from yesterday\n"
         "INSERT OVERWRITE TABLE db.t SELECT extract(year from d) FROM (SELECT * FROM db.a, db.b) x",
         "b.sql": "what's new from us-->INSERT INTO `DB`.`t` WITH w AS (SELECT 'from; x' FROM db.a), v AS (FROM w)\n"
-        "SELECT a, b FROM (SELECT f(1, 2), c FROM v) q JOIN db.a ON a IS DISTINCT FROM b, db.c z, range(3) /* join y */\n"
-        "LATERAL VIEW explode(m) e AS k, l GROUP BY a, b; DELETE FROM db.d; SELECT * FROM VALUES (1), (2)",
+        "SELECT a, b FROM (SELECT f(1, 2), c FROM v) q JOIN db.a ON a IS DISTINCT FROM b, db.c z, range(3)\n"
+        "/* join y */ LATERAL VIEW explode(m) e AS k, l GROUP BY a, b;\n"
+        "DELETE FROM db.d; SELECT * FROM VALUES (1), (2)",
         "c.sql": "CREATE TABLE IF NOT EXISTS db.e AS SELECT 1; MERGE INTO db.d AS d USING db.e ON 1 = 1 WHEN MATCHED "
         "THEN UPDATE SET a = 1, b = 2",
         "notes.md": "SELECT * FROM prose",

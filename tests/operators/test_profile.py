@@ -14,10 +14,10 @@ def test_values_keep_their_own_order_and_ties_go_to_the_least(spark):
         (10, "É", None, moment, None, []),
         (9, None, None, None, None, None),
     ]
-    table = spark.createDataFrame(rows, "n long, `a.b` string, m decimal(12,6), t timestamp_ntz, no int, l array<string>")
+    schema = "n long, `a.b` string, m decimal(12,6), t timestamp_ntz, no int, l array<string>"
     shown = "2024-03-10 02:30:00"
     assert_rows(
-        profile_columns(table),
+        profile_columns(spark.createDataFrame(rows, schema)),
         [
             ("n", 4, 0, 2, "9", "10", "9", 2),
             ("a.b", 4, 1, 3, "", "É", "", 1),
