@@ -6,8 +6,8 @@
 3. The passage around each hit is compared exactly with the item, by weighted word shingles.
 
 To keep the cost per word low, item lengths are rounded down to a ladder of window sizes (8, 12, 16, 24, 32, 48 and
-so on up to 256), and document windows start at every fourth word. An item is indexed by all its windows of that
-size, which are at least four. So a whole copy always lines up with one of them, wherever it starts. Items of
+so on up to 256), and document windows start at every fourth word. An item is indexed by windows of that size
+that start at four words in a row. So a whole copy always lines up with one of them, wherever it starts. Items of
 under 11 words are sought at their exact size at every word. An edited copy is found if a window stays in radius.
 
 The documents are not shuffled. The index is broadcast in parts of bounded size, with one scan for each part.
@@ -28,7 +28,8 @@ from tallymill.llm.windows import FINGERPRINT_BITS, window_fingerprints
 from tallymill.operators.ordering import with_position
 from tallymill.workspace import checkpoint, checkpoint_measuring
 
-_WORD = r"[\p{L}\p{N}\p{M}]+"
+# Letters, digits and marks. The plain range in front spares most characters the look into Unicode's tables.
+_WORD = r"[a-z\p{L}\p{N}\p{M}]+"
 _STRIDE = 4
 _WINDOW_SIZES = (8, 12, 16, 24, 32, 48, 64, 96, 128, 192, 256)
 _BLOCKS = 4
@@ -62,9 +63,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     """Return `doc_id`, `item_id`, `similarity` and `first_word` for each item that a document holds a copy of.
 
     Words are lower-cased runs of letters and digits, so case, punctuation and spacing hide nothing. Of several
-    copies the most similar, and then the first, is reported; `first_word` counts from 0. Clean documents give no
-    row. Null texts and texts without words, on either side, match nothing, and so does an empty table. Null ids
-    are reported as null, and repeated rows once. Other columns are ignored.
+    copies the most similar, and then the first, is reported; `first_word`, from 0, is where its first shingle of
+    the item starts. Clean documents give no row. Null texts and texts without words, on either side, match nothing,
+    and so does an empty table. Null ids are reported as null, and repeated rows once. Other columns are ignored.
     """
     return _matches(docs, F.col("doc_id"), benchmark, matching).withColumnRenamed("key", "doc_id")
 
@@ -107,7 +108,10 @@ def _scans(texts: DataFrame, items: DataFrame, matching: Matching) -> Iterator[D
 
 
 def _item_windows(items: DataFrame) -> DataFrame:
-    """Fingerprint all windows of each item, at the largest size that leaves one window for every alignment."""
+    """Fingerprint each item at the largest window size that leaves one window for every alignment.
+
+    Long windows hardly differ from their neighbours, so a full set of alignments is kept once per eighth of a window.
+    """
     length = F.size("words")
     rung = F.array_max(F.filter(F.lit(list(_WINDOW_SIZES)), lambda size: size + _STRIDE - 1 <= length))
     sized = items.select(
@@ -117,12 +121,13 @@ def _item_windows(items: DataFrame) -> DataFrame:
         F.coalesce(rung, length).alias("window"),
         F.when(rung.isNull(), 1).otherwise(_STRIDE).alias("stride"),
     )
-    windows = window_fingerprints(sized, F.array("window"), stride=1)
+    is_kept = F.col("start") % F.greatest(F.shiftright("size", 3), F.lit(_STRIDE)) < _STRIDE
+    windows = window_fingerprints(sized, F.array("window"), stride=1).where(is_kept)
     return windows.drop("words", "window").withColumnsRenamed({"start": "offset", "fingerprint": "wanted"})
 
 
 def _scan(texts: DataFrame, sought: DataFrame, sizes: list[int], stride: int, matching: Matching) -> DataFrame:
-    """Return the `passage` around every window of a text that is within the radius of a sought window."""
+    """Return each distinct `passage`, and its `first` word, around the windows within the radius of a sought one."""
     neighbours = _with_blocks(sought, "wanted").withColumn("flip", F.explode(F.lit(matching.flips)))
     block = F.col("block").bitwiseXOR(F.col("flip")).alias("block")
     index = neighbours.select(block, "wanted", "item", "length", "offset")
@@ -134,7 +139,7 @@ def _scan(texts: DataFrame, sought: DataFrame, sizes: list[int], stride: int, ma
     aligned, margin = F.col("start") - F.col("offset"), F.shiftright("length", 3)
     first = F.greatest(aligned - margin, F.lit(0))
     passage = F.slice("words", first + 1, aligned + F.col("length") + margin - first)
-    return hits.select("key", "item", F.greatest(aligned, F.lit(0)).alias("first_word"), passage.alias("passage"))
+    return hits.groupBy("key", "item", passage.alias("passage")).agg(F.min(first).alias("first"))
 
 
 def _with_blocks(windows: DataFrame, fingerprint: str) -> DataFrame:
@@ -146,19 +151,26 @@ def _with_blocks(windows: DataFrame, fingerprint: str) -> DataFrame:
 
 
 def _verified(candidates: DataFrame, weights: Lookup, matching: Matching) -> DataFrame:
-    """Keep the passages that hold enough of their item's weight. One that several windows found counts once."""
-    shingle = F.explode(_shingles(F.col("passage"), matching.shingle_words)).alias("shingle")
+    """Keep the passages that hold enough of their item's weight. A shingle counts once, however often it occurs."""
+    shingles = F.posexplode(_shingles(F.col("passage"), matching.shingle_words)).alias("place", "shingle")
     hashed = candidates.withColumn("passage_hash", F.xxhash64("passage"))
-    seen = hashed.select("key", "item", "first_word", "passage_hash", shingle)
-    shared = weights.join(seen, ["item", "shingle"], "inner", spread_by="key").distinct()
-    passages = shared.groupBy("key", "item", "item_id", "first_word", "passage_hash")
-    scored = passages.agg((F.sum("weight") / F.max("item_weight")).alias("similarity"))
-    return scored.where(F.col("similarity") >= matching.threshold).drop("item", "passage_hash")
+    seen = hashed.select("key", "item", "passage_hash", "first", shingles)
+    passage = ["key", "item", "item_id", "item_weight", "passage_hash"]
+    similarity = (F.sum("weight") / F.col("item_weight")).alias("similarity")
+    return (
+        weights.join(seen, ["item", "shingle"], "inner", spread_by="key")
+        .groupBy(*passage, "shingle", "weight")
+        .agg(F.min(F.col("first") + F.col("place")).alias("first_word"))
+        .groupBy(*passage)
+        .agg(similarity, F.min("first_word").alias("first_word"))
+        .where(F.col("similarity") >= matching.threshold)
+    )
 
 
 def _shingle_weights(items: DataFrame, item_count: int, shingle_words: int) -> DataFrame:
     """Weigh each item's shingles, in whole units so that sums do not depend on their order."""
-    held = items.select("item", "item_id", F.explode(_shingles(F.col("words"), shingle_words)).alias("shingle"))
+    shingle = F.explode(F.array_distinct(_shingles(F.col("words"), shingle_words))).alias("shingle")
+    held = items.select("item", "item_id", shingle)
     rarity = F.round(_WEIGHT_UNITS * F.log1p(item_count / F.count("*"))).cast("long")
     weights = Lookup.of(held.groupBy("shingle").agg(rarity.alias("weight")))
     weighed = weights.join(held, ["shingle"], "inner", spread_by="item")
@@ -166,10 +178,10 @@ def _shingle_weights(items: DataFrame, item_count: int, shingle_words: int) -> D
 
 
 def _shingles(hashes: Column, size: int) -> Column:
-    """Hash the distinct runs of `size` words. Fewer words make one shorter shingle."""
+    """Hash all runs of `size` words. Fewer words make one shorter shingle."""
 
     def runs(words: Column) -> Column:
         starts = steps(0, F.greatest(F.size(words) - size + 1, F.lit(1)))
         return F.transform(starts, lambda start: F.xxhash64(*(F.get(words, start + skip) for skip in range(size))))
 
-    return F.array_distinct(let(hashes, runs))
+    return let(hashes, runs)
