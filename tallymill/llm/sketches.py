@@ -83,18 +83,18 @@ def difference(old: ColumnOrName, new: ColumnOrName) -> Column:
     return let(F.struct(as_column(old).alias("old"), as_column(new).alias("new")), recovered)
 
 
-def compare_versions(versions: DataFrame, old: str, new: str, width: int = WIDTH) -> DataFrame:
-    """Add to each row `old_fingerprint`, `new_fingerprint` and the fields of the `difference` of two text columns.
+def compare_versions(versions: DataFrame, base: str, *others: str, width: int = WIDTH) -> DataFrame:
+    """Add `<column>_fingerprint` for each text column, and `<other>_difference` from `base` for the `others`.
 
     A null text counts as empty. Rows are independent, so repeated rows stay repeated and an empty table stays
     empty. Columns with the new names are replaced.
     """
-    added = ["old_fingerprint", "new_fingerprint", "removed", "added", "width", "likeness"]
+    sketches = {name: f"sketch_{number}" for number, name in enumerate([base, *others])}
+    added = {f"{name}_fingerprint": fingerprint(own) for name, own in sketches.items()}
+    added |= {f"{name}_difference": difference(sketches[base], sketches[name]) for name in others}
     row = F.struct(*map(named, names_except(versions.columns, added))).alias("row")
-    sketched = versions.select(row, sketch(named(old), width).alias("old"), sketch(named(new), width).alias("new"))
-    return sketched.withColumn("change", difference("old", "new")).select(
-        "row.*", fingerprint("old").alias("old_fingerprint"), fingerprint("new").alias("new_fingerprint"), "change.*"
-    )
+    sketched = versions.select(row, *(sketch(named(name), width).alias(own) for name, own in sketches.items()))
+    return sketched.select("row.*", *(column.alias(name) for name, column in added.items()))
 
 
 def _cell(place: Column, count: Column, digest: Column, checksum: Column) -> Column:

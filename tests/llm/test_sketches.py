@@ -21,6 +21,10 @@ def versions(spark, pairs):
     return spark.createDataFrame(pairs, "old string, new string")
 
 
+def flat_rows(compared):
+    return compared.select("*", "new_difference.*").collect()
+
+
 def assert_equals_set_difference(rows):
     for row in rows:
         old, new = digests(row.old), digests(row.new)
@@ -32,7 +36,7 @@ def assert_equals_set_difference(rows):
 def test_differences_of_all_sizes_are_recovered(spark):
     random = Random(1)
     texts = [numbered(random.choices(range(size), k=size)) for size in range(1, 120) for _ in "ab"]
-    rows = compare_versions(versions(spark, list(zip(texts[::2], texts[1::2]))), "old", "new").collect()
+    rows = flat_rows(compare_versions(versions(spark, list(zip(texts[::2], texts[1::2]))), "old", "new"))
     assert_equals_set_difference(rows)
     assert {row.width for row in rows} >= {WIDTH, 4 * WIDTH}
 
@@ -40,7 +44,7 @@ def test_differences_of_all_sizes_are_recovered(spark):
 def test_the_width_follows_the_difference_and_not_the_length(spark):
     long = numbered(range(20_000))
     pairs = [(long, numbered(range(2, 20_001))), (long, numbered(range(10_000, 30_000)))]
-    small, large = compare_versions(versions(spark, pairs), "old", "new").collect()
+    small, large = flat_rows(compare_versions(versions(spark, pairs), "old", "new"))
     assert_equals_set_difference([small, large])
     assert small.width == WIDTH and large.width > 20_000 / 3
     assert len(small.old_fingerprint) < 3 * WIDTH * 45
@@ -48,11 +52,12 @@ def test_the_width_follows_the_difference_and_not_the_length(spark):
 
 def test_odd_rows(spark):
     texts = [*ODD_TEXTS, "a\nb", "b\r\n\r\na\na\n"]
-    table = with_clashing_columns(versions(spark, [(a, b) for a in texts for b in texts] * 2), "change", "Likeness")
+    pairs = [(old, new) for old in texts for new in texts] * 2
+    table = with_clashing_columns(versions(spark, pairs), "sketch_0", "New_Difference")
     compared = compare_versions(table, "old", "new", width=1)
     assert compared.columns[: len(table.columns) - 1] == table.columns[:-1]
-    rows = compared.collect()
-    assert len(rows) == 2 * len(texts) ** 2
+    rows = flat_rows(compared)
+    assert len(rows) == len(pairs)
     assert_equals_set_difference(rows)
     assert compare_versions(table.limit(0), "old", "new").count() == 0
     assert not re.search("EvalPython|InArrow|Exchange", plan_of(compared))
