@@ -33,7 +33,7 @@ def settable_parameters(job: Job) -> dict[str, str | int | date]:
 
 def equivalent_sql(job: Job) -> str | None:
     """Return the text of `duckdb/<job's name>.sql` beside a job's module, if there is such a file."""
-    source = resources.files(inspect.getmodule(job).__package__) / "duckdb" / f"{job.__name__}.sql"
+    source = resources.files(inspect.getmodule(job)) / "duckdb" / f"{job.__name__}.sql"
     return source.read_text("utf-8") if source.is_file() else None
 
 

@@ -29,7 +29,7 @@ LABEL = (
 
 _STRING = "|".join(rf"{quote}(?:[^{quote}\\]++|\\.|{quote}{quote})*{quote}" for quote in "'\"")
 _VERBATIM = r"""\b[rR]'[^']*'|\b[rR]"[^"]*"|`[^`]*`"""
-_COMMENT = r"--[^\r\n]*|/\*(?>/\*.*?\*/|.)*?\*/"
+_COMMENT = r"--[^\r\n]*|/\*(?>/\*.*?\*/|(?!/\*).)*?\*/"
 _STATEMENT = re.compile(rf"(?:{_VERBATIM}|{_STRING}|{_COMMENT}|[^;])*+", re.DOTALL)
 # The same, but stopping at a quote or comment that is still open because more of the file is to come.
 _CLOSED_PART = re.compile(rf"""(?:[^;'"`/rR-]++|{_VERBATIM}|{_STRING}|{_COMMENT}|/(?!\*)|[rR-])*+""", re.DOTALL)
