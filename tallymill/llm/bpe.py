@@ -44,7 +44,6 @@ _WORD = regex.compile(_WORDS)
 # Latin letters and common punctuation, which every Unicode version normalises and classifies alike.
 _LATIN = re.compile(r"[\x00-\u024f\u2010-\u2027]*")
 _WORD_END = 0x100
-_MEMO_BYTES = 64 << 20
 
 
 class Codec:
@@ -85,35 +84,36 @@ class Codec:
         return pa.LargeStringArray.from_buffers(len(names), pa.py_buffer(offsets), pa.py_buffer(b"".join(names)))
 
     @cached_property
-    def _packed_ids(self) -> Memo:
-        return Memo(self._encode_chunk, _MEMO_BYTES, weight=lambda chunk: 128 + 5 * len(chunk))
+    def _packed_ids(self) -> "_PackedIds":
+        return _PackedIds(Backtracker(self._symbols, self._merges), self._special_ids, Tokenizer.from_str(self._front))
 
-    @cached_property
-    def _backtracker(self) -> Backtracker:
-        return Backtracker(self._symbols, self._merges)
 
-    @cached_property
-    def _splitter(self) -> Tokenizer:
-        return Tokenizer.from_str(self._front)
+class _PackedIds(Memo):
+    """The ids, as bytes, of each stretch between ASCII white space. Neither normalising nor splitting crosses one."""
 
-    @cached_property
-    def _special(self) -> re.Pattern:
-        names = sorted(self._special_ids, key=len, reverse=True)
-        return re.compile(f"({'|'.join(map(re.escape, names)) or '(?!)'})")
-
-    def _encode_chunk(self, chunk: bytes) -> bytes:
-        """Encode a stretch between ASCII white space, across which neither normalising nor splitting reaches."""
-        if chunk.isalpha() and chunk.islower():
-            return self._encode_word(chunk.decode("latin-1"))
+    capacity = 48 << 20
+
+    def __init__(self, backtracker: Backtracker, special_ids: dict[str, int], splitter: Tokenizer):
+        super().__init__()
+        self._backtracker, self._special_ids, self._splitter = backtracker, special_ids, splitter
+        names = sorted(special_ids, key=len, reverse=True)
+        self._special = re.compile(f"({'|'.join(map(re.escape, names)) or '(?!)'})")
+
+    def weight(self, key: bytes) -> int:
+        return 128 + 5 * len(key)
+
+    def compute(self, key: bytes) -> bytes:
+        if key.isalpha() and key.islower():
+            return self._encode_word(key.decode("latin-1"))
         packed = []
-        for part in self._special.split(chunk.decode()):
+        for part in self._special.split(key.decode()):
             if part in self._special_ids:
                 packed.append(array("i", [self._special_ids[part]]).tobytes())
             elif _LATIN.fullmatch(part):
                 words = [word.encode() for word in _WORD.findall(part.lower())]
-                if words == [chunk]:
-                    return self._encode_word(chunk.decode("latin-1"))
-                packed += map(self._packed_ids.__getitem__, words)
+                if words == [key]:
+                    return self._encode_word(key.decode("latin-1"))
+                packed += map(self.__getitem__, words)
             else:
                 spelled = self._splitter.pre_tokenizer.pre_tokenize_str(self._splitter.normalizer.normalize_str(part))
                 packed += (self._encode_word(word.translate(_HIDDEN_BYTES)) for word, _ in spelled)

@@ -6,43 +6,73 @@ starts here, shorten it until it is compatible with the one before, and step bac
 which nothing worked is never tried again.
 """
 
-from collections.abc import Callable, Hashable, Sequence
+from collections.abc import Hashable, Sequence
 
 import ahocorasick
 
-_PAIRS_REMEMBERED = 1 << 18
-
 
 class Memo(dict):
-    """A table that computes missing entries, and starts afresh when their total `weight` reaches its capacity."""
+    """A table that computes missing entries, and starts afresh when their total weight reaches its `capacity`."""
 
-    def __init__(self, compute: Callable, capacity: int, weight: Callable[[Hashable], int] = lambda key: 1):
-        super().__init__()
-        self._compute, self._capacity, self._weight, self._load = compute, capacity, weight, 0
+    capacity: int
+    _load = 0
+
+    def compute(self, key: Hashable):
+        """Work out one entry."""
+        raise NotImplementedError
+
+    def weight(self, key: Hashable) -> int:
+        """Return the part of the capacity that an entry takes."""
+        return 1
 
     def __missing__(self, key: Hashable):
-        if self._load >= self._capacity:
+        if self._load >= self.capacity:
             self.clear()
             self._load = 0
-        self._load += self._weight(key)
-        value = self[key] = self._compute(key)
+        self._load += self.weight(key)
+        value = self[key] = self.compute(key)
         return value
 
 
+class Compatibility(Memo):
+    """Whether two tokens can be neighbours, by `(left, right)`. Only the pairs that occur are worked out."""
+
+    capacity = 1 << 17
+
+    def __init__(self, symbol_count: int, merges: Sequence[tuple[int, int]]):
+        super().__init__()
+        self._parts = [None] * symbol_count + list(merges)
+        self._merged = {pair: token for token, pair in enumerate(merges, start=symbol_count)}
+
+    def compute(self, key: tuple[int, int]) -> bool:
+        return self.stay_apart(*key, until=len(self._parts))
+
+    def stay_apart(self, left: int, right: int, until: int) -> bool:
+        """Tell whether no merge before number `until` crosses the seam of two tokens.
+
+        Their merges at the seam are undone from the latest on. Among equal merges the leftmost comes first.
+        """
+        while self._merged.get((left, right), until) >= until:
+            if self._parts[max(left, right)] is None:
+                return True
+            if left > right:
+                until, left = left, self._parts[left][1]
+            else:
+                until, right = right + 1, self._parts[right][0]
+        return False
+
+
 class Backtracker:
     """An encoder for tokens that are numbered as they came about: the single symbols, and then one per merge."""
 
     def __init__(self, symbols: str, merges: Sequence[tuple[int, int]]):
-        self._parts = [*(None for _ in symbols), *merges]
-        self._merged = {pair: token for token, pair in enumerate(merges, start=len(symbols))}
-        self._compatible = Memo(lambda pair: self._stay_apart(*pair, len(self._parts)), _PAIRS_REMEMBERED)
-
+        self._compatible = Compatibility(len(symbols), merges)
         spellings = dict(enumerate(symbols))
         for token, (left, right) in enumerate(merges, start=len(symbols)):
             # A token whose halves an earlier merge would join differently can never occur.
-            if left in spellings and right in spellings and self._stay_apart(left, right, token):
+            if left in spellings and right in spellings and self._compatible.stay_apart(left, right, until=token):
                 spellings[token] = spellings[left] + spellings[right]
-        self._lengths = [len(spellings.get(token, "")) for token in range(len(self._parts))]
+        self._lengths = [len(spellings.get(token, "")) for token in range(len(symbols) + len(merges))]
         self._matcher = ahocorasick.Automaton()
         for token, spelling in spellings.items():
             self._matcher.add_word(spelling, (token, len(spelling) - 1))
@@ -74,17 +104,3 @@ class Backtracker:
         for last, (token, reach) in self._matcher.iter(word):
             longest[last - reach] = token
         return longest
-
-    def _stay_apart(self, left: int, right: int, until: int) -> bool:
-        """Tell whether no merge before number `until` crosses the seam of two tokens.
-
-        Their merges at the seam are undone from the latest on. Among equal merges the leftmost comes first.
-        """
-        while self._merged.get((left, right), until) >= until:
-            if self._parts[max(left, right)] is None:
-                return True
-            if left > right:
-                until, left = left, self._parts[left][1]
-            else:
-                until, right = right + 1, self._parts[right][0]
-        return False

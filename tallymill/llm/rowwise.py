@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 from tallymill.functions.columns import named
 from tallymill.session import ship_package
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 3 << 20
 _SLICE_BYTES = 1 << 20
 
 
@@ -21,7 +23,13 @@ def map_values(
 
     A field replaces a kept column of the same name. The function must be picklable. It is broadcast with the
     model that it is bound to, so a worker loads that model once and not once per task.
+
+    Unless the session sets a limit on the bytes of an Arrow batch, this gives it one. Spark's default suits narrow
+    rows; with whole documents it costs every core hundreds of megabytes outside the heap.
     """
+    spark = table.sparkSession
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     added = StructType.fromDDL(fields)
     kept = names_except(table.columns if keep is None else keep, added.names)
     read = list(dict.fromkeys([*kept, column]))
@@ -29,8 +37,8 @@ def map_values(
     inputs = table.select(*(named(name).alias(f"_{number}") for number, name in enumerate(read)))
     schema = StructType([*inputs.schema.fields[: len(kept)], *added.fields])
     types = to_arrow_schema(added).types
-    ship_package(table.sparkSession)
-    shared = table.sparkSession.sparkContext.broadcast(function)
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(function)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):

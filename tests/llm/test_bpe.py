@@ -2,6 +2,7 @@ import hashlib
 import os
 import pickle
 import struct
+import weakref
 from itertools import pairwise
 from pathlib import Path
 from random import Random
@@ -80,8 +81,19 @@ def test_a_used_codec_can_still_be_sent_to_workers(codec):
     assert pickle.loads(pickle.dumps(codec)).encode("café 東京").tolist() == ids
 
 
+def test_a_used_codec_is_freed_as_soon_as_a_worker_drops_it():
+    used = Codec()
+    used.encode("word")
+    alive = weakref.ref(used)
+    del used
+    assert alive() is None
+
+
 def test_a_memo_stays_within_its_capacity():
-    memo = Memo(str, capacity=10)
+    class Spelled(Memo):
+        capacity, compute = 10, str
+
+    memo = Spelled()
     assert [memo[n] for n in range(95)] == [str(n) for n in range(95)] and len(memo) <= 10
 
 
