@@ -87,8 +87,9 @@ def _matches(docs: DataFrame, key: Column, benchmark: DataFrame, matching: Match
     worded = benchmark.select("item_id", words).where(F.size("words") > 0).distinct()
     items, item_count = checkpoint_measuring(worded.withColumn("item", F.xxhash64("item_id", "words")), F.count("*"))
     weights = Lookup.of(_shingle_weights(items, item_count, matching.shingle_words))
-    texts = docs.select(key.alias("key"), words)
-    found = (checkpoint(_verified(candidates, weights, matching)) for candidates in _scans(texts, items, matching))
+    vocabularies = Lookup.of(_vocabularies(items, weights, matching))
+    scans = _scans(docs.select(key.alias("key"), words), items, matching)
+    found = (checkpoint(_verified(_plausible(hits, vocabularies), weights, matching)) for hits in scans)
     copies = reduce(DataFrame.union, found).groupBy("key", "item_id")
     best = copies.agg(F.max(F.struct("similarity", -F.col("first_word"), "first_word")).alias("best"))
     return best.select("key", "item_id", "best.similarity", "best.first_word")
@@ -127,7 +128,7 @@ def _item_windows(items: DataFrame) -> DataFrame:
 
 
 def _scan(texts: DataFrame, sought: DataFrame, sizes: list[int], stride: int, matching: Matching) -> DataFrame:
-    """Return each distinct `passage`, and its `first` word, around the windows within the radius of a sought one."""
+    """Return the `passage`, and its `first` word, around every window within the radius of a sought one."""
     neighbours = _with_blocks(sought, "wanted").withColumn("flip", F.explode(F.lit(matching.flips)))
     block = F.col("block").bitwiseXOR(F.col("flip")).alias("block")
     index = neighbours.select(block, "wanted", "item", "length", "offset")
@@ -139,7 +140,7 @@ def _scan(texts: DataFrame, sought: DataFrame, sizes: list[int], stride: int, ma
     aligned, margin = F.col("start") - F.col("offset"), F.shiftright("length", 3)
     first = F.greatest(aligned - margin, F.lit(0))
     passage = F.slice("words", first + 1, aligned + F.col("length") + margin - first)
-    return hits.groupBy("key", "item", passage.alias("passage")).agg(F.min(first).alias("first"))
+    return hits.select("key", "item", first.alias("first"), passage.alias("passage"))
 
 
 def _with_blocks(windows: DataFrame, fingerprint: str) -> DataFrame:
@@ -150,6 +151,25 @@ def _with_blocks(windows: DataFrame, fingerprint: str) -> DataFrame:
     return numbered.withColumn("block", bits.bitwiseOR(F.shiftleft(F.col("size") * _BLOCKS + number, _BLOCK_BITS)))
 
 
+def _vocabularies(items: DataFrame, weights: Lookup, matching: Matching) -> DataFrame:
+    """Return each item's distinct words, and how many of them any copy must have.
+
+    Every word of an item but the last few opens a shingle of its own, and a copy can spare only so many shingles.
+    """
+    spare = F.ceil((1 - matching.threshold) * F.sum("weight") / F.min("weight")).alias("spare")
+    vocabulary = F.array_distinct("words")
+    needed = F.size(vocabulary) - (matching.shingle_words - 1) - F.col("spare")
+    with_spare = items.join(weights.table.groupBy("item").agg(spare), "item")
+    return with_spare.select("item", vocabulary.alias("vocabulary"), needed.alias("needed"))
+
+
+def _plausible(hits: DataFrame, vocabularies: Lookup) -> DataFrame:
+    """Keep each passage once, and only if it has enough of its item's words. Common words alone make many hits."""
+    compared = vocabularies.join(hits, ["item"], "inner", spread_by="key")
+    enough = compared.where(F.size(F.array_intersect("passage", "vocabulary")) >= F.col("needed"))
+    return enough.groupBy("key", "item", "passage").agg(F.min("first").alias("first"))
+
+
 def _verified(candidates: DataFrame, weights: Lookup, matching: Matching) -> DataFrame:
     """Keep the passages that hold enough of their item's weight. A shingle counts once, however often it occurs."""
     shingles = F.posexplode(_shingles(F.col("passage"), matching.shingle_words)).alias("place", "shingle")

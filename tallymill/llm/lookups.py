@@ -26,8 +26,9 @@ class Lookup:
 
     @classmethod
     def of(cls, table: DataFrame) -> "Lookup":
-        """Compute and measure a table. Its columns are texts, bytes or values of a small fixed size."""
+        """Compute and measure a table. Its columns are texts, bytes, lists of numbers or values of a small size."""
         sizes = [F.octet_length(named(name)) for name, kind in table.dtypes if kind in ("string", "binary")]
+        sizes += [F.array_size(named(name)).cast("long") * 8 for name, kind in table.dtypes if kind.startswith("array")]
         fixed = F.lit(_BYTES_PER_FIELD * len(table.columns)).cast("long")
         stored, size = checkpoint_measuring(table, F.sum(sum(map(F.zeroifnull, sizes), fixed)))
         return cls(stored, size or 0)

@@ -2,8 +2,8 @@
 
 A fingerprint has the 63 bits that are set in over half of the window's word hashes. The 63 counters are packed
 into nine longs, each with seven lanes of nine bits, so one addition advances seven of them. They are summed once
-along the text, and a window of any size is then the difference of two running sums. A lane counts to 511, so the
-sums restart in overlapping sections.
+along the text, and a window of any size is then a difference of running sums. The sums restart in sections as
+long as the longest window, because a lane counts only to 511 and Spark copies a running list at every step.
 """
 
 from functools import reduce
@@ -34,29 +34,33 @@ def window_fingerprints(texts: DataFrame, sizes: Column, stride: int, longest: i
     """
     if not 1 <= stride <= LONGEST_STRIDE or longest > LONGEST_WINDOW:
         raise ValueError(f"strides go up to {LONGEST_STRIDE} words and windows up to {LONGEST_WINDOW}")
-    span = _LANE_CAPACITY // stride * stride
-    advance = span - longest + stride
-    words = F.col("words")
+    words, per_section = F.col("words"), longest // stride
+    span = per_section * stride
     sections = F.transform(
-        steps(0, F.greatest(F.size(words), F.lit(1)), advance),
+        steps(0, F.size(words) + 1, span),
         lambda first: _running_sums(words, first, F.least(first + span, F.size(words)), stride),
     )
-    strides = (F.col("size") / stride).cast("int")
-    first_sums = steps(0, F.least(F.size("sums") - strides, F.lit(advance // stride)))
-    # After a plain explode Spark would add a filter for empty arrays, and compute the sections again for it.
+
+    def section_of(word: Column) -> Column:
+        return (word / span).cast("int")
+
+    def sums(section: Column, strides: Column) -> Column:
+        return F.get(F.get("sections", section), strides.cast("int"))
+
+    start, stop = F.col("start"), F.col("start") + F.col("size")
+    ends = {
+        "before": sums(section_of(start), start % span / stride),
+        "carried": sums(section_of(start), (section_of(stop) - section_of(start)) * per_section),
+        "after": sums(section_of(stop), stop % span / stride),
+    }
     windows = (
         texts.withColumn("sections", sections)
-        .select(*texts.columns, F.posexplode_outer("sections").alias("section", "sums"))
         .withColumn("size", F.explode(sizes))
-        .withColumn("at", F.explode(first_sums))
-        .withColumns({"before": F.get("sums", F.col("at")), "after": F.get("sums", F.col("at") + strides)})
-    )
-    return windows.select(
-        *texts.columns,
-        (F.col("section") * advance + F.col("at") * stride).alias("start"),
-        "size",
-        _majority(F.col("before"), F.col("after"), F.col("size")).alias("fingerprint"),
+        .withColumn("start", F.explode(steps(0, F.size(words) - F.col("size") + 1, stride)))
+        .withColumns(ends)
     )
+    counters = [F.col("carried")[name] - F.col("before")[name] + F.col("after")[name] for name in _COUNTERS]
+    return windows.select(*texts.columns, "start", "size", _majority(counters, F.col("size")).alias("fingerprint"))
 
 
 def _running_sums(words: Column, first: Column, stop: Column, stride: int) -> Column:
@@ -92,12 +96,12 @@ def _lanes(value: Column, from_bit: int, mask: int) -> Column:
     return (F.shiftright(value, from_bit) if from_bit else value).bitwiseAND(mask)
 
 
-def _majority(before: Column, after: Column, size: Column) -> Column:
+def _majority(counters: list[Column], size: Column) -> Column:
     """Pad every lane so that a count above `size / 2` carries into its top bit, and gather those bits.
 
     The result is declared never null. Otherwise a join would compute it a second time, just to filter out nulls.
     """
     padding = (_LANE_CAPACITY // 2 - F.shiftright(size, 1)) * _LANE_ONES
-    carries = (_lanes(after[name] - before[name] + padding, _LANE_BITS - 1, _LANE_ONES) for name in _COUNTERS)
+    carries = (_lanes(counter + padding, _LANE_BITS - 1, _LANE_ONES) for counter in counters)
     bits = (F.shiftleft(carry, bit) for bit, carry in enumerate(carries))
     return F.zeroifnull(reduce(lambda gathered, more: gathered.bitwiseOR(more), bits))
