@@ -10,7 +10,7 @@ lines AS (
     FROM blocks
 )
 SELECT table_name, split_part(line, '`', 2) AS column_name,
-       count(DISTINCT lower(regexp_replace(split_part(line, '`', 3), '[,)]? *\|? *$| ', '', 'g'))) AS types,
+       count(DISTINCT lower(regexp_replace(split_part(line, '`', 3), ' COMMENT .*|[,)]? *\|? *$| ', '', 'g'))) AS types,
        count(DISTINCT (path, block_no)) AS defined_in, definitions
 FROM lines
 WHERE regexp_matches(line, '^\| +`[^`]+` [A-Za-z]')

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from tallymill.operators.joins import join_using
 from tallymill.session import child_session, ship_package
-from tallymill.workspace import work_folder
+from tallymill.workspace import checkpoint, work_folder
 
 # The names that lead to a value, with None for a step into the elements of a list.
 Path = Sequence[str | None]
@@ -66,9 +66,7 @@ def infer_json_schema(table: DataFrame, column: str, only: Iterable[str] | None
 
 def json_leaf_types(table: DataFrame, column: str) -> DataFrame:
     """List the `field_path` and `data_type` of every field of that schema that is not itself an object."""
-    merged, folder = _merged_fields(table, column), work_folder(table.sparkSession, "json-fields")
-    merged.write.parquet(folder)
-    fields, path = table.sparkSession.read.schema(merged.schema).parquet(folder), F.col("path")
+    fields, path = checkpoint(_merged_fields(table, column)), F.col("path")
 
     # A field belongs to the first field on its path that is no object. Only a list's type tells what lies below it.
     leaves = fields.where(F.col("kind") != _OBJECT).toDF("leaf", "leaf_kind")
@@ -83,7 +81,16 @@ def json_leaf_types(table: DataFrame, column: str) -> DataFrame:
 
 
 def _merged_fields(table: DataFrame, column: str) -> DataFrame:
-    """Return each `path` with its `kind`, in a session of its own in which `item` and `Item` are two fields."""
+    """Return each `path` with the one `kind` that fits all its values."""
+    ship_package(table.sparkSession)
+    fields = _distinct_shapes(table, column).mapInArrow(_field_rows, "path array<string>, kind string")
+    kinds = F.sort_array(F.collect_set("kind"))
+    kind = F.when(F.size(kinds) == 1, kinds[0]).when(kinds == F.lit(["bigint", "double"]), "double").otherwise(_STRING)
+    return fields.groupBy("path").agg(kind.alias("kind"))
+
+
+def _distinct_shapes(table: DataFrame, column: str) -> DataFrame:
+    """Store the shapes of the valid objects, found in a session in which `item` and `Item` are two fields."""
     spark, view = table.sparkSession, f"json_{uuid.uuid4().hex}"
     envelope, seal = sealed(F.col(column))
     table.select(envelope.alias("text")).createGlobalTempView(view)
@@ -95,10 +102,8 @@ def _merged_fields(table: DataFrame, column: str) -> DataFrame:
     is_whole = F.try_variant_get("envelope", f"$.{seal}[1].{seal}", "boolean")
     shape = F.when(is_whole, F.schema_of_variant(F.try_variant_get("envelope", f"$.{seal}[0]", "variant")))
     shapes = texts.select(F.try_parse_json("text").alias("envelope")).select(shape.alias("shape")).distinct()
-    ship_package(spark)
-    kinds = F.sort_array(F.collect_set("kind"))
-    kind = F.when(F.size(kinds) == 1, kinds[0]).when(kinds == F.lit(["bigint", "double"]), "double").otherwise(_STRING)
-    return shapes.mapInArrow(_field_rows, "path array<string>, kind string").groupBy("path").agg(kind.alias("kind"))
+    shapes.write.parquet(folder := work_folder(spark, "json-shapes"))
+    return spark.read.schema(shapes.schema).parquet(folder)
 
 
 def _field_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
