@@ -43,6 +43,8 @@ _HIDDEN_BYTES = dict(enumerate(sorted(set(range(0x100)) - set(_VISIBLE_BYTES)),
 _WORD = regex.compile(_WORDS)
 # Latin letters and common punctuation, which every Unicode version normalises and classifies alike.
 _LATIN = re.compile(r"[\x00-\u024f\u2010-\u2027]*")
+# The commonest stretch by far: one word of Latin-1 letters, and perhaps a mark after it.
+_PLAIN_WORD = re.compile(r"([A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]++)([.,;:!?]*+)")
 _WORD_END = 0x100
 
 
@@ -103,8 +105,9 @@ class _PackedIds(Memo):
         return 128 + 5 * len(key)
 
     def compute(self, key: bytes) -> bytes:
-        if key.isalpha() and key.islower():
-            return self._encode_word(key.decode("latin-1"))
+        if plain := _PLAIN_WORD.fullmatch(key.decode()):
+            word = plain[1].lower().encode()
+            return self._encode_word(key.decode("latin-1")) if word == key else self[word] + self[plain[2].encode()]
         packed = []
         for part in self._special.split(key.decode()):
             if part in self._special_ids:

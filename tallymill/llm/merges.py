@@ -10,6 +10,8 @@ from collections.abc import Hashable, Sequence
 
 import ahocorasick
 
+_NO_TOKEN = -1
+
 
 class Memo(dict):
     """A table that computes missing entries, and starts afresh when their total weight reaches its `capacity`."""
@@ -35,17 +37,24 @@ class Memo(dict):
 
 
 class Compatibility(Memo):
-    """Whether two tokens can be neighbours, by `(left, right)`. Only the pairs that occur are worked out."""
+    """By `(left, right)`, the longest token that starts like `right`, is no longer, and may follow `left`.
+
+    Only the pairs that occur are worked out. `shorter` gives each token's longest proper prefix that is a token.
+    """
 
-    capacity = 1 << 17
+    capacity = 1 << 18
 
     def __init__(self, symbol_count: int, merges: Sequence[tuple[int, int]]):
         super().__init__()
         self._parts = [None] * symbol_count + list(merges)
         self._merged = {pair: token for token, pair in enumerate(merges, start=symbol_count)}
+        self.shorter = [_NO_TOKEN] * len(self._parts)
 
-    def compute(self, key: tuple[int, int]) -> bool:
-        return self.stay_apart(*key, until=len(self._parts))
+    def compute(self, key: tuple[int, int]) -> int:
+        left, right = key
+        if right == _NO_TOKEN or self.stay_apart(left, right, until=len(self._parts)):
+            return right
+        return self[left, self.shorter[right]]
 
     def stay_apart(self, left: int, right: int, until: int) -> bool:
         """Tell whether no merge before number `until` crosses the seam of two tokens.
@@ -73,34 +82,34 @@ class Backtracker:
             if left in spellings and right in spellings and self._compatible.stay_apart(left, right, until=token):
                 spellings[token] = spellings[left] + spellings[right]
         self._lengths = [len(spellings.get(token, "")) for token in range(len(symbols) + len(merges))]
-        self._matcher = ahocorasick.Automaton()
-        for token, spelling in spellings.items():
-            self._matcher.add_word(spelling, (token, len(spelling) - 1))
+        tokens = {spelling: token for token, spelling in spellings.items()}
+        self._matcher = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for spelling, token in tokens.items():
+            self._matcher.add_word(spelling[::-1], token)
+            prefixes = (tokens[spelling[:cut]] for cut in range(len(spelling) - 1, 0, -1) if spelling[:cut] in tokens)
+            self._compatible.shorter[token] = next(prefixes, _NO_TOKEN)
         self._matcher.make_automaton()
-        self._shorter = {token: self._longest_at(word[:-1])[0] for token, word in spellings.items() if len(word) > 1}
 
     def encode(self, word: str) -> list[int]:
-        """Return the tokens of a non-empty word that is spelled in the encoder's symbols."""
-        longest, lengths, compatible = self._longest_at(word), self._lengths, self._compatible
-        tokens, dead_ends = [], set()
-        position, token = 0, longest[0]
+        """Return the tokens of a non-empty word that is spelled in the encoder's symbols.
+
+        The Aho-Corasick automaton runs over the reversed word, and so reports the tokens that start at each symbol,
+        longest first. Positions therefore count down, to 0 at the last symbol.
+        """
+        longest = dict(reversed([*self._matcher.iter(word[::-1])]))
+        lengths, compatible = self._lengths, self._compatible
+        tokens, position = [], len(word) - 1
+        token = longest[position]
         while True:
-            end = position + lengths[token]
-            if end not in dead_ends and (not tokens or compatible[tokens[-1], token]):
-                tokens.append(token)
-                if end == len(word):
-                    return tokens
-                position, token = end, longest[end]
-            elif lengths[token] > 1:
-                token = self._shorter[token]
-            else:
-                dead_ends.add(position)
-                token = tokens.pop()
-                position -= lengths[token]
-
-    def _longest_at(self, word: str) -> list[int]:
-        """Find the longest token that starts at each position. Matches come by their ends, so the last one stays."""
-        longest = [0] * len(word)
-        for last, (token, reach) in self._matcher.iter(word):
-            longest[last - reach] = token
-        return longest
+            if tokens:
+                token = compatible[tokens[-1], token]
+            if token == _NO_TOKEN:
+                longest[position] = _NO_TOKEN
+                position += lengths[tokens[-1]]
+                token = compatible.shorter[tokens.pop()]
+                continue
+            tokens.append(token)
+            position -= lengths[token]
+            if position < 0:
+                return tokens
+            token = longest[position]
