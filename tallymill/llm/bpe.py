@@ -10,17 +10,18 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tallymill.llm.merges import Backtracker, Memo
-from tallymill.llm.rowwise import map_values
+from tallymill.llm.merges import Backtracker
+from tallymill.llm.rowwise import map_slices, map_values
 from tallymill.storage import Location, read_settings
 
 VOCABULARY_FILE = "word_bpe_49k.json"
@@ -46,6 +47,8 @@ _LATIN = re.compile(r"[\x00-\u024f\u2010-\u2027]*")
 # The commonest stretch by far: one word of Latin-1 letters, and perhaps a mark after it.
 _PLAIN_WORD = re.compile(r"([A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]++)([.,;:!?]*+)")
 _WORD_END = 0x100
+_REMEMBERED_BYTES = 48 << 20
+_BYTES_PER_WORD, _BYTES_PER_SYMBOL = 128, 5
 
 
 class Codec:
@@ -71,7 +74,22 @@ class Codec:
 
     def encode(self, text: str | None) -> np.ndarray:
         """Return a text's ids. A null text has none, and the name of a special token stands for that token."""
-        return np.frombuffer(b"".join(map(self._packed_ids.__getitem__, (text or "").encode().split())), np.int32)
+        return self.encode_many([text])[0]
+
+    def encode_many(self, texts: Sequence[str | None]) -> list[np.ndarray]:
+        """Encode texts together, and each distinct stretch between ASCII white space once.
+
+        Neither normalising nor splitting reaches across such white space.
+        """
+        stretches = pc.ascii_split_whitespace(pa.array([text or "" for text in texts], pa.string()))
+        distinct = stretches.values.dictionary_encode()
+        words, ends = [], [0]
+        for own in map(self._words.split, distinct.dictionary.cast("binary").to_numpy(zero_copy_only=False)):
+            words += own
+            ends.append(len(words))
+        by_stretch = _joined(pa.array(self._words.packed_ids(words), pa.binary()), pa.array(ends, pa.int32()))
+        by_text = _joined(by_stretch.take(distinct.indices), stretches.offsets)
+        return [np.frombuffer(packed, np.int32) for packed in by_text.to_pylist()]
 
     def decode(self, ids: Sequence[int] | np.ndarray) -> str:
         """Join the tokens' names with spaces, copying each from its offset in one buffer. Unknown ids are skipped."""
@@ -86,45 +104,50 @@ class Codec:
         return pa.LargeStringArray.from_buffers(len(names), pa.py_buffer(offsets), pa.py_buffer(b"".join(names)))
 
     @cached_property
-    def _packed_ids(self) -> "_PackedIds":
-        return _PackedIds(Backtracker(self._symbols, self._merges), self._special_ids, Tokenizer.from_str(self._front))
+    def _words(self) -> "_Words":
+        return _Words(Backtracker(self._symbols, self._merges), self._special_ids, Tokenizer.from_str(self._front))
 
 
-class _PackedIds(Memo):
-    """The ids, as bytes, of each stretch between ASCII white space. Neither normalising nor splitting crosses one."""
-
-    capacity = 48 << 20
+class _Words:
+    """Splits text into words and encodes them, remembering the ids of as many as fit a fixed amount of memory."""
 
     def __init__(self, backtracker: Backtracker, special_ids: dict[str, int], splitter: Tokenizer):
-        super().__init__()
-        self._backtracker, self._special_ids, self._splitter = backtracker, special_ids, splitter
+        self._backtracker, self._splitter = backtracker, splitter
         names = sorted(special_ids, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, names)) or '(?!)'})")
-
-    def weight(self, key: bytes) -> int:
-        return 128 + 5 * len(key)
-
-    def compute(self, key: bytes) -> bytes:
-        if plain := _PLAIN_WORD.fullmatch(key.decode()):
-            word = plain[1].lower().encode()
-            return self._encode_word(key.decode("latin-1")) if word == key else self[word] + self[plain[2].encode()]
-        packed = []
-        for part in self._special.split(key.decode()):
-            if part in self._special_ids:
-                packed.append(array("i", [self._special_ids[part]]).tobytes())
+        # A special token goes by its name behind a space, which no word has.
+        self._specials = {f" {name}".encode(): array("i", [token]).tobytes() for name, token in special_ids.items()}
+        self._known, self._known_bytes = dict(self._specials), 0
+
+    def split(self, stretch: bytes) -> list[bytes]:
+        """Return the normalised words of a stretch without ASCII white space."""
+        if stretch.isalpha():
+            return [stretch.lower()]
+        if plain := _PLAIN_WORD.fullmatch(text := stretch.decode()):
+            return f"{plain[1].lower()} {plain[2]}".encode().split()
+        words = []
+        for place, part in enumerate(self._special.split(text)):
+            if place % 2:
+                words.append(f" {part}".encode())
             elif _LATIN.fullmatch(part):
-                words = [word.encode() for word in _WORD.findall(part.lower())]
-                if words == [key]:
-                    return self._encode_word(key.decode("latin-1"))
-                packed += map(self.__getitem__, words)
+                words += map(str.encode, _WORD.findall(part.lower()))
             else:
                 spelled = self._splitter.pre_tokenizer.pre_tokenize_str(self._splitter.normalizer.normalize_str(part))
-                packed += (self._encode_word(word.translate(_HIDDEN_BYTES)) for word, _ in spelled)
-        return b"".join(packed)
+                words += (word.translate(_HIDDEN_BYTES).encode("latin-1") for word, _ in spelled)
+        return words
+
+    def packed_ids(self, words: list[bytes]) -> list[bytes]:
+        """Return each word's ids as bytes. New words are encoded in one sorted run, which suits the CPU's caches."""
+        if self._known_bytes > _REMEMBERED_BYTES:
+            self._known, self._known_bytes = dict(self._specials), 0
+        found = list(map(self._known.get, words))
+        new = {word: self._encode(word) for word in sorted({word for word, ids in zip(words, found) if ids is None})}
+        self._known.update(new)
+        self._known_bytes += _BYTES_PER_WORD * len(new) + _BYTES_PER_SYMBOL * sum(map(len, new))
+        return [ids or new[word] for word, ids in zip(words, found)]
 
-    def _encode_word(self, word: str) -> bytes:
-        """Encode a word that is given with one character per byte."""
-        return array("i", self._backtracker.encode(word[:-1] + chr(ord(word[-1]) + _WORD_END))).tobytes()
+    def _encode(self, word: bytes) -> bytes:
+        return array("i", self._backtracker.encode(word[:-1].decode("latin-1") + chr(word[-1] + _WORD_END))).tobytes()
 
 
 def encode_texts(docs: DataFrame, codec: Codec, keep: Sequence[str] | None = None) -> DataFrame:
@@ -133,7 +156,7 @@ def encode_texts(docs: DataFrame, codec: Codec, keep: Sequence[str] | None = Non
     Null and blank texts have no tokens. Rows are independent, so repeated rows stay repeated and an empty table
     stays empty. A column with the new name is replaced. The same holds for the two functions below.
     """
-    return map_values(docs, "text", partial(_encoded, codec), "token_ids array<int>", keep)
+    return map_slices(docs, "text", partial(_encoded, codec), "token_ids array<int>", keep)
 
 
 def decode_tokens(encoded: DataFrame, codec: Codec, keep: Sequence[str] | None = None) -> DataFrame:
@@ -144,20 +167,24 @@ def decode_tokens(encoded: DataFrame, codec: Codec, keep: Sequence[str] | None =
 def round_trip(docs: DataFrame, codec: Codec, keep: Sequence[str] | None = None) -> DataFrame:
     """Encode and decode in one pass. `ids_sha256` is a checksum of the ids as little-endian 32-bit numbers."""
     fields = "token_ids array<int>, ids_sha256 string, decoded string"
-    return map_values(docs, "text", partial(_round_trip, codec), fields, keep)
+    return map_slices(docs, "text", partial(_round_trip, codec), fields, keep)
+
+
+def _joined(pieces: pa.BinaryArray, offsets: pa.Int32Array) -> pa.BinaryArray:
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, pieces), b"")
 
 
-def _encoded(codec: Codec, text: str | None) -> tuple[np.ndarray]:
-    return (codec.encode(text),)
+def _encoded(codec: Codec, texts: list[str | None]) -> Iterator[tuple[np.ndarray]]:
+    return zip(codec.encode_many(texts))
 
 
 def _decoded(codec: Codec, ids: list[int | None] | None) -> tuple[str]:
     return (codec.decode([token for token in ids or () if token is not None]),)
 
 
-def _round_trip(codec: Codec, text: str | None) -> tuple[np.ndarray, str, str]:
-    ids = codec.encode(text)
-    return ids, hashlib.sha256(ids.astype("<u4")).hexdigest(), codec.decode(ids)
+def _round_trip(codec: Codec, texts: list[str | None]) -> Iterator[tuple[np.ndarray, str, str]]:
+    for ids in codec.encode_many(texts):
+        yield ids, hashlib.sha256(ids.astype("<u4")).hexdigest(), codec.decode(ids)
 
 
 def _require_layout(spec: dict) -> None:

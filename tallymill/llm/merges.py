@@ -6,55 +6,32 @@ starts here, shorten it until it is compatible with the one before, and step bac
 which nothing worked is never tried again.
 """
 
-from collections.abc import Hashable, Sequence
+from collections.abc import Sequence
 
 import ahocorasick
 
 _NO_TOKEN = -1
+_PAIRS_REMEMBERED = 1 << 18
 
 
-class Memo(dict):
-    """A table that computes missing entries, and starts afresh when their total weight reaches its `capacity`."""
-
-    capacity: int
-    _load = 0
-
-    def compute(self, key: Hashable):
-        """Work out one entry."""
-        raise NotImplementedError
-
-    def weight(self, key: Hashable) -> int:
-        """Return the part of the capacity that an entry takes."""
-        return 1
-
-    def __missing__(self, key: Hashable):
-        if self._load >= self.capacity:
-            self.clear()
-            self._load = 0
-        self._load += self.weight(key)
-        value = self[key] = self.compute(key)
-        return value
-
-
-class Compatibility(Memo):
+class Compatibility(dict):
     """By `(left, right)`, the longest token that starts like `right`, is no longer, and may follow `left`.
 
     Only the pairs that occur are worked out. `shorter` gives each token's longest proper prefix that is a token.
     """
 
-    capacity = 1 << 18
-
     def __init__(self, symbol_count: int, merges: Sequence[tuple[int, int]]):
         super().__init__()
         self._parts = [None] * symbol_count + list(merges)
         self._merged = {pair: token for token, pair in enumerate(merges, start=symbol_count)}
         self.shorter = [_NO_TOKEN] * len(self._parts)
 
-    def compute(self, key: tuple[int, int]) -> int:
-        left, right = key
-        if right == _NO_TOKEN or self.stay_apart(left, right, until=len(self._parts)):
-            return right
-        return self[left, self.shorter[right]]
+    def __missing__(self, pair: tuple[int, int]) -> int:
+        if len(self) >= _PAIRS_REMEMBERED:
+            self.clear()
+        left, right = pair
+        fits = right == _NO_TOKEN or self.stay_apart(left, right, until=len(self._parts))
+        return self.setdefault(pair, right if fits else self[left, self.shorter[right]])
 
     def stay_apart(self, left: int, right: int, until: int) -> bool:
         """Tell whether no merge before number `until` crosses the seam of two tokens.

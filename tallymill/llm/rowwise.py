@@ -1,6 +1,7 @@
 """Running a Python function over one column, in Arrow batches of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
@@ -19,7 +20,14 @@ _SLICE_BYTES = 1 << 20
 def map_values(
     table: DataFrame, column: str, function: Callable[[Any], tuple], fields: str, keep: Sequence[str] | None = None
 ) -> DataFrame:
-    """Follow the `keep` columns (by default all) with the `fields` that `function` returns for each value.
+    """Do what `map_slices` does, with a function that takes one value at a time."""
+    return map_slices(table, column, partial(map, function), fields, keep)
+
+
+def map_slices(
+    table: DataFrame, column: str, function: Callable[[list], Iterable], fields: str, keep: Sequence[str] | None = None
+) -> DataFrame:
+    """Follow the `keep` columns (by default all) with the `fields` that `function` yields for each value of a list.
 
     A field replaces a kept column of the same name. The function must be picklable. It is broadcast with the
     model that it is bound to, so a worker loads that model once and not once per task.
@@ -42,7 +50,7 @@ def map_values(
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
-            results = zip(*map(shared.value, _values(batch.column(read.index(column)))))
+            results = zip(*shared.value(_values(batch.column(read.index(column)))))
             arrays = [pa.array(values, kind) for values, kind in zip(results, types, strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *arrays], schema.names)
 

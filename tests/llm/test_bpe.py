@@ -13,10 +13,10 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tallymill.llm.bpe import VOCABULARY_FILE, Codec, decode_tokens, encode_texts
-from tallymill.llm.merges import Backtracker, Memo
+from tallymill.llm.merges import Backtracker
 from tallymill.llm.queries import token_digests
 from tallymill.llm.tables import read_table
-from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import assert_rows
 
 
@@ -31,6 +31,7 @@ def library():
 
 
 def assert_agrees(codec, library, texts):
+    assert [ids.tolist() for ids in codec.encode_many(texts)] == [codec.encode(text).tolist() for text in texts]
     for text, expected in zip(texts, library.encode_batch(texts, add_special_tokens=False)):
         assert codec.encode(text).tolist() == expected.ids, ascii(text[:50])
         assert codec.decode(expected.ids) == library.decode(expected.ids, skip_special_tokens=False)
@@ -89,12 +90,10 @@ def test_a_used_codec_is_freed_as_soon_as_a_worker_drops_it():
     assert alive() is None
 
 
-def test_a_memo_stays_within_its_capacity():
-    class Spelled(Memo):
-        capacity, compute = 10, str
-
-    memo = Spelled()
-    assert [memo[n] for n in range(95)] == [str(n) for n in range(95)] and len(memo) <= 10
+def test_forgetting_words_and_pairs_changes_nothing(library, monkeypatch):
+    monkeypatch.setattr("tallymill.llm.bpe._REMEMBERED_BYTES", 500)
+    monkeypatch.setattr("tallymill.llm.merges._PAIRS_REMEMBERED", 3)
+    assert_agrees(Codec(), library, [f"{prose(n % 3, 20)}<|endoftext|>" for n in range(9)])
 
 
 def test_other_kinds_of_vocabulary_are_refused():
