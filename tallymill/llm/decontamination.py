@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.arrays import let, steps
 from tallymill.llm.lookups import Lookup, document_key, filter_documents
-from tallymill.llm.windows import FINGERPRINT_BITS, window_fingerprints
+from tallymill.llm.windows import FINGERPRINT_BITS, fixed_window_fingerprints, window_fingerprints
 from tallymill.operators.ordering import with_position
 from tallymill.workspace import checkpoint, checkpoint_measuring
 
@@ -132,7 +132,7 @@ def _scan(texts: DataFrame, sought: DataFrame, sizes: list[int], stride: int, ma
     neighbours = _with_blocks(sought, "wanted").withColumn("flip", F.explode(F.lit(matching.flips)))
     block = F.col("block").bitwiseXOR(F.col("flip")).alias("block")
     index = neighbours.select(block, "wanted", "item", "length", "offset")
-    probes = _with_blocks(window_fingerprints(texts, F.lit(sizes), stride, max(sizes)), "fingerprint")
+    probes = _with_blocks(fixed_window_fingerprints(texts, sizes, stride), "fingerprint")
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("wanted")))
     hits = probes.join(F.broadcast(index), "block").where(distance <= matching.radius)
 

@@ -4,8 +4,12 @@ A fingerprint has the 63 bits that are set in over half of the window's word has
 into nine longs, each with seven lanes of nine bits, so one addition advances seven of them. They are summed once
 along the text, and a window of any size is then a difference of running sums. The sums restart in sections as
 long as the longest window, because a lane counts only to 511 and Spark copies a running list at every step.
+
+Running sums need lambdas, which Spark interprets. For short windows it is cheaper to add up each window's words
+anew in plain arithmetic, which Spark compiles. Both ways give the same fingerprints.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
@@ -18,6 +22,8 @@ FINGERPRINT_BITS = 63
 LONGEST_WINDOW = 256
 LONGEST_STRIDE = 7
 
+# Compiled sums have a term for every word of a window, so their plan and their cost grow with its strides.
+_COMPILED_STRIDES = 16
 _LANE_BITS = 9
 _LANE_CAPACITY = (1 << _LANE_BITS) - 1
 _LANE_ONES = sum(1 << bit for bit in range(0, FINGERPRINT_BITS, _LANE_BITS))
@@ -26,6 +32,26 @@ _NARROW_ONES = sum(1 << bit for bit in range(0, FINGERPRINT_BITS, _NARROW_BITS))
 _COUNTERS = [f"from_bit_{bit}" for bit in range(_LANE_BITS)]
 
 
+def fixed_window_fingerprints(texts: DataFrame, sizes: Sequence[int], stride: int) -> DataFrame:
+    """Do what `window_fingerprints` does, for sizes that are the same in every row."""
+    if stride > LONGEST_STRIDE or max(sizes) > _COMPILED_STRIDES * stride:
+        return window_fingerprints(texts, F.lit(list(sizes)), stride, max(sizes))
+    start, size, length = F.col("start"), F.col("size"), F.size("words")
+    sums: dict[int, list[Column]] = {}
+    for first in range(0, max(sizes), stride):
+        hashes = [F.zeroifnull(F.get("words", start + (first + offset))) for offset in range(stride)]
+        counts = _widened(_narrow_counts(hashes))
+        sums[first + stride] = list(map(add, sums[first], counts)) if first else counts
+    windows = (
+        texts.withColumn("start", F.explode(steps(0, length - min(sizes) + 1, stride)))
+        .withColumn("sums", F.array(*(counter for each in sizes for counter in sums[each])))
+        .select("*", F.posexplode(F.lit(list(sizes))).alias("size_number", "size"))
+        .where(start + size <= length)
+    )
+    counters = [F.get("sums", F.col("size_number") * _LANE_BITS + bit) for bit in range(_LANE_BITS)]
+    return windows.select(*texts.columns, "start", "size", _majority(counters, size).alias("fingerprint"))
+
+
 def window_fingerprints(texts: DataFrame, sizes: Column, stride: int, longest: int = LONGEST_WINDOW) -> DataFrame:
     """Repeat each row for every window over its `words`, with the window's `start`, `size` and `fingerprint`.
 
@@ -64,24 +90,15 @@ def window_fingerprints(texts: DataFrame, sizes: Column, stride: int, longest: i
 
 
 def _running_sums(words: Column, first: Column, stop: Column, stride: int) -> Column:
-    """List the counters before `words[first]` and after each whole stride up to `stop`.
-
-    The few words of a stride are first counted in narrow lanes, which takes three additions a word and not nine.
-    """
+    """List the counters before `words[first]` and after each whole stride up to `stop`."""
 
     def narrow_counts(hashes: Column) -> Column:
-        def counted(bit: int) -> Column:
-            return reduce(add, (_lanes(hashes[f"word_{offset}"], bit, _NARROW_ONES) for offset in range(stride)))
-
-        return F.struct(*(counted(bit).alias(_COUNTERS[bit]) for bit in range(_NARROW_BITS)))
+        counts = _narrow_counts([hashes[f"word_{offset}"] for offset in range(stride)])
+        return F.struct(*(count.alias(name) for count, name in zip(counts, _COUNTERS)))
 
     def advanced(state: Column) -> Column:
-        counters = []
-        for bit, name in enumerate(_COUNTERS):
-            narrow = state["narrow"][_COUNTERS[bit % _NARROW_BITS]]
-            widened = _lanes(narrow, bit - bit % _NARROW_BITS, _LANE_ONES * LONGEST_STRIDE)
-            counters.append((state["last"][name] + widened).alias(name))
-        return F.struct(*counters)
+        counts = _widened([state["narrow"][name] for name in _COUNTERS[:_NARROW_BITS]])
+        return F.struct(*((state["last"][name] + count).alias(name) for count, name in zip(counts, _COUNTERS)))
 
     def extended(sums: Column, at: Column) -> Column:
         hashes = F.struct(*(F.get(words, at + offset).alias(f"word_{offset}") for offset in range(stride)))
@@ -92,6 +109,17 @@ def _running_sums(words: Column, first: Column, stop: Column, stride: int) -> Co
     return F.aggregate(steps(first, stop - stride + 1, stride), F.array(zero), extended)
 
 
+def _narrow_counts(hashes: list[Column]) -> list[Column]:
+    """Count the few words of a stride in narrow lanes, which takes three additions a word and not nine."""
+    return [reduce(add, (_lanes(word, bit, _NARROW_ONES) for word in hashes)) for bit in range(_NARROW_BITS)]
+
+
+def _widened(narrow: list[Column]) -> list[Column]:
+    """Spread narrow counts over the nine counters."""
+    mask = _LANE_ONES * LONGEST_STRIDE
+    return [_lanes(narrow[bit % _NARROW_BITS], bit - bit % _NARROW_BITS, mask) for bit in range(_LANE_BITS)]
+
+
 def _lanes(value: Column, from_bit: int, mask: int) -> Column:
     return (F.shiftright(value, from_bit) if from_bit else value).bitwiseAND(mask)
 

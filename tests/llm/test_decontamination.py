@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.llm.decontamination import Matching, drop_contaminated, find_contamination, word_hashes
 from tallymill.llm.queries import benchmark_leaks
 from tallymill.llm.tables import read_table
-from tallymill.llm.windows import window_fingerprints
+from tallymill.llm.windows import fixed_window_fingerprints, window_fingerprints
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, without_broadcasts
 from tests.support import assert_rows
 
@@ -25,7 +25,7 @@ def edited(text, *places):
     return " ".join(f"edit{n}" if n in places else word for n, word in enumerate(text.split()))
 
 
-@pytest.mark.parametrize("stride, sizes", [(1, [1, 5]), (4, [8, 256]), (7, [7])])
+@pytest.mark.parametrize("stride, sizes", [(1, [1, 5]), (4, [8, 24, 64]), (4, [8, 256]), (7, [7])])
 def test_window_fingerprints_equal_counting_every_bit(spark, stride, sizes):
     random = Random(stride)
     texts = [[random.getrandbits(64) - (1 << 63) for _ in range(length)] for length in (0, 3, 8, 600)] + [[-1] * 520]
@@ -37,6 +37,7 @@ def test_window_fingerprints_equal_counting_every_bit(spark, stride, sizes):
         for start in range(0, len(words) - size + 1, stride)
     ]
     assert_rows(window_fingerprints(table, F.lit(sizes), stride, max(sizes)).drop("words"), expected)
+    assert_rows(fixed_window_fingerprints(table, sizes, stride).drop("words"), expected)
 
 
 @pytest.mark.parametrize("index_rows", [1_000_000, 25_000])
