@@ -4,6 +4,7 @@ import base64
 import hashlib
 import re
 from collections.abc import Iterator, Mapping
+from functools import partial
 from typing import BinaryIO
 
 RESPONSE, REVISIT, CONTINUATION = "response", "revisit", "continuation"
@@ -13,6 +14,8 @@ _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
 _CHUNKED = re.compile(rb"^transfer-encoding:.*\bchunked\s*$", re.IGNORECASE | re.MULTILINE)
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 _READ_BYTES = 16 << 20
+# Enough for any version line. A file of another kind may have no line end at all.
+_VERSION_BYTES = 64
 
 
 def pack_record(fields: Mapping[str, object], block: bytes) -> bytes:
@@ -23,7 +26,7 @@ def pack_record(fields: Mapping[str, object], block: bytes) -> bytes:
 
 def unpack_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
     """Yield each record's header fields, under lower-case names, and its block. Damage raises `ValueError`."""
-    for version in filter(bytes.strip, stream):
+    for version in filter(bytes.strip, iter(partial(stream.readline, _VERSION_BYTES), b"")):
         if not version.startswith(b"WARC/"):
             raise ValueError("a record does not start with a WARC version")
         fields: dict[str, str] = {}

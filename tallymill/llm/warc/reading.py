@@ -41,8 +41,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     The columns are `path`, `record_id`, `record_type`, `url`, `page_id`, `refers_to`, all header `fields`, `payload`
     and `error`. The payload of an HTTP record is its body without transfer framing; a revisit has none. A record
     with missing or conflicting segments, a wrong length, broken framing or a wrong digest has an `error` and no
-    payload. A damaged file gives its records up to the damage, and one row with an error. Repeated records stay
-    repeated, and an empty folder gives no rows.
+    payload, as has each segment without an id. A damaged file gives its records up to the damage, and one row with
+    an error. Repeated records stay repeated, and an empty folder gives no rows.
     """
     archives = list_files(spark, folder).where(F.col("path").rlike(r"\.warc(\.gz)?\z"))
     files = archives.repartition(task_count(spark))
@@ -125,11 +125,18 @@ def _file_records(filesystem: fs.FileSystem, path: str) -> Iterator[tuple[dict[s
 
 
 def _segment_row(fields: dict[str, str], block: bytes) -> dict | None:
-    return {"block": block} if _NUMBER in fields else None
+    return {"block": block} if _NUMBER in fields and _has_origin(fields) else None
 
 
 def _whole_row(fields: dict[str, str], block: bytes) -> dict | None:
-    return None if _NUMBER in fields else dict(zip(("payload", "error"), _payload(fields, block)))
+    if _NUMBER in fields:
+        return None if _has_origin(fields) else {"error": "a segment names no record"}
+    return dict(zip(("payload", "error"), _payload(fields, block)))
+
+
+def _has_origin(fields: dict[str, str]) -> bool:
+    """Segments without an id must not be grouped: those of all files would meet as one record."""
+    return bool(fields.get("warc-segment-origin-id", fields.get("warc-record-id")))
 
 
 def _joined(parts: dict) -> tuple[bytes | None, str | None]:
