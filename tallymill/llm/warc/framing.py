@@ -12,6 +12,8 @@ HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTrans
 
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
 _CHUNKED = re.compile(rb"^transfer-encoding:.*\bchunked\s*$", re.IGNORECASE | re.MULTILINE)
+# Replies with these codes have no body, whatever framing their head announces.
+_BODILESS = re.compile(rb"HTTP/\S+ (?:204|304)\b")
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 _READ_BYTES = 16 << 20
 # Enough for any version line. A file of another kind may have no line end at all.
@@ -45,12 +47,15 @@ def chunked_response(payload: bytes, chunk_bytes: int) -> bytes:
     return HTTP_HEAD + b"".join(b"%x\r\n%b\r\n" % (len(chunk), chunk) for chunk in [*cut(payload, chunk_bytes), b""])
 
 
+def http_body(message: bytes) -> bytes:
+    """Return the body of an HTTP message as it was sent, with any transfer framing."""
+    return message[_end_of_head(message).end() :]
+
+
 def http_payload(message: bytes) -> bytes:
     """Return the body of an HTTP message without its transfer framing. Broken framing raises `ValueError`."""
-    head = _END_OF_HEAD.search(message)
-    if not head:
-        raise ValueError("the HTTP head does not end")
-    if not _CHUNKED.search(message, 0, head.start()):
+    head = _end_of_head(message)
+    if _BODILESS.match(message) or not _CHUNKED.search(message, 0, head.start()):
         return message[head.end() :]
     chunks, position = [], head.end()
     while line := _CHUNK_SIZE.match(message, position):
@@ -74,6 +79,12 @@ def cut(data: bytes, size: int) -> list[bytes]:
     return [data[first : first + size] for first in range(0, len(data), size)]
 
 
+def _end_of_head(message: bytes) -> re.Match:
+    if not (blank_line := _END_OF_HEAD.search(message)):
+        raise ValueError("the HTTP head does not end")
+    return blank_line
+
+
 def _read_exactly(stream: BinaryIO, size: int) -> Iterator[bytes]:
     """Read in pieces, so that a damaged length cannot make the reader reserve more than the file holds."""
     while size:

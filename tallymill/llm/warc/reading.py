@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallymill.functions.columns import named
 from tallymill.llm.lookups import Lookup
 from tallymill.llm.rowwise import map_values
 from tallymill.llm.warc import framing
@@ -31,6 +32,9 @@ _WHOLE = "path string, fields map<string, string>, payload binary, error string"
 _SEGMENT = "path string, fields map<string, string>, block binary"
 _NUMBER = "warc-segment-number"
 _BASE32_SHA1 = re.compile(r"sha1:[A-Z2-7]{32}")
+# Version 1.0 of the format puts the target URI in angle brackets.
+_BRACKETED = r"\A<(.*)>\z"
+_ORIGINAL = "original_page_id"
 _BATCH_BYTES = 4 << 20
 _BYTES_PER_HEADER = 1 << 10
 
@@ -57,7 +61,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         "path",
         F.coalesce(fields["warc-segment-origin-id"], fields["warc-record-id"]).alias("record_id"),
         fields["warc-type"].alias("record_type"),
-        fields["warc-target-uri"].alias("url"),
+        F.regexp_replace(fields["warc-target-uri"], _BRACKETED, "$1").alias("url"),
         fields["warc-page-id"].try_cast("long").alias("page_id"),
         fields["warc-refers-to"].alias("refers_to"),
         "fields",
@@ -69,16 +73,20 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",)) -> DataFrame:
     """Give each revisit the `columns` of the response that it refers to, and add that one's `original_page_id`.
 
-    A revisit whose response is absent gets nulls. `records` is read more than once, so store it first.
+    A revisit whose response is absent, or has an `error` in every copy, gets nulls. Other records pass by the join
+    unchanged, with a null `original_page_id`. A column of that name is replaced. `records` is read more than once,
+    so store it first.
     """
-    is_revisit = F.col("record_type") == framing.REVISIT
-    wanted = Lookup.of(records.where(is_revisit).select(F.col("refers_to").alias("record_id")).distinct())
-    responses = wanted.join(records.where(~is_revisit), ["record_id"], "semi", spread_by="record_id")
-    inherited = {name: f"original_{name}" for name in ("page_id", *columns)}
-    originals = Lookup.of(responses.select("record_id", *inherited).dropDuplicates(["record_id"]))
-    joined = originals.renamed("refers_to", *inherited.values()).join(records, ["refers_to"], "left", "record_id")
-    filled = {name: F.when(is_revisit, F.col(inherited[name])).otherwise(F.col(name)) for name in columns}
-    return joined.withColumns(filled).select(*records.columns, inherited["page_id"])
+    is_revisit = F.col("record_type").eqNullSafe(framing.REVISIT)
+    revisits, others = (records.drop(_ORIGINAL).where(kind) for kind in (is_revisit, ~is_revisit))
+    offered = others.where(F.col("error").isNull()).select(
+        F.col("record_id").alias("refers_to"), F.col("page_id").alias(_ORIGINAL), *map(named, columns)
+    )
+    wanted = Lookup.of(revisits.select("refers_to").distinct())
+    responses = wanted.join(offered, ["refers_to"], "semi", spread_by="refers_to")
+    originals = Lookup.of(responses.dropDuplicates(["refers_to"]))
+    resolved = originals.join(revisits.drop(*columns), ["refers_to"], "left", spread_by="record_id")
+    return others.unionByName(resolved, allowMissingColumns=True)
 
 
 def _reassembled(segments: DataFrame) -> DataFrame:
@@ -154,5 +162,7 @@ def _payload(fields: dict[str, str], block: bytes) -> tuple[bytes | None, str |
         return None, str(fault)
     stated = fields.get("warc-payload-digest", "")
     if _BASE32_SHA1.fullmatch(stated) and stated != framing.labelled_digest(payload):
-        return None, "the payload digest is wrong"
+        # Many crawlers digest the body as it was sent, chunk sizes included.
+        if not is_http or stated != framing.labelled_digest(framing.http_body(block)):
+            return None, "the payload digest is wrong"
     return payload, None

@@ -24,7 +24,7 @@ from tallymill.sources.files import Batches, on_storage
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_RESPONSE = "application/http; msgtype=response"
 _UNKNOWN_URL = "about:blank"
-_URL_ESCAPES = {code: f"%{code:02X}" for code in (*range(0x21), 0x7F)}
+_URL_ESCAPES = {code: f"%{code:02X}" for code in (*range(0x21), *b"<>", 0x7F)}
 _GZIP_WINDOW = 31
 
 
@@ -45,8 +45,8 @@ def write_archives(
 
     Of pages with equal payloads of at least `layout.revisit_bytes`, the one with the largest id, and then URL, is a
     response and the others revisit it. A null id is the smallest. Repeated rows give repeated records under one
-    record id. Null html is an empty payload, a null or empty URL is written as `about:blank`, and white space in a
-    URL is escaped. Other columns are ignored, and an empty table gives an empty folder.
+    record id. Null html is an empty payload, a null or empty URL is written as `about:blank`, and white space and
+    angle brackets in a URL are escaped. Other columns are ignored, and an empty table gives an empty folder.
 
     Each task writes one `.warc.gz` file with a gzip member per record. The file is named after the partition and
     appears only when complete, so a task that runs again replaces its own output.
