@@ -17,6 +17,7 @@ import types
 import typing
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, fields
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -209,9 +210,8 @@ def run_steps(
     inputs = dict(inputs or {})
     checked = parse_steps(steps, inputs)
     run = EtlRun(spark, base, inputs, next(iter(inputs.values()), None))
-    for step in checked:
-        if isinstance(step, Save) and not step.is_workbook and storage.exists(spark, run.locate(step.path)):
-            raise FileExistsError(f"the output path {run.locate(step.path)} already exists")
+    folders = [run.locate(step.path) for step in checked if isinstance(step, Save) and not step.is_workbook]
+    _require_new_folders(spark, folders)
     for number, step in enumerate(checked, start=1):
         log.info("step %d/%d: %s", number, len(checked), step)
         run.current = step.apply(run)
@@ -238,6 +238,15 @@ def parse_steps(steps: Sequence[Mapping], given_inputs: Iterable[str] = ()) -> l
     return parsed
 
 
+def _require_new_folders(spark: SparkSession, folders: Sequence[str]) -> None:
+    for first, second in combinations(folders, 2):
+        if storage.overlap(spark, first, second):
+            raise InvalidSteps(f"the output paths {first} and {second} overlap")
+    for folder in folders:
+        if storage.exists(spark, folder):
+            raise FileExistsError(f"the output path {folder} already exists")
+
+
 def _parse_step(settings: Mapping) -> Step:
     settings = dict(settings)
     op = settings.pop("op", None)

@@ -79,6 +79,18 @@ def test_steps_need_a_table(spark):
         run_steps(spark, [SAVE])
 
 
+@pytest.mark.parametrize("path", ["out", "./out/", "out/more"])
+def test_overlapping_outputs_stop_the_job_before_it_starts(spark, tmp_path, base, path):
+    with pytest.raises(InvalidSteps, match="overlap"):
+        run_steps(spark, [LOAD, {**SAVE, "path": path}, SAVE], base)
+    assert not (tmp_path / "out").exists()
+
+
+def test_outputs_may_share_the_start_of_their_names(spark, tmp_path, base):
+    run_steps(spark, [LOAD, SAVE, {**SAVE, "path": "out2"}], base)
+    assert {path.parent.name for path in tmp_path.glob("*/*.csv")} == {"out", "out2"}
+
+
 def test_an_existing_output_stays_untouched(spark, tmp_path, base):
     write_tree(tmp_path, {"out/old": "kept"})
     with pytest.raises(FileExistsError):
