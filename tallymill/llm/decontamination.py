@@ -1,11 +1,15 @@
 """Finding benchmark items inside documents, in DataFrame functions alone.
 
-1. Windows as long as the items slide over every document, and each gets a SimHash fingerprint.
-2. Fingerprints are cut into four blocks. Two that are within `radius` bits have a block within `radius // 4` bits,
-   so an index of the items' blocks and their neighbours finds every such pair by equi-join.
-3. The passage around each hit is compared exactly with the item, by weighted word shingles.
+1. An item's anchors are its rarest word shingles, so many that the others together weigh too little for a copy.
+   Every copy therefore holds an anchor, however it was cut or edited.
+2. The shingle at every word of every document is looked up in an index of the anchors.
+3. All passages around each hit are compared exactly with the item, by weighted word shingles.
 
-To keep the cost per word low, item lengths are rounded down to a ladder of window sizes (8, 12, 16, 24, 32, 48 and
+A caller who gives a `radius` asks only for the copies that are also close by SimHash. Hits then come from sliding
+windows, whose fingerprints are cut into four blocks. Two that are within `radius` bits have a block within
+`radius // 4` bits, so an index of the items' blocks and their neighbours finds every such pair by equi-join.
+
+To keep those windows cheap, item lengths are rounded down to a ladder of window sizes (8, 12, 16, 24, 32, 48 and
 so on up to 256), and document windows start at every fourth word. An item is indexed by windows of that size
 that start at four words in a row. So a whole copy always lines up with one of them, wherever it starts. Items of
 under 11 words are sought at their exact size at every word. An edited copy is found if a window stays in radius.
@@ -19,7 +23,7 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.llm.arrays import let, steps
@@ -41,13 +45,14 @@ _WEIGHT_UNITS = 1000
 class Matching:
     """What counts as a copy of an item.
 
-    A passage is a candidate if one of its windows is within `radius` bits of one of the item's. It is a copy if it
+    A passage is a run of as many words as the item has, and an eighth more on both sides. It is a copy if it
     holds at least the share `threshold` of the item's distinct shingles of `shingle_words` words, by weight. A
     shingle found in `k` of `n` items weighs `ln(1 + n / k)`, so a template that many items share counts for little.
+    Every copy is found, unless a `radius` also demands a window within so many bits of one of the item's.
     `index_rows` bounds the part of the index that is broadcast at once, and never changes the result.
     """
 
-    radius: int = 7
+    radius: int | None = None
     shingle_words: int = 5
     threshold: float = 0.8
     index_rows: int = 1_000_000
@@ -88,13 +93,55 @@ def _matches(docs: DataFrame, key: Column, benchmark: DataFrame, matching: Match
     items, item_count = checkpoint_measuring(worded.withColumn("item", F.xxhash64("item_id", "words")), F.count("*"))
     weights = Lookup.of(_shingle_weights(items, item_count, matching.shingle_words))
     vocabularies = Lookup.of(_vocabularies(items, weights, matching))
-    scans = _scans(docs.select(key.alias("key"), words), items, matching)
+    texts = docs.select(key.alias("key"), words)
+    if matching.radius is None:
+        scans = _anchor_scans(texts, _anchors(items, weights, matching), matching)
+    else:
+        scans = _scans(texts, items, matching)
     found = (checkpoint(_verified(_plausible(hits, vocabularies), weights, matching)) for hits in scans)
     copies = reduce(DataFrame.union, found).groupBy("key", "item_id")
     best = copies.agg(F.max(F.struct("similarity", -F.col("first_word"), "first_word")).alias("best"))
     return best.select("key", "item_id", "best.similarity", "best.first_word")
 
 
+def _anchors(items: DataFrame, weights: Lookup, matching: Matching) -> DataFrame:
+    """Return each item's shingles but for the commonest ones, which together stay below the threshold."""
+    commonest_first = Window.partitionBy("item").orderBy("weight", "shingle")
+    summed = weights.table.withColumn("share", F.sum("weight").over(commonest_first) / F.col("item_weight"))
+    anchors = summed.where(F.col("share") >= matching.threshold).select("item", "shingle")
+    return anchors.join(items.select("item", F.size("words").alias("length")), "item")
+
+
+def _anchor_scans(texts: DataFrame, anchors: DataFrame, matching: Matching) -> Iterator[DataFrame]:
+    """Yield the candidates of each part of the anchors. Without anchors there is one scan, which reads nothing."""
+    index = with_position(anchors).withColumn("part", F.floor((F.col("position") - 1) / max(1, matching.index_rows)))
+    parts = index.groupBy("part").agg(F.collect_set(F.least("length", F.lit(matching.shingle_words)))).collect()
+    if not parts:
+        yield _anchor_scan(texts.limit(0), index, [matching.shingle_words])
+    for part, sizes in parts:
+        yield _anchor_scan(texts, index.where(F.col("part") == part), sorted(sizes))
+
+
+def _anchor_scan(texts: DataFrame, anchors: DataFrame, sizes: list[int]) -> DataFrame:
+    """Return a `passage`, and its `first` word, that spans every copy which an anchor in a text could be part of."""
+    start = F.col("start")
+    shingles = [F.xxhash64(*(F.get("words", start + skip) for skip in range(size))) for size in sizes]
+    starts = texts.withColumn("start", F.explode(steps(0, F.size("words") - min(sizes) + 1)))
+    probes = starts.withColumn("shingle", F.explode(F.array(*shingles)))
+    hits = probes.join(F.broadcast(anchors.select("shingle", "item", "length")), "shingle")
+
+    # Passages are cut on a grid, so the many hits of one copy give at most two different ones.
+    span = _copy_words(F.col("length"))
+    first = F.greatest(start - start % span - span, F.lit(0))
+    passage = F.slice("words", first + 1, 3 * span)
+    return hits.select("key", "item", "length", first.alias("first"), passage.alias("passage"))
+
+
+def _copy_words(length: Column) -> Column:
+    """Return over how many words a copy may spread, which allows for inserted words."""
+    return length + 2 * F.shiftright(length, 3)
+
+
 def _scans(texts: DataFrame, items: DataFrame, matching: Matching) -> Iterator[DataFrame]:
     """Yield the candidates of each part of the index. Without items there is one scan, which reads nothing."""
     windows_per_part = max(1, matching.index_rows // (_BLOCKS * len(matching.flips)))
@@ -140,7 +187,7 @@ def _scan(texts: DataFrame, sought: DataFrame, sizes: list[int], stride: int, ma
     aligned, margin = F.col("start") - F.col("offset"), F.shiftright("length", 3)
     first = F.greatest(aligned - margin, F.lit(0))
     passage = F.slice("words", first + 1, aligned + F.col("length") + margin - first)
-    return hits.select("key", "item", first.alias("first"), passage.alias("passage"))
+    return hits.select("key", "item", "length", first.alias("first"), passage.alias("passage"))
 
 
 def _with_blocks(windows: DataFrame, fingerprint: str) -> DataFrame:
@@ -167,29 +214,39 @@ def _plausible(hits: DataFrame, vocabularies: Lookup) -> DataFrame:
     """Keep each passage once, and only if it has enough of its item's words. Common words alone make many hits."""
     compared = vocabularies.join(hits, ["item"], "inner", spread_by="key")
     enough = compared.where(F.size(F.array_intersect("passage", "vocabulary")) >= F.col("needed"))
-    return enough.groupBy("key", "item", "passage").agg(F.min("first").alias("first"))
+    return enough.groupBy("key", "item", "length", "passage").agg(F.min("first").alias("first"))
 
 
 def _verified(candidates: DataFrame, weights: Lookup, matching: Matching) -> DataFrame:
-    """Keep the passages that hold enough of their item's weight. A shingle counts once, however often it occurs."""
-    shingles = F.posexplode(_shingles(F.col("passage"), matching.shingle_words)).alias("place", "shingle")
+    """Try each of an item's shingles in a passage as the start of a copy, and keep those with enough weight in reach.
+
+    As the start moves on, a shingle's weight is added when it comes within reach and taken off when it is passed.
+    It is added only after its previous occurrence is passed, so it counts once, however often it occurs.
+    """
+    place, length, weight, change = map(F.col, ("place", "length", "weight", "change"))
+    shingles = F.posexplode(_shingles(F.col("passage"), matching.shingle_words, length)).alias("place", "shingle")
     hashed = candidates.withColumn("passage_hash", F.xxhash64("passage"))
-    seen = hashed.select("key", "item", "passage_hash", "first", shingles)
-    passage = ["key", "item", "item_id", "item_weight", "passage_hash"]
-    similarity = (F.sum("weight") / F.col("item_weight")).alias("similarity")
+    seen = hashed.select("key", "item", "length", "passage_hash", "first", shingles)
+    passage = Window.partitionBy("key", "item", "passage_hash")
+    by_shingle = passage.orderBy("shingle", "place")
+    previous = F.when(F.lag("shingle").over(by_shingle) == F.col("shingle"), F.lag("place").over(by_shingle))
+    reach = F.greatest(_copy_words(length) - matching.shingle_words, F.lit(0))
+    added = F.struct(F.col("counts_from").alias("start"), weight.alias("change"))
+    passed = F.struct(place.alias("start"), (-weight).alias("change"))
+    earlier = passage.orderBy("start", change.desc()).rowsBetween(Window.unboundedPreceding, -1)
     return (
         weights.join(seen, ["item", "shingle"], "inner", spread_by="key")
-        .groupBy(*passage, "shingle", "weight")
-        .agg(F.min(F.col("first") + F.col("place")).alias("first_word"))
-        .groupBy(*passage)
-        .agg(similarity, F.min("first_word").alias("first_word"))
-        .where(F.col("similarity") >= matching.threshold)
+        .withColumn("counts_from", F.greatest(place - reach, previous + 1))
+        .select("*", F.inline(F.array(added, passed)))
+        .withColumn("similarity", F.sum(change).over(earlier) / F.col("item_weight"))
+        .where((change < 0) & (F.col("similarity") >= matching.threshold))
+        .select("key", "item_id", "similarity", (F.col("first") + place).alias("first_word"))
     )
 
 
 def _shingle_weights(items: DataFrame, item_count: int, shingle_words: int) -> DataFrame:
     """Weigh each item's shingles, in whole units so that sums do not depend on their order."""
-    shingle = F.explode(F.array_distinct(_shingles(F.col("words"), shingle_words))).alias("shingle")
+    shingle = F.explode(F.array_distinct(_shingles(F.col("words"), shingle_words, F.size("words")))).alias("shingle")
     held = items.select("item", "item_id", shingle)
     rarity = F.round(_WEIGHT_UNITS * F.log1p(item_count / F.count("*"))).cast("long")
     weights = Lookup.of(held.groupBy("shingle").agg(rarity.alias("weight")))
@@ -197,11 +254,14 @@ def _shingle_weights(items: DataFrame, item_count: int, shingle_words: int) -> D
     return weighed.join(weighed.groupBy("item").agg(F.sum("weight").alias("item_weight")), "item")
 
 
-def _shingles(hashes: Column, size: int) -> Column:
-    """Hash all runs of `size` words. Fewer words make one shorter shingle."""
+def _shingles(hashes: Column, size: int, item_length: Column) -> Column:
+    """Hash all runs of `size` words, or of as many as a shorter item has."""
+
+    def run(words: Column, start: Column) -> Column:
+        return F.xxhash64(*(F.when(item_length > skip, F.get(words, start + skip)) for skip in range(size)))
 
     def runs(words: Column) -> Column:
-        starts = steps(0, F.greatest(F.size(words) - size + 1, F.lit(1)))
-        return F.transform(starts, lambda start: F.xxhash64(*(F.get(words, start + skip) for skip in range(size))))
+        starts = steps(0, F.size(words) - F.least(item_length, F.lit(size)) + 1)
+        return F.transform(starts, lambda start: run(words, start))
 
     return let(hashes, runs)

@@ -1,5 +1,6 @@
 import math
 import re
+from collections import Counter
 from random import Random
 
 import pytest
@@ -40,16 +41,62 @@ def test_window_fingerprints_equal_counting_every_bit(spark, stride, sizes):
     assert_rows(fixed_window_fingerprints(table, sizes, stride).drop("words"), expected)
 
 
-@pytest.mark.parametrize("index_rows", [1_000_000, 25_000])
-def test_whole_copies_of_any_length_are_found_at_every_alignment(spark, index_rows):
+@pytest.mark.parametrize("radius, index_rows", [(7, 1_000_000), (7, 25_000), (None, 1_000_000), (None, 100)])
+def test_whole_copies_of_any_length_are_found_at_every_alignment(spark, radius, index_rows):
     items = {length: prose(length, length) for length in (2, 5, 10, 11, 14, 15, 27, 50, 51, 700)}
     places = [(length, lead) for length in items for lead in (0, 1, 2, 3, 254, 509)]
     texts = [f"{prose('a', lead)} {items[length]} {prose('b', n % 3)}" for n, (length, lead) in enumerate(places)]
     docs = documents(spark, enumerate([*texts, prose("clean", 2000)]))
-    found = find_contamination(docs, benchmark(spark, items.items()), Matching(index_rows=index_rows))
+    found = find_contamination(docs, benchmark(spark, items.items()), Matching(radius, index_rows=index_rows))
     assert_rows(found, [(n, length, 1.0, lead) for n, (length, lead) in enumerate(places)])
 
 
+def damaged_copies():
+    """Items, and texts with cut and edited copies of them. All are made up for the test."""
+    random, template = Random(5), prose("template", 20)
+    items = {length: prose(length, length) for length in (3, 9, 10, 15, 19, 29, 35, 51, 120)}
+    items |= {200 + n: f"{template} {prose(200 + n, 15)}" for n in range(3)} | {300: " ".join([prose("r", 7)] * 4)}
+    texts = []
+    for item in items.values():
+        words = item.split()
+        spare = max(1, (len(words) - 4) // 5)
+        for lead in (0, 1, 2, 3, *random.sample(range(4, 200), 4)):
+            at = random.randrange(len(words))
+            copies = [words[spare:], words[:-spare], words[: -spare - 1], edited(item, at).split()]
+            copies += [words[:at] + words[at + 1 :], words[at:] + words[:at], words[:at] * 2 + words[at:-1]]
+            copies += [words[:at] + prose("gap", gap).split() + words[at:] for gap in (1, spare + 2, len(words))]
+            texts += [" ".join([prose("a", lead), *copy, prose("b", lead % 3 * 9)]) for copy in copies]
+    return items, texts
+
+
+def copies_by_brute_force(items, texts):
+    def shingles(text, size):
+        words = text.split()
+        return [tuple(words[start : start + size]) for start in range(len(words) - size + 1)]
+
+    sizes = {item: min(5, len(text.split())) for item, text in items.items()}
+    counts = Counter(shingle for item, text in items.items() for shingle in set(shingles(text, sizes[item])))
+    for item, size in sizes.items():
+        length = len(items[item].split())
+        weights = {each: round(1000 * math.log1p(len(items) / counts[each])) for each in shingles(items[item], size)}
+        for n, text in enumerate(texts):
+            seen, span = shingles(text, size), length + length // 8 * 2 - size + 1
+            starts = [start for start, shingle in enumerate(seen) if shingle in weights]
+            held = {start: sum(weights.get(each, 0) for each in set(seen[start : start + span])) for start in starts}
+            if (similarity := max(held.values(), default=0) / sum(weights.values())) >= 0.8:
+                yield n, item, similarity, max(held, key=held.get)
+
+
+def test_cut_and_edited_copies_equal_comparing_every_passage(spark):
+    items, texts = damaged_copies()
+    docs, sought = documents(spark, enumerate(texts)), benchmark(spark, items.items())
+    expected = list(copies_by_brute_force(items, texts))
+    leaking = {n for n, *_ in expected}
+    assert 0 < len(leaking) < len(texts)
+    assert_rows(find_contamination(docs, sought), expected)
+    assert_rows(drop_contaminated(docs, sought), [row for row in enumerate(texts) if row[0] not in leaking])
+
+
 def test_the_blocks_find_exactly_the_windows_within_the_radius(spark):
     item, random = prose("item", 27), Random(3)
     docs = documents(spark, enumerate([item, *(edited(item, *random.sample(range(27), 2)) for _ in range(150))]))
@@ -57,7 +104,7 @@ def test_the_blocks_find_exactly_the_windows_within_the_radius(spark):
     wanted = [majority(hashes[0][offset : offset + 24]) for offset in range(4)]
     distances = {n: min((majority(words[:24]) ^ each).bit_count() for each in wanted) for n, words in hashes.items()}
     assert {7, 8} <= set(distances.values())
-    found = find_contamination(docs, benchmark(spark, [(1, item)]), Matching(threshold=0.01))
+    found = find_contamination(docs, benchmark(spark, [(1, item)]), Matching(radius=7, threshold=0.01))
     assert_rows(found.select("doc_id"), [(n,) for n, distance in distances.items() if distance <= 7])
 
 
