@@ -35,6 +35,7 @@ ENTITY_FORMS = {
     "bank_account": ("<{country}## #### #### #### #### ##>", "<{country}####################>"),
     "secret": (
         '{secret_name} = "<{secret}>"',
+        "{secret_name} = '<{secret}>'",
         '"{secret_name}": "<{secret}>"',
         "{secret_name}=<{secret}>",
         "{secret_name}: <{secret}>",
@@ -53,6 +54,8 @@ HARMLESS_FORMS = (
 )
 
 _SLOT = re.compile(r"#|\{(\w+)\}")
+_SECRET_ALPHABETS = (string.hexdigits, string.ascii_letters, string.ascii_lowercase, string.ascii_uppercase)
+_KEY_BODIES = ("{country}##" * 4, "{country}" * 8)
 _ENDINGS = ("",) * 8 + (".", ".", ",", ",", "!!", "?", ";", ")", "***", "%%%", "$$$", "&&&", "###", " |", ".\n")
 
 
@@ -94,9 +97,9 @@ class _Filler(Random):
             "card": lambda: self._checked("#" * 16, passes=True),
             "dotted_card": lambda: self._checked("####.####.####.####", passes=True),
             "serial": lambda: self._checked("#" * 16, passes=False),
-            "secret": lambda: self._run(self.choice([string.hexdigits, string.ascii_letters]), 7, 40) + self.fill("#"),
+            "secret": lambda: self._run(self.choice(_SECRET_ALPHABETS), 7, 40) + self.fill(self.choice(["#", ""])),
             "secret_name": lambda: self.choice(SECRET_NAMES),
-            "access_key": lambda: self.choice(KEY_PREFIXES) + self.fill("{country}##" * 4),
+            "access_key": lambda: self.choice(KEY_PREFIXES) + self.fill(self.choice(_KEY_BODIES)),
             "title": lambda: self.choice(TITLES),
             "street": lambda: self.choice(STREETS),
         }

@@ -1,8 +1,8 @@
 """Candidate segments of a text, each described by features of its whole span.
 
-An entity lies on one line, has a bounded length and holds an anchor: a digit, an `@` in some spelling, or the word
-after a title or after `password`. The whole text is searched for anchors. Far from them every token is outside
-any entity, so only the stretches around them need decoding.
+An entity lies on one line, has a bounded length and holds an anchor: a digit, an `@` in some spelling, the prefix
+of an access key, the word after a title, or the value given to a secret's name. The whole text is searched for
+anchors. Far from them every token is outside any entity, so only the stretches around them need decoding.
 """
 
 import re
@@ -26,15 +26,21 @@ _WORD_CLASSES = {
     **dict.fromkeys(SECRET_NAMES, "<secret>"),
     **{word: f"<{word}>" for word in ("at", "dot", "isbn")},
 }
-# An anchor is the last character of a match. Every branch starts with a literal, which keeps the search fast.
+# An anchor is the last character of a match, or the one that it captures ahead, where another match may start.
+# Every branch starts with a literal, which keeps the search fast.
 _ANCHOR = re.compile(
     "|".join(
         [
             *"0123456789@",
             r"\[(?i:at)\]",
             r"\((?i:at)\)",
-            *(rf"{title}\.? \w" for title in TITLES),
-            *(rf"{initial}(?i:assword)[\"']? ?[=:] ?[\"']?\w" for initial in "pP"),
+            *(rf"{prefix}(?=[^\W_]{{16}})" for prefix in KEY_PREFIXES),
+            *(rf"{title}\.? (?=(\w))" for title in TITLES),
+            *(
+                rf"{initial}(?<![^\W_].)(?i:{name[1:]})[\"']?[^\S\n]*+[=:][^\S\n]*+[\"']?(?=(\w))"
+                for name in SECRET_NAMES
+                for initial in (name[0], name[0].upper())
+            ),
         ]
     )
 )
@@ -62,7 +68,8 @@ def stretches(text: str, taken: Sequence[Span]) -> Iterator[list[Token]]:
     is_taken = bytearray(len(text))
     for span in taken:
         is_taken[span.start : span.end] = b"\1" * (span.end - span.start)
-    anchors = [match.end() - 1 for match in _ANCHOR.finditer(text) if not is_taken[match.end() - 1]]
+    places = (match.end(match.lastindex or 0) - 1 for match in _ANCHOR.finditer(text))
+    anchors = [place for place in places if not is_taken[place]]
 
     def token(match: re.Match) -> Token:
         start, end = match.span(2)
