search_attribution: shuffle ordinary devices' events once

Symptom: On 37 MB of store events, the job wrote 61 MB of shuffle and read it back.
Evidence: The same 290,000 events crossed three shuffles: to drop copies (14 MB), to group by instant (15 MB) and to order time slices, with every search sent twice (27 MB).
Fix: One shuffle and sort by device now drops copies and credits conversions. Devices too busy for one task keep the sliced plan; only their keys are broadcast, fewer than four per shuffle partition.
Effect: at 1 GB of input CPU 223 -> 254 s, shuffle 0.64 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.30 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 118 -> 68 MB; at 6 GB of input CPU 461 -> 335 s, shuffle 3.82 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.81 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 202 -> 84 MB; with hot keys, at 1 GB of input CPU 206 -> 248 s, shuffle 0.62 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.49 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 118 -> 68 MB.

@@ -1,10 +1,12 @@
 """What searches lead to: each download and purchase is credited to the search just before it."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import floor_div
 from tallymill.jobs.tables import read_table
+from tallymill.operators.skew import split_busy_keys
+from tallymill.parallelism import shuffle_tasks
 from tallymill.workspace import checkpoint
 
 CREDIT_WINDOW_MS = 30 * 60 * 1000
@@ -21,29 +23,69 @@ def search_attribution(spark: SparkSession, data_dir: str, window_ms: int = CRED
     """
     events = read_table(spark, data_dir, "store_events").dropna(subset=[*_DEVICE, "event_ms"])
     relevant = events.where(F.col("event_type").isin("search", *_CONVERSIONS.values()))
-    once = checkpoint(relevant.select("event_id", *_DEVICE, "event_ms", "event_type", "search_term").distinct())
+    narrow = relevant.select("event_id", *_DEVICE, "event_ms", "event_type", "search_term")
+    quiet, busy = split_busy_keys(narrow, _DEVICE)
+    quiet_terms, quiet_credits = _credit_by_device(quiet, window_ms)
+    busy_terms, busy_credits = _credit_by_slice(busy, window_ms)
 
-    searched = once.where(F.col("event_type") == "search").select("search_term", F.lit(1).alias("searches"))
-    converted = _credits(once, window_ms).withColumn("converted_searches", F.lit(1))
+    searched = quiet_terms.unionByName(busy_terms).withColumn("searches", F.lit(1))
+    sums = (F.sum(name).alias(name) for name in _CONVERSIONS)
+    per_search = quiet_credits.unionByName(busy_credits).groupBy("event_id", "search_term").agg(*sums)
+    converted = per_search.drop("event_id").withColumn("converted_searches", F.lit(1))
     totals = (F.zeroifnull(F.sum(name)).alias(name) for name in ("searches", "converted_searches", *_CONVERSIONS))
     return searched.unionByName(converted, allowMissingColumns=True).groupBy("search_term").agg(*totals)
 
 
-def _credits(events: DataFrame, window_ms: int) -> DataFrame:
-    """Return the term and the conversions of each search that has any.
+def _credit_by_device(events: DataFrame, window_ms: int) -> tuple[DataFrame, DataFrame]:
+    """Return the term of each search, and the conversions under the id and term of the search they go to.
+
+    One shuffle and one sort both drop the copies and find each conversion's search. A device must fit in a task.
+    """
+    kind = F.col("event_type")
+    order = ["event_ms", kind != "search", "event_id", "search_term", "event_type"]
+    in_order = Window.partitionBy(*_DEVICE).orderBy(*order)
+    # Busy devices are judged by this number of tasks, and merged partitions would make each sort larger.
+    by_device = events.repartition(shuffle_tasks(events.sparkSession), *_DEVICE)
+    # Sorting before `search` is built keeps a second copy of its fields out of the sort.
+    ordered = by_device.sortWithinPartitions(*_DEVICE, *order)
+    preceded = ordered.withColumns(
+        {
+            "search": F.last(_search(), ignorenulls=True).over(in_order),
+            "is_copy": F.row_number().over(in_order) > F.rank().over(in_order),
+        }
+    )
+    counted = preceded.where(~F.col("is_copy") & ((kind == "search") | _in_time(window_ms)))
+    once = checkpoint(counted.select("search.event_id", "search.search_term", "event_type"))
+    counts = ((kind == event_type).cast("bigint").alias(name) for name, event_type in _CONVERSIONS.items())
+    return _terms(once), once.where(kind != "search").select("event_id", "search_term", *counts)
+
+
+def _credit_by_slice(events: DataFrame, window_ms: int) -> tuple[DataFrame, DataFrame]:
+    """Return the same as `_credit_by_device`, in three shuffles but for devices of any size.
 
     A device's events are reduced to one row per instant and cut into slices as long as the window. A search also
     visits the next slice, so each slice is ordered on its own and a busy device is spread over many tasks.
     """
     kind = F.col("event_type")
-    instants = events.groupBy(*_DEVICE, "event_ms").agg(
-        F.max(F.when(kind == "search", F.struct("event_id", "event_ms", "search_term"))).alias("search"),
+    once = checkpoint(events.distinct())
+    instants = once.groupBy(*_DEVICE, "event_ms").agg(
+        F.max(_search()).alias("search"),
         *(F.count_if(kind == event_type).alias(name) for name, event_type in _CONVERSIONS.items()),
     )
     visits = instants.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.col("search").isNotNull().cast("int"))))
     in_slice = Window.partitionBy(*_DEVICE, floor_div("event_ms", window_ms + 1) + F.col("ahead")).orderBy("event_ms")
     preceded = visits.withColumn("search", F.last("search", ignorenulls=True).over(in_slice))
-    in_time = F.col("event_ms") - F.col("search.event_ms") <= window_ms
-    credited = preceded.where(in_time & (F.col("ahead") == 0) & (F.col("downloads") + F.col("buys") > 0))
-    sums = (F.sum(name).alias(name) for name in _CONVERSIONS)
-    return credited.groupBy("search.event_id", "search.search_term").agg(*sums).drop("event_id")
+    credited = preceded.where(_in_time(window_ms) & (F.col("ahead") == 0) & (F.col("downloads") + F.col("buys") > 0))
+    return _terms(once), credited.select("search.event_id", "search.search_term", *_CONVERSIONS)
+
+
+def _search() -> Column:
+    return F.when(F.col("event_type") == "search", F.struct("event_id", "event_ms", "search_term"))
+
+
+def _in_time(window_ms: int) -> Column:
+    return F.try_subtract("event_ms", "search.event_ms") <= window_ms
+
+
+def _terms(events: DataFrame) -> DataFrame:
+    return events.where(F.col("event_type") == "search").select("search_term")

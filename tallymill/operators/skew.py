@@ -2,7 +2,7 @@
 
 The left rows of a busy key are dealt into slices, and the key's right rows are repeated once per slice.
 Other keys keep a single slice. A sample decides only which keys are sliced; the join's result is the same
-whatever it finds.
+whatever it finds. For work that cannot be salted, such as a window, the busy keys can be set apart instead.
 """
 
 import re
@@ -44,6 +44,16 @@ def find_busy_keys(table: DataFrame, key: Column) -> DataFrame:
     return busy.select("key", F.ceil(F.col("count") / rows_per_slice).cast("int").alias("slices"))
 
 
+def split_busy_keys(table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Return the rows of the keys that fit in a task, and the rows of the busy keys. No key is in both."""
+    key = F.struct(*(named(name) for name in keys))
+    busy, found = checkpoint_measuring(find_busy_keys(table, key).toDF(_KEY, _SLICES), F.count("*"))
+    if not found:
+        return table, table.limit(0)
+    is_busy = key == F.col(_KEY)
+    return table.join(F.broadcast(busy), is_busy, "anti"), table.join(F.broadcast(busy), is_busy, "semi")
+
+
 def salt_busy_keys(
     left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: str
 ) -> tuple[DataFrame, DataFrame]:
